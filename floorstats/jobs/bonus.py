@@ -44,7 +44,8 @@ def lost_evaluations(state: State) -> DataFrame:
 
 def _cascade_deletes(state: State) -> None:
     evaluated = state.evaluations.read().join(staff_standing(state), "staff_id")
-    state.evaluations.delete(evaluated.where(F.col("updated_at") <= F.col("deleted_at")))
+    is_lost = ~F.col("is_listed") | (F.col("updated_at") <= F.col("deleted_at"))
+    state.evaluations.delete(evaluated.where(is_lost))
 
 
 def apply_evaluation_edits(

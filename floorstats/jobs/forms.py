@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from floorstats.operators.edits import accepted, refused
+from floorstats.operators.lookups import look_up
 from floorstats.operators.notes import day_notes, screen_note_edits
 from floorstats.sources.scratch import materialize
 from floorstats.sources.state import EditTables, State
@@ -29,8 +30,9 @@ def rebuild_keys(
     fold: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Recompute the rows that ``fresh`` edits touch from all edits of their keys."""
-    earlier = journal.read().join(fresh.select(table.key).distinct(), table.key, "left_semi")
-    table.merge(fold(earlier.unionByName(fresh)), fresh.select(table.key).distinct())
+    touched = fresh.select(table.key).distinct()
+    earlier = look_up(journal.read(), touched, table.key, "left_semi")
+    table.merge(fold(earlier.unionByName(fresh)), touched)
     journal.append(fresh)
 
 

@@ -17,7 +17,7 @@ from floorstats.operators.lookups import look_up
 from floorstats.operators.roster import seen_logins
 from floorstats.rules import RULES, Rules
 from floorstats.sources.inbox import Inbox, parse_exports
-from floorstats.sources.scratch import materialize
+from floorstats.sources.scratch import spool
 from floorstats.sources.state import State
 
 
@@ -57,15 +57,14 @@ def run_upload(
     return read_back(state.daily_snapshot.read(), state.scan_history.read(), inbox.receipts())
 
 
-def read_exports(state: State, text: DataFrame) -> DataFrame:
-    """Parse an inbox's raw lines and quarantine the refused ones. Returns all parsed lines."""
-    lines = materialize(parse_exports(text))
+def quarantine_lines(state: State, lines: DataFrame) -> None:
+    """Keep the refused lines with their file, line number, text and reason."""
     state.refused_lines.insert_missing(refused(lines))
-    return lines
 
 
-def append_lines(state: State, lines: DataFrame, receipts: DataFrame, rules: Rules = RULES) -> Days:
-    """Append accepted lines to the histories, in the order in which they were handed in."""
+def load_lines(state: State, lines: DataFrame, receipts: DataFrame, rules: Rules = RULES) -> Days:
+    """Quarantine refused lines and append the others in the order they were handed in."""
+    quarantine_lines(state, lines)
     arrivals = receipts.select("load_id", "loaded_at")
     scans = look_up(accepted(lines).drop("file_path", "text"), arrivals, ["load_id"])
     return append_scans(state, scans, rules)
@@ -74,13 +73,13 @@ def append_lines(state: State, lines: DataFrame, receipts: DataFrame, rules: Rul
 def append_uploads(state: State, inbox: Inbox, rules: Rules = RULES) -> Intake | None:
     """Append the uploads that the load log does not list yet, if there are any."""
     started = time.monotonic()
-    receipts = materialize(inbox.receipts().join(state.load_log.read(), "load_id", "left_anti"))
+    receipts = spool(inbox.receipts().join(state.load_log.read(), "load_id", "left_anti"))
     lowest, highest = receipts.agg(F.min("load_id"), F.max("load_id")).first()
     if lowest is None:
         return None
     recent = inbox.text().where(F.col("load_id").between(lowest, highest))
-    lines = read_exports(state, recent.join(receipts, "load_id", "left_semi"))
-    days = append_lines(state, lines, receipts, rules)
+    lines = parse_exports(recent).join(receipts, "load_id", "left_semi")
+    days = load_lines(state, lines, receipts, rules)
     return Intake(receipts, lines, days, int(1000 * (time.monotonic() - started)))
 
 

@@ -13,6 +13,7 @@ from floorstats.operators.audits import purge_summary
 from floorstats.plans import defaults
 from floorstats.plans.starting_points import filled_inbox, state_with_history, store_roster
 from floorstats.rules import BOX, DEST
+from floorstats.sources.inbox import parse_exports
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.state import State
 
@@ -35,8 +36,9 @@ def run_upload(
 
 def read_scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV exports into typed scans, with the reason for every refused line."""
-    inbox = filled_inbox(Inputs(spark, data_dir))
-    return upload.read_exports(State.scratch(spark), inbox.text()).drop("file_path", "text")
+    lines = parse_exports(filled_inbox(Inputs(spark, data_dir)).text())
+    upload.quarantine_lines(State.scratch(spark), lines)
+    return lines.drop("file_path", "text")
 
 
 def record_load_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,35 +14,37 @@ from floorstats.rules import BOX, SCAN_KINDS
 from floorstats.sources import schemas
 from floorstats.sources.folder import Folder
 from floorstats.sources.inputs import file_source
-from floorstats.sources.scratch import materialize
+from floorstats.sources.scratch import spool
 
-SCAN_FIELDS = schemas.EXPORT_FIELDS[BOX]
-
-_TEXT_SCHEMA = "value string, kind string, load_id bigint"
+_FIELDS = schemas.EXPORT_FIELDS[BOX]
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _RECEIPT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
 # Exactly yyyy-MM-dd HH:mm:ss; a cast alone would also take dates, fractions and zones.
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# An unknown kind may be any text, so its folder is named by this and its bytes in hexadecimal.
+_HEX = "0x"
 
 
 class Inbox:
     """A folder of uploaded exports and their receipts."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         folder = Folder(spark, path)
         folder.make("exports")
         folder.make("receipts")
+        self.spark = spark
         self.folder = folder.path
         self._exports = f"{folder.path}/exports"
         self._receipts = f"{folder.path}/receipts"
 
     def hand_in(self, uploads: DataFrame) -> None:
         """Add uploads, given as rows with a receipt's columns and the file in ``csv_text``."""
-        files = uploads.select(F.url_encode("kind").alias("kind"), "load_id", "csv_text")
-        writers = self.spark.sparkContext.defaultParallelism
-        by_upload = files.repartition(writers, "load_id").write.partitionBy("kind", "load_id")
-        by_upload.mode("append").text(self._exports)
+        kind = F.col("kind")
+        safe_kind = F.when(kind.isin(*SCAN_KINDS), kind).otherwise(F.concat(F.lit(_HEX), F.hex(kind)))
+        files = uploads.select(safe_kind.alias("kind"), "load_id", "csv_text")
+        spread = files.repartition(self.spark.sparkContext.defaultParallelism, "load_id")
+        spread.write.partitionBy("kind", "load_id").mode("append").text(self._exports)
         receipts = uploads.drop("csv_text").write.options(**_RECEIPT_OPTIONS)
         receipts.mode("append").json(self._receipts)
 
@@ -55,53 +57,76 @@ class Inbox:
 
     def text(self) -> DataFrame:
         """The raw lines of all exports; a filter on ``load_id`` skips whole files."""
-        return _located(self.spark.read.schema(_TEXT_SCHEMA).text(self._exports, lineSep="\n"))
+        return _located(self.spark.read.options(**_TEXT_OPTIONS).text(self._exports))
 
     def text_stream(self, files_per_batch: int) -> DataFrame:
         """The raw lines of exports as they arrive."""
-        reader = self.spark.readStream.schema(_TEXT_SCHEMA).options(**file_source(files_per_batch))
-        return _located(reader.text(self._exports, lineSep="\n"))
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, **file_source(files_per_batch))
+        return _located(reader.text(self._exports))
+
+
+def parse_exports(text: DataFrame) -> DataFrame:
+    """Typed scans from an inbox's raw lines: one row per line but headers and empty lines.
+
+    ``text`` must not have been shuffled. ``reject_reason`` is null for an accepted line; a refused
+    one has null fields and keeps its ``text``. The result is cheap to read more than once.
+    """
+    lines = spool(_screened(text.withColumn("position", F.monotonically_increasing_id())))
+
+    # A line's number is its place in its file split plus the lines of the splits before.
+    split = ["file_path", "split_start"]
+    sizes = lines.groupBy("load_id", *split).agg(
+        F.count("*").alias("lines"), F.max("position").alias("last_position")
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("load_id").orderBy(*split))
+    shifts = spool(sizes.select(*split, (lines_so_far - F.col("last_position")).alias("shift")))
+    return (
+        lines.join(shifts, split)
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .where((F.col("line_no") > 1) & ~F.col("text").eqNullSafe(""))
+        .select("load_id", "line_no", "kind", *_FIELDS, "reject_reason", "file_path", "text")
+    )
 
 
 def _located(text: DataFrame) -> DataFrame:
+    """Each line with the upload that its path names and the split that it was read from."""
+    path = F.col("_metadata.file_path")
+
+    def folder_value(name: str) -> Column:
+        return F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
+
+    kind = folder_value("kind")
+    decoded = F.unhex(F.substr(kind, F.lit(len(_HEX) + 1))).cast("string")
+    line = F.col("value")
     return text.select(
-        "load_id",
-        F.coalesce(F.try_url_decode("kind"), F.lit("")).alias("kind"),
-        F.col("_metadata.file_path").alias("file_path"),
+        folder_value("load_id").try_cast("bigint").alias("load_id"),
+        F.when(kind.startswith(_HEX), decoded).otherwise(kind).alias("kind"),
+        path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("text"),
-    )
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
+    ).dropna(subset="load_id")
 
 
-def parse_exports(text: DataFrame) -> DataFrame:
-    """Typed scans from an inbox's raw lines, one row per line but headers and empty lines.
-
-    ``reject_reason`` is null for an accepted line. A refused line keeps its file and text, and
-    has null fields.
-    """
-    lines = _numbered(text).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    lines = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
+def _screened(lines: DataFrame) -> DataFrame:
     # As a generator's output the fields are parsed once, however often they are used below.
     fields = F.coalesce(*(F.when(F.col("kind") == kind, _fields(kind)) for kind in SCAN_KINDS))
-    parsed = lines.select("*", F.inline_outer(fields))
-
     written = F.col("moved_at")
-    moved_at = F.when(written.rlike(_TIME_PATTERN), written.try_cast("timestamp_ntz"))
+    parsed = lines.select("*", F.inline_outer(fields)).withColumn(
+        "time", F.when(written.rlike(_TIME_PATTERN), written.try_cast("timestamp_ntz"))
+    )
     reasons = {
         "kind": ~F.col("kind").isin(*SCAN_KINDS),
         "field_count": F.isnotnull("misfit"),
         "missing": ~is_complete(),
         "bad_time": F.isnull("time"),
     }
-    screened = parsed.withColumn("time", moved_at).withColumn("reject_reason", first_match(reasons))
     accepted = F.isnull("reject_reason")
-    return screened.withColumn("moved_at", F.col("time")).select(
-        "load_id",
-        "line_no",
-        "kind",
-        *(F.when(accepted, F.col(name)).alias(name) for name in SCAN_FIELDS),
-        "reject_reason",
-        *(F.when(~accepted, F.col(name)).alias(name) for name in ("file_path", "text")),
+    values = {name: F.col(name) for name in _FIELDS} | {"moved_at": F.col("time")}
+    return (
+        parsed.withColumn("reject_reason", first_match(reasons))
+        .withColumns({name: F.when(accepted, value) for name, value in values.items()})
+        .withColumn("text", F.when(~accepted, F.col("text")))
+        .drop("time", "misfit")
     )
 
 
@@ -110,24 +135,9 @@ def _fields(kind: str) -> Column:
     declared = (*schemas.EXPORT_FIELDS[kind], "misfit")
     record = F.from_csv("text", ", ".join(f"{name} string" for name in declared), _CSV_OPTIONS)
 
-    def with_all_fields(fields: Column) -> Column:
-        absent = F.lit(None).cast("string")
-        names = (*SCAN_FIELDS, "misfit")
-        return F.struct(*((fields[n] if n in declared else absent).alias(n) for n in names))
+    def with_all_fields(found: Column) -> Column:
+        values = dict.fromkeys(_FIELDS, F.lit(None).cast("string"))
+        values |= {name: found[name] for name in declared}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
 
     return F.transform(F.array(record), with_all_fields)
-
-
-def _numbered(text: DataFrame) -> DataFrame:
-    """Add ``line_no``: a line's place in its file split, plus the lines of earlier splits."""
-    split = ["file_path", "split_start"]
-    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
-    sizes = lines.groupBy("load_id", *split).agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("load_id").orderBy(*split))
-    shifts = sizes.select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
-    line_no = F.col("position") + F.col("shift")
-    return lines.join(shifts, split).select(
-        "load_id", line_no.alias("line_no"), "kind", "file_path", "text"
-    )

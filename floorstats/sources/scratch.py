@@ -28,3 +28,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for a result that is read several times."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers skip columns, and Spark knows the true size."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "spool")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from floorstats.jobs.upload import append_lines, read_exports
+from floorstats.jobs.upload import load_lines
 from floorstats.rules import RULES, Rules
-from floorstats.sources.inbox import Inbox
+from floorstats.sources.inbox import Inbox, parse_exports
 from floorstats.sources.state import State
 from floorstats.streaming.runner import StreamJob
 
@@ -15,7 +15,7 @@ def ingest_exports(
     """Watch an inbox, quarantine refused lines, and append every scan not stored yet."""
 
     def apply_batch(text: DataFrame, _batch_id: int) -> None:
-        append_lines(state, read_exports(state, text), inbox.receipts(), rules)
+        load_lines(state, parse_exports(text), inbox.receipts(), rules)
 
     source = inbox.text_stream(files_per_batch)
     return StreamJob(source, apply_batch, state.stream_checkpoint("ingest_exports"))

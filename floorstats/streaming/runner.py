@@ -44,13 +44,13 @@ def replay(inputs: Inputs, table: str, arrival: Sequence[str], batches: int) ->
     A table with that many files is streamed where it lies. Any other is first cut into files by
     its ``arrival`` columns, since a file is the least that a batch can hold.
     """
-    rows, folder = inputs[table], inputs.path(table)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder = scratch_folder(inputs.spark, table)
-        files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-        rows.repartitionByRange(files, *arrival).write.parquet(folder)
-    return table_stream(inputs.spark, table, folder, math.ceil(files / batches))
+    spark, rows = inputs.spark, inputs[table]
+    if len(rows.inputFiles()) < max(batches, 2):
+        inputs = Inputs(spark, scratch_folder(spark, "replay"))
+        parts = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
+        rows.repartitionByRange(parts, *arrival).write.parquet(inputs.path(table))
+    files_per_batch = math.ceil(len(inputs[table].inputFiles()) / batches)
+    return table_stream(spark, table, inputs.path(table), files_per_batch)
 
 
 def replay_scans(inputs: Inputs, batches: int) -> DataFrame:

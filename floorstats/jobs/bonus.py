@@ -11,6 +11,8 @@ from floorstats.rules import RULES, Rules
 from floorstats.sources.inputs import stack
 from floorstats.sources.state import State
 
+FORMS = ("pool_edits", "staff_edits", "evaluation_edits")
+
 
 def apply_pool_edits(state: State, edits: DataFrame, rules: Rules = RULES) -> None:
     """Store each month's billed pallets with their rate and pool."""

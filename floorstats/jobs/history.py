@@ -10,6 +10,7 @@ from floorstats.functions.scans import SCAN_KEY, derived_columns, is_complete, m
 from floorstats.operators.scans import refused_scans, unseen_scans
 from floorstats.rules import RULES, Rules
 from floorstats.sources.state import State
+from floorstats.sources.stored import WeeklyTable
 
 # Up to this many scans, a batch's 8-byte key hashes are sent to every executor.
 BROADCAST_SCANS = 2_000_000
@@ -24,24 +25,28 @@ def load_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:
 
 
 def append_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:
-    """Append the complete scans that the history lacks. Returns the days of all complete scans.
+    """Append the complete scans that the history lacks. Returns the days of all complete scans."""
+    batch = scans.where(is_complete())
+    days, copies = possible_copies(state.scan_history, batch)
+    if days:
+        state.scan_history.append(unseen_scans(batch, copies).withColumns(derived_columns(rules)))
+    return days
+
 
-    Only the batch's own days are read from the history. If the batch is small, they are also
-    filtered by its key hashes, so that one late scan does not shuffle a whole stored day.
+def possible_copies(table: WeeklyTable, batch: DataFrame) -> tuple[Days, DataFrame]:
+    """The days of a batch of complete scans, and the stored scans that it might repeat.
+
+    Only those days are read. If the batch is small, they are also filtered by its key hashes, so
+    that one late scan does not send a whole stored day through a shuffle.
     """
-    batch = scans.where(is_complete())
     per_day = dict(batch.groupBy(move_day()).count().collect())
     days = Days.of(per_day)
-    if not days:
-        return days
-
-    stored = state.scan_history.read_days(days)
-    if sum(per_day.values()) <= BROADCAST_SCANS:
-        key_hash = F.xxhash64(*SCAN_KEY).alias("key_hash")
-        hashes = F.broadcast(batch.select(key_hash))
-        stored = stored.select("*", key_hash).join(hashes, "key_hash", "left_semi")
-    state.scan_history.append(unseen_scans(batch, stored).withColumns(derived_columns(rules)))
-    return days
+    stored = table.read_days(days)
+    if sum(per_day.values()) > BROADCAST_SCANS:
+        return days, stored
+    key_hash = F.xxhash64(*SCAN_KEY).alias("key_hash")
+    hashes = F.broadcast(batch.select(key_hash))
+    return days, stored.select("*", key_hash).join(hashes, "key_hash", "left_semi")
 
 
 def purge_history(state: State, cutoff: date | None) -> None:

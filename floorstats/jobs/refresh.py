@@ -107,6 +107,20 @@ def refresh_days(
     return count
 
 
+def refresh_range(
+    state: State, log: DataFrame, start: date, end: date | None, now: datetime, rules: Rules = RULES
+) -> dict[str, int]:
+    """Recompute a range of all three tables from the stored history, sparing purged days.
+
+    Returns the number of rows upserted in the daily snapshot and in the daily detail.
+    """
+    in_snapshot = refresh_days(state, log, clamped_range(start, end, now, rules), now, rules)
+    drop_inactive_workers(state)
+    start, end = max(start, purged_before(state) or start), end or local_today(now, rules)
+    view = stored_view(state, log, Days.between(start, end), rules)
+    return {"snapshot": in_snapshot, "detail": refresh_detail(state, view, start, end, now)}
+
+
 def drop_inactive_workers(state: State) -> None:
     """Remove from both snapshots, on all dates, whoever is no longer an active worker."""
     active = active_workers(state.workers.read())

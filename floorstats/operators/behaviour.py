@@ -82,8 +82,8 @@ def work_patterns(
     }
     shares = [(F.count_if(test) / F.count("*")).alias(name) for name, test in conditions.items()]
     logins = materialize(_busy_logins(scans, min_scans, *shares).select("username", *conditions))
-    size = logins.count()
-    if size == 0:
+    size, patterns = logins.agg(F.count("*"), F.count_distinct(*conditions)).first()
+    if patterns < 2:
         return logins.withColumn("cluster_id", F.lit(0))
 
     laid_out = logins.repartition(size // _LOGINS_PER_TASK + 1, "username")

@@ -12,6 +12,9 @@ from floorstats.functions.columns import or_zero
 from floorstats.operators.lookups import look_up
 from floorstats.sources.scratch import materialize
 
+# Up to this many nodes, PageRank sends their scores to every executor and never moves the edges.
+BROADCAST_NODES = 500_000
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Walk from every ``node`` along each node's one ``target`` until there is no link.
@@ -113,7 +116,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     even_share = 1 / size
     for _ in range(iterations):
         handed = F.col("share") * (or_zero("received") + even_share)
-        arrivals = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
+        known = F.broadcast(received) if size <= BROADCAST_NODES else received
+        arrivals = shares.join(known, "node", "left").groupBy(F.col("target").alias("node"))
         travelled = Observation()
         step = arrivals.agg(F.sum(handed).alias("received"))
         received = materialize(step.observe(travelled, F.sum("received").alias("score")))

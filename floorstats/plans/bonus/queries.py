@@ -103,7 +103,7 @@ def _pools(inputs: Inputs) -> DataFrame:
 
 
 def _forms(inputs: Inputs) -> dict[str, DataFrame]:
-    return {form: inputs[form] for form in ("pool_edits", "staff_edits", "evaluation_edits")}
+    return {form: inputs[form] for form in jobs.FORMS}
 
 
 def _evaluated(inputs: Inputs) -> State:

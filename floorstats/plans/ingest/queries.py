@@ -1,17 +1,16 @@
 """Loading scanner exports and scan tables into the stored histories."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorstats.functions.clock import wall_clock
-from floorstats.functions.days import Days
 from floorstats.jobs import history, upload
-from floorstats.jobs.refresh import refresh_days
+from floorstats.jobs.initial_load import initial_load
 from floorstats.operators.audits import purge_summary
 from floorstats.plans import defaults
-from floorstats.plans.starting_points import filled_inbox, state_with_history, store_roster
+from floorstats.plans.starting_points import filled_inbox, state_with_history
 from floorstats.rules import BOX, DEST
 from floorstats.sources.inbox import parse_exports
 from floorstats.sources.inputs import Inputs
@@ -26,11 +25,9 @@ def run_upload(
     purge_cutoff: date | None = defaults.PURGE_CUTOFF,
 ) -> DataFrame:
     """Run the whole upload on the waiting exports and read each day's result back."""
-    inputs = Inputs(spark, data_dir)
-    state, log = state_with_history(inputs), inputs["manual_log"]
-    store_roster(state, inputs)
-    refresh_days(state, log, Days.between(date.min, snapshot_through), datetime.now(UTC))
-    inbox = filled_inbox(inputs)
+    inputs, state = Inputs(spark, data_dir), State.scratch(spark)
+    initial_load(state, inputs, snapshot_through)
+    inbox, log = filled_inbox(inputs), inputs["manual_log"]
     return upload.run_upload(spark, inbox.folder, state.folder, log, today, purge_cutoff)
 
 

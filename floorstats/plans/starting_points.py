@@ -49,13 +49,6 @@ def state_with_workers(inputs: Inputs) -> State:
     return state
 
 
-def store_roster(state: State, inputs: Inputs) -> None:
-    """Copy the workers, their aliases and the schedule into a state."""
-    state.workers.replace(inputs["workers"])
-    state.aliases.replace(inputs["worker_aliases"])
-    state.schedule.replace(inputs["shift_schedule"])
-
-
 def filled_inbox(inputs: Inputs) -> Inbox:
     """A fresh inbox to which the waiting exports have been handed in as files."""
     inbox = Inbox(inputs.spark, scratch_folder(inputs.spark, "inbox"))

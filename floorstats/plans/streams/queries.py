@@ -8,18 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from floorstats.functions.clock import local_today
 from floorstats.functions.days import Days
 from floorstats.functions.measures import MEASURES_AND_TOTAL, WORKER_DAY
+from floorstats.jobs.initial_load import store_roster
 from floorstats.jobs.refresh import refresh_days
 from floorstats.operators.credits import scan_credits
 from floorstats.operators.productivity import worker_days
 from floorstats.operators.roster import listed
 from floorstats.operators.scans import counted_scans
 from floorstats.plans import defaults
-from floorstats.plans.starting_points import (
-    filled_inbox,
-    state_with_history,
-    state_with_workers,
-    store_roster,
-)
+from floorstats.plans.starting_points import filled_inbox, state_with_history, state_with_workers
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.scratch import materialize
 from floorstats.sources.state import State
@@ -61,10 +57,8 @@ def stream_log_recalculation(
     inputs, state = Inputs(spark, data_dir), State.scratch(spark)
     store_roster(state, inputs)
     scanned = materialize(worker_days(scan_credits(counted_scans(inputs.scans()))))
-    log = replay(inputs, "manual_log", inputs["manual_log"].columns, batches)
-    productivity.recalculate_logged_days(
-        state, log, lambda days: scanned.where(days.cover("work_day"))
-    ).catch_up()
+    log = replay(inputs, "manual_log", batches)
+    productivity.recalculate_logged_days(state, log, scanned).catch_up()
     return state.credited_days.read()
 
 
@@ -90,7 +84,7 @@ def stream_worker_master(spark: SparkSession, data_dir: str, batches: int = BATC
     inputs = Inputs(spark, data_dir)
     state = state_with_workers(inputs)
     state.aliases.replace(inputs["worker_aliases"])
-    edits = replay(inputs, "worker_edits", ["edit_id"], batches)
+    edits = replay(inputs, "worker_edits", batches)
     roster.follow_worker_edits(state, edits).catch_up()
     return listed(state.workers.read(), "last_edit_id")
 

@@ -11,16 +11,32 @@ SETTINGS = {
     # Split a hot join key even where the next aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches repeat many small stages; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine files are cheap to list and to open, and even small data should use every core.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. The settings affect speed only, never results."""
-    builder = SparkSession.builder.appName("floorstats")
+    builder = SparkSession.builder.appName("floorstats").config(map=SETTINGS)
     if master is not None:
-        builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(overrides or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether Spark runs in a single process."""
+    return master.partition("[")[0] == "local"

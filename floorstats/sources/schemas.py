@@ -35,6 +35,7 @@ INPUTS = {
     "pool_edits": f"{_EDIT}, bonus_year int, bonus_month int, billed_pallets int",
     "note_edits": f"{_EDIT}, edit_kind string, work_day date, note string, author string",
 }
+FORMS = tuple(table for table in INPUTS if table.endswith("_edits"))
 
 # What a column holds when an extract leaves it out altogether. Any other column is then null.
 DEFAULTS = {

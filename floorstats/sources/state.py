@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from floorstats.functions.clock import PERIOD
+from floorstats.functions.scans import SCAN_KEY
 from floorstats.sources import schemas
 from floorstats.sources.scratch import scratch_folder
 from floorstats.sources.stored import StoredTable, WeeklyTable
@@ -52,6 +53,20 @@ class State:
         period = F.format_string("%d-%02d", *PERIOD)
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, (*PERIOD, *key), period)
 
+    def tables(self) -> dict[str, StoredTable]:
+        """Every table by the name of its folder."""
+        declared = (name for name, item in vars(State).items() if isinstance(item, cached_property))
+        found = {name: getattr(self, name) for name in declared}
+        for form in schemas.FORMS:
+            edits = self.edits(form)
+            found |= {f"applied_{form}": edits.journal, f"refused_{form}": edits.quarantine}
+        return found
+
+    def register_views(self) -> None:
+        """Offer every table, as it is now, to SQL users as a temporary view of its name."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress; it belongs with the tables that it feeds."""
         return f"{self.folder}/streams/{name}"
@@ -162,6 +177,13 @@ class State:
             first_scan_at timestamp_ntz, last_scan_at timestamp_ntz"""
         return self._table("sightings", schema, "username")
 
+    @cached_property
+    def counted_keys(self) -> WeeklyTable:
+        """The keys of the valid scans that the hourly count has seen."""
+        schema = """moved_at timestamp_ntz, kind string, lpn string, from_loc string, to_loc string,
+            username string, work_day date"""
+        return self._by_week("counted_keys", schema, *SCAN_KEY)
+
     @cached_property
     def hourly_throughput(self) -> WeeklyTable:
         schema = "hour_start timestamp_ntz, box_moves bigint, dest_moves bigint, logins bigint"

@@ -149,6 +149,13 @@ class StoredTable:
         partitions = self._partitions_holding(rows)
         self.replace(combine(self.read(partitions).unionByName(rows)), partitions)
 
+    def compact(self, most_folders: int = 20) -> None:
+        """Rewrite the partitions that appends have spread over more folders than that."""
+        partitions = self._current().partitions
+        spread = [name for name, folders in partitions.items() if len(folders) > most_folders]
+        if spread:
+            self.replace(self.read(spread), spread)
+
     def _partitions_holding(self, keys: DataFrame) -> list[str]:
         """The partitions in which rows with these keys may be stored."""
         return self.partitions()
@@ -206,12 +213,6 @@ class WeeklyTable(StoredTable):
         other_days = self.read(weeks).where(~days.cover(self.day))
         self.replace(other_days.unionByName(self._conform(rows)), weeks)
 
-    def compact(self) -> None:
-        """Rewrite the weeks that repeated appends have spread over several folders."""
-        spread = [name for name, folders in self._current().partitions.items() if len(folders) > 1]
-        if spread:
-            self.replace(self.read(spread), spread)
-
     def _partitions_holding(self, keys: DataFrame) -> list[str]:
         if not self.partitions():
             return []

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.clock import local_today
 from floorstats.functions.days import Days
-from floorstats.jobs.history import load_scans, purged_before
-from floorstats.jobs.refresh import refresh_days
+from floorstats.functions.scans import SCAN_KEY, is_complete, is_valid_move, move_day
+from floorstats.jobs.history import load_scans, possible_copies
+from floorstats.jobs.refresh import history_credits, refresh_days
 from floorstats.operators.credits import PALLET_TOTALS, mention_totals, resolve_names
 from floorstats.operators.productivity import dated, rate_days, worker_days
+from floorstats.operators.scans import valid_scans
 from floorstats.operators.workload import hourly_throughput
 from floorstats.rules import RULES, Rules
 from floorstats.sources.scratch import materialize
@@ -41,26 +43,25 @@ def refresh_productivity(
 
 
 def count_hourly_throughput(state: State, scans: DataFrame, rules: Rules = RULES) -> StreamJob:
-    """Store new scans, and recount the valid moves and logins of their days' clock hours."""
+    """Remember new valid scans, and recount the moves and logins of their days' clock hours."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        days = load_scans(state, batch, rules).clip(start=purged_before(state))
-        valid = state.scan_history.read_days(days).where("is_valid")
-        state.hourly_throughput.replace_days(hourly_throughput(valid), days)
+        seen = state.counted_keys
+        days, copies = possible_copies(seen, batch.where(is_complete() & is_valid_move(rules)))
+        unseen = valid_scans(batch, rules).join(copies, list(SCAN_KEY), "left_anti")
+        seen.append(unseen.withColumn("work_day", move_day()))
+        state.hourly_throughput.replace_days(hourly_throughput(seen.read_days(days)), days)
 
     return StreamJob(scans, apply_batch, state.stream_checkpoint("hourly_throughput"))
 
 
 def recalculate_logged_days(
-    state: State,
-    log: DataFrame,
-    scan_credits_on: Callable[[Days], DataFrame],
-    rules: Rules = RULES,
+    state: State, log: DataFrame, scanned: DataFrame | None = None, rules: Rules = RULES
 ) -> StreamJob:
     """Recompute a worker's day whenever the manual log credits them.
 
     Equal log lines are separate work, so what tells a replay from new lines is the number of the
-    micro-batch. ``scan_credits_on`` gives the scan credits of the days that a batch touches.
+    micro-batch. Scan credits come from ``scanned`` or, without it, from the stored history.
     """
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
@@ -69,7 +70,8 @@ def recalculate_logged_days(
         state.log_mentions.insert_missing(totals.withColumn("batch_id", F.lit(batch_id)))
         so_far = state.log_mentions.read_days(days).drop("batch_id")
         logged = resolve_names(so_far, state.aliases.read(), PALLET_TOTALS)
-        credited = worker_days(scan_credits_on(days), logged).where(F.col("credits") > 0)
+        moves = history_credits(state, days) if scanned is None else scanned
+        credited = worker_days(moves.where(days.cover("work_day")), logged).where("credits > 0")
         rated = rate_days(credited, state.workers.read(), state.schedule.read(), keep=["credits"])
         state.credited_days.replace_days(rated, days)
 

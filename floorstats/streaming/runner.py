@@ -1,7 +1,7 @@
 """Starting streaming jobs, and replaying stored rows as a stream."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from floorstats.sources import schemas
 from floorstats.sources.inputs import Inputs, combine_scans, file_source
 from floorstats.sources.scratch import scratch_folder
 
+_FILES_PER_REPLAYED_BATCH = 4
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -38,24 +40,21 @@ def table_stream(spark: SparkSession, table: str, folder: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def replay(inputs: Inputs, table: str, arrival: Sequence[str], batches: int) -> DataFrame:
+def replay(inputs: Inputs, table: str, batches: int) -> DataFrame:
     """A table at rest as a stream of about ``batches`` micro-batches.
 
-    A table with that many files is streamed where it lies. Any other is first cut into files by
-    its ``arrival`` columns, since a file is the least that a batch can hold.
+    A table with that many files is streamed where it lies. Any other is first copied into
+    smaller files, since a file is the least that a batch can hold.
     """
     spark, rows = inputs.spark, inputs[table]
     if len(rows.inputFiles()) < max(batches, 2):
         inputs = Inputs(spark, scratch_folder(spark, "replay"))
-        parts = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
-        rows.repartitionByRange(parts, *arrival).write.parquet(inputs.path(table))
+        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inputs.path(table))
     files_per_batch = math.ceil(len(inputs[table].inputFiles()) / batches)
     return table_stream(spark, table, inputs.path(table), files_per_batch)
 
 
 def replay_scans(inputs: Inputs, batches: int) -> DataFrame:
     """Both scan tables as one stream with a ``kind`` column."""
-    arrival = ("loaded_at", "scan_id")
-    return combine_scans(
-        {kind: replay(inputs, f"{kind}_moves", arrival, batches) for kind in SCAN_KINDS}
-    )
+    return combine_scans({kind: replay(inputs, f"{kind}_moves", batches) for kind in SCAN_KINDS})

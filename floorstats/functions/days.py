@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.columns import ColumnOrName, as_column
 
+_EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Days:
@@ -31,9 +33,8 @@ class Days:
 
     @classmethod
     def found_in(cls, rows: DataFrame, moment: ColumnOrName) -> Days:
-        """The dates in a column. Runs a job that returns one row per calendar day."""
-        found = rows.select(as_column(moment).cast("date").alias("day")).dropna().distinct()
-        return cls.of(row.day for row in found.collect())
+        """The dates that occur in a column."""
+        return cls.of(rows_per_day(rows, moment))
 
     @classmethod
     def _joined(cls, spans: Iterable[tuple[date, date]]) -> Days:
@@ -79,5 +80,11 @@ class Days:
         return F.expr(" OR ".join(tests) or "false")
 
 
+def rows_per_day(rows: DataFrame, moment: ColumnOrName) -> dict[date, int]:
+    """Count the dated rows by day. Runs a job, whose result the calendar bounds."""
+    counts = rows.groupBy(F.unix_date(as_column(moment).cast("date"))).count().dropna()
+    return {_EPOCH + timedelta(number): count for number, count in counts.collect()}
+
+
 def _later(day: date, days: int) -> date:
     return day + min(timedelta(days), date.max - day)

@@ -3,18 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from floorstats.functions.days import Days
-from floorstats.functions.scans import SCAN_KEY, derived_columns, is_complete, move_day
+from floorstats.functions.days import Days, rows_per_day
+from floorstats.functions.scans import SCAN_KEY, derived_columns, is_complete
+from floorstats.operators.lookups import narrowed
 from floorstats.operators.scans import refused_scans, unseen_scans
 from floorstats.rules import RULES, Rules
 from floorstats.sources.state import State
 from floorstats.sources.stored import WeeklyTable
 
-# Up to this many scans, a batch's 8-byte key hashes are sent to every executor.
-BROADCAST_SCANS = 2_000_000
-
 _PURGED_BEFORE = "purged_before"
 
 
@@ -39,14 +36,9 @@ def possible_copies(table: WeeklyTable, batch: DataFrame) -> tuple[Days, DataFra
     Only those days are read. If the batch is small, they are also filtered by its key hashes, so
     that one late scan does not send a whole stored day through a shuffle.
     """
-    per_day = dict(batch.groupBy(move_day()).count().collect())
+    per_day = rows_per_day(batch, "moved_at")
     days = Days.of(per_day)
-    stored = table.read_days(days)
-    if sum(per_day.values()) > BROADCAST_SCANS:
-        return days, stored
-    key_hash = F.xxhash64(*SCAN_KEY).alias("key_hash")
-    hashes = F.broadcast(batch.select(key_hash))
-    return days, stored.select("*", key_hash).join(hashes, "key_hash", "left_semi")
+    return days, narrowed(table.read_days(days), batch, SCAN_KEY, size=sum(per_day.values()))
 
 
 def purge_history(state: State, cutoff: date | None) -> None:

@@ -1,5 +1,7 @@
 """Refreshing the stored daily snapshot, daily detail and weekly snapshot."""
 
+import logging
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -16,13 +18,15 @@ from floorstats.operators.productivity import (
     weekly_productivity,
     worker_days,
 )
-from floorstats.operators.snapshots import detail_changes, snapshot_changes, upserted
+from floorstats.operators.snapshots import Refresh, detail_refresh, snapshot_refresh, stamped
 from floorstats.rules import RULES, Rules
 from floorstats.sources.downloads import DetailDownloads
 from floorstats.sources.scratch import materialize
 from floorstats.sources.state import State
 from floorstats.sources.stored import WeeklyTable
 
+_log = logging.getLogger(__name__)
+
 
 def history_credits(state: State, days: Days) -> DataFrame:
     """The credits of these days' stored scans, which are free of copies already."""
@@ -36,7 +40,9 @@ def stored_view(state: State, log: DataFrame, days: Days, rules: Rules = RULES)
     return rate_days(totals, state.workers.read(), state.schedule.read())
 
 
-def clamped_range(start: date | None, end: date | None, now: datetime, rules: Rules = RULES) -> Days:
+def clamped_range(
+    start: date | None, end: date | None, now: datetime, rules: Rules = RULES
+) -> Days:
     """The days from ``start`` through ``end``, but not past today at the warehouse."""
     return Days.between(start, clamp_end(end, local_today(now, rules)))
 
@@ -55,7 +61,7 @@ def refresh_snapshot(
     """
     table = state.daily_snapshot
     days = clamped_range(start, end, now, rules)
-    return _commit(table, snapshot_changes(table.read(), view, days, now))
+    return _commit(table, snapshot_refresh(table.read(), view, days, now))
 
 
 def refresh_detail(
@@ -64,7 +70,7 @@ def refresh_detail(
     """Upsert the range, future days too, and delete nothing. Returns the number upserted."""
     table = state.daily_detail
     days = Days.between(start, end)
-    return _commit(table, detail_changes(table.read_days(days), view, days, now))
+    return _commit(table, detail_refresh(table.read_days(days), view, days, now))
 
 
 def recompute_weeks(state: State, days: Days) -> None:
@@ -102,7 +108,7 @@ def refresh_days(
         return 0
     table = state.daily_snapshot
     view = stored_view(state, log, days, rules)
-    count = _commit(table, snapshot_changes(table.read_days(days), view, days, now))
+    count = _commit(table, snapshot_refresh(table.read_days(days), view, days, now))
     recompute_weeks(state, days)
     return count
 
@@ -121,6 +127,13 @@ def refresh_range(
     return {"snapshot": in_snapshot, "detail": refresh_detail(state, view, start, end, now)}
 
 
+def backfill(state: State, view: DataFrame, now: datetime) -> None:
+    """Add the days of newly accepted workers to both snapshots, leaving stored days alone."""
+    rows = materialize(stamped(dated(view), now))
+    state.daily_snapshot.insert_missing(rows)
+    recompute_weeks(state, Days.found_in(rows, "work_day"))
+
+
 def drop_inactive_workers(state: State) -> None:
     """Remove from both snapshots, on all dates, whoever is no longer an active worker."""
     active = active_workers(state.workers.read())
@@ -142,8 +155,10 @@ def export_detail(
     return downloads
 
 
-def _commit(table: WeeklyTable, changes: DataFrame) -> int:
-    """Apply a change set in one step, rewriting only the weeks that it touches."""
-    changes = materialize(changes)
-    table.merge(upserted(changes), changes)
-    return upserted(changes).count()
+def _commit(table: WeeklyTable, refresh: Refresh) -> int:
+    """Apply a refresh in one step, rewriting only the weeks that it touches."""
+    refresh = replace(refresh, changes=materialize(refresh.changes))
+    table.merge(refresh.upserted(), refresh.changes)
+    upserted = refresh.upserted().count()
+    _log.info("%s: %d rows upserted", table.path, upserted)
+    return upserted

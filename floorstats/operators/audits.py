@@ -17,6 +17,7 @@ from floorstats.functions.scans import (
     move_day,
 )
 from floorstats.operators.credits import flow_lines, logged_pallets
+from floorstats.operators.hot_keys import per_key
 from floorstats.operators.keyed import first_per_key
 from floorstats.operators.scans import lone_row, stored_scans, valid_scans
 from floorstats.rules import ACTIVE, RULES, Rules
@@ -60,14 +61,16 @@ def upload_overlap(scans: DataFrame, late_after_days: int = 7) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_if(~is_complete()).alias("refused"),
     )
-    copies_per_upload = (
-        scans.where(is_complete())
-        .groupBy(*SCAN_KEY, lone_row(F.col("scan_id")), "load_id")
-        .agg(F.min(F.struct("loaded_at", "scan_id")).alias("arrival"), F.count("*").alias("copies"))
-    )
+
+    def first_uploads(own: DataFrame) -> DataFrame:
+        arrival = F.min(F.struct("loaded_at", "scan_id")).alias("arrival")
+        per_upload = own.groupBy(*SCAN_KEY, lone_row(F.col("scan_id")), "load_id")
+        copies = per_upload.agg(arrival, F.count("*").alias("copies"))
+        return first_per_key(copies, (*SCAN_KEY, "lone_row"), ["arrival"])
+
     delay = F.datediff(F.col("arrival.loaded_at").cast("date"), move_day())
     originals = (
-        first_per_key(copies_per_upload, (*SCAN_KEY, "lone_row"), ["arrival"])
+        per_key(scans.where(is_complete()), ["lpn", "moved_at"], first_uploads)
         .groupBy(*upload)
         .agg(
             F.sum(F.col("copies") - 1).alias("repeated_in_file"),
@@ -110,10 +113,12 @@ def time_zone_effect(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def log_against_scans(scans: DataFrame, log: DataFrame) -> DataFrame:
     """Each client's logged pallets of a day beside the labels scanned for that client."""
-    labels = stored_scans(scans, "product_owner").select(
-        move_day().alias("work_day"), F.upper("product_owner").alias("client"), "kind", "lpn"
-    )
-    scanned = labels.distinct().select(
+
+    def label_days(own: DataFrame) -> DataFrame:
+        day, client = move_day().alias("work_day"), F.upper("product_owner").alias("client")
+        return stored_scans(own, "product_owner").select(day, client, "kind", "lpn").distinct()
+
+    scanned = per_key(scans.where(is_complete()), ["lpn"], label_days).select(
         "work_day",
         "client",
         is_box().cast("bigint").alias("box_lpns"),

@@ -60,12 +60,13 @@ def _leading_roles(logins: DataFrame) -> DataFrame:
         F.sum(F.col("count") * weight).alias("votes")
     )
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("votes"), "role"))
-    leader = F.when(F.col("place") <= 2, F.struct("votes", "role"))
-    return (
+    leaders = (
         votes.withColumn("place", place)
+        .where(F.col("place") <= 2)
         .groupBy("band")
-        .agg(F.collect_list(leader).alias("leaders"), F.sum("votes").alias("all_votes"))
+        .agg(F.collect_list(F.struct("votes", "role")).alias("leaders"))
     )
+    return leaders.join(votes.groupBy("band").agg(F.sum("votes").alias("all_votes")), "band")
 
 
 def work_patterns(

@@ -72,8 +72,10 @@ def rate_percentiles(daily: DataFrame, rules: Rules = RULES) -> DataFrame:
 def gap_percentiles(scans: DataFrame) -> DataFrame:
     """The typical and the long pauses between a login's scans of a day, by kind and hour."""
     instants = scans.where(is_complete()).select("kind", login().alias("username"), "moved_at")
-    day = Timeline(("username", "work_day", "kind"), "moved_at", slot_seconds=3600)
-    gaps = day.with_previous(instants.distinct().withColumn("work_day", move_day()), "moved_at")
+    gaps = Timeline(("username", "work_day", "kind"), "moved_at").analyse(
+        instants.withColumn("work_day", move_day()),
+        lambda own, day: day.with_previous(own.distinct(), "moved_at"),
+    )
     quantiles = _quantiles(
         micros_between("previous.moved_at", "moved_at"),
         {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99},

@@ -5,7 +5,7 @@ one step. No step gathers a node's neighbours in one place: they are aggregated
 adaptive execution splits a hub's edges over many tasks.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.functions.columns import or_zero
@@ -33,7 +33,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
     under_way = walks.count()
     while under_way:
-        onward = walks.select(F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("on"))
+        onward = walks.select("node", F.struct("end", "hops", "ended")).toDF("end", "on")
         longer = (
             walks.where(~F.col("ended"))
             .join(onward, "end", "left")
@@ -94,8 +94,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over distinct ``source``, ``target`` pairs with a positive ``weight``.
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. Scores add up to 1, so all that
-    does not travel along an edge, the score of dead ends included, is spread evenly. That share
-    is one number per iteration, observed while the iteration is checkpointed.
+    does not travel along an edge, the score of dead ends included, is spread evenly.
     """
     edges = materialize(edges)
     ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("inward", "node"))
@@ -118,9 +117,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         handed = F.col("share") * (or_zero("received") + even_share)
         known = F.broadcast(received) if size <= BROADCAST_NODES else received
         arrivals = shares.join(known, "node", "left").groupBy(F.col("target").alias("node"))
-        travelled = Observation()
-        step = arrivals.agg(F.sum(handed).alias("received"))
-        received = materialize(step.observe(travelled, F.sum("received").alias("score")))
-        even_share = (1 - travelled.get["score"]) / size
+        received = materialize(arrivals.agg(F.sum(handed).alias("received")))
+        even_share = (1 - received.agg(F.sum("received")).first()[0]) / size
     score = (or_zero("received") + even_share).alias("score")
     return nodes.join(received, "node", "left").select(*nodes.columns, score)

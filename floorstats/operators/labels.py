@@ -22,7 +22,7 @@ _TRAIL = Timeline(("lpn",), "moved_at", ("kind", "scan_id"))
 
 def trail_breaks(scans: DataFrame) -> DataFrame:
     """Scans that start somewhere other than where their label was last left."""
-    trail = _TRAIL.with_previous(stored_scans(scans, "scan_id"), "to_loc", "moved_at")
+    trail = _with_previous_scan(scans, "to_loc", "moved_at")
     return trail.where(F.col("from_loc") != F.col("previous.to_loc")).select(
         "kind",
         "scan_id",
@@ -37,18 +37,17 @@ def trail_breaks(scans: DataFrame) -> DataFrame:
 
 def reversals(scans: DataFrame, within_minutes: int = 10, rules: Rules = RULES) -> DataFrame:
     """Per login and bonus period, the counted moves that only undo that login's move before."""
-    counted = stored_scans(scans.where(in_shift(rules) & is_valid_move(rules)), "scan_id")
-    trail = _TRAIL.with_previous(
-        counted.withColumn("username", login()), "username", "from_loc", "to_loc", "moved_at"
-    )
+    counted = scans.where(in_shift(rules) & is_valid_move(rules))
+    trail = _with_previous_scan(counted, "username", "from_loc", "to_loc", "moved_at")
+    pause = micros_between("previous.moved_at", "moved_at")
     undoes = (
-        (F.col("previous.username") == F.col("username"))
-        & (F.col("previous.from_loc") == F.col("to_loc"))
+        (F.col("previous.from_loc") == F.col("to_loc"))
         & (F.col("previous.to_loc") == F.col("from_loc"))
-        & (micros_between("previous.moved_at", "moved_at") <= within_minutes * 60 * MICROS_PER_SECOND)
+        & (F.upper("previous.username") == login())
+        & (pause <= within_minutes * 60 * MICROS_PER_SECOND)
     )
     return (
-        trail.groupBy(*bonus_period(move_day(), rules), "username")
+        trail.groupBy(*bonus_period(move_day(), rules), login().alias("username"))
         .agg(F.count("*").alias("moves"), F.count_if(undoes).alias("reversals"))
         .withColumn("reversal_share", F.col("reversals") / F.col("moves"))
     )
@@ -60,18 +59,20 @@ def putaway_lead_times(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
     Among a label's box scans and valid destination scans, that move is the first destination scan
     to follow a box scan directly, and that box scan is the handover.
     """
+    handover = F.col("previous.moved_at").alias("handed_over_at")
+    move = F.struct("moved_at", handover, "username", "to_loc")
+
+    def receipt_and_putaway(own: DataFrame, trail: Timeline) -> DataFrame:
+        events = own.select("moved_at", "lpn", "kind", "scan_id", "username", "to_loc")
+        instants = first_per_key(events, ["lpn", "moved_at", "kind"], ["scan_id"])
+        by_label = trail.with_previous(instants, "kind", "moved_at").groupBy("lpn")
+        return by_label.agg(
+            F.min(F.when(is_box(), F.col("moved_at"))).alias("received_at"),
+            F.min(F.when(~is_box() & (F.col("previous.kind") == BOX), move)).alias("putaway"),
+        )
+
     relevant = scans.where(is_complete() & (is_box() | is_valid_move(rules)))
-    instants = first_per_key(
-        relevant.select("moved_at", "lpn", "kind", "scan_id", "username", "to_loc"),
-        key=["moved_at", "lpn", "kind"],
-        order=["scan_id"],
-    )
-    trail = _TRAIL.with_previous(instants, "kind", "moved_at")
-    move = F.struct("moved_at", F.col("previous.moved_at").alias("handed_over_at"), "username", "to_loc")
-    labels = trail.groupBy("lpn").agg(
-        F.min(F.when(is_box(), F.col("moved_at"))).alias("received_at"),
-        F.min(F.when(~is_box() & (F.col("previous.kind") == BOX), move)).alias("putaway"),
-    )
+    labels = Timeline(("lpn",), "moved_at", ("kind",)).analyse(relevant, receipt_and_putaway)
     wait = micros_between("putaway.handed_over_at", "putaway.moved_at") / MICROS_PER_SECOND
     return labels.dropna(subset="received_at").select(
         "lpn",
@@ -86,11 +87,13 @@ def putaway_lead_times(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def dwell_times(scans: DataFrame) -> DataFrame:
     """How long labels stay at each location, and how many are still there."""
-    placed = stored_scans(scans.dropna(subset="to_loc"), "scan_id")
-    arrivals = _TRAIL.with_previous(placed, "to_loc").where(
-        ~F.col("to_loc").eqNullSafe(F.col("previous.to_loc"))
-    )
-    stays = _TRAIL.with_next(arrivals, "moved_at").select(
+
+    def arrivals(own: DataFrame, trail: Timeline) -> DataFrame:
+        placed = trail.with_previous(stored_scans(own, "scan_id"), "to_loc")
+        moved_on = ~F.col("to_loc").eqNullSafe(F.col("previous.to_loc"))
+        return trail.with_next(placed.where(moved_on), "moved_at")
+
+    stays = _TRAIL.analyse(scans.where(is_complete() & F.isnotnull("to_loc")), arrivals).select(
         F.col("to_loc").alias("loc"), micros_between("moved_at", "next.moved_at").alias("micros")
     )
     lengths = materialize(stays.groupBy("loc", "micros").count())
@@ -122,3 +125,11 @@ def traffic_rank(
     return ranked.withColumnsRenamed(
         {"node": "loc", "weight_in": "moves_in", "weight_out": "moves_out"}
     )
+
+
+def _with_previous_scan(scans: DataFrame, *columns: str) -> DataFrame:
+    """The stored scans, each with these columns of the one before it on its label's trail."""
+    return _TRAIL.analyse(
+        scans.where(is_complete()),
+        lambda own, trail: trail.with_previous(stored_scans(own, "scan_id"), *columns),
+    )

@@ -1,15 +1,37 @@
-"""Joining many rows per key to an aggregate with one row per key."""
+"""Joins of a large table with a smaller one that stay safe when the smaller one grows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from floorstats.functions.columns import ColumnOrName
 
-def look_up(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """A many-to-one join in which a hot key of ``rows`` can be spread over many tasks.
+# Up to this many rows, the 8-byte hashes of their keys are sent to every executor.
+BROADCAST_HASHES = 2_000_000
+
+
+def look_up(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A many-to-one join with an aggregate in which a hot key of ``rows`` can be split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
     aggregate on the join key does not. Rebalancing it restores that, and shows Spark its true
     size, so that it is broadcast exactly when it is small enough.
     """
     return rows.join(per_key.hint("rebalance"), list(key), how)
+
+
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size: int | None = None
+) -> DataFrame:
+    """All ``rows`` with a key that ``wanted`` has, and as few others as can be had for free.
+
+    A few wanted rows filter the others before any shuffle; too many filter nothing. They are
+    counted unless their number is given as ``size``.
+    """
+    if (wanted.count() if size is None else size) > BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")

@@ -8,7 +8,7 @@ from floorstats.functions.columns import or_zero, zero_filled
 from floorstats.functions.money import bonus_pool, pallet_rate
 from floorstats.operators.credits import flow_lines, logged_pallets
 from floorstats.operators.edits import EDIT_ORDER, bad_period, screen
-from floorstats.operators.timeline import Timeline
+from floorstats.operators.timeline import SlottedTimeline
 from floorstats.rules import RULES, Rules
 from floorstats.sources.inputs import stack
 
@@ -42,8 +42,9 @@ def pools_as_of(moments: DataFrame, edits: DataFrame, rules: Rules = RULES) -> D
     """
     instant = (*PERIOD, "edited_at")
     entered = edits.select(*instant, F.struct(*EDIT_ORDER, "billed_pallets").alias("edit"))
-    events = stack(entered, moments.select(*instant)).groupBy(*instant).agg(F.max("edit").alias("edit"))
-    known = Timeline(PERIOD, "edited_at").with_running_max(events, "latest", F.col("edit"))
+    instants = stack(entered, moments.select(*instant)).groupBy(*instant)
+    events = instants.agg(F.max("edit").alias("edit"))
+    known = SlottedTimeline(PERIOD, "edited_at").with_running_max(events, "latest", F.col("edit"))
     return known.select(*instant, bonus_pool("latest.billed_pallets", rules).alias("pool"))
 
 

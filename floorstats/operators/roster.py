@@ -15,7 +15,7 @@ from floorstats.functions.columns import sums, zero_filled
 from floorstats.functions.scans import is_box, is_complete, is_dest, login, move_day
 from floorstats.operators.edits import EDIT_ORDER, accepted, is_kind, last_edits, screen
 from floorstats.operators.keyed import first_per_key
-from floorstats.operators.lookups import look_up
+from floorstats.operators.lookups import look_up, narrowed
 from floorstats.operators.scans import stored_scans
 from floorstats.rules import ACTIVE, INACTIVE, PENDING, STATUSES
 
@@ -68,8 +68,9 @@ def pending_review(scans: DataFrame, workers: DataFrame, today: date, days: int
     """Every pending worker's scans of the last days, which hint at the role to give them."""
     pending = workers.where(F.col("status") == PENDING).select(login().alias("username"))
     since, until = wall_clock(today - timedelta(days - 1)), wall_clock(today + timedelta(1))
-    recent = stored_scans(scans.where((F.col("moved_at") >= since) & (F.col("moved_at") < until)))
-    by_day = recent.groupBy(login().alias("username"), move_day()).agg(
+    recent = scans.where((F.col("moved_at") >= since) & (F.col("moved_at") < until))
+    theirs = stored_scans(narrowed(recent, pending, [login()]))
+    by_day = theirs.groupBy(login().alias("username"), move_day()).agg(
         F.count_if(is_box()).alias("box_scans"),
         F.count_if(is_dest()).alias("dest_scans"),
         F.max("moved_at").alias("last_scan_at"),

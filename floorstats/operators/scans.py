@@ -4,6 +4,8 @@ Uploads overlap, so one scan may arrive many times. Every function here takes bo
 told apart by ``kind``, and removes copies with an aggregate that starts before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,18 @@ def lone_row(identity: Column) -> Column:
     return F.when(~has_locations(), identity).alias("lone_row")
 
 
-def stored_scans(scans: DataFrame, *columns: str) -> DataFrame:
-    """What a history would hold: each scan's key, and ``columns`` of the copy that came first."""
+def stored_scans(scans: DataFrame, *columns: str, by: Sequence[str] = ()) -> DataFrame:
+    """What a history would hold: each scan's key, and ``columns`` of the copy that came first.
+
+    ``by`` names columns that follow from the key. Rows partitioned by them need no new shuffle.
+    """
     complete = scans.where(is_complete())
-    lone = lone_row(F.col("scan_id"))
+    key, lone = (*by, *SCAN_KEY), lone_row(F.col("scan_id"))
     if not columns:
-        return complete.select(*SCAN_KEY, lone).distinct().drop("lone_row")
+        return complete.select(*key, lone).distinct().drop("lone_row")
     arrival = ("loaded_at", "scan_id")
-    copies = complete.select(*dict.fromkeys((*SCAN_KEY, *arrival, *columns)), lone)
-    return first_per_key(copies, (*SCAN_KEY, "lone_row"), arrival).select(*SCAN_KEY, *columns)
+    copies = complete.select(*dict.fromkeys((*key, *arrival, *columns)), lone)
+    return first_per_key(copies, (*key, "lone_row"), arrival).select(*key, *columns)
 
 
 def unseen_scans(batch: DataFrame, stored: DataFrame) -> DataFrame:

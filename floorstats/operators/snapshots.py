@@ -2,11 +2,9 @@
 
 The two follow different rules. The snapshot loses rows that the view no longer has and keeps the
 name and role under which a day was first stored; the detail loses nothing and takes every column.
-
-A change set has one row per affected worker and day: the row to store, an ``action`` (insert,
-update or delete) and whether an update ``changed`` any of the four measures.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -23,49 +21,65 @@ from floorstats.sources.inputs import stack
 _KEPT_BY_SNAPSHOT = ("full_name", "job_role", "iso_weekday", "iso_week", "cal_month", "cal_year")
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """Stored rows, and what a refresh does to them.
+
+    ``changes`` has one row per affected worker and day: the row to store, an ``action`` (insert,
+    update or delete) and whether an update ``changed`` any of the four measures.
+    """
+
+    stored: DataFrame
+    changes: DataFrame
+
+    def upserted(self) -> DataFrame:
+        """The rows that the refresh stores, changed or not."""
+        return self.changes.where(F.col("action") != "delete").drop("action", "changed")
+
+    def result(self) -> DataFrame:
+        """All rows as they are afterwards."""
+        unaffected = self.stored.join(self.changes, list(WORKER_DAY), "left_anti")
+        return unaffected.unionByName(self.upserted())
+
+
 def stamped(daily: DataFrame, now: datetime) -> DataFrame:
     return daily.withColumn("computed_at", wall_clock(in_utc(now)))
 
 
-def snapshot_changes(stored: DataFrame, view: DataFrame, days: Days, now: datetime) -> DataFrame:
+def snapshot_refresh(stored: DataFrame, view: DataFrame, days: Days, now: datetime) -> Refresh:
     """Delete the ``stored`` rows that the view lacks, on any date, and upsert those of ``days``."""
     paired = _side(stored, "old").join(_side(stamped(view, now), "new"), list(WORKER_DAY), "full")
     affected = paired.where(F.isnull("new") | days.cover("work_day"))
-    return _change_set(affected, stored, _KEPT_BY_SNAPSHOT)
+    return Refresh(stored, _changes(affected, stored, _KEPT_BY_SNAPSHOT))
 
 
-def detail_changes(stored: DataFrame, view: DataFrame, days: Days, now: datetime) -> DataFrame:
+def detail_refresh(stored: DataFrame, view: DataFrame, days: Days, now: datetime) -> Refresh:
     """Upsert the view's rows of ``days``, whole."""
     fresh = stamped(view.where(days.cover("work_day")), now)
     paired = _side(fresh, "new").join(_side(stored, "old"), list(WORKER_DAY), "left")
-    return _change_set(paired, stored, ())
-
+    return Refresh(stored, _changes(paired, stored, ()))
 
-def upserted(changes: DataFrame) -> DataFrame:
-    """The rows that a change set stores."""
-    return changes.where(F.col("action") != "delete").drop("action", "changed")
 
-
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table as it is after a change set."""
-    return stored.join(changes, list(WORKER_DAY), "left_anti").unionByName(upserted(changes))
-
-
-def change_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row that sums up a change set. ``affected`` is the number that a refresh reports."""
-    actions = stack(stored.select(F.lit("stored").alias("action")), changes.select("action", "changed"))
+def refresh_counts(**refreshes: Refresh) -> DataFrame:
+    """One row per named refresh. ``affected`` is the number that the refresh itself reports."""
     before, inserted, updated, deleted = (
         F.count_if(F.col("action") == action) for action in ("stored", "insert", "update", "delete")
     )
-    return actions.agg(
-        before.alias("rows_before"),
-        inserted.alias("inserted"),
-        updated.alias("updated"),
-        F.count_if("changed").alias("changed"),
-        deleted.alias("deleted"),
-        (inserted + updated).alias("affected"),
-        (before + inserted - deleted).alias("rows_after"),
-    )
+
+    def counts(target: str, refresh: Refresh) -> DataFrame:
+        stored = refresh.stored.select(F.lit("stored").alias("action"))
+        return stack(stored, refresh.changes.select("action", "changed")).agg(
+            F.lit(target).alias("target"),
+            before.alias("rows_before"),
+            inserted.alias("inserted"),
+            updated.alias("updated"),
+            F.count_if("changed").alias("changed"),
+            deleted.alias("deleted"),
+            (inserted + updated).alias("affected"),
+            (before + inserted - deleted).alias("rows_after"),
+        )
+
+    return stack(*(counts(target, refresh) for target, refresh in refreshes.items()))
 
 
 def orphans(stored: DataFrame, view: DataFrame, workers: DataFrame, days: Days) -> DataFrame:
@@ -125,7 +139,7 @@ def _differ(left: str, right: str, columns: tuple[str, ...]) -> Column:
     return ~F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns))
 
 
-def _change_set(paired: DataFrame, stored: DataFrame, kept: tuple[str, ...]) -> DataFrame:
+def _changes(paired: DataFrame, stored: DataFrame, kept: tuple[str, ...]) -> DataFrame:
     def value(name: str) -> Column:
         new = F.col(f"new.{name}")
         return F.when(F.isnull("old"), new).otherwise(F.col(f"old.{name}")) if name in kept else new

@@ -1,11 +1,12 @@
-"""Window functions over a key's events that do not put the whole key in one task.
+"""Window functions over each key's events in time order, also for keys that fill a table.
 
 A shared login or a stand-in label can hold a third of all scans, and ``lag`` over a window per
-key would sort them all on one executor. Here each key's events are cut into short time slots and
-windowed slot by slot. Only the first and last event of each slot then meet in a window per key,
-whose size is bounded by the calendar.
+key would sort them all on one executor. ``SlottedTimeline`` gives the same results as ``Timeline``
+without doing so, at the price of more shuffles, and ``Timeline.analyse`` uses each where it fits.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.clock import time_slot
 from floorstats.functions.columns import or_zero
+from floorstats.operators.hot_keys import per_key
 
-_HELPERS = ("_slot", "_opens", "_closes", "_inner_slot", "_carried")
+Function = Callable[[Column], Column]
+Combiner = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,15 @@ class Timeline:
     key: tuple[str, ...]
     at: str
     ties: tuple[str, ...] = ()
-    slot_seconds: int = 600
+
+    def analyse(
+        self, events: DataFrame, work: Callable[[DataFrame, Timeline], DataFrame]
+    ) -> DataFrame:
+        """Run ``work`` on ordinary keys in one shuffle, and on hot keys slot by slot."""
+        slotted = SlottedTimeline(self.key, self.at, self.ties)
+        return per_key(
+            events, self.key, lambda rows: work(rows, self), lambda rows: work(rows, slotted)
+        )
 
     def with_previous(self, events: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``previous``: those columns of the event before, or null."""
@@ -46,8 +57,31 @@ class Timeline:
         """Add the greatest non-null ``value`` up to and including each event."""
         return self._with_running(events, name, value, F.max, F.greatest)
 
-    def _window(self, slot: str) -> WindowSpec:
-        return Window.partitionBy(*self.key, slot).orderBy(self.at, *self.ties)
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.key, *within).orderBy(self.at, *self.ties)
+
+    def _with_neighbour(
+        self, events: DataFrame, name: str, shift: Function, value: Column
+    ) -> DataFrame:
+        return events.withColumn(name, shift(value).over(self._window()))
+
+    def _with_running(
+        self, events: DataFrame, name: str, value: Column, aggregate: Function, combine: Combiner
+    ) -> DataFrame:
+        return events.withColumn(name, aggregate(value).over(self._window()))
+
+
+@dataclass(frozen=True)
+class SlottedTimeline(Timeline):
+    """Windows each key's events one short time slot at a time.
+
+    Only the first and last event of each slot then meet in a window per key, whose size is
+    therefore bounded by the calendar.
+    """
+
+    slot_seconds: int = 600
+
+    _HELPERS = ("_slot", "_opens", "_closes", "_inner_slot", "_carried")
 
     def _within_slots(self, events: DataFrame, name: str, function: Column) -> DataFrame:
         """Evaluate a window function per slot. ``_inner_slot`` is null on a slot's two ends."""
@@ -63,19 +97,14 @@ class Timeline:
         return marked.withColumn("_inner_slot", F.when(inner, F.col("_slot")))
 
     def _with_neighbour(
-        self, events: DataFrame, name: str, shift: Callable[[Column], Column], value: Column
+        self, events: DataFrame, name: str, shift: Function, value: Column
     ) -> DataFrame:
         across_slots = shift(value).over(self._window("_inner_slot"))
         within = self._within_slots(events, name, shift(value))
-        return within.withColumn(name, F.coalesce(name, across_slots)).drop(*_HELPERS)
+        return within.withColumn(name, F.coalesce(name, across_slots)).drop(*self._HELPERS)
 
     def _with_running(
-        self,
-        events: DataFrame,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
+        self, events: DataFrame, name: str, value: Column, aggregate: Function, combine: Combiner
     ) -> DataFrame:
         earlier_ends = self._window("_inner_slot").rowsBetween(Window.unboundedPreceding, -1)
         earlier_slots = aggregate(F.when(F.col("_closes"), F.col(name))).over(earlier_ends)
@@ -84,5 +113,5 @@ class Timeline:
             self._within_slots(events, name, aggregate(value))
             .withColumn("_carried", earlier_slots)
             .withColumn(name, combine(carried_in, F.col(name)))
-            .drop(*_HELPERS)
+            .drop(*self._HELPERS)
         )

@@ -14,11 +14,12 @@ from floorstats.operators.keyed import last_per_key
 from floorstats.operators.timeline import Timeline
 from floorstats.rules import ACTIVE, RULES, Rules
 from floorstats.sources.inputs import stack
+from floorstats.sources.scratch import materialize
 
 DELETED = "deleted"
 
 _STATE = ("status", "job_role", "equipment", "factor")
-_STATES = Timeline(("username",), "since", ("is_edit",), slot_seconds=3600)
+_STATES = Timeline(("username",), "since", ("is_edit",))
 
 
 def worker_states(workers: DataFrame, edits: DataFrame) -> DataFrame:
@@ -44,11 +45,13 @@ def worker_states(workers: DataFrame, edits: DataFrame) -> DataFrame:
 
 def status_history(states: DataFrame) -> DataFrame:
     """Numbered versions without gaps or overlaps; a state that changes nothing is dropped."""
-    changes = _STATES.with_previous(states, *_STATE).where(
-        ~F.col("previous").eqNullSafe(F.struct(*_STATE))
-    )
-    versions = _STATES.with_next(_STATES.with_position(changes, "version"), "since")
-    return versions.select(
+
+    def versions(own: DataFrame, life: Timeline) -> DataFrame:
+        differs = ~F.col("previous").eqNullSafe(F.struct(*_STATE))
+        changes = life.with_previous(own, *_STATE).where(differs)
+        return life.with_next(life.with_position(changes, "version"), "since")
+
+    return _STATES.analyse(materialize(states), versions).select(
         "username",
         F.col("version").cast("int"),
         *_STATE,

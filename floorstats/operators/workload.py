@@ -3,50 +3,31 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorstats.functions.clock import (
-    MICROS_PER_SECOND,
-    hour_start,
-    iso_weekday,
-    micros_between,
-    time_slot,
-)
+from floorstats.functions.clock import MICROS_PER_SECOND, hour_start, iso_weekday, micros_between
 from floorstats.functions.scans import is_box, is_complete, is_dest, login, move_day
 from floorstats.operators.scans import stored_scans, valid_scans
+from floorstats.operators.timeline import Timeline
 from floorstats.rules import RULES, Rules
 
 
 def work_sessions(scans: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Cut each login's scans into sessions wherever it pauses for more than ``gap_minutes``.
+    """Cut each login's scans into sessions wherever it pauses for more than ``gap_minutes``."""
+    pause = micros_between("previous.moved_at", "moved_at")
+    opens = F.isnull("previous") | (pause > gap_minutes * 60 * MICROS_PER_SECOND)
 
-    No such pause fits inside a time slot of that length. So sessions are found from each slot's
-    first and last time alone, and a shared login's scans are never sorted in one task.
-    """
-    gap_seconds = gap_minutes * 60
-    placed = {"username": login(), "slot": time_slot("moved_at", gap_seconds)}
-    slots = (
-        scans.where(is_complete())
-        .withColumns(placed)
-        .groupBy(*placed)
-        .agg(F.min("moved_at").alias("first_at"), F.max("moved_at").alias("last_at"))
-    )
-    in_order = Window.partitionBy("username").orderBy("slot")
-    pause = micros_between(F.lag("last_at").over(in_order), "first_at")
-    opens = pause.isNull() | (pause > gap_seconds * MICROS_PER_SECOND)
-    starts = slots.withColumn("opened_at", F.when(opens, F.col("first_at"))).select(
-        *placed, F.max("opened_at").over(in_order).alias("started_at")
-    )
-    return (
-        stored_scans(scans)
-        .withColumns(placed)
-        .join(starts, list(placed))
-        .groupBy("username", "started_at")
-        .agg(
+    def sessions(own: DataFrame, timeline: Timeline) -> DataFrame:
+        stored = timeline.with_previous(stored_scans(own, "scan_id", by=["login"]), "moved_at")
+        placed = timeline.with_running_max(stored, "started_at", F.when(opens, F.col("moved_at")))
+        return placed.groupBy("login", "started_at").agg(
             F.max("moved_at").alias("ended_at"),
             F.count_if(is_box()).alias("box_scans"),
             F.count_if(is_dest()).alias("dest_scans"),
             F.count_distinct("lpn").alias("lpns"),
         )
-    )
+
+    complete = scans.where(is_complete()).withColumn("login", login())
+    by_login = Timeline(("login",), "moved_at", ("kind", "scan_id"))
+    return by_login.analyse(complete, sessions).withColumnRenamed("login", "username")
 
 
 def hourly_profile(scans: DataFrame, rules: Rules = RULES) -> DataFrame:

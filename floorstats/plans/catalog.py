@@ -33,16 +33,17 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def statements() -> dict[str, str]:
+def statements(*more_packages: str) -> dict[str, str]:
     """The SQL files by name, in DuckDB's dialect, over views named like the input tables.
 
     They state results as plainly as possible, with no regard to speed, and the tests compare the
     queries with them. In a file, ``${name}`` stands for another file's statement.
     """
+    packages = [*(f"{__package__}.{area}" for area in AREAS), *more_packages]
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for area in AREAS
-        for file in resources.files(f"{__package__}.{area}").iterdir()
+        for package in packages
+        for file in resources.files(package).iterdir()
         if file.name.endswith(".sql")
     }
 

@@ -1,6 +1,5 @@
 """The dates that the ready-made queries use unless they are given others."""
 
-from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 LAST_SCAN_DAY = date(2025, 4, 15)
@@ -11,17 +10,6 @@ REPORT_END = date(2025, 2, 28)
 FORECAST_START = date(2025, 3, 19)
 STREAM_CLOCK = datetime(2025, 4, 16, 12, 0, tzinfo=UTC)
 PUTAWAY_CHECK = datetime(2025, 4, 16, 0, 0)
-
-
-@dataclass(frozen=True)
-class Refresh:
-    """A refresh at ``now`` of tables filled on ``last_run``; the detail has its own start."""
-
-    last_run: datetime = datetime(2025, 3, 10)
-    start: date | None = date(2025, 3, 1)
-    detail_start: date | None = date(2025, 3, 5)
-    end: date | None = date(2025, 12, 31)
-    now: datetime = datetime(2025, 4, 11, 2, 30, tzinfo=UTC)
-
-
-REFRESH = Refresh()
+REFRESH_START = date(2025, 3, 1)
+REFRESH_END = date(2025, 12, 31)
+REFRESH_CLOCK = datetime(2025, 4, 11, 2, 30, tzinfo=UTC)

@@ -1,22 +1,21 @@
 """Daily and weekly productivity, and the stored tables that serve it."""
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from floorstats.functions.clock import wall_clock
-from floorstats.functions.columns import sums
 from floorstats.functions.days import Days
-from floorstats.functions.measures import WORKER_DAY
 from floorstats.jobs import refresh
 from floorstats.operators import credits, productivity, snapshots
-from floorstats.operators.roster import edited_workers
-from floorstats.operators.scans import counted_scans
-from floorstats.plans.defaults import PURGE_CUTOFF, REFRESH, Refresh
-from floorstats.plans.starting_points import daily_view
-from floorstats.sources.inputs import Inputs, stack
-from floorstats.sources.scratch import materialize, scratch_folder
+from floorstats.plans import defaults
+from floorstats.plans.starting_points import (
+    current_workers,
+    daily_view,
+    scan_counts,
+    view_of_counts,
+)
+from floorstats.sources.inputs import Inputs
+from floorstats.sources.scratch import scratch_folder
 from floorstats.sources.state import State
 
 
@@ -58,100 +57,21 @@ def export_daily_detail(
     return refresh.export_detail(daily, scratch_folder(spark, "downloads"), username, day).read()
 
 
-def refresh_daily_snapshot(spark: SparkSession, data_dir: str, run: Refresh = REFRESH) -> DataFrame:
-    """Refresh a stale daily snapshot: clamp the end to today, delete orphans, upsert the range."""
-    stale, view = _then_and_now(Inputs(spark, data_dir), run)
-    state = State.scratch(spark)
-    state.daily_snapshot.replace(stale)
-    refresh.refresh_snapshot(state, view, run.start, run.end, run.now)
-    return state.daily_snapshot.read()
-
-
-def refresh_daily_detail(spark: SparkSession, data_dir: str, run: Refresh = REFRESH) -> DataFrame:
-    """Refresh a stale daily detail: overwrite the range's rows whole and delete nothing."""
-    stale, view = _then_and_now(Inputs(spark, data_dir), run)
-    state = State.scratch(spark)
-    state.daily_detail.replace(stale)
-    refresh.refresh_detail(state, view, run.detail_start, run.end, run.now)
-    return state.daily_detail.read()
-
-
-def recalculate_range(spark: SparkSession, data_dir: str, run: Refresh = REFRESH) -> DataFrame:
-    """Refresh a stale daily snapshot, then recompute the weeks that the range touches."""
-    stale, view = _then_and_now(Inputs(spark, data_dir), run)
-    state = State.scratch(spark)
-    state.daily_snapshot.replace(stale)
-    state.weekly_snapshot.replace(productivity.weekly_productivity(state.daily_snapshot.read()))
-    refresh.recalculate(state, view, run.start, run.end, run.now)
-    weeks = refresh.clamped_range(run.start, run.end, run.now).whole_weeks()
-    weekly = state.weekly_snapshot.read().drop("iso_year", "iso_week")
-    return weekly.withColumn("recomputed", weeks.cover("week_start"))
-
-
-def refresh_row_counts(spark: SparkSession, data_dir: str, run: Refresh = REFRESH) -> DataFrame:
-    """How many rows the snapshot and detail refreshes insert, update, change and delete."""
-    stale, changes = _both_change_sets(Inputs(spark, data_dir), run)
-    return stack(
-        *(
-            snapshots.change_counts(stale, change_set).select(F.lit(target).alias("target"), "*")
-            for target, change_set in changes.items()
-        )
-    )
-
-
-def snapshot_detail_drift(spark: SparkSession, data_dir: str, run: Refresh = REFRESH) -> DataFrame:
-    """Where the snapshot and the detail disagree after each was refreshed by its own rules."""
-    stale, changes = _both_change_sets(Inputs(spark, data_dir), run)
-    tables = {name: snapshots.apply_changes(stale, rows) for name, rows in changes.items()}
-    return snapshots.drift(**tables)
-
-
 def snapshot_orphans(
-    spark: SparkSession, data_dir: str, purge_cutoff: date = PURGE_CUTOFF, run: Refresh = REFRESH
+    spark: SparkSession,
+    data_dir: str,
+    purge_cutoff: date = defaults.PURGE_CUTOFF,
+    start: date = defaults.REFRESH_START,
+    end: date | None = defaults.REFRESH_END,
+    now: datetime = defaults.REFRESH_CLOCK,
 ) -> DataFrame:
     """Preview the stored rows that a refresh would delete after worker edits and a purge."""
     inputs = Inputs(spark, data_dir)
-    counts, workers = _scan_counts(inputs), _current_workers(inputs)
+    counts, workers = scan_counts(inputs), current_workers(inputs)
     retained = counts.where(Days.between(purge_cutoff, date.max).cover("work_day"))
     return snapshots.orphans(
-        productivity.dated(_rated(inputs, counts, inputs["workers"])),
-        _rated(inputs, retained, workers),
+        productivity.dated(view_of_counts(inputs, counts, inputs["workers"])),
+        view_of_counts(inputs, retained, workers),
         workers,
-        refresh.clamped_range(run.start, run.end, run.now),
+        refresh.clamped_range(start, end, now),
     )
-
-
-def _current_workers(inputs: Inputs) -> DataFrame:
-    return edited_workers(inputs["workers"], inputs["worker_edits"], inputs["worker_aliases"])
-
-
-def _scan_counts(inputs: Inputs, **split_by: Column) -> DataFrame:
-    """Counted scans per login and day, computed once for all views that are built on them."""
-    extra = (column.alias(name) for name, column in split_by.items())
-    scanned = credits.scan_credits(counted_scans(inputs.scans()), *extra)
-    return materialize(scanned.groupBy(*WORKER_DAY, *split_by).agg(*sums(["box_moves", "dest_moves"])))
-
-
-def _rated(inputs: Inputs, scan_counts: DataFrame, workers: DataFrame) -> DataFrame:
-    logged = credits.pallet_credits(inputs["manual_log"], inputs["worker_aliases"])
-    days = productivity.worker_days(scan_counts, logged)
-    return productivity.rate_days(days, workers, inputs["shift_schedule"])
-
-
-def _then_and_now(inputs: Inputs, run: Refresh) -> tuple[DataFrame, DataFrame]:
-    """Productivity as it was stored at the last run, and as it is with all scans and edits."""
-    last_run = wall_clock(run.last_run)
-    counts = _scan_counts(inputs, had_arrived=F.col("loaded_at") < last_run)
-    then = _rated(inputs, counts.where("had_arrived").drop("had_arrived"), inputs["workers"])
-    now = _rated(inputs, counts.drop("had_arrived"), _current_workers(inputs))
-    return snapshots.stamped(then.where(F.col("work_day") < last_run), run.last_run), now
-
-
-def _both_change_sets(inputs: Inputs, run: Refresh) -> tuple[DataFrame, dict[str, DataFrame]]:
-    stale, view = map(materialize, _then_and_now(inputs, run))
-    clamped = refresh.clamped_range(run.start, run.end, run.now)
-    unclamped = Days.between(run.detail_start, run.end)
-    return stale, {
-        "snapshot": snapshots.snapshot_changes(stale, view, clamped, run.now),
-        "detail": snapshots.detail_changes(stale, view, unclamped, run.now),
-    }

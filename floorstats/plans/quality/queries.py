@@ -11,8 +11,8 @@ from floorstats.operators import audits, quality
 from floorstats.operators.edits import accepted, is_kind
 from floorstats.operators.pools import bonus_pools, screen_pool_edits
 from floorstats.operators.quality import ERROR, WARNING, Domain
-from floorstats.operators.roster import edited_workers
 from floorstats.operators.staff import edited_staff
+from floorstats.plans.starting_points import current_workers
 from floorstats.rules import ACTIVE, SCAN_KINDS, STATUSES
 from floorstats.sources.inputs import Inputs, stack
 
@@ -66,10 +66,8 @@ def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scans, aliases, weekdays and national ids that come more than once."""
     inputs = Inputs(spark, data_dir)
-    aliases = inputs["worker_aliases"]
-    names = aliases.select(F.upper("alias_name").alias("name"))
-    workers = edited_workers(inputs["workers"], inputs["worker_edits"], aliases)
-    staff = edited_staff(inputs["staff_edits"])
+    names = inputs["worker_aliases"].select(F.upper("alias_name").alias("name"))
+    workers, staff = current_workers(inputs), edited_staff(inputs["staff_edits"])
     return stack(
         *(
             quality.repeated_keys(inputs.scans((kind,)), f"{kind}_scan", SCAN_KEY, F.min("scan_id"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorstats.functions.measures import MEASURES_AND_TOTAL, WORKER_DAY
+from floorstats.functions.scans import login
 from floorstats.jobs import roster as jobs
+from floorstats.jobs.refresh import backfill
 from floorstats.operators import aliases, crews, roster, worker_history
-from floorstats.operators.productivity import dated
-from floorstats.operators.snapshots import stamped
+from floorstats.operators.lookups import narrowed
 from floorstats.plans import defaults
 from floorstats.plans.starting_points import daily_view, state_with_workers, worker_states
 from floorstats.sources.inputs import Inputs
@@ -45,8 +46,8 @@ def onboarding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     state = _decided(inputs)
     decided = state.workers.read().dropna(subset="decision_id")
-    their_days = dated(daily_view(inputs, workers=decided))
-    state.daily_snapshot.upsert(stamped(their_days, datetime.now(UTC)))
+    their_scans = narrowed(inputs.scans(), decided, [login()])
+    backfill(state, daily_view(inputs, scans=their_scans, workers=decided), datetime.now(UTC))
     decisions = roster.listed(decided, "decision_id").select("username", "decision_id")
     return (
         state.daily_snapshot.read()

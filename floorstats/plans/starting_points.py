@@ -1,15 +1,19 @@
 """Starting points that several queries share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from floorstats.functions.columns import sums
+from floorstats.functions.measures import WORKER_DAY
 from floorstats.jobs.history import append_scans
 from floorstats.operators import worker_history
+from floorstats.operators.credits import pallet_credits, scan_credits
 from floorstats.operators.edits import accepted
-from floorstats.operators.productivity import daily_productivity
-from floorstats.operators.roster import screen_worker_edits
+from floorstats.operators.productivity import daily_productivity, rate_days, worker_days
+from floorstats.operators.roster import edited_workers, screen_worker_edits
+from floorstats.operators.scans import counted_scans
 from floorstats.sources.inbox import Inbox
 from floorstats.sources.inputs import Inputs
-from floorstats.sources.scratch import scratch_folder
+from floorstats.sources.scratch import materialize, scratch_folder
 from floorstats.sources.state import State
 
 
@@ -29,6 +33,24 @@ def daily_view(inputs: Inputs, **instead: DataFrame) -> DataFrame:
     return daily_productivity(**{**productivity_inputs(inputs), **instead})
 
 
+def scan_counts(inputs: Inputs, **split_by: Column) -> DataFrame:
+    """Counted scans per login and day, computed once for several views that are built on them."""
+    extra = (column.alias(name) for name, column in split_by.items())
+    groups = scan_credits(counted_scans(inputs.scans()), *extra).groupBy(*WORKER_DAY, *split_by)
+    return materialize(groups.agg(*sums(["box_moves", "dest_moves"])))
+
+
+def view_of_counts(inputs: Inputs, counts: DataFrame, workers: DataFrame) -> DataFrame:
+    """Daily productivity of these workers from ``scan_counts`` and the manual log."""
+    logged = pallet_credits(inputs["manual_log"], inputs["worker_aliases"])
+    return rate_days(worker_days(counts, logged), workers, inputs["shift_schedule"])
+
+
+def current_workers(inputs: Inputs) -> DataFrame:
+    """The worker master after all sound saves and deletes."""
+    return edited_workers(inputs["workers"], inputs["worker_edits"], inputs["worker_aliases"])
+
+
 def worker_states(inputs: Inputs) -> DataFrame:
     """Every state that the master and its sound edits have given each worker."""
     edits = accepted(screen_worker_edits(inputs["worker_edits"], inputs["worker_aliases"]))

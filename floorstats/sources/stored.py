@@ -56,6 +56,7 @@ class StoredTable:
         self.key = list(key)
         self._partition = partition
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def partitions(self) -> list[str]:
         return sorted(self._current().partitions)
@@ -67,7 +68,7 @@ class StoredTable:
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """Where the current files of some or all partitions lie."""
         return [
-            f"{self._folder.path}/{folder}"
+            f"{self.path}/{folder}"
             for name, folders in sorted(self._current().partitions.items())
             if partitions is None or name in partitions
             for folder in folders
@@ -83,7 +84,7 @@ class StoredTable:
         versions = [f"versions/{name}" for name in self._folder.names_in("versions")]
         current = self._current()
         used = {current.file_name}.union(*current.partitions.values())
-        return [f"{self._folder.path}/{name}" for name in written + versions if name not in used]
+        return [f"{self.path}/{name}" for name in written + versions if name not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         folders = self.folders(partitions)
@@ -185,7 +186,7 @@ class StoredTable:
             rows = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
             rows = rows.sortWithinPartitions(_PARTITION, *self.key)
         writer = rows.write.format(self.file_format).options(**self.file_options)
-        writer.partitionBy(_PARTITION).save(f"{self._folder.path}/{change}")
+        writer.partitionBy(_PARTITION).save(f"{self.path}/{change}")
         return {
             name.removeprefix(f"{_PARTITION}="): f"{change}/{name}"
             for name in self._partition_folders(change)

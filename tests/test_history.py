@@ -6,17 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorstats.jobs import history
+from floorstats.operators import lookups
 from floorstats.sources.inputs import Inputs
 from tests.support.duck import stated
 from tests.support.stops import run_with_stops
 from tests.support.tables import rows_of
 
 
-@pytest.mark.parametrize("broadcast_scans", [0, history.BROADCAST_SCANS])
+@pytest.mark.parametrize("broadcast_limit", [0, lookups.BROADCAST_HASHES])
 def test_batch_cuts_and_replays_do_not_change_the_history(
-    spark, state, awkward_dir, monkeypatch, broadcast_scans
+    spark, state, awkward_dir, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(history, "BROADCAST_SCANS", broadcast_scans)
+    monkeypatch.setattr(lookups, "BROADCAST_HASHES", broadcast_limit)
     scans = Inputs(spark, awkward_dir).scans()
     early = F.col("loaded_at") < "2025-03-05"
     for batch in (early, ~early, early):

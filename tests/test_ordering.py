@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorstats.operators.order_statistics import medians, with_ranks, with_row_numbers
-from floorstats.operators.timeline import Timeline
+from floorstats.operators.timeline import SlottedTimeline, Timeline
 from tests.support.tables import frame, rows_of
 
 
-@pytest.mark.parametrize("slot_seconds", [1, 60, 86_400])
+@pytest.mark.parametrize("slot_seconds", [None, 1, 60, 86_400])
 def test_a_timeline_equals_one_sorted_list_per_key(spark, slot_seconds):
-    rng = random.Random(slot_seconds)
+    rng = random.Random(slot_seconds or 0)
     events = [
         (
             rng.choice(["hot"] * 8 + ["warm", f"cold {n}"]),
@@ -34,7 +34,8 @@ def test_a_timeline_equals_one_sorted_list_per_key(spark, slot_seconds):
             peak = max((event[3] for event in own[:place] if event[3] is not None), default=None)
             expected.append((ids[place], ids[place - 1], ids[place + 1], place, peak))
 
-    timeline = Timeline(("key",), "at", ("id",), slot_seconds)
+    order = ("key",), "at", ("id",)
+    timeline = SlottedTimeline(*order, slot_seconds) if slot_seconds else Timeline(*order)
     rows = frame(spark, "key string, at timestamp_ntz, id int, value int", events)
     rows = timeline.with_next(timeline.with_previous(rows, "id"), "id")
     rows = timeline.with_running_max(timeline.with_position(rows, "place"), "peak", F.col("value"))

@@ -21,7 +21,7 @@ def first_match(cases: Mapping[str, Column], otherwise: str | None = None) -> Co
 
 
 def or_zero(value: ColumnOrName) -> Column:
-    """Replace null by a zero that does not widen the value's type."""
+    """Replace null by a zero of the narrowest type, so that the value's own type prevails."""
     return F.coalesce(value, F.lit(0).cast("tinyint"))
 
 

@@ -94,4 +94,5 @@ def close_periods(
     apply_bonus_edits(state, pool_edits, staff_edits, evaluation_edits, rules)
     state.ranking.replace(ranking.bonus_ranking(ranking.period_totals(daily, rules)))
     state.staff_sheet.replace(staff_sheet(state))
-    return payouts.period_summary(state.pools.read(), state.ranking.read(), state.staff_sheet.read())
+    published = state.ranking.read(), state.staff_sheet.read()
+    return payouts.period_summary(state.pools.read(), *published)

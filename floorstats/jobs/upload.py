@@ -16,7 +16,7 @@ from floorstats.operators.edits import accepted, refused
 from floorstats.operators.lookups import look_up
 from floorstats.operators.roster import seen_logins
 from floorstats.rules import RULES, Rules
-from floorstats.sources.inbox import Inbox, parse_exports
+from floorstats.sources.inbox import STANDARD_LAYOUT, ExportLayout, Inbox, parse_exports
 from floorstats.sources.scratch import spool
 from floorstats.sources.state import State
 
@@ -38,6 +38,7 @@ def run_upload(
     log: DataFrame,
     today: date,
     purge_cutoff: date | None = None,
+    layout: ExportLayout = STANDARD_LAYOUT,
     rules: Rules = RULES,
 ) -> DataFrame:
     """Load the inbox's new uploads, bring everything else up to date, and read the result back.
@@ -46,7 +47,7 @@ def run_upload(
     purge, so a run that starts again neither skips a refresh nor recomputes a purged day.
     """
     inbox, state = Inbox(spark, inbox_folder), State(spark, state_folder)
-    intake = append_uploads(state, inbox, rules)
+    intake = append_uploads(state, inbox, layout, rules)
     if intake is not None:
         days = intake.days.first_to_last().clip(end=today)
         refresh_days(state, log, days, datetime.now(UTC), rules)
@@ -70,7 +71,9 @@ def load_lines(state: State, lines: DataFrame, receipts: DataFrame, rules: Rules
     return append_scans(state, scans, rules)
 
 
-def append_uploads(state: State, inbox: Inbox, rules: Rules = RULES) -> Intake | None:
+def append_uploads(
+    state: State, inbox: Inbox, layout: ExportLayout = STANDARD_LAYOUT, rules: Rules = RULES
+) -> Intake | None:
     """Append the uploads that the load log does not list yet, if there are any."""
     started = time.monotonic()
     receipts = spool(inbox.receipts().join(state.load_log.read(), "load_id", "left_anti"))
@@ -78,7 +81,7 @@ def append_uploads(state: State, inbox: Inbox, rules: Rules = RULES) -> Intake |
     if lowest is None:
         return None
     recent = inbox.text().where(F.col("load_id").between(lowest, highest))
-    lines = parse_exports(recent).join(receipts, "load_id", "left_semi")
+    lines = parse_exports(recent, layout).join(receipts, "load_id", "left_semi")
     days = load_lines(state, lines, receipts, rules)
     return Intake(receipts, lines, days, int(1000 * (time.monotonic() - started)))
 

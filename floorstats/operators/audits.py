@@ -37,15 +37,17 @@ def credit_funnel(scans: DataFrame, workers: DataFrame, rules: Rules = RULES) ->
     by_login = (
         scans.groupBy(*SCAN_KEY)
         .count()
-        .groupBy("kind", move_day().alias("work_day"), login().alias("username"), fault.alias("fault"))
+        .withColumns({"work_day": move_day(), "login": login(), "fault": fault})
+        .groupBy("kind", "work_day", "login", "fault")
         .agg(F.sum(F.col("count") - copies).alias("originals"), F.sum(copies).alias("copies"))
     )
     standing = first_match(
         {"unknown_user": F.isnull("status"), "not_active": F.col("status") != ACTIVE}, "credited"
     )
-    outcomes = F.create_map(F.coalesce("fault", standing), "originals", F.lit("duplicate"), "copies")
+    outcome = F.coalesce("fault", standing)
+    outcomes = F.create_map(outcome, "originals", F.lit("duplicate"), "copies")
     return (
-        by_login.join(workers.select(login().alias("username"), "status"), "username", "left")
+        by_login.join(workers.select(login().alias("login"), "status"), "login", "left")
         .select("kind", "work_day", F.explode(outcomes).alias("outcome", "scans"))
         .where(F.col("scans") > 0)
         .groupBy("kind", "work_day", "outcome")
@@ -183,7 +185,9 @@ def read_back(snapshot: DataFrame, history: DataFrame, receipts: DataFrame) -> D
 def purge_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare a history before and after a purge, by kind and calendar month."""
     kept = F.col("is_kept")
-    both = stack(before.withColumn("is_kept", F.lit(False)), after.withColumn("is_kept", F.lit(True)))
+    both = stack(
+        before.withColumn("is_kept", F.lit(False)), after.withColumn("is_kept", F.lit(True))
+    )
     return both.groupBy("kind", month_start("work_day").alias("month_start")).agg(
         F.count_if(~kept).alias("scans_before"),
         (F.count_if(~kept) - F.count_if(kept)).alias("purged"),

@@ -58,8 +58,9 @@ def _partners(log: DataFrame, names: DataFrame, min_days: int) -> DataFrame:
         .join(names.toDF("dispatched_by", "other"), "dispatched_by")
         .where(F.col("one") != F.col("other"))
     )
+    pair = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     return (
-        together.groupBy(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+        together.groupBy(*pair)
         .agg(F.count_distinct("work_day").alias("days"))
         .where(F.col("days") >= min_days)
         .drop("days")

@@ -33,13 +33,14 @@ def distinct_labels(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
 
     The scans are sketched once, at the finest grain; the coarser grains merge those sketches.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("lpn"), _HLL_BITS)
     cells = (
         scans.where(is_complete())
         .groupBy(
             F.upper("product_owner").alias("client"),
             period_start(move_day(), rules).alias("period_start"),
         )
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("lpn"), _HLL_BITS).alias("lpns"))
+        .agg(F.count("*").alias("rows"), sketch.alias("lpns"))
     )
     grain = first_match(
         {"client": F.grouping("period_start") == 1, "period": F.grouping("client") == 1},

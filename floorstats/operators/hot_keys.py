@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.002
 # Fewer sampled rows than this say nothing about a key.
 _LEAST_EVIDENCE = 10
-# A key is hot from this fraction of an average shuffle partition on, which also bounds their number.
+# A key is hot from this fraction of an average shuffle partition on, so there are few.
 _PARTITION_SHARE = 0.25
 
 Work = Callable[[DataFrame], DataFrame]

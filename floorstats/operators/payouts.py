@@ -27,9 +27,8 @@ def staff_sheet(staff: DataFrame, evaluations: DataFrame, pools: DataFrame) -> D
     compliance. Staff meet the pools in an equi-join on the twelve calendar months.
     """
     months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("bonus_month")
-    paid = staff.where("active_flag").select(
-        "staff_id", "full_name", "cost_center", *zero_filled(["pool_share"]), months
-    )
+    share = or_zero("pool_share").cast("decimal(7,6)").alias("pool_share")
+    paid = staff.where("active_flag").select("staff_id", "full_name", "cost_center", share, months)
     due = paid.join(pools.select(*PERIOD, "pool"), "bonus_month")
     sheet = due.join(evaluations, list(EVALUATION_KEY), "left").select(
         *EVALUATION_KEY,
@@ -42,8 +41,7 @@ def staff_sheet(staff: DataFrame, evaluations: DataFrame, pools: DataFrame) -> D
         *zero_filled(["deduction"]),
         or_zero(F.when(F.col("gift_eligible"), F.col("gift_applied"))).alias("gift"),
     )
-    exact_share = F.col("pool_share").cast("decimal(7,6)")
-    return sheet.withColumn("pool_share", exact_share).withColumn("payout", staff_payout())
+    return sheet.withColumn("payout", staff_payout())
 
 
 def worker_payouts(
@@ -88,7 +86,8 @@ def _points(podium: Sequence[Decimal]) -> Column:
         weight = F.when(F.col("bonus_rank") == rank, F.lit(boost)).otherwise(weight)
     factor = F.greatest(F.coalesce("factor", F.lit(1)), F.lit(0)).cast("decimal(3,2)")
     moves = F.greatest("total_moves", F.lit(0)).cast("decimal(14,0)") * factor * weight
-    present, scheduled = (F.col(name).cast("tinyint") for name in ("days_present", "scheduled_days"))
+    present = F.col("days_present").cast("decimal(2,0)")
+    scheduled = F.col("scheduled_days").cast("decimal(2,0)")
     return F.coalesce(F.try_divide(moves * present, scheduled), moves).cast("decimal(18,2)")
 
 

@@ -68,13 +68,14 @@ def move_time_weights(scans: DataFrame, max_scans: int = 500, rules: Rules = RUL
     A day's busy minutes are its five-minute slots with a valid scan. A day with more than
     ``max_scans`` belongs to a shared login and says nothing about one person's pace.
     """
+    busy_slots = F.count_distinct(time_slot("moved_at", _SLOT_MINUTES * 60))
     login_days = (
         valid_scans(scans, rules)
         .groupBy(login(), move_day())
         .agg(
             F.count_if(is_box()).alias("box"),
             F.count_if(is_dest()).alias("dest"),
-            (F.count_distinct(time_slot("moved_at", _SLOT_MINUTES * 60)) * _SLOT_MINUTES).alias("busy"),
+            (busy_slots * _SLOT_MINUTES).alias("busy"),
         )
     )
     personal = login_days.where(F.col("box") + F.col("dest") <= max_scans)

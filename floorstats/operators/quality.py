@@ -59,8 +59,9 @@ def dangling(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFra
 
 def pointers(rows: DataFrame, rule: str, row_key: str, points_at: ColumnOrName) -> DataFrame:
     """Offending rows as a report of what each one points at."""
-    report = F.lit(rule).alias("rule"), _as_text(row_key, "row_key"), _as_text(points_at, "points_at")
-    return rows.select(*report)
+    return rows.select(
+        F.lit(rule).alias("rule"), _as_text(row_key, "row_key"), _as_text(points_at, "points_at")
+    )
 
 
 def _as_text(value: ColumnOrName, name: str) -> Column:

@@ -27,7 +27,8 @@ def worker_totals(daily: DataFrame) -> DataFrame:
         F.max("moves_per_hour").alias("best_rate"),
     )
     best = ("best_day", "best_rate")
-    return totals.select(*totals.drop(*best).columns, moves_per_hour().alias("moves_per_hour"), *best)
+    rate = moves_per_hour().alias("moves_per_hour")
+    return totals.select(*totals.drop(*best).columns, rate, *best)
 
 
 def productivity_rollup(daily: DataFrame) -> DataFrame:
@@ -55,7 +56,9 @@ def productivity_rollup(daily: DataFrame) -> DataFrame:
 
 def rolling_rates(daily: DataFrame) -> DataFrame:
     """Each worker's rate over the last 28 calendar days, beside that of their whole role."""
-    days = materialize(dated(daily).select(*WORKER_DAY, "job_role", "total_moves", "effective_hours"))
+    days = materialize(
+        dated(daily).select(*WORKER_DAY, "job_role", "total_moves", "effective_hours")
+    )
     own, shared = _last_28_days("username"), _last_28_days("job_role")
     # A role is summed per day first, so that its window is no longer than a worker's.
     roles = (

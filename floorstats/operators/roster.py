@@ -114,7 +114,7 @@ def apply_decisions(workers: DataFrame, screened: DataFrame) -> DataFrame:
         "decision_id": F.col("edit.edit_id"),
     }
     details = _overwritten(applies & is_accept, _edited(*WORKER_DETAILS))
-    return paired.withColumns({**details, **_overwritten(applies, outcome)}).drop("login")
+    return paired.withColumns({**details, **_overwritten(applies, outcome)}).drop("login", "edit")
 
 
 def screen_unused_decisions(screened: DataFrame, decided: DataFrame) -> DataFrame:
@@ -125,7 +125,8 @@ def screen_unused_decisions(screened: DataFrame, decided: DataFrame) -> DataFram
         "not_pending": F.isnull("worker.decision_id"),
         "already_decided": F.col("worker.decision_id") != F.col("edit_id"),
     }
-    return screen(_by_login(screened).join(workers, "login", "left"), reasons).drop("login", "worker")
+    matched = _by_login(screened).join(workers, "login", "left")
+    return screen(matched, reasons).drop("login", "worker")
 
 
 def screen_worker_edits(edits: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -155,12 +156,13 @@ def apply_deciding_edits(workers: DataFrame, deciding: DataFrame) -> DataFrame:
         "last_edit_id": F.col("edit.edit_id"),
     }
     remaining = paired.where(~F.col("edit.edit_kind").eqNullSafe("delete"))
-    return remaining.withColumns(_overwritten(F.isnotnull("edit"), saved)).drop("login")
+    return remaining.withColumns(_overwritten(F.isnotnull("edit"), saved)).drop("login", "edit")
 
 
 def edited_workers(workers: DataFrame, edits: DataFrame, aliases: DataFrame) -> DataFrame:
     """The master after all sound saves and deletes."""
-    return apply_deciding_edits(workers, deciding_edits(accepted(screen_worker_edits(edits, aliases))))
+    sound = accepted(screen_worker_edits(edits, aliases))
+    return apply_deciding_edits(workers, deciding_edits(sound))
 
 
 def _by_login(rows: DataFrame) -> DataFrame:

@@ -67,9 +67,8 @@ def unserved(received: DataFrame, moved: DataFrame, allowed_days: int) -> DataFr
     A wait of whole days covers the start or the end of every date that it touches, so a date's
     first and last move tell whether any of its moves is in time.
     """
-    due = received.withColumn("due_at", F.col("received_at") + F.make_dt_interval(F.lit(allowed_days)))
-    first, last = (
-        F.col(name).between(F.col("received_at"), F.col("due_at")) for name in ("first_at", "last_at")
-    )
+    start = F.col("received_at")
+    due = received.withColumn("due_at", start + F.make_dt_interval(F.lit(allowed_days)))
+    first, last = (F.col(name).between(start, F.col("due_at")) for name in ("first_at", "last_at"))
     in_time = (F.col("lpn") == F.col("moved_lpn")) & (first | last)
     return due.join(moved.withColumnRenamed("lpn", "moved_lpn"), in_time, "left_anti")

@@ -46,8 +46,8 @@ def weekly_trend(weekly: DataFrame) -> DataFrame:
     earlier = weeks.select(
         F.date_add("week_start", 7).alias("week_start"), F.col("moves_per_hour").alias("before")
     )
-    change = (F.col("moves_per_hour") - F.col("before")).cast("decimal(18,2)")
-    return weeks.join(earlier, "week_start", "left").select(*weeks.columns, change.alias("rate_change"))
+    change = (F.col("moves_per_hour") - F.col("before")).cast("decimal(18,2)").alias("rate_change")
+    return weeks.join(earlier, "week_start", "left").select(*weeks.columns, change)
 
 
 def flow_correlation(trend: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -73,8 +73,8 @@ def flow_correlation(trend: DataFrame, rules: Rules = RULES) -> DataFrame:
 def unusual_days(trend: DataFrame, tolerance: Decimal = Decimal("0.2")) -> DataFrame:
     """Days whose rate is off their weekday's median by more than ``tolerance`` times it."""
     rate, usual = F.col("moves_per_hour"), F.col("usual_rate")
-    weekday = Window.partitionBy("weekday")
-    worked = trend.where(F.col("effective_hours") > 0).withColumn("weekday", iso_weekday("work_day"))
+    weekday = Window.partitionBy(iso_weekday("work_day"))
+    worked = trend.where(F.col("effective_hours") > 0)
     # Spark's own median is a double, which would misjudge a rate that lies exactly on a bound.
     off_centre = 2 * F.row_number().over(weekday.orderBy(rate)) - F.count("*").over(weekday) - 1
     median = F.avg(F.when(F.abs("off_centre") <= 1, rate)).over(weekday).cast("decimal(19,3)")

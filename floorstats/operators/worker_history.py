@@ -11,6 +11,7 @@ from floorstats.functions.measures import total_moves
 from floorstats.functions.scans import login
 from floorstats.operators.edits import is_kind
 from floorstats.operators.keyed import last_per_key
+from floorstats.operators.productivity import dated
 from floorstats.operators.timeline import Timeline
 from floorstats.rules import ACTIVE, RULES, Rules
 from floorstats.sources.inputs import stack
@@ -71,7 +72,7 @@ def moves_by_status(days: DataFrame, states: DataFrame, rules: Rules = RULES) ->
     in_force = states.groupBy("username", first_day.alias("work_day")).agg(
         F.max_by("status", F.struct("since", "is_edit")).alias("status")
     )
-    worked = days.dropna(subset="work_day").select("username", "work_day", total_moves().alias("moves"))
+    worked = dated(days).select("username", "work_day", total_moves().alias("moves"))
 
     so_far = Window.partitionBy("username").orderBy("work_day", F.asc_nulls_first("moves"))
     ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

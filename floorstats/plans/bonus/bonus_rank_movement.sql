@@ -9,4 +9,5 @@ SELECT now.bonus_year, now.bonus_month, now.username, now.total_moves, now.bonus
        now.total_moves - before.total_moves AS moves_change,
        min(now.bonus_rank) OVER (PARTITION BY now.username ORDER BY now.n) AS best_rank_so_far,
        count(*) OVER (PARTITION BY now.username, now.streak ORDER BY now.n) AS periods_in_a_row
-FROM ranks AS now LEFT JOIN ranks AS before ON before.username = now.username AND before.n = now.n - 1
+FROM ranks AS now LEFT JOIN ranks AS before
+    ON before.username = now.username AND before.n = now.n - 1

@@ -1,6 +1,7 @@
 -- The evaluation edits made up to their person's last delete.
 WITH deletes AS (
-    SELECT staff_id, max(edited_at) AS deleted_at FROM staff_edits WHERE edit_kind = 'delete' GROUP BY ALL
+    SELECT staff_id, max(edited_at) AS deleted_at FROM staff_edits
+    WHERE edit_kind = 'delete' GROUP BY ALL
 )
 SELECT staff_id, bonus_year, bonus_month, deleted_at, count(DISTINCT edit_id) AS edits_lost,
        last(edit_id ORDER BY edited_at, edit_id) AS last_edit_id,

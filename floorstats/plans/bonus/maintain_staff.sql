@@ -1,7 +1,8 @@
 -- The people whose last sound edit is a save, the unnumbered ones numbered in edit order.
 WITH sound AS (
     SELECT DISTINCT * FROM staff_edits
-    WHERE edit_kind = 'save' AND full_name IS NOT NULL OR edit_kind = 'delete' AND staff_id IS NOT NULL
+    WHERE edit_kind = 'save' AND full_name IS NOT NULL
+        OR edit_kind = 'delete' AND staff_id IS NOT NULL
 ), numbered AS (
     SELECT *, staff_id IS NULL AS is_new, coalesce(staff_id,
         (SELECT coalesce(max(staff_id), 0) FROM staff_edits)

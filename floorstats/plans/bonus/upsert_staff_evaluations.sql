@@ -14,6 +14,7 @@ SELECT staff_id, bonus_year, bonus_month, coalesce(compliance, 1.00) AS complian
        coalesce((SELECT pool FROM ${priced_pool_edits} AS p
                  WHERE p.bonus_year = latest.bonus_year AND p.bonus_month = latest.bonus_month
                    AND p.edited_at <= latest.edited_at
-                 ORDER BY p.edited_at DESC, p.edit_id DESC LIMIT 1), 0)::DECIMAL(18, 2) AS pool_applied,
+                 ORDER BY p.edited_at DESC, p.edit_id DESC LIMIT 1), 0)::DECIMAL(18, 2)
+                     AS pool_applied,
        edited_at AS updated_at
 FROM latest

@@ -1,8 +1,7 @@
 -- Each login's scans, cut wherever more than 30 minutes pass.
 WITH marked AS (
-    SELECT *, moved_at > lag(moved_at) OVER (PARTITION BY login ORDER BY moved_at) + INTERVAL 30 MINUTES
-              AS after_pause
-    FROM ${stored_scans}
+    SELECT *, moved_at > lag(moved_at) OVER own + INTERVAL 30 MINUTES AS after_pause
+    FROM ${stored_scans} WINDOW own AS (PARTITION BY login ORDER BY moved_at)
 ), numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY login ORDER BY moved_at) AS session
     FROM marked

@@ -5,7 +5,8 @@ span AS (
     FROM ${read_scan_exports}
 ), recomputed AS (
     WITH box_moves AS (FROM box_moves UNION ALL BY NAME
-                       SELECT lpn, from_loc, to_loc, username, moved_at FROM added WHERE kind = 'box'),
+                       SELECT lpn, from_loc, to_loc, username, moved_at FROM added
+                       WHERE kind = 'box'),
     dest_moves AS (FROM dest_moves UNION ALL BY NAME
                    SELECT lpn, from_loc, to_loc, username, moved_at FROM added WHERE kind = 'dest')
     SELECT daily.* FROM ${daily_productivity} AS daily

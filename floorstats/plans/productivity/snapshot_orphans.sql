@@ -7,7 +7,8 @@ remaining AS (
     FROM ${daily_productivity}
 )
 SELECT username, work_day, total_moves,
-       CASE WHEN status IS NULL THEN 'worker_deleted' WHEN status <> 'active' THEN 'worker_not_active'
+       CASE WHEN status IS NULL THEN 'worker_deleted'
+           WHEN status <> 'active' THEN 'worker_not_active'
             ELSE 'scans_purged' END AS reason,
        work_day BETWEEN DATE '2025-03-01' AND DATE '2025-04-10' AS in_range
 FROM ${dated_productivity} ANTI JOIN remaining USING (username, work_day)

@@ -19,7 +19,8 @@ WITH tested AS (
     FROM evaluation_edits
     UNION ALL
     SELECT 'pool_edits', edit_id,
-           [if(bonus_year IS NULL, 'bonus_year', NULL), if(bonus_month IS NULL, 'bonus_month', NULL)]
+           [if(bonus_year IS NULL, 'bonus_year', NULL),
+               if(bonus_month IS NULL, 'bonus_month', NULL)]
     FROM pool_edits
     UNION ALL
     SELECT 'note_edits', edit_id,

@@ -6,7 +6,8 @@ WITH people AS (
 )
 SELECT table_name, row_key, 'status' AS column_name, 'error' AS severity FROM people
 WHERE status NOT IN ('pending', 'active', 'inactive')
-UNION SELECT table_name, row_key, 'factor', 'warning' FROM people WHERE factor NOT BETWEEN 0.70 AND 1.00
+UNION SELECT table_name, row_key, 'factor', 'warning' FROM people
+WHERE factor NOT BETWEEN 0.70 AND 1.00
 UNION SELECT 'shift_schedule', schedule_id::VARCHAR, 'iso_weekday', 'error' FROM shift_schedule
 WHERE iso_weekday NOT BETWEEN 1 AND 7
 UNION SELECT 'staff_edits', edit_id::VARCHAR, 'pool_share', 'warning' FROM staff_edits

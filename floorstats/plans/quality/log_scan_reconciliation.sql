@@ -8,5 +8,6 @@ WITH records AS (
 SELECT work_day, client, coalesce(sum(pallets) FILTER (source = 'IN'), 0)::BIGINT AS logged_in,
        coalesce(sum(pallets) FILTER (source = 'OUT'), 0)::BIGINT AS logged_out,
        count(DISTINCT lpn) FILTER (source = 'box') AS box_lpns,
-       count(DISTINCT lpn) FILTER (source = 'dest') AS dest_lpns, logged_in - box_lpns AS inbound_gap
+       count(DISTINCT lpn) FILTER (source = 'dest') AS dest_lpns,
+       logged_in - box_lpns AS inbound_gap
 FROM records GROUP BY work_day, client

@@ -5,6 +5,7 @@ readings AS (
     UNION ALL
     SELECT login, (moved_at AT TIME ZONE 'UTC') AT TIME ZONE 'America/Santiago', true FROM valid
 )
-SELECT login AS username, clock::DATE AS work_day, count(*) FILTER (NOT converted) AS moves_as_written,
+SELECT login AS username, clock::DATE AS work_day,
+       count(*) FILTER (NOT converted) AS moves_as_written,
        count(*) FILTER (converted) AS moves_if_utc, moves_if_utc - moves_as_written AS difference
 FROM readings WHERE hour(clock) < 19 GROUP BY login, work_day

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT *, loaded_at::DATE - moved_at::DATE AS delay, CASE
         WHEN lpn IS NULL OR username IS NULL OR moved_at IS NULL THEN 'refused'
-        WHEN from_loc IS NULL OR to_loc IS NULL OR scan_id = first(scan_id) OVER copies THEN 'inserted'
+        WHEN from_loc IS NULL OR to_loc IS NULL
+            OR scan_id = first(scan_id) OVER copies THEN 'inserted'
         WHEN load_id = first(load_id) OVER copies THEN 'repeated'
         ELSE 'stored' END AS fate
     FROM ${all_scans}

@@ -8,7 +8,8 @@ WITH RECURSIVE links AS (
     SELECT origin, target, list_append(passed, name) FROM walks JOIN links ON name = username
     WHERE NOT list_contains(passed, name)
 )
-SELECT name AS alias_name, target AS first_hop, username AS final_username, len(passed)::INT AS hops,
+SELECT name AS alias_name, target AS first_hop, username AS final_username,
+       len(passed)::INT AS hops,
        status AS final_status, origin IS NULL AS loops
 FROM links
 LEFT JOIN (FROM walks WHERE username NOT IN (SELECT name FROM links)) ON origin = name

@@ -8,8 +8,10 @@ WITH unmatched AS (
     GROUP BY ALL
 ), compared AS (
     SELECT typed_name, username, levenshtein(
-        array_to_string([chr(1 + strpos(username, c)::INT) FOR c IN split(typed_name, '') IF c <> ''], ''),
-        array_to_string([chr(1 + strpos(username, c)::INT) FOR c IN split(username, '') IF c <> ''], '')
+        array_to_string([chr(1 + strpos(username, c)::INT)
+            FOR c IN split(typed_name, '') IF c <> ''], ''),
+        array_to_string([chr(1 + strpos(username, c)::INT)
+            FOR c IN split(username, '') IF c <> ''], '')
     )::INT AS distance
     FROM unmatched JOIN ${workers_by_login}
       ON status = 'active' AND abs(length(typed_name) - length(username)) <= 2

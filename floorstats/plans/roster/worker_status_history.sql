@@ -4,12 +4,14 @@ WITH states AS (
     FROM ${workers_by_login}
     UNION ALL
     SELECT username, edited_at,
-           if(edit_kind = 'save', (status, job_role, equipment, factor), ('deleted', NULL, NULL, NULL))
+           if(edit_kind = 'save', (status, job_role, equipment, factor),
+               ('deleted', NULL, NULL, NULL))
     FROM ${sound_worker_edits}
     QUALIFY edit_id = max(edit_id) OVER (PARTITION BY username, edited_at)
 ), changes AS (
     FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY username ORDER BY valid_from NULLS FIRST)
+    QUALIFY state IS DISTINCT FROM lag(state)
+        OVER (PARTITION BY username ORDER BY valid_from NULLS FIRST)
 )
 SELECT username, (row_number() OVER life)::INT AS version, state[1] AS status, state[2] AS job_role,
        state[3] AS equipment, state[4] AS factor, valid_from, lead(valid_from) OVER life AS valid_to

@@ -37,7 +37,10 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str, batches: int = BAT
 
 
 def stream_refresh_productivity(
-    spark: SparkSession, data_dir: str, now: datetime = defaults.STREAM_CLOCK, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = defaults.STREAM_CLOCK,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep the daily and weekly snapshots current as scans arrive, correcting past days."""
     inputs, state = Inputs(spark, data_dir), State.scratch(spark)
@@ -97,7 +100,10 @@ def stream_lpn_positions(spark: SparkSession, data_dir: str, batches: int = BATC
 
 
 def stream_overdue_putaways(
-    spark: SparkSession, data_dir: str, now: datetime = defaults.PUTAWAY_CHECK, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = defaults.PUTAWAY_CHECK,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Match both scan streams, and list the labels not moved within a day of their receipt."""
     state, scans = State.scratch(spark), replay_scans(Inputs(spark, data_dir), batches)

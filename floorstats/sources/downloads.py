@@ -19,6 +19,7 @@ class DetailDownloads(StoredTable):
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "emptyValue": "",

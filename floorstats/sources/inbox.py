@@ -5,6 +5,9 @@ JSON line in any file under ``receipts/`` that says who handed it in and when. F
 lines, so that a broken quote spoils one line only and a large file is split over many tasks.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +22,36 @@ from floorstats.sources.scratch import spool
 _FIELDS = schemas.EXPORT_FIELDS[BOX]
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _RECEIPT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
-# Exactly yyyy-MM-dd HH:mm:ss; a cast alone would also take dates, fractions and zones.
-_TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_CSV_OPTIONS = {
+    "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "misfit",
+}
 # An unknown kind may be any text, so its folder is named by this and its bytes in hexadecimal.
 _HEX = "0x"
 
 
+@dataclass(frozen=True)
+class ExportLayout:
+    """How the scanners write their files.
+
+    Attributes:
+        delimiter: What separates the fields.
+        fields: For each kind, the fields in order. Those with unknown names are read and ignored.
+        time_pattern: A Java regular expression for a whole time field, with the named groups
+            ``year``, ``month``, ``day`` and ``time``. By default exactly yyyy-MM-dd HH:mm:ss.
+    """
+
+    delimiter: str = ","
+    fields: Mapping[str, Sequence[str]] = field(default_factory=schemas.EXPORT_FIELDS.copy)
+    time_pattern: str = r"(?<year>\d{4})-(?<month>\d\d)-(?<day>\d\d) (?<time>\d\d:\d\d:\d\d)"
+
+
+STANDARD_LAYOUT = ExportLayout()
+
+
 class Inbox:
     """A folder of uploaded exports and their receipts."""
 
@@ -41,8 +67,8 @@ class Inbox:
     def hand_in(self, uploads: DataFrame) -> None:
         """Add uploads, given as rows with a receipt's columns and the file in ``csv_text``."""
         kind = F.col("kind")
-        safe_kind = F.when(kind.isin(*SCAN_KINDS), kind).otherwise(F.concat(F.lit(_HEX), F.hex(kind)))
-        files = uploads.select(safe_kind.alias("kind"), "load_id", "csv_text")
+        named = F.when(kind.isin(*SCAN_KINDS), kind).otherwise(F.concat(F.lit(_HEX), F.hex(kind)))
+        files = uploads.select(named.alias("kind"), "load_id", "csv_text")
         spread = files.repartition(self.spark.sparkContext.defaultParallelism, "load_id")
         spread.write.partitionBy("kind", "load_id").mode("append").text(self._exports)
         receipts = uploads.drop("csv_text").write.options(**_RECEIPT_OPTIONS)
@@ -65,13 +91,13 @@ class Inbox:
         return _located(reader.text(self._exports))
 
 
-def parse_exports(text: DataFrame) -> DataFrame:
+def parse_exports(text: DataFrame, layout: ExportLayout = STANDARD_LAYOUT) -> DataFrame:
     """Typed scans from an inbox's raw lines: one row per line but headers and empty lines.
 
     ``text`` must not have been shuffled. ``reject_reason`` is null for an accepted line; a refused
     one has null fields and keeps its ``text``. The result is cheap to read more than once.
     """
-    lines = spool(_screened(text.withColumn("position", F.monotonically_increasing_id())))
+    lines = spool(_screened(text.withColumn("position", F.monotonically_increasing_id()), layout))
 
     # A line's number is its place in its file split plus the lines of the splits before.
     split = ["file_path", "split_start"]
@@ -107,18 +133,16 @@ def _located(text: DataFrame) -> DataFrame:
     ).dropna(subset="load_id")
 
 
-def _screened(lines: DataFrame) -> DataFrame:
+def _screened(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    by_kind = (F.when(F.col("kind") == kind, _fields(kind, layout)) for kind in SCAN_KINDS)
     # As a generator's output the fields are parsed once, however often they are used below.
-    fields = F.coalesce(*(F.when(F.col("kind") == kind, _fields(kind)) for kind in SCAN_KINDS))
-    written = F.col("moved_at")
-    parsed = lines.select("*", F.inline_outer(fields)).withColumn(
-        "time", F.when(written.rlike(_TIME_PATTERN), written.try_cast("timestamp_ntz"))
-    )
+    split = lines.select("*", F.inline_outer(F.coalesce(*by_kind)))
+    parsed = split.withColumn("time", _time(F.col("moved_at"), layout))
     reasons = {
         "kind": ~F.col("kind").isin(*SCAN_KINDS),
         "field_count": F.isnotnull("misfit"),
         "missing": ~is_complete(),
-        "bad_time": F.isnull("time"),
+        "bad_time": F.isnull("time") | (F.year("time") < 1),
     }
     accepted = F.isnull("reject_reason")
     values = {name: F.col(name) for name in _FIELDS} | {"moved_at": F.col("time")}
@@ -130,14 +154,22 @@ def _screened(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fields(kind: str) -> Column:
+def _time(written: Column, layout: ExportLayout) -> Column:
+    """The time if it fits the pattern and the calendar."""
+    whole_field = rf"\A(?:{layout.time_pattern})\z"
+    iso = F.regexp_replace(written, whole_field, "${year}-${month}-${day} ${time}")
+    return F.when(written.rlike(whole_field), iso.try_cast("timestamp_ntz"))
+
+
+def _fields(kind: str, layout: ExportLayout) -> Column:
     """A one-element array with a line's fields; ``misfit`` is set if their number is wrong."""
-    declared = (*schemas.EXPORT_FIELDS[kind], "misfit")
-    record = F.from_csv("text", ", ".join(f"{name} string" for name in declared), _CSV_OPTIONS)
+    declared = (*layout.fields[kind], "misfit")
+    schema = ", ".join(f"`{name}` string" for name in declared)
+    record = F.from_csv("text", schema, {**_CSV_OPTIONS, "sep": layout.delimiter})
 
     def with_all_fields(found: Column) -> Column:
-        values = dict.fromkeys(_FIELDS, F.lit(None).cast("string"))
-        values |= {name: found[name] for name in declared}
+        values = dict.fromkeys((*_FIELDS, "misfit"), F.lit(None).cast("string"))
+        values |= {name: found[name] for name in declared if name in values}
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
     return F.transform(F.array(record), with_all_fields)

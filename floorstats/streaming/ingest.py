@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 
 from floorstats.jobs.upload import load_lines
 from floorstats.rules import RULES, Rules
-from floorstats.sources.inbox import Inbox, parse_exports
+from floorstats.sources.inbox import STANDARD_LAYOUT, ExportLayout, Inbox, parse_exports
 from floorstats.sources.state import State
 from floorstats.streaming.runner import StreamJob
 
 
 def ingest_exports(
-    state: State, inbox: Inbox, files_per_batch: int = 1_000, rules: Rules = RULES
+    state: State,
+    inbox: Inbox,
+    files_per_batch: int = 1_000,
+    layout: ExportLayout = STANDARD_LAYOUT,
+    rules: Rules = RULES,
 ) -> StreamJob:
     """Watch an inbox, quarantine refused lines, and append every scan not stored yet."""
 
     def apply_batch(text: DataFrame, _batch_id: int) -> None:
-        load_lines(state, parse_exports(text), inbox.receipts(), rules)
+        load_lines(state, parse_exports(text, layout), inbox.receipts(), rules)
 
     source = inbox.text_stream(files_per_batch)
     return StreamJob(source, apply_batch, state.stream_checkpoint("ingest_exports"))

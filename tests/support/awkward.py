@@ -14,9 +14,11 @@ from floorstats.sources.schemas import EXPORT_FIELDS
 WORKERS = ["ANA", "Beto", "CARO", "DINO", "ÑUÑO", "EVA ", "", "ZOE", "ZOA", "Ｚ", "𝒵", "LUZ", "MAX"]
 STRANGERS = ["nuevo", "OTRO", "EVA", "ñandú", "X1", "X2", "X3", "X4"]
 LOGINS = [*WORKERS, *STRANGERS, "ana", "BETO", "ñuño", *["ANA"] * 10, None]
-ALIAS_NAMES = ["Anita", "ANITA", "anita", "ROBERTO", "ZOE", "ZOA", "LUZ", "max", "DINO", "ANA PÉREZ"]
-TYPED_NAMES = [*LOGINS, *ALIAS_NAMES, "AN", "NAA", "ÑUNO", "ZO", "𝒵𝒵", "BETOOO", "no sé " * 40]
-FULL_NAMES = ["Ana Pérez", "ana pérez", 'Luz "la", B', " x ", "a\nb", "a\r\nb", "a\rb", "\\", "#1", "", None]
+ALIASES = ["Anita", "ANITA", "anita", "ROBERTO", "ZOE", "ZOA", "LUZ", "max", "DINO", "ANA PÉREZ"]
+ALIAS_TARGETS = ["ANA", "Beto", "ZOE", "ZOA", "LUZ", "MAX"]
+TYPED_NAMES = [*LOGINS, *ALIASES, "AN", "NAA", "ÑUNO", "ZO", "𝒵𝒵", "BETOOO", "no sé " * 40]
+HARD_FOR_CSV = ['Luz "la", B', " x ", "a\nb", "a\r\nb", "a\rb", "\\", "#1", ""]
+FULL_NAMES = ["Ana Pérez", "ana pérez", *HARD_FOR_CSV, None]
 ROLES = ["RECEIVER", "FORKLIFT", "receiver", "", None]
 CLIENTS = ["EASY", "Easy", "EASY ", "ACME", "acme", "", None]
 LOCATIONS = ["A", "A", "A", "B", "B", "B", "C", "a", "0", "", None]
@@ -90,8 +92,7 @@ class _Generator:
             "manual_log": self.repeated([self.log_line() for _ in range(400)]),
             "workers": [self.worker(number, name) for number, name in enumerate(WORKERS)],
             "worker_aliases": [
-                {"alias_name": name, "username": self.pick("ANA", "Beto", "ZOE", "ZOA", "LUZ", "MAX")}
-                for name in ALIAS_NAMES
+                {"alias_name": name, "username": self.pick(*ALIAS_TARGETS)} for name in ALIASES
             ],
             "shift_schedule": [self.shift(schedule_id) for schedule_id in self.ids(10)],
             "worker_edits": self.edits(70, self.worker_edit),
@@ -134,10 +135,10 @@ class _Generator:
         # Drawn from one seed, so that different files bring the same new scans.
         shared = _Generator(0)
         moves = scans[layout][:40] + [shared.move(DAYS[2:]) for _ in range(80)]
-        lines = [self.csv_line(self.described(self.pick(*moves), layout), layout) for _ in range(60)]
+        lines = [self.csv_line(self.pick(*moves), layout) for _ in range(60)]
         lines += ["", " ", ",,,,,,", '"","",,,,,,', header, "#total: 60"]
         self.random.shuffle(lines)
-        text = self.pick("\n", "\r\n").join([self.pick(header, "﻿" + header, ""), *lines])
+        text = self.pick("\n", "\r\n").join([self.pick(header, "\ufeff" + header, ""), *lines])
         return {
             "load_id": load_id,
             "kind": kind,
@@ -147,7 +148,8 @@ class _Generator:
             "csv_text": self.pick(*[text] * 4, *[text + "\n"] * 4, header, "", None),
         }
 
-    def csv_line(self, scan: dict, kind: str) -> str:
+    def csv_line(self, move: dict, kind: str) -> str:
+        scan = self.described(move, kind)
         bad_time = self.pick(
             "2025-02-30 08:00:00",
             "2025-03-01 24:00:00",
@@ -202,7 +204,7 @@ class _Generator:
     def edits(self, count: int, make) -> list[dict]:
         instants = [self.moment() for _ in range(12)]
         return self.repeated(
-            [{"edit_id": key, "edited_at": self.pick(*instants)} | make() for key in self.ids(count)]
+            [{"edit_id": n, "edited_at": self.pick(*instants)} | make() for n in self.ids(count)]
         )
 
     def edit_kind(self) -> str | None:
@@ -215,8 +217,9 @@ class _Generator:
         }
 
     def worker_edit(self) -> dict:
+        decisions = "accept", "accept", "reject"
         return self.worker_details() | {
-            "edit_kind": self.pick(self.edit_kind(), self.edit_kind(), "accept", "accept", "reject"),
+            "edit_kind": self.pick(self.edit_kind(), self.edit_kind(), *decisions),
             "username": self.pick(*LOGINS),
             "national_id": self.pick("ZZ-1", "ZZ-2", "", None),
             "status": self.pick(*STATUSES, "Active", None),

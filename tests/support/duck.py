@@ -4,12 +4,15 @@ from functools import cache
 
 import duckdb
 import pandas as pd
+import pytest
 
 from floorstats.plans.catalog import statements
 from floorstats.sources.schemas import INPUTS
 
 STATEMENTS = statements()
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 @cache
 def connection(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,3 +25,22 @@ def connection(folder: str) -> duckdb.DuckDBPyConnection:
 def stated(folder: str, name: str) -> pd.DataFrame:
     """The result of one of the library's SQL statements."""
     return connection(folder).sql(STATEMENTS[name]).df()
+
+
+def assert_same(dtypes: list[tuple[str, str]], rows: list, folder: str, sql: str) -> None:
+    """A Spark result has the columns, the types and, in any order, the rows of a statement."""
+    expected = connection(folder).sql(sql)
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert dtypes == list(zip(expected.columns, types))
+    assert _in_order(rows) == [_with_tolerance(row) for row in _in_order(expected.fetchall())]
+
+
+def _in_order(rows) -> list[tuple]:
+    def exact_values(row: tuple) -> list[str]:
+        return [repr(value) for value in row if not isinstance(value, float)]
+
+    return sorted(map(tuple, rows), key=exact_values)
+
+
+def _with_tolerance(row: tuple) -> tuple:
+    return tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)

@@ -21,7 +21,11 @@ _TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
+_FROM_TEXT = {
+    "date": date.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+    "decimal": Decimal,
+}
 
 
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
@@ -31,14 +35,17 @@ def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """
     fields = re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", INPUTS.get(schema, schema))
     names = [field[0] for field in fields]
-    records = [row if isinstance(row, Mapping) else dict(zip(names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(names, row, strict=True)) for row in rows
+    ]
     assert all(set(record) <= set(names) for record in records)
     columns = {}
     for name, kind, precision, scale in fields:
         parse = _FROM_TEXT.get(kind, str)
         values = (record.get(name) for record in records)
         arrow_type = pa.decimal128(int(precision), int(scale)) if precision else _TYPES[kind]
-        columns[name] = pa.array([parse(v) if isinstance(v, str) else v for v in values], arrow_type)
+        parsed = [parse(value) if isinstance(value, str) else value for value in values]
+        columns[name] = pa.array(parsed, arrow_type)
     return pa.table(columns)
 
 

@@ -7,7 +7,10 @@ from floorstats.sources.state import State
 from tests.support.example import example_tables
 from tests.support.tables import rows_of, write_inputs
 
-RECEIPT = '{"load_id": 5, "kind": "box", "file_name": "a b.csv", "loaded_at": "2024-01-23T08:00:00"}'
+INBOX_FILES = {
+    "exports/kind=box/load_id=5/a b.csv": "header\r\nL1,,,B,A,2024-01-22 08:00:00,FLOR,",
+    "receipts/5.json": '{"load_id": 5, "kind": "box", "loaded_at": "2024-01-23T08:00:00"}',
+}
 
 
 def test_from_the_first_load_to_the_bonus(spark, tmp_path, capsys):
@@ -15,14 +18,13 @@ def test_from_the_first_load_to_the_bonus(spark, tmp_path, capsys):
     edits = [accept | {"full_name": "Flor", "job_role": "RECEIVER"}]
     data = ["--data", write_inputs(tmp_path / "data", **example_tables(), worker_edits=edits)]
     state = ["--state", str(tmp_path / "state")]
-    export = tmp_path / "inbox/exports/kind=box/load_id=5/a b.csv"
-    receipt = tmp_path / "inbox/receipts/5.json"
-    for file, text in {export: "header\r\nL1,,,B,A,2024-01-22 08:00:00,FLOR,", receipt: RECEIPT}.items():
-        file.parent.mkdir(parents=True)
-        file.write_text(text)
+    inbox = tmp_path / "inbox"
+    for name, text in INBOX_FILES.items():
+        (inbox / name).parent.mkdir(parents=True)
+        (inbox / name).write_text(text)
 
     main(["init", *data, *state, "--today", "2024-01-21"])
-    main(["upload", *data, *state, "--inbox", str(tmp_path / "inbox"), "--purge-before", "2024-01-16"])
+    main(["upload", *data, *state, "--inbox", str(inbox), "--purge-before", "2024-01-16"])
     main(["edit", *data, *state])
     capsys.readouterr()
     main(["recalculate", *data, *state, "--start", "2024-01-01", "--end", "2024-01-31"])

@@ -95,7 +95,7 @@ def test_frequent_products_stand_out_among_more_products_than_a_sketch_holds(spa
         "'ANA' AS username",
         "timestamp_ntz'2025-01-01' AS moved_at",
         "timestamp_ntz'2025-01-02' AS loaded_at",
-        "CASE WHEN id % 1000 < 5 THEN '' WHEN id % 1000 < 8 THEN 'rare' ELSE string(id) END AS product",
+        "if(id % 1000 < 5, '', if(id % 1000 < 8, 'rare', string(id))) AS product",
     )
     counts = scans.select("product").toArrow().to_pandas()["product"].value_counts()
     assert_frequent(frequent_products(scans).collect(), counts)

@@ -68,8 +68,8 @@ def test_a_valid_move_needs_two_different_places_and_a_real_origin(spark):
 
 def test_the_shift_ends_with_its_last_hour(spark):
     times = zip(["2024-01-15 00:00", "2024-01-15 18:59:59.999999", "2024-01-15 19:00"])
-    longer = replace(RULES, last_shift_hour=19)
-    found = evaluate(spark, "moved_at timestamp_ntz", times, scans.in_shift(), scans.in_shift(longer))
+    longer = scans.in_shift(replace(RULES, last_shift_hour=19))
+    found = evaluate(spark, "moved_at timestamp_ntz", times, scans.in_shift(), longer)
     assert found == [(True, True), (True, True), (False, True)]
 
 

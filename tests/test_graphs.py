@@ -18,7 +18,8 @@ def test_walks_end_after_any_number_of_hops_or_are_known_to_circle(spark):
     links = frame(spark, "node int, target int", (chain | circle | lead_in).items())
     walks = graphs.follow_links(links)
 
-    assert rows_of(walks.where("ended"), "node", "end", "hops") == [(n, 300, 300 - n) for n in chain]
+    ended = rows_of(walks.where("ended"), "node", "end", "hops")
+    assert ended == [(n, 300, 300 - n) for n in chain]
     assert rows_of(walks.where("NOT ended"), "node") == list(zip(circle | lead_in))
 
 
@@ -68,7 +69,8 @@ def test_page_rank_beyond_the_broadcast_limit_with_sources_and_dead_ends(spark,
     monkeypatch.setattr(graphs, "BROADCAST_NODES", 0)
     weights = Counter({("source", "a"): 1, ("a", ""): 5, ("a", "A"): 2, ("A", "a"): 1})
     rows = [(*edge, weight) for edge, weight in weights.items()]
-    ranked = graphs.page_rank(frame(spark, "source string, target string, weight int", rows), 3, 0.85)
+    edges = frame(spark, "source string, target string, weight int", rows)
+    ranked = graphs.page_rank(edges, iterations=3, damping=0.85)
     assert dict(rows_of(ranked, "node", "score")) == pytest.approx(plain_page_rank(weights, 3))
 
 

@@ -4,17 +4,17 @@ import csv
 import io
 import random
 
-from floorstats.sources.inbox import Inbox, parse_exports
+from floorstats.sources.inbox import ExportLayout, Inbox, parse_exports
 from tests.support.example import export_row
 from tests.support.tables import frame, rows_of
 
 GOOD = "L1,p,ACME,B,A,2024-01-15 08:00:00,ANA"
 
 
-def parsed(spark, folder, *uploads):
+def parsed(spark, folder, *uploads, **layout):
     inbox = Inbox(spark, str(folder))
     inbox.hand_in(frame(spark, "export_files", uploads))
-    return parse_exports(inbox.text())
+    return parse_exports(inbox.text(), ExportLayout(**layout))
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark, tmp_path):
@@ -32,10 +32,10 @@ def test_each_line_gets_the_first_reason_that_applies(spark, tmp_path):
     }
     lines = parsed(spark, tmp_path, export_row(1, "dest", "", *cases), export_row(2, "Dest?", GOOD))
     assert rows_of(lines, "load_id", "line_no", "kind", "reject_reason", "text") == [
-        *((1, n, "dest", why, why and line) for n, (line, why) in enumerate(cases.items(), start=3)),
+        *((1, n, "dest", why, why and line) for n, (line, why) in enumerate(cases.items(), 3)),
         (2, 2, "Dest?", "kind", GOOD),
     ]
-    assert lines.where("reject_reason IS NOT NULL AND coalesce(lpn, username) IS NOT NULL").isEmpty()
+    assert set(rows_of(lines.dropna(subset="reject_reason"), "lpn", "username")) == {(None, None)}
 
 
 def test_a_broken_line_does_not_affect_its_neighbours(spark, tmp_path):
@@ -48,9 +48,10 @@ def test_any_properly_quoted_field_comes_back_unchanged(spark, tmp_path):
     rng = random.Random(5)
 
     def text() -> str:
-        return "".join(rng.choices("a\",\\' \t#;ñ𝒵﻿ \x85", k=rng.randint(1, 4)))
+        return "".join(rng.choices("a\",\\' \t#;ñ𝒵\ufeff\u2028\x00\x85", k=rng.randint(1, 4)))
 
-    records = [(*(text() for _ in range(5)), "2024-09-08 00:30:00", text(), text()) for _ in range(2_000)]
+    moment = "2024-09-08 00:30:00"
+    records = [(*(text() for _ in range(5)), moment, text(), text()) for _ in range(2_000)]
     file = io.StringIO()
     csv.writer(file).writerows(records)
     lines = parsed(spark, tmp_path, export_row(1, "box", file.getvalue()))
@@ -58,7 +59,8 @@ def test_any_properly_quoted_field_comes_back_unchanged(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     lines = ["" if n % 7 == 0 else GOOD.replace("L1", str(n)) for n in range(2, 1_500)]
     found = parsed(spark, tmp_path, export_row(1, "dest", *lines), export_row(-2, "dest", *lines))
     assert Inbox(spark, str(tmp_path)).text().select("split_start").distinct().count() > 10
@@ -67,5 +69,28 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, s
     ]
 
 
+def test_scanners_may_write_another_layout(spark, tmp_path):
+    fields = ("moved_at", "shift no.", "username", "lpn")
+    lines = parsed(
+        spark,
+        tmp_path,
+        export_row(1, "box", "08/09/2024 00:30;2;ANA;L,1", "2024-09-08 00:30:00;2;ANA;L2"),
+        delimiter=";",
+        fields={"box": fields, "dest": fields},
+        time_pattern=r"(?<day>\d\d)/(?<month>\d\d)/(?<year>\d{4}) (?<time>\d\d:\d\d)",
+    )
+    assert rows_of(lines, "line_no", "lpn", "moved_at", "to_loc", "reject_reason") == [
+        (2, "L,1", "2024-09-08 00:30:00", None, None),
+        (3, None, None, None, "bad_time"),
+    ]
+
+
+def test_the_files_of_other_uploads_are_not_opened(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path))
+    inbox.hand_in(frame(spark, "export_files", [export_row(n, "dest", GOOD) for n in (1, 2)]))
+    (tmp_path / "exports/kind=dest/load_id=1/unreadable.gz").write_text("not gzip")
+    assert len(inbox.text().where("load_id BETWEEN 2 AND 9").collect()) == 2
+
+
 def test_an_empty_inbox_has_no_lines(spark, tmp_path):
     assert parse_exports(Inbox(spark, str(tmp_path)).text()).isEmpty()

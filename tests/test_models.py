@@ -26,7 +26,8 @@ def test_suggested_roles_beat_the_rule_of_thumb(spark, sample_dir):
     known = found.dropna(subset="known_role")
     thumb = np.where(known["box_scans"] > known["dest_scans"], "RECEIVER", "FORKLIFT")
     assert len(known) >= 50
-    assert (known["suggested_role"] == known["known_role"]).mean() >= (thumb == known["known_role"]).mean()
+    truth = known["known_role"]
+    assert (known["suggested_role"] == truth).mean() >= (thumb == truth).mean()
 
 
 def test_every_busy_login_gets_a_known_role_suggested(spark, data_dir):
@@ -49,7 +50,8 @@ def test_a_logins_own_role_never_sways_its_suggestion(spark, awkward_dir):
 
 
 def test_work_patterns_are_tighter_than_a_split_by_kind_and_repeatable(spark, sample_dir):
-    found = as_pandas(queries.cluster_work_patterns(spark, sample_dir)).set_index("username").sort_index()
+    clustered = queries.cluster_work_patterns(spark, sample_dir)
+    found = as_pandas(clustered).set_index("username").sort_index()
     features = found.drop(columns="cluster_id")
 
     scans = stated(sample_dir, "stored_scans").groupby("login").filter(lambda own: len(own) >= 20)
@@ -130,7 +132,8 @@ def test_move_times_equal_ordinary_least_squares(spark, data_dir):
     weights, (residual,), *_ = np.linalg.lstsq(design, busy)
 
     (fit,) = rows_of(queries.fit_move_time_weights(spark, data_dir))
-    assert fit == pytest.approx((len(days), *weights, 1 - residual / len(days) / busy.var()), rel=1e-9)
+    r_squared = 1 - residual / len(days) / busy.var()
+    assert fit == pytest.approx((len(days), *weights, r_squared), rel=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -144,8 +147,9 @@ def test_move_times_equal_ordinary_least_squares(spark, data_dir):
     ids=["no days", "one kind", "counts in step", "constant minutes"],
 )
 def test_what_the_days_cannot_tell_is_null(spark, counts, expected):
+    moment = "2025-01-06 08:00"
     box, dest = (
-        [(f"L{n}", "A", "B", str(pair), "2025-01-06 08:00") for pair in counts for n in range(pair[side])]
+        [(f"L{n}", "A", "B", str(pair), moment) for pair in counts for n in range(pair[side])]
         for side in (0, 1)
     )
     assert rows_of(move_time_weights(scans_of(spark, box, dest))) == [expected]

@@ -45,7 +45,8 @@ def test_a_timeline_equals_one_sorted_list_per_key(spark, slot_seconds):
 def test_ranks_count_the_greater_values_of_the_group(spark):
     rng = random.Random(1)
     rows = [(n, rng.randrange(3), rng.randint(-10, 10)) for n in range(300)]
-    ranked = with_ranks(frame(spark, "id int, team int, score int", rows), ["team"], {"rank": "score"})
+    scores = frame(spark, "id int, team int, score int", rows)
+    ranked = with_ranks(scores, ["team"], {"rank": "score"})
     assert rows_of(ranked) == [
         (*row, 1 + sum(other[1] == row[1] and other[2] > row[2] for other in rows)) for row in rows
     ]
@@ -65,6 +66,6 @@ def test_medians_are_exact_within_and_between_bands(spark):
         key: [rng.randint(-5, 5) * rng.choice([1, 10**6, 10**9]) for _ in range(key % 40 + 1)]
         for key in range(200)
     }
-    counts = [(key, *counted) for key, values in groups.items() for counted in Counter(values).items()]
+    counts = [(key, *counted) for key in groups for counted in Counter(groups[key]).items()]
     found = medians(frame(spark, "key int, value bigint, count bigint", counts), "key", "value")
-    assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
+    assert dict(rows_of(found)) == {key: statistics.median(groups[key]) for key in groups}

@@ -53,14 +53,14 @@ def test_an_undated_line_leaves_a_row_of_zeros(spark, example):
 def test_another_site_can_have_other_rules(example):
     rules = replace(RULES, special_client="ACME", special_client_factor=3, last_shift_hour=23)
     daily = daily_productivity(**productivity_inputs(example), rules=rules)
-    monday = daily.where("work_day = '2024-01-15'")
-    assert rows_of(monday, "username", "box_moves", "pallets_out") == [("ANA", 5, 35), ("BETO", 0, 30)]
+    monday = daily.where("work_day = '2024-01-15'").select("username", "box_moves", "pallets_out")
+    assert rows_of(monday) == [("ANA", 5, 35), ("BETO", 0, 30)]
 
 
 def test_a_weeks_rate_is_a_ratio_of_sums_and_its_year_is_iso(example):
     weekly = weekly_productivity(daily_view(example))
-    columns = "username", "week_start", "iso_year", "total_moves", "effective_hours", "moves_per_hour"
-    assert rows_of(weekly, *columns) == [
+    figures = "total_moves", "effective_hours", "moves_per_hour"
+    assert rows_of(weekly, "username", "week_start", "iso_year", *figures) == [
         ("ANA", "2024-01-15", 2024, 38, "15.30", "2.48"),
         ("BETO", "2024-01-15", 2024, 23, "30.18", "0.76"),
         ("BETO", "2024-12-30", 2025, 1, "7.65", "0.13"),

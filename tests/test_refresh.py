@@ -1,11 +1,14 @@
 """Refreshing and exporting the stored productivity tables."""
 
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from floorstats.functions.days import Days
 from floorstats.jobs import refresh
+from floorstats.operators import snapshots
 from floorstats.plans.starting_points import daily_view
 from tests.support.stops import run_with_stops, stopping_before
 from tests.support.tables import frame, rows_of
@@ -29,7 +32,8 @@ def view(example):
 
 @pytest.fixture
 def stale(spark, state):
-    old = frame(spark, "username string, work_day date, full_name string, total_moves bigint", OLD_ROWS)
+    schema = "username string, work_day date, full_name string, total_moves bigint"
+    old = frame(spark, schema, OLD_ROWS)
     state.daily_snapshot.replace(old)
     state.daily_detail.replace(old)
     return state
@@ -62,6 +66,35 @@ def test_the_detail_overwrites_future_days_too_and_deletes_nothing(stale, view):
     assert [row[:2] for row in rows if row[2] == "Old"] == [OLD_ROWS[0][:2], OLD_ROWS[3][:2]]
 
 
+def test_both_refreshes_can_be_counted_and_compared_beforehand(stale, view):
+    clamped, whole = refresh.clamped_range(START, END, NOW), Days.between(START, END)
+    snapshot = snapshots.snapshot_refresh(stale.daily_snapshot.read(), view, clamped, NOW)
+    detail = snapshots.detail_refresh(stale.daily_detail.read(), view, whole, NOW)
+
+    assert rows_of(snapshots.refresh_counts(snapshot=snapshot, detail=detail)) == [
+        ("detail", 4, 6, 2, 2, 0, 8, 10),
+        ("snapshot", 4, 4, 1, 1, 2, 5, 6),
+    ]
+    drift = snapshots.drift(snapshot.result(), detail.result())
+    assert rows_of(drift, "username", "work_day", "difference") == [
+        ("ANA", "2023-06-01", "only_detail"),
+        ("ANA", "2024-01-15", "labels"),
+        ("ANA", "2024-01-20", "measures"),
+        ("ANA", "2024-01-21", "only_detail"),
+        ("BETO", "2024-01-19", "only_detail"),
+        ("DINO", "2024-01-15", "only_detail"),
+    ]
+
+
+def test_a_backfill_adds_a_workers_days_and_leaves_the_others(stale, view):
+    for _ in range(2):
+        refresh.backfill(stale, view.where("username = 'BETO'"), NOW)
+    rows = rows_of(stale.daily_snapshot.read(), *SHOWN)
+    assert len(rows) == 9 and [row for row in rows if row[0] != "BETO"] == OLD_ROWS
+    weeks = stale.weekly_snapshot.read().where("username = 'BETO'")
+    assert rows_of(weeks, "week_start", "total_moves") == [("2024-01-15", 23), ("2024-12-30", 1)]
+
+
 def test_a_stopped_refresh_leaves_the_old_snapshot_whole(stale, view):
     with stopping_before("daily_snapshot"):
         refresh.refresh_snapshot(stale, view, START, END, NOW)
@@ -89,7 +122,8 @@ def test_a_new_export_takes_the_place_of_the_last(view, tmp_path):
 
 
 def test_any_text_survives_the_export(spark, tmp_path):
-    texts = ["a,b", '"', '""x', " x ", "\t", "a\nb", "a\r\nb", "\r", "x\r", "\\", '\\"', "#", "Ñ𝒵", "null"]
+    texts = ["a,b", '"', '""x', " x ", "\t", "\\", '\\"', "#", "Ñ𝒵", "null"]
+    texts += ["".join(chars) for chars in product('a", \r\n\x00\ufeff', repeat=3)]
     schema = "username string, work_day date, full_name string, job_role string"
     rows = frame(spark, schema, [(text, "2024-01-15", text, text) for text in texts])
     exported = refresh.export_detail(rows, str(tmp_path)).read()

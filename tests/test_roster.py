@@ -110,4 +110,5 @@ def test_a_late_delete_changes_when_a_note_counts_as_created(spark, state):
         ("2024-01-15", "", None, "2024-02-03 00:00:00"),
         ("2024-01-17", "audit", None, "2024-02-01 00:00:00"),
     ]
-    assert rows_of(state.edits("note_edits").quarantine.read(), "reject_reason") == [("missing_note",)]
+    refused = state.edits("note_edits").quarantine.read()
+    assert rows_of(refused, "reject_reason") == [("missing_note",)]

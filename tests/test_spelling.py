@@ -37,7 +37,8 @@ def test_no_close_pair_is_missed_at_any_length(spark):
         for login in logins
         if abs(len(name) - len(login)) <= 2 and (distance := edit_distance(name, login)) <= 2
     ]
-    found = close_pairs(frame(spark, "name string", zip(typed)), frame(spark, "login string", zip(logins)))
+    names = frame(spark, "name string", zip(typed))
+    found = close_pairs(names, frame(spark, "login string", zip(logins)))
     assert rows_of(found) == sorted(expected)
 
 

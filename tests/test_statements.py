@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from floorstats.plans.catalog import all_queries
-from tests.support.duck import STATEMENTS, connection
+from tests.support.duck import STATEMENTS, assert_same
 
 QUERIES = all_queries()
 CASES = [
@@ -15,7 +15,6 @@ CASES = [
     for name in QUERIES
     if name in STATEMENTS
 ]
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
@@ -40,23 +39,8 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-def in_order(rows) -> list[tuple]:
-    def exact_values(row: tuple) -> list[str]:
-        return [repr(value) for value in row if not isinstance(value, float)]
-
-    return sorted(map(tuple, rows), key=exact_values)
-
-
-def with_tolerance(row: tuple) -> tuple:
-    return tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)
-
-
 @pytest.mark.parametrize(("name", "folder"), CASES)
 def test_query_equals_its_statement(request, results, name, folder):
     result, rows = results[name, folder].result()
-    expected = connection(request.getfixturevalue(folder)).sql(STATEMENTS[name])
-
-    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert in_order(rows) == [with_tolerance(row) for row in in_order(expected.fetchall())]
+    assert_same(result.dtypes, rows, request.getfixturevalue(folder), STATEMENTS[name])
     assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())

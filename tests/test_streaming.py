@@ -47,7 +47,8 @@ def deliveries(spark, tmp_path):
 
 def test_a_replay_really_comes_in_several_batches(example, tmp_path):
     sizes = []
-    writer = replay_scans(example, 3).writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    stream = replay_scans(example, 3)
+    writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == example.scans().count()
 
@@ -67,9 +68,8 @@ def test_exports_are_appended_once_even_if_the_checkpoint_is_lost(spark, state,
 
 def test_a_late_scan_corrects_its_day_and_week(state, example, deliveries):
     store_roster(state, example)
-    job = productivity.refresh_productivity(
-        state, deliveries.scan_stream(), example["manual_log"], clock=lambda: datetime(2024, 6, 4, 12)
-    )
+    scans, log = deliveries.scan_stream(), example["manual_log"]
+    job = productivity.refresh_productivity(state, scans, log, lambda: datetime(2024, 6, 4, 12))
     recent = ("L1", "A", "B", "ANA", "2024-06-03 08:00")
     deliveries.add_scans("box", recent, ("L2", "A", "B", "ANA", "2024-06-05 08:00"))
     job.catch_up()
@@ -110,7 +110,7 @@ def test_equal_log_lines_all_count_but_a_replayed_batch_does_not(state, example,
 def test_a_login_is_registered_once_and_tracked_afterwards(state, example, deliveries):
     store_roster(state, example)
     job = roster.detect_pending(state, deliveries.scan_stream())
-    deliveries.add_scans("box", ("L1", "A", "B", "flor", "2024-06-03"), ("L1", "A", "B", "BETO", "2024-06-03"))
+    deliveries.add_scans("box", *(("L1", "A", "B", who, "2024-06-03") for who in ("flor", "BETO")))
     run_with_stops(job.catch_up, "workers")
     deliveries.add_scans("dest", ("L1", None, None, "FLOR", "2023-01-01"))
     job.catch_up()
@@ -123,9 +123,10 @@ def test_a_login_is_registered_once_and_tracked_afterwards(state, example, deliv
 
 def test_an_older_scan_never_replaces_a_newer_position(state, deliveries):
     job = labels.track_positions(state, deliveries.scan_stream())
-    deliveries.add_scans("box", ("L1", "A", "B", "ana", "2024-06-03"), ("L2", "A", "B", "ana", "2024-06-03"))
+    deliveries.add_scans("box", *((lpn, "A", "B", "ana", "2024-06-03") for lpn in ("L1", "L2")))
     job.catch_up()
-    deliveries.add_scans("dest", ("L1", "A", "C", "eva", "2024-01-01"), ("L2", "B", "C", "eva", "2024-09-01"))
+    older, newer = ("L1", "A", "C", "eva", "2024-01-01"), ("L2", "B", "C", "eva", "2024-09-01")
+    deliveries.add_scans("dest", older, newer)
     run_with_stops(job.catch_up, "label_positions")
     assert rows_of(state.label_positions.read(), "lpn", "loc", "username", "first_seen_at") == [
         ("L1", "B", "ANA", "2024-01-01 00:00:00"),
@@ -138,7 +139,7 @@ def test_late_scans_withdraw_and_raise_putaway_alerts(state, deliveries):
         return (lpn, "A", "B", "ANA", f"2024-06-{moment}")
 
     def overdue(day: int) -> list[str]:
-        return [lpn for (lpn,) in rows_of(labels.overdue_putaways(state, datetime(2024, 6, day)), "lpn")]
+        return [row.lpn for row in labels.overdue_putaways(state, datetime(2024, 6, day)).collect()]
 
     job = labels.watch_putaways(state, deliveries.scan_stream())
     deliveries.add_scans("box", scan("waits", "10 08:00"), scan("moved", "10 08:00"))

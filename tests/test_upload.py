@@ -26,7 +26,12 @@ UPLOADS = [
         "N33,,,B,A,2024-01-26 10:00:00,BETO",  # after today
         "footer",
     ),
-    export_row(2, "dest", "N31,,,B,A,2024-01-22 10:00:00,BETO", "N32,,,B,,2024-01-22 10:00:00,flor"),
+    export_row(
+        2,
+        "dest",
+        "N31,,,B,A,2024-01-22 10:00:00,BETO",  # the first upload brought it
+        "N32,,,B,,2024-01-22 10:00:00,flor",  # without an origin it is never a copy
+    ),
     export_row(3, "box"),
 ]
 
@@ -47,8 +52,8 @@ def upload(spark, state, example, tmp_path):
 
 
 def test_an_upload_stopped_before_every_step_loses_and_repeats_nothing(state, upload):
-    steps = "refused_lines", "scan_history", "daily_snapshot", "weekly_snapshot", "workers", "load_log"
-    read_back = rows_of(run_with_stops(upload, *steps, "scan_history"))
+    steps = ["refused_lines", "scan_history", "daily_snapshot", "weekly_snapshot", "workers"]
+    read_back = rows_of(run_with_stops(upload, *steps, "load_log", "scan_history"))
 
     assert read_back == [
         ("2024-01-15", 2, 4, 2, 43, 0, 0),

@@ -34,16 +34,24 @@ def listed(master: DataFrame, *columns: str) -> DataFrame:
 
 
 def seen_logins(scans: DataFrame) -> DataFrame:
-    """Where and when each non-empty login scanned, validly or not. Works on streams too."""
-    return (
-        scans.where(is_complete() & (F.col("username") != ""))
-        .groupBy(login().alias("username"))
-        .agg(
-            F.bool_or(is_box()).alias("seen_in_box"),
-            F.bool_or(is_dest()).alias("seen_in_dest"),
-            F.min("moved_at").alias("first_scan_at"),
-            F.max("moved_at").alias("last_scan_at"),
-        )
+    """Where and when each non-empty login scanned, validly or not."""
+    sightings = scans.where(is_complete() & (F.col("username") != "")).select(
+        login().alias("username"),
+        is_box().alias("seen_in_box"),
+        is_dest().alias("seen_in_dest"),
+        F.col("moved_at").alias("first_scan_at"),
+        F.col("moved_at").alias("last_scan_at"),
+    )
+    return merge_sightings(sightings)
+
+
+def merge_sightings(sightings: DataFrame) -> DataFrame:
+    """Combine any number of ``seen_logins`` rows, repeated ones too, into one per login."""
+    return sightings.groupBy("username").agg(
+        F.bool_or("seen_in_box").alias("seen_in_box"),
+        F.bool_or("seen_in_dest").alias("seen_in_dest"),
+        F.min("first_scan_at").alias("first_scan_at"),
+        F.max("last_scan_at").alias("last_scan_at"),
     )
 
 

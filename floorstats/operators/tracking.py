@@ -1,7 +1,6 @@
-"""Per-label summaries that can be merged in any order and any number of times.
+"""Per-label summaries of scans that can be combined in any order and any number of times.
 
-Each ``merge_`` function takes the rows of its companion, or its own earlier results, and leaves
-one row per key. That is what lets a stream take late and replayed scans without a watermark.
+That is what lets a stream take late and replayed scans without a watermark.
 """
 
 from pyspark.sql import DataFrame
@@ -13,16 +12,11 @@ from floorstats.rules import RULES, Rules
 
 
 def positions(scans: DataFrame) -> DataFrame:
-    """Where each scan left its label."""
-    return scans.where(is_complete() & F.isnotnull("to_loc")).select(
-        "lpn",
-        F.col("to_loc").alias("loc"),
-        "moved_at",
-        "kind",
-        login().alias("username"),
-        F.col("moved_at").alias("first_seen_at"),
-        "scan_id",
+    """Where each label was last left, and when it was first seen."""
+    placed = scans.where(is_complete() & F.isnotnull("to_loc")).withColumns(
+        {"loc": F.col("to_loc"), "username": login(), "first_seen_at": F.col("moved_at")}
     )
+    return merge_positions(placed)
 
 
 def merge_positions(rows: DataFrame) -> DataFrame:
@@ -33,10 +27,11 @@ def merge_positions(rows: DataFrame) -> DataFrame:
 
 
 def receipts(scans: DataFrame) -> DataFrame:
-    """Each box scan as a receipt of its label."""
-    return scans.where(is_complete() & is_box()).select(
+    """Each label's earliest box scan."""
+    boxed = scans.where(is_complete() & is_box()).select(
         "lpn", F.col("moved_at").alias("received_at"), "scan_id", login().alias("receiver")
     )
+    return merge_receipts(boxed)
 
 
 def merge_receipts(rows: DataFrame) -> DataFrame:
@@ -45,19 +40,11 @@ def merge_receipts(rows: DataFrame) -> DataFrame:
 
 
 def move_days(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Each valid destination scan as the first and last move of its label and day."""
-    return scans.where(is_complete() & is_dest() & is_valid_move(rules)).select(
-        "lpn",
-        move_day().alias("work_day"),
-        F.col("moved_at").alias("first_at"),
-        F.col("moved_at").alias("last_at"),
-    )
-
-
-def merge_move_days(rows: DataFrame) -> DataFrame:
-    """Each label's first and last move of each day."""
-    return rows.groupBy("lpn", "work_day").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    """Each label's first and last valid destination scan of each day."""
+    return (
+        scans.where(is_complete() & is_dest() & is_valid_move(rules))
+        .groupBy("lpn", move_day().alias("work_day"))
+        .agg(F.min("moved_at").alias("first_at"), F.max("moved_at").alias("last_at"))
     )
 
 

@@ -209,12 +209,14 @@ class State:
         return self._by_week("label_positions", schema, "lpn", day="moved_at")
 
     @cached_property
-    def label_receipts(self) -> WeeklyTable:
+    def label_receipts(self) -> StoredTable:
+        """Each label's earliest box scan in each micro-batch."""
         schema = "lpn string, received_at timestamp_ntz, scan_id bigint, receiver string"
-        return self._by_week("label_receipts", schema, "lpn", day="received_at")
+        return self._table("label_receipts", schema, "lpn")
 
     @cached_property
     def label_move_days(self) -> WeeklyTable:
+        """Each label's first and last forklift move of a day in each micro-batch."""
         schema = "lpn string, work_day date, first_at timestamp_ntz, last_at timestamp_ntz"
         return self._by_week("label_move_days", schema, "work_day", "lpn")
 

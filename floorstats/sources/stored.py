@@ -124,12 +124,6 @@ class StoredTable:
         others = self.read(partitions).join(keys, self.key, "left_anti")
         self.replace(others.unionByName(self._conform(rows)), partitions)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, replacing stored ones with the same key."""
-        if self.partitions():
-            rows = materialize(self._conform(rows))
-        self.merge(rows, rows)
-
     def delete(self, rows: DataFrame) -> None:
         """Remove the rows with these keys."""
         keys = materialize(rows.select(self.key))
@@ -138,15 +132,12 @@ class StoredTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
-        stored = self.read(self._partitions_holding(rows))
-        self.append(rows.join(stored, self.key, "left_anti"))
+        # An anti join must shuffle or broadcast its right side, so that is cut down first.
+        held = self.read(self._partitions_holding(rows)).join(rows, self.key, "left_semi")
+        self.append(rows.join(held, self.key, "left_anti"))
 
     def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold rows into the table with an aggregation that leaves one row per key."""
-        if not self.partitions():
-            self.append(combine(rows))
-            return
-        rows = materialize(self._conform(combine(rows)))
+        """Fold rows, which are read twice, into the table by an aggregate per key."""
         partitions = self._partitions_holding(rows)
         self.replace(combine(self.read(partitions).unionByName(rows)), partitions)
 

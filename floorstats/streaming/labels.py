@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.functions.clock import wall_clock
-from floorstats.functions.days import Days
+from floorstats.functions.days import Days, rows_per_day
 from floorstats.operators import tracking
+from floorstats.operators.lookups import narrowed
 from floorstats.rules import RULES, Rules
 from floorstats.sources.scratch import materialize
 from floorstats.sources.state import State
@@ -18,7 +19,8 @@ def track_positions(state: State, scans: DataFrame) -> StreamJob:
     """Keep one row per label with its latest location."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        state.label_positions.accumulate(tracking.positions(batch), tracking.merge_positions)
+        latest = materialize(tracking.positions(batch))
+        state.label_positions.accumulate(latest, tracking.merge_positions)
 
     return StreamJob(scans, apply_batch, state.stream_checkpoint("label_positions"))
 
@@ -28,20 +30,22 @@ def watch_putaways(
 ) -> StreamJob:
     """Keep an alert for every received label that no forklift has moved in time.
 
-    Either scan may come first, so both sides are stored, and each label that a batch mentions is
-    judged again: its alert is added, corrected or withdrawn.
+    Either scan may come first, so each batch appends a summary of both sides, where a repeat does
+    no harm. Every label that it mentions is then judged again: its alert is added, corrected or
+    withdrawn.
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        receipts, moves = tracking.receipts(batch), tracking.move_days(batch, rules)
-        state.label_receipts.accumulate(receipts, tracking.merge_receipts)
-        state.label_move_days.accumulate(moves, tracking.merge_move_days)
-
-        mentioned = receipts.select("lpn").union(moves.select("lpn")).distinct()
-        received = materialize(state.label_receipts.read().join(mentioned, "lpn", "left_semi"))
-        days = Days.found_in(received, "received_at").extended(allowed_days)
-        alerts = tracking.unserved(received, state.label_move_days.read_days(days), allowed_days)
-        state.putaway_alerts.merge(alerts, received)
+        state.label_receipts.append(tracking.receipts(batch))
+        state.label_move_days.append(tracking.move_days(batch, rules))
+
+        mentioned = batch.select("lpn").distinct()
+        theirs = state.label_receipts.read().join(mentioned, "lpn", "left_semi")
+        received = materialize(tracking.merge_receipts(theirs))
+        per_day = rows_per_day(received, "received_at")
+        nearby = state.label_move_days.read_days(Days.of(per_day).extended(allowed_days))
+        moved = narrowed(nearby, received, ["lpn"], size=sum(per_day.values()))
+        state.putaway_alerts.merge(tracking.unserved(received, moved, allowed_days), received)
 
     return StreamJob(scans, apply_batch, state.stream_checkpoint("putaway_alerts"))
 

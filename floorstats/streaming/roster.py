@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from floorstats.jobs.roster import apply_worker_edits, register_pending
-from floorstats.operators.roster import seen_logins, unknown_logins
+from floorstats.operators.roster import merge_sightings, seen_logins, unknown_logins
 from floorstats.sources.scratch import materialize
 from floorstats.sources.state import State
 from floorstats.streaming.runner import StreamJob
@@ -12,17 +12,16 @@ from floorstats.streaming.runner import StreamJob
 def detect_pending(state: State, scans: DataFrame) -> StreamJob:
     """Register each unknown login at its first scan, and keep track of when it is seen.
 
-    The stream's own state holds one small row per login, and a batch is the logins whose row
-    changed. Sightings are stored first, since they are how a registered login stays tracked.
+    Sightings are stored first, since they are how a login stays tracked once it is registered.
     """
 
-    def apply_batch(seen: DataFrame, _batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         known_before = state.workers.read().join(state.sightings.read(), "username", "left_anti")
-        tracked = materialize(unknown_logins(seen, known_before))
-        state.sightings.merge(tracked, tracked)
+        tracked = materialize(unknown_logins(seen_logins(batch), known_before))
+        state.sightings.accumulate(tracked, merge_sightings)
         register_pending(state, tracked)
 
-    return StreamJob(seen_logins(scans), apply_batch, state.stream_checkpoint("detect_pending"))
+    return StreamJob(scans, apply_batch, state.stream_checkpoint("detect_pending"))
 
 
 def follow_worker_edits(state: State, edits: DataFrame) -> StreamJob:

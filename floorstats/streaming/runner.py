@@ -25,7 +25,7 @@ class StreamJob:
 
     def start(self, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
         """Start or resume in the background, by default looking for new input every minute."""
-        writer = self.source.writeStream.foreachBatch(self.apply_batch).outputMode("update")
+        writer = self.source.writeStream.foreachBatch(self.apply_batch)
         writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
         return writer.option("checkpointLocation", self.checkpoint).start()
 

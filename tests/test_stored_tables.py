@@ -27,9 +27,10 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_an_upsert_moves_a_row_between_weeks_and_rewrites_no_other_week(spark, table):
+def test_a_merge_moves_a_row_between_weeks_and_rewrites_no_other_week(spark, table):
     before, last_week = table.read(), table.folders(["2025-01-20"])
-    table.upsert(frame(spark, SCHEMA, [(3, "2025-01-08", None)]))
+    moved = frame(spark, SCHEMA, [(3, "2025-01-08", None)])
+    table.merge(moved, moved)
 
     assert rows_of(table.read()) == [*ROWS[:2], (3, "2025-01-08", None), ROWS[3]]
     assert table.partitions() == ["2025-01-06", "2025-01-20"]

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -107,6 +108,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("floorstats").setLevel(logging.INFO)
     args.job(build_session(args.master), args)
 
 

@@ -1,5 +1,6 @@
 """Appending to the stored scan histories and purging them."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from floorstats.sources.stored import WeeklyTable
 
 _PURGED_BEFORE = "purged_before"
 
+_log = logging.getLogger(__name__)
+
 
 def load_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:
     """Quarantine a batch's incomplete rows and append its new scans. Returns the batch's days."""
@@ -56,6 +59,7 @@ def purge_history(state: State, cutoff: date | None) -> None:
         return
     split = [week for week in history.weeks_touching(Days.of([cutoff])) if week in expired]
     history.replace(history.read(split).where(is_kept), expired, {_PURGED_BEFORE: str(horizon)})
+    _log.info("%s: purged the scans before %s from %d weeks", history.path, cutoff, len(expired))
 
 
 def purged_before(state: State) -> date | None:

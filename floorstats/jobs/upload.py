@@ -1,5 +1,6 @@
 """The upload run: from an inbox of scanner exports to refreshed productivity."""
 
+import logging
 import time
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -20,6 +21,8 @@ from floorstats.sources.inbox import STANDARD_LAYOUT, ExportLayout, Inbox, parse
 from floorstats.sources.scratch import spool
 from floorstats.sources.state import State
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -79,7 +82,9 @@ def append_uploads(
     receipts = spool(inbox.receipts().join(state.load_log.read(), "load_id", "left_anti"))
     lowest, highest = receipts.agg(F.min("load_id"), F.max("load_id")).first()
     if lowest is None:
+        _log.info("%s: no new uploads", inbox.folder)
         return None
+    _log.info("%s: loading the new uploads among %d to %d", inbox.folder, lowest, highest)
     recent = inbox.text().where(F.col("load_id").between(lowest, highest))
     lines = parse_exports(recent, layout).join(receipts, "load_id", "left_semi")
     days = load_lines(state, lines, receipts, rules)

@@ -2,7 +2,7 @@
 
 Several steps on the same key, such as removing copies, ordering and aggregating, need only one
 shuffle if the rows are partitioned by that key first. That is safe for all but the hot keys, which
-a sample finds. The sample only routes rows between two plans with the same result; it drops none.
+a cheap count finds beforehand. Both plans give the same result, and every row takes one of them.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.002
-# Fewer sampled rows than this say nothing about a key.
-_LEAST_EVIDENCE = 10
-# A key is hot from this fraction of an average shuffle partition on, so there are few.
-_PARTITION_SHARE = 0.25
+# Keys are counted in 2^12 buckets by hash, so that each task hands in only that many numbers.
+_BUCKET_BITS = 12
+# A bucket is hot if it exceeds the mean by this share of a shuffle partition and by this many rows.
+_PARTITION_SHARE = 0.5
+_LEAST_EXCESS = 10_000
 
 Work = Callable[[DataFrame], DataFrame]
 
@@ -35,13 +35,11 @@ def per_key(
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that is true for the rows of hot keys, or None if there are none."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = int(partitions / _PARTITION_SHARE)
-    key_hash = f"xxhash64({', '.join(key)})"
-    sample = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key_hash} AS hash")
-    # The rollup's row without a hash is the size of the whole sample.
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(counts.pop(None, 0) / most, _LEAST_EVIDENCE)
-    hot = sorted(found for found, count in counts.items() if count >= threshold)
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else None
+    """A condition that holds for the hot keys and their buckets, or None if there are none."""
+    bucket = f"shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _BUCKET_BITS})"
+    counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    total = sum(counts.values())
+    partition = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = total / 2**_BUCKET_BITS + max(_PARTITION_SHARE * partition, _LEAST_EXCESS)
+    hot = sorted(number for number, count in counts.items() if count > limit)
+    return F.expr(f"{bucket} IN ({', '.join(map(str, hot))})") if hot else None

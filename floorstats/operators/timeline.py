@@ -38,7 +38,10 @@ class Timeline:
         """Run ``work`` on ordinary keys in one shuffle, and on hot keys slot by slot."""
         slotted = SlottedTimeline(self.key, self.at, self.ties)
         return per_key(
-            events, self.key, lambda rows: work(rows, self), lambda rows: work(rows, slotted)
+            events,
+            self.key,
+            work=lambda rows: work(rows, self),
+            hot_work=lambda rows: work(rows, slotted).drop("_slot"),
         )
 
     def with_previous(self, events: DataFrame, *columns: str) -> DataFrame:
@@ -73,20 +76,28 @@ class Timeline:
 
 @dataclass(frozen=True)
 class SlottedTimeline(Timeline):
-    """Windows each key's events one short time slot at a time.
+    """Windows each key's events one slot at a time, and leaves their ``_slot`` for later steps.
 
-    Only the first and last event of each slot then meet in a window per key, whose size is
-    therefore bounded by the calendar.
+    A slot ends after ``slot_seconds`` or where a range partition of the events ends, so it is
+    small even if they all happen at once. Only the first and last event of each slot then meet in
+    a window per key, whose size is bounded by the calendar and the number of partitions.
     """
 
     slot_seconds: int = 600
 
-    _HELPERS = ("_slot", "_opens", "_closes", "_inner_slot", "_carried")
+    _HELPERS = ("_opens", "_closes", "_inner_slot", "_carried")
+
+    def _with_slots(self, events: DataFrame) -> DataFrame:
+        if "_slot" in events.columns:
+            return events
+        # Neither number falls along a key's events, so their sum changes whenever one of them does.
+        slot = time_slot(self.at, self.slot_seconds) + F.spark_partition_id()
+        return events.repartitionByRange(*self.key, self.at, *self.ties).withColumn("_slot", slot)
 
     def _within_slots(self, events: DataFrame, name: str, function: Column) -> DataFrame:
         """Evaluate a window function per slot. ``_inner_slot`` is null on a slot's two ends."""
         slot = self._window("_slot")
-        marked = events.withColumn("_slot", time_slot(self.at, self.slot_seconds)).withColumns(
+        marked = self._with_slots(events).withColumns(
             {
                 name: function.over(slot),
                 "_opens": F.lag(self.at).over(slot).isNull(),

@@ -11,7 +11,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path_class(self.path).getFileSystem(settings)
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -46,15 +46,15 @@ def numbers(spark, hot_every: int = 3):
     return spark.range(ROWS, numPartitions=8).withColumn("key", key)
 
 
-def as_scans(rows):
+def as_scans(rows, seconds_apart: int = 7):
     return rows.selectExpr(
         "id AS scan_id",
         "string(key) AS lpn",
         "'box' AS kind",
         "'A' AS from_loc",
         "'B' AS to_loc",
-        "'ANA' AS username",
-        "timestamp_ntz'2025-01-01' + make_dt_interval(0, 0, 0, 7 * id) AS moved_at",
+        "string(id) AS username",
+        f"timestamp_ntz'2025-01-01' + make_dt_interval(0, 0, 0, {seconds_apart} * id) AS moved_at",
         "timestamp_ntz'2025-02-01' AS loaded_at",
     )
 
@@ -76,8 +76,9 @@ def test_ordinary_labels_are_shuffled_once(spark):
     assert executed_plan(breaks.select("scan_id")).count("Exchange") == 1
 
 
-def test_a_hot_label_is_spread_over_the_tasks(spark, as_if_large):
-    breaks = trail_breaks(as_scans(numbers(spark)))
+@pytest.mark.parametrize("seconds_apart", [7, 0])
+def test_a_hot_label_is_spread_over_the_tasks(spark, as_if_large, seconds_apart):
+    breaks = trail_breaks(as_scans(numbers(spark), seconds_apart))
     sizes = [row["count"] for row in breaks.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS - 5_000 and max(sizes) < ROWS / 10
 

@@ -18,7 +18,8 @@ from floorstats.sources.stored import StoredTable
 
 def take_in(tables: EditTables, screened: DataFrame) -> DataFrame:
     """Quarantine the refused edits, and return once each sound edit that is not applied yet."""
-    unapplied = materialize(screened.distinct().join(tables.journal.read(), "edit_id", "left_anti"))
+    once = screened.dropDuplicates(["edit_id"])
+    unapplied = materialize(once.join(tables.journal.read(), "edit_id", "left_anti"))
     tables.quarantine.insert_missing(refused(unapplied))
     return accepted(unapplied)
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floorstats.functions.clock import time_slot
 from floorstats.functions.columns import or_zero
 from floorstats.operators.hot_keys import per_key
 
@@ -74,24 +73,21 @@ class Timeline:
         return events.withColumn(name, aggregate(value).over(self._window()))
 
 
-@dataclass(frozen=True)
 class SlottedTimeline(Timeline):
     """Windows each key's events one slot at a time, and leaves their ``_slot`` for later steps.
 
-    A slot ends after ``slot_seconds`` or where a range partition of the events ends, so it is
-    small even if they all happen at once. Only the first and last event of each slot then meet in
-    a window per key, whose size is bounded by the calendar and the number of partitions.
+    A slot ends at midnight or where a range partition of the events ends, so it is small even if
+    they all happen at once. Only the first and last event of each slot then meet in a window per
+    key, which thus holds at most two rows per day and per partition.
     """
 
-    slot_seconds: int = 600
-
     _HELPERS = ("_opens", "_closes", "_inner_slot", "_carried")
 
     def _with_slots(self, events: DataFrame) -> DataFrame:
         if "_slot" in events.columns:
             return events
         # Neither number falls along a key's events, so their sum changes whenever one of them does.
-        slot = time_slot(self.at, self.slot_seconds) + F.spark_partition_id()
+        slot = F.unix_date(F.col(self.at).cast("date")) + F.spark_partition_id()
         return events.repartitionByRange(*self.key, self.at, *self.ties).withColumn("_slot", slot)
 
     def _within_slots(self, events: DataFrame, name: str, function: Column) -> DataFrame:

@@ -14,13 +14,17 @@ from floorstats.operators.timeline import SlottedTimeline, Timeline
 from tests.support.tables import frame, rows_of
 
 
-@pytest.mark.parametrize("slot_seconds", [None, 1, 60, 86_400])
-def test_a_timeline_equals_one_sorted_list_per_key(spark, slot_seconds):
-    rng = random.Random(slot_seconds or 0)
+@pytest.mark.parametrize(
+    ("kind", "step_seconds"),
+    [(Timeline, 60), (SlottedTimeline, 0), (SlottedTimeline, 0.5), (SlottedTimeline, 30_000)],
+)
+def test_a_timeline_equals_one_sorted_list_per_key(spark, settings, kind, step_seconds):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(step_seconds)
     events = [
         (
             rng.choice(["hot"] * 8 + ["warm", f"cold {n}"]),
-            datetime(1969, 12, 31, 23, 55) + timedelta(seconds=rng.randrange(1_200) / 2),
+            datetime(1969, 12, 31, 23, 55) + timedelta(seconds=rng.randrange(1_200) * step_seconds),
             n,
             rng.choice([None] * 20 + [rng.randrange(1_000)]),
         )
@@ -34,8 +38,7 @@ def test_a_timeline_equals_one_sorted_list_per_key(spark, slot_seconds):
             peak = max((event[3] for event in own[:place] if event[3] is not None), default=None)
             expected.append((ids[place], ids[place - 1], ids[place + 1], place, peak))
 
-    order = ("key",), "at", ("id",)
-    timeline = SlottedTimeline(*order, slot_seconds) if slot_seconds else Timeline(*order)
+    timeline = kind(("key",), "at", ("id",))
     rows = frame(spark, "key string, at timestamp_ntz, id int, value int", events)
     rows = timeline.with_next(timeline.with_previous(rows, "id"), "id")
     rows = timeline.with_running_max(timeline.with_position(rows, "place"), "peak", F.col("value"))

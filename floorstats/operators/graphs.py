@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.columns import or_zero
 from floorstats.operators.lookups import look_up
-from floorstats.sources.scratch import materialize
+from floorstats.sources.scratch import materialize, spool
 
 # Up to this many nodes, PageRank sends their scores to every executor and never moves the edges.
-BROADCAST_NODES = 500_000
+BROADCAST_NODES = 1_000_000
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -97,27 +97,35 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     does not travel along an edge, the score of dead ends included, is spread evenly.
     """
     edges = materialize(edges)
-    ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("inward", "node"))
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            F.sum(F.col("weight") * F.col("inward")).alias("weight_in"),
-            F.sum(F.col("weight") * (1 - F.col("inward"))).alias("weight_out"),
-        )
-    )
+    nodes = _numbered_nodes(edges)
     size = nodes.count()
     if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+        return nodes.withColumn("score", F.lit(0.0)).drop("id")
 
+    sources = nodes.select(F.col("node").alias("source"), "id", "weight_out")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    outgoing = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    shares = materialize(outgoing.select("node", "target", share))
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    numbered = edges.join(sources, "source").join(targets, "target")
+    # Files that each hold all edges into their nodes let every iteration sum before its shuffle.
+    shares = spool(numbered.select("id", "target_id", share).hint("rebalance", "target_id"))
+
+    received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
     even_share = 1 / size
     for _ in range(iterations):
         handed = F.col("share") * (or_zero("received") + even_share)
         known = F.broadcast(received) if size <= BROADCAST_NODES else received
-        arrivals = shares.join(known, "node", "left").groupBy(F.col("target").alias("node"))
+        arrivals = shares.join(known, "id", "left").groupBy(F.col("target_id").alias("id"))
         received = materialize(arrivals.agg(F.sum(handed).alias("received")))
         even_share = (1 - received.agg(F.sum("received")).first()[0]) / size
     score = (or_zero("received") + even_share).alias("score")
-    return nodes.join(received, "node", "left").select(*nodes.columns, score)
+    return nodes.join(received, "id", "left").select("node", "weight_in", "weight_out", score)
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each node's weights and an integer ``id``, which is cheaper to join on than its name."""
+    ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("inward", "node"))
+    nodes = ends.groupBy("node").agg(
+        F.sum(F.col("weight") * F.col("inward")).alias("weight_in"),
+        F.sum(F.col("weight") * (1 - F.col("inward"))).alias("weight_out"),
+    )
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))

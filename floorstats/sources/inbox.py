@@ -1,8 +1,9 @@
 """The inbox of scanner CSV exports.
 
-An upload is one file, ``exports/kind=<box|dest>/load_id=<number>/<any name>``, followed by one
-JSON line in any file under ``receipts/`` that says who handed it in and when. Files are read as
-lines, so that a broken quote spoils one line only and a large file is split over many tasks.
+An upload is one file, ``exports/kind=<box|dest>/load_id=<number>.csv`` or of any name in a folder
+``load_id=<number>``, followed by one JSON line in any file under ``receipts/`` that says who handed
+it in and when. Files are read as lines, so that a broken quote spoils one line only and a large
+file is split over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,7 @@ from floorstats.sources.inputs import file_source
 from floorstats.sources.scratch import spool
 
 _FIELDS = schemas.EXPORT_FIELDS[BOX]
+_EVIDENCE = ("file_path", "text")
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _RECEIPT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _CSV_OPTIONS = {
@@ -95,22 +97,22 @@ def parse_exports(text: DataFrame, layout: ExportLayout = STANDARD_LAYOUT) -> Da
     """Typed scans from an inbox's raw lines: one row per line but headers and empty lines.
 
     ``text`` must not have been shuffled. ``reject_reason`` is null for an accepted line; a refused
-    one has null fields and keeps its ``text``. The result is cheap to read more than once.
+    one has null fields and keeps its ``file_path`` and ``text``. The files are parsed only once,
+    however often the result is read.
     """
-    lines = spool(_screened(text.withColumn("position", F.monotonically_increasing_id()), layout))
+    place = {"file": F.xxhash64("file_path"), "position": F.monotonically_increasing_id()}
+    lines = spool(_screened(text.withColumns(place), layout))
 
     # A line's number is its place in its file split plus the lines of the splits before.
-    split = ["file_path", "split_start"]
-    sizes = lines.groupBy("load_id", *split).agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
+    split = ["load_id", "file", "split_start"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("load_id").orderBy(*split))
-    shifts = spool(sizes.select(*split, (lines_so_far - F.col("last_position")).alias("shift")))
+    shifts = spool(sizes.select(*split, (lines_so_far - F.col("last")).alias("shift")))
     return (
         lines.join(shifts, split)
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .where((F.col("line_no") > 1) & ~F.col("text").eqNullSafe(""))
-        .select("load_id", "line_no", "kind", *_FIELDS, "reject_reason", "file_path", "text")
+        .select("load_id", "line_no", "kind", *_FIELDS, "reject_reason", *_EVIDENCE)
     )
 
 
@@ -118,14 +120,14 @@ def _located(text: DataFrame) -> DataFrame:
     """Each line with the upload that its path names and the split that it was read from."""
     path = F.col("_metadata.file_path")
 
-    def folder_value(name: str) -> Column:
+    def named(name: str) -> Column:
         return F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
 
-    kind = folder_value("kind")
+    kind = named("kind")
     decoded = F.unhex(F.substr(kind, F.lit(len(_HEX) + 1))).cast("string")
     line = F.col("value")
     return text.select(
-        folder_value("load_id").try_cast("bigint").alias("load_id"),
+        F.substring_index(named("load_id"), ".", 1).try_cast("bigint").alias("load_id"),
         F.when(kind.startswith(_HEX), decoded).otherwise(kind).alias("kind"),
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -134,10 +136,8 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def _screened(lines: DataFrame, layout: ExportLayout) -> DataFrame:
-    by_kind = (F.when(F.col("kind") == kind, _fields(kind, layout)) for kind in SCAN_KINDS)
-    # As a generator's output the fields are parsed once, however often they are used below.
-    split = lines.select("*", F.inline_outer(F.coalesce(*by_kind)))
-    parsed = split.withColumn("time", _time(F.col("moved_at"), layout))
+    """Add the scan's typed fields or else a ``reject_reason``."""
+    parsed = _with_fields(lines, layout).withColumn("time", _time(F.col("moved_at"), layout))
     reasons = {
         "kind": ~F.col("kind").isin(*SCAN_KINDS),
         "field_count": F.isnotnull("misfit"),
@@ -149,27 +149,33 @@ def _screened(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     return (
         parsed.withColumn("reject_reason", first_match(reasons))
         .withColumns({name: F.when(accepted, value) for name, value in values.items()})
-        .withColumn("text", F.when(~accepted, F.col("text")))
+        .withColumns({name: F.when(~accepted, F.col(name)) for name in _EVIDENCE})
         .drop("time", "misfit")
     )
 
 
-def _time(written: Column, layout: ExportLayout) -> Column:
-    """The time if it fits the pattern and the calendar."""
-    whole_field = rf"\A(?:{layout.time_pattern})\z"
-    iso = F.regexp_replace(written, whole_field, "${year}-${month}-${day} ${time}")
-    return F.when(written.rlike(whole_field), iso.try_cast("timestamp_ntz"))
+def _with_fields(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Split each line by its kind's schema; ``misfit`` is set if the number of fields is wrong."""
+    declared = {kind: (*layout.fields[kind], "misfit") for kind in SCAN_KINDS}
 
+    def record(kind: str) -> Column:
+        schema = ", ".join(f"`{name}` string" for name in declared[kind])
+        text = F.when(F.col("kind") == kind, F.col("text"))
+        return F.from_csv(text, schema, {**_CSV_OPTIONS, "sep": layout.delimiter})
 
-def _fields(kind: str, layout: ExportLayout) -> Column:
-    """A one-element array with a line's fields; ``misfit`` is set if their number is wrong."""
-    declared = (*layout.fields[kind], "misfit")
-    schema = ", ".join(f"`{name}` string" for name in declared)
-    record = F.from_csv("text", schema, {**_CSV_OPTIONS, "sep": layout.delimiter})
+    def value(name: str) -> Column:
+        found = (F.col(kind)[name] for kind in SCAN_KINDS if name in declared[kind])
+        return F.coalesce(*found, F.lit(None).cast("string"))
 
-    def with_all_fields(found: Column) -> Column:
-        values = dict.fromkeys((*_FIELDS, "misfit"), F.lit(None).cast("string"))
-        values |= {name: found[name] for name in declared if name in values}
-        return F.struct(*(value.alias(name) for name, value in values.items()))
+    records = lines.withColumns({kind: record(kind) for kind in SCAN_KINDS})
+    fields = {name: value(name) for name in (*_FIELDS, "misfit")}
+    return records.withColumns(fields).drop(*SCAN_KINDS)
 
-    return F.transform(F.array(record), with_all_fields)
+
+def _time(written: Column, layout: ExportLayout) -> Column:
+    """The time if it fits the pattern and the calendar."""
+    whole_field = rf"\A(?:{layout.time_pattern})\z"
+    iso = written
+    if layout.time_pattern != STANDARD_LAYOUT.time_pattern:
+        iso = F.regexp_replace(written, whole_field, "${year}-${month}-${day} ${time}")
+    return F.when(written.rlike(whole_field), iso.try_cast("timestamp_ntz"))

@@ -84,7 +84,7 @@ class State:
     def scan_history(self) -> WeeklyTable:
         """Both histories. A scan has a ``scan_id`` or, if it came from a CSV, a ``line_no``."""
         schema = f"{_SCAN}, line_no bigint, work_day date, in_shift boolean, is_valid boolean"
-        return self._by_week("scan_history", schema, "work_day", "kind", "load_id")
+        return self._by_week("scan_history", schema, *SCAN_KEY)
 
     @cached_property
     def refused_scans(self) -> WeeklyTable:

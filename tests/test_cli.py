@@ -8,7 +8,7 @@ from tests.support.example import example_tables
 from tests.support.tables import rows_of, write_inputs
 
 INBOX_FILES = {
-    "exports/kind=box/load_id=5/a b.csv": "header\r\nL1,,,B,A,2024-01-22 08:00:00,FLOR,",
+    "exports/kind=box/load_id=5.csv": "header\r\nL1,,,B,A,2024-01-22 08:00:00,FLOR,",
     "receipts/5.json": '{"load_id": 5, "kind": "box", "loaded_at": "2024-01-23T08:00:00"}',
 }
 

@@ -1,7 +1,6 @@
 """Refreshing the stored daily snapshot, daily detail and weekly snapshot."""
 
 import logging
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -157,7 +156,7 @@ def export_detail(
 
 def _commit(table: WeeklyTable, refresh: Refresh) -> int:
     """Apply a refresh in one step, rewriting only the weeks that it touches."""
-    refresh = replace(refresh, changes=materialize(refresh.changes))
+    refresh = Refresh(refresh.stored, materialize(refresh.changes))
     table.merge(refresh.upserted(), refresh.changes)
     upserted = refresh.upserted().count()
     _log.info("%s: %d rows upserted", table.path, upserted)

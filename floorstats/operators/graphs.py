@@ -112,10 +112,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
     even_share = 1 / size
     for _ in range(iterations):
-        handed = F.col("share") * (or_zero("received") + even_share)
+        # With the changing number outside the sums, the pass over the edges is compiled only once.
+        handed = F.sum(F.col("share") * or_zero("received")) + even_share * F.sum("share")
         known = F.broadcast(received) if size <= BROADCAST_NODES else received
         arrivals = shares.join(known, "id", "left").groupBy(F.col("target_id").alias("id"))
-        received = materialize(arrivals.agg(F.sum(handed).alias("received")))
+        received = materialize(arrivals.agg(handed.alias("received")))
         even_share = (1 - received.agg(F.sum("received")).first()[0]) / size
     score = (or_zero("received") + even_share).alias("score")
     return nodes.join(received, "id", "left").select("node", "weight_in", "weight_out", score)

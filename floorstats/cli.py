@@ -13,11 +13,15 @@ from floorstats.jobs import bonus, forms, refresh, roster, upload
 from floorstats.jobs.initial_load import initial_load
 from floorstats.plans.catalog import all_queries
 from floorstats.session import build_session
+from floorstats.sources.inbox import Inbox
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.state import State
+from floorstats.streaming.ingest import ingest_exports
 
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "statement": {"help": "a Spark SQL query"},
+    "--once": {"action": "store_true", "help": "stop when the files that are there are done"},
     "--data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--state": {"required": True, "help": "folder of the stored tables"},
     "--inbox": {"required": True, "help": "folder of uploaded exports and their receipts"},
@@ -48,9 +52,26 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(upload.run_upload(spark, args.inbox, args.state, log, today, args.purge_before), args)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append exports as they arrive in the inbox, and refresh the snapshots of their days."""
+    state, inputs = State(spark, args.state), Inputs(spark, args.data)
+
+    def refresh_snapshots(days: Days) -> None:
+        now = datetime.now(UTC)
+        refresh.refresh_days(state, inputs["manual_log"], days.clip(end=local_today(now)), now)
+
+    job = ingest_exports(state, Inbox(spark, args.inbox), after_batch=refresh_snapshots)
+    if args.once:
+        job.catch_up()
+    else:
+        job.start().awaitTermination()
+
+
 def _edit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the submitted worker edits, decisions on pending workers, and day notes."""
+    """Take over new aliases and schedule rows; apply worker edits, decisions and day notes."""
     state, inputs = State(spark, args.state), Inputs(spark, args.data)
+    roster.add_aliases(state, inputs["worker_aliases"])
+    state.schedule.insert_missing(inputs["shift_schedule"])
     roster.apply_worker_edits(state, inputs["worker_edits"])
     roster.apply_decisions(state, inputs["worker_edits"])
     forms.apply_note_edits(state, inputs["note_edits"])
@@ -78,6 +99,15 @@ def _close_bonus(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(bonus.close_periods(state, state.daily_snapshot.read(), **edits), args)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query the stored tables, and the live view daily_productivity over them, in SQL."""
+    state, log = State(spark, args.state), Inputs(spark, args.data)["manual_log"]
+    state.register_views()
+    view = refresh.stored_view(state, log, Days.between(date.min, date.max))
+    view.createOrReplaceTempView("daily_productivity")
+    _report(spark.sql(args.statement), args)
+
+
 def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact the stored tables, and list the paths that none of them uses any more."""
     for table in State(spark, args.state).tables().values():
@@ -90,10 +120,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "query": (_query, "name --data --output"),
     "init": (_init, "--data --state --today"),
     "upload": (_upload, "--inbox --data --state --today --purge-before --output"),
+    "watch": (_watch, "--inbox --data --state --once"),
     "edit": (_edit, "--data --state"),
     "recalculate": (_recalculate, "--data --state --start --end"),
     "export": (_export, "--state --downloads --worker --day"),
     "close-bonus": (_close_bonus, "--data --state --output"),
+    "sql": (_sql, "statement --data --state --output"),
     "tidy": (_tidy, "--state"),
 }
 

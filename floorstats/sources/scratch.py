@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only local mode can do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not is_local(context.master):
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared:
+        if current is None or urlparse(shared).path.rstrip("/") + "/" not in current:
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="floorstats-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="floorstats-"))
     return context.getCheckpointDir()
 
 

@@ -1,7 +1,10 @@
 """Appending scanner exports to the histories as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from floorstats.functions.days import Days
 from floorstats.jobs.upload import load_lines
 from floorstats.rules import RULES, Rules
 from floorstats.sources.inbox import STANDARD_LAYOUT, ExportLayout, Inbox, parse_exports
@@ -13,13 +16,19 @@ def ingest_exports(
     state: State,
     inbox: Inbox,
     files_per_batch: int = 1_000,
+    after_batch: Callable[[Days], object] | None = None,
     layout: ExportLayout = STANDARD_LAYOUT,
     rules: Rules = RULES,
 ) -> StreamJob:
-    """Watch an inbox, quarantine refused lines, and append every scan not stored yet."""
+    """Watch an inbox, quarantine refused lines, and append every scan not stored yet.
+
+    ``after_batch`` is given each batch's days, to refresh them, and again if the batch is replayed.
+    """
 
     def apply_batch(text: DataFrame, _batch_id: int) -> None:
-        load_lines(state, parse_exports(text, layout), inbox.receipts(), rules)
+        days = load_lines(state, parse_exports(text, layout), inbox.receipts(), rules)
+        if after_batch is not None:
+            after_batch(days)
 
     source = inbox.text_stream(files_per_batch)
     return StreamJob(source, apply_batch, state.stream_checkpoint("ingest_exports"))

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import pytest
+
 from floorstats.cli import main
 from floorstats.sources.state import State
 from tests.support.example import example_tables
-from tests.support.tables import rows_of, write_inputs
+from tests.support.tables import frame, rows_of, write_inputs
 
 INBOX_FILES = {
     "exports/kind=box/load_id=5.csv": "header\r\nL1,,,B,A,2024-01-22 08:00:00,FLOR,",
@@ -13,15 +15,20 @@ INBOX_FILES = {
 }
 
 
-def test_from_the_first_load_to_the_bonus(spark, tmp_path, capsys):
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    folder = tmp_path / "in box"
+    for name, text in INBOX_FILES.items():
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_text(text)
+    return folder
+
+
+def test_from_the_first_load_to_the_bonus(spark, tmp_path, inbox, capsys):
     accept = {"edit_id": 1, "edited_at": "2024-01-24", "edit_kind": "accept", "username": "flor"}
     edits = [accept | {"full_name": "Flor", "job_role": "RECEIVER"}]
     data = ["--data", write_inputs(tmp_path / "data", **example_tables(), worker_edits=edits)]
     state = ["--state", str(tmp_path / "state")]
-    inbox = tmp_path / "inbox"
-    for name, text in INBOX_FILES.items():
-        (inbox / name).parent.mkdir(parents=True)
-        (inbox / name).write_text(text)
 
     main(["init", *data, *state, "--today", "2024-01-21"])
     main(["upload", *data, *state, "--inbox", str(inbox), "--purge-before", "2024-01-16"])
@@ -44,6 +51,15 @@ def test_from_the_first_load_to_the_bonus(spark, tmp_path, capsys):
     assert unused and not unused & {folder for table in tables for folder in table.folders()}
 
 
+def test_a_watched_export_reaches_the_snapshot_and_the_view(spark, state, example, inbox, capsys):
+    state.workers.replace(frame(spark, "workers", [{"username": "Flor", "status": "active"}]))
+    folders = ["--data", example.folder, "--state", state.folder]
+    main(["watch", *folders, "--inbox", str(inbox), "--once"])
+    both = "daily_snapshot JOIN daily_productivity USING (username, work_day, box_moves)"
+    main(["sql", *folders, f"SELECT username, work_day, box_moves FROM {both}"])
+    assert "|    FLOR|2024-01-22|        1|" in capsys.readouterr().out
+
+
 def test_a_query_is_previewed_by_name(spark, example, capsys):
     main(["query", "daily_log_lines", "--data", example.folder])
     assert "|2024-01-15|        4|" in capsys.readouterr().out

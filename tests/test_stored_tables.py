@@ -2,7 +2,7 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,24 +95,28 @@ def test_sql_users_can_query_the_state(spark, state, example):
     assert rows_of(spark.sql(counts)) == [(4, 0)]
 
 
-def session_without_checkpoints(master: str, setting: str | None) -> Mock:
+def mock_session(master: str, setting: str | None, folder_in_use: str | None = None) -> Mock:
     session = Mock()
     session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = folder_in_use
     session.conf.get.return_value = setting
     return session
 
 
-def test_scratch_space_is_the_clusters_shared_folder():
-    session = session_without_checkpoints("yarn", "hdfs:///shared")
+@pytest.mark.parametrize(
+    ("folder_in_use", "switches"),
+    [(None, True), ("file:/elsewhere/1", True), ("hdfs://namenode/shared/1", False)],
+)
+def test_scratch_space_is_the_clusters_shared_folder(folder_in_use, switches):
+    session = mock_session("yarn", "hdfs:///shared", folder_in_use)
     checkpoint_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert session.sparkContext.setCheckpointDir.mock_calls == [call("hdfs:///shared")] * switches
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(session_without_checkpoints(master, None))
+        checkpoint_folder(mock_session(master, None))
 
 
 def test_an_omitted_column_takes_its_default_and_a_null_stays_null(spark, tmp_path):

@@ -103,7 +103,7 @@ def time_zone_effect(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
     return (
         valid_scans(scans, rules)
         .select(login().alias("username"), F.posexplode(readings).alias("reading", "work_day"))
-        .dropna(subset="work_day")
+        .where(F.isnotnull("work_day"))
         .groupBy("username", "work_day")
         .agg(
             as_written.alias("moves_as_written"),
@@ -128,7 +128,7 @@ def log_against_scans(scans: DataFrame, log: DataFrame) -> DataFrame:
     )
     logged = (
         flow_lines(log)
-        .dropna(subset="work_day")
+        .where(F.isnotnull("work_day"))
         .groupBy("work_day", F.upper("client").alias("client"))
         .agg(*logged_pallets())
     )
@@ -152,7 +152,8 @@ def load_summary(receipts: DataFrame, lines: DataFrame, history: DataFrame) -> D
         F.min(move_day()).alias("first_day"),
         F.max(move_day()).alias("last_day"),
     )
-    stored = history.dropna(subset="line_no").groupBy("load_id").agg(F.count("*").alias("inserted"))
+    from_uploads = history.where(F.isnotnull("line_no"))
+    stored = from_uploads.groupBy("load_id").agg(F.count("*").alias("inserted"))
     duplicates = or_zero("row_count") - or_zero("refused") - or_zero("inserted")
     return (
         receipts.join(read, "load_id", "left")

@@ -53,7 +53,7 @@ def suggest_roles(scans: DataFrame, workers: DataFrame, min_scans: int = 20) ->
 
 def _leading_roles(logins: DataFrame) -> DataFrame:
     """One row per band with its two strongest roles; one lost vote cannot promote a third."""
-    voters = logins.dropna(subset="known_role").groupBy("band", "known_role").count()
+    voters = logins.where(F.isnotnull("known_role")).groupBy("band", "known_role").count()
     reach = voters.withColumn("target", F.explode(F.lit(list(range(_SHARE_BANDS + 1)))))
     weight = F.pow(2, _SHARE_BANDS - F.abs(F.col("target") - F.col("band"))).cast("bigint")
     votes = reach.groupBy(F.col("target").alias("band"), F.col("known_role").alias("role")).agg(

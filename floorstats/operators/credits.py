@@ -19,7 +19,8 @@ PALLET_TOTALS = ("credits", "pallets_out", "pallets_in")
 
 def scan_credits(counted: DataFrame, *extra: Column | str) -> DataFrame:
     """One move per counted scan for its login and day. Aliases never apply to scans."""
-    return counted.select(
+    # Told that a counted scan always has a login, Spark does not upper-case it again to test that.
+    return counted.fillna({"username": ""}).select(
         login().alias("username"),
         move_day().alias("work_day"),
         is_box().cast("bigint").alias("box_moves"),

@@ -83,7 +83,7 @@ def gap_percentiles(scans: DataFrame) -> DataFrame:
     )
     seconds = ((value / MICROS_PER_SECOND).alias(name) for name, value in quantiles.items())
     return (
-        gaps.dropna(subset="previous")
+        gaps.where(F.isnotnull("previous"))
         .groupBy("kind", F.hour("moved_at").alias("hour_of_day"))
         .agg(F.count("*").alias("gaps"), *seconds)
     )
@@ -99,7 +99,7 @@ def frequent_products(scans: DataFrame, min_share: float = 0.005) -> DataFrame:
     sketch = F.expr(f"approx_top_k(product, {most}, {max(most, _TRACKED_PRODUCTS)})")
     shards = (
         stored_scans(scans, "product")
-        .dropna(subset="product")
+        .where(F.isnotnull("product"))
         .groupBy(F.pmod(F.xxhash64("product"), _PRODUCT_SHARDS))
         .agg(F.count("*").alias("scans"), sketch.alias("leaders"))
     )

@@ -74,7 +74,7 @@ def putaway_lead_times(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
     relevant = scans.where(is_complete() & (is_box() | is_valid_move(rules)))
     labels = Timeline(("lpn",), "moved_at", ("kind",)).analyse(relevant, receipt_and_putaway)
     wait = micros_between("putaway.handed_over_at", "putaway.moved_at") / MICROS_PER_SECOND
-    return labels.dropna(subset="received_at").select(
+    return labels.where(F.isnotnull("received_at")).select(
         "lpn",
         "received_at",
         "putaway.handed_over_at",

@@ -34,7 +34,7 @@ def forecast_scans(
     """
     volumes = materialize(
         stored_scans(scans, "product_owner")
-        .dropna(subset="product_owner")
+        .where(F.isnotnull("product_owner"))
         .groupBy(F.upper("product_owner").alias("client"), move_day().alias("work_day"))
         .agg(F.count("*").alias("actual"))
     )

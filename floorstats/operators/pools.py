@@ -50,7 +50,7 @@ def pools_as_of(moments: DataFrame, edits: DataFrame, rules: Rules = RULES) -> D
 
 def billed_against_logged(pools: DataFrame, log: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each period's hand-typed billed pallets beside the pallets in the manual log."""
-    lines = flow_lines(log).dropna(subset="work_day")
+    lines = flow_lines(log).where(F.isnotnull("work_day"))
     logged = lines.groupBy(*bonus_period("work_day", rules)).agg(*logged_pallets())
     both_ways = or_zero("logged_in") + or_zero("logged_out")
     return pools.join(logged, list(PERIOD), "full").select(

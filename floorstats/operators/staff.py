@@ -43,7 +43,8 @@ def assign_staff_ids(edits: DataFrame, every_edit: DataFrame) -> DataFrame:
     numbered = newcomers.withColumns(
         {"staff_id": F.col("staff_id") + highest_id, "is_new": F.lit(True)}
     )
-    return edits.dropna(subset="staff_id").withColumn("is_new", F.lit(False)).unionByName(numbered)
+    known = edits.where(F.isnotnull("staff_id")).withColumn("is_new", F.lit(False))
+    return known.unionByName(numbered)
 
 
 def staff_list(edits: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def evaluations(edits: DataFrame, pool_edits: DataFrame, rules: Rules = RULES) -
 
 def lost_evaluations(edits: DataFrame, standing: DataFrame) -> DataFrame:
     """The distinct evaluation edits that went with their person, summed up per month."""
-    deleted = standing.dropna(subset="deleted_at")
+    deleted = standing.where(F.isnotnull("deleted_at"))
     return (
         look_up(edits, deleted, ["staff_id"], "inner")
         .where(F.col("edited_at") <= F.col("deleted_at"))

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorstats.functions.clock import MICROS_PER_SECOND, hour_start, iso_weekday, micros_between
+from floorstats.functions.clock import (
+    MICROS_PER_SECOND,
+    hour_start,
+    iso_weekday,
+    micros_between,
+    time_slot,
+)
 from floorstats.functions.scans import is_box, is_complete, is_dest, login, move_day
+from floorstats.operators.hot_keys import per_key
 from floorstats.operators.scans import stored_scans, valid_scans
-from floorstats.operators.timeline import Timeline
 from floorstats.rules import RULES, Rules
 
 
 def work_sessions(scans: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Cut each login's scans into sessions wherever it pauses for more than ``gap_minutes``."""
-    pause = micros_between("previous.moved_at", "moved_at")
-    opens = F.isnull("previous") | (pause > gap_minutes * 60 * MICROS_PER_SECOND)
 
-    def sessions(own: DataFrame, timeline: Timeline) -> DataFrame:
-        stored = timeline.with_previous(stored_scans(own, "scan_id", by=["login"]), "moved_at")
-        placed = timeline.with_running_max(stored, "started_at", F.when(opens, F.col("moved_at")))
+    def sessions(placed: DataFrame) -> DataFrame:
         return placed.groupBy("login", "started_at").agg(
             F.max("moved_at").alias("ended_at"),
             F.count_if(is_box()).alias("box_scans"),
@@ -25,9 +27,41 @@ def work_sessions(scans: DataFrame, gap_minutes: int = 30) -> DataFrame:
             F.count_distinct("lpn").alias("lpns"),
         )
 
-    complete = scans.where(is_complete()).withColumn("login", login())
-    by_login = Timeline(("login",), "moved_at", ("kind", "scan_id"))
-    return by_login.analyse(complete, sessions).withColumnRenamed("login", "username")
+    gap_seconds = 60 * gap_minutes
+    return per_key(
+        scans.where(is_complete()).withColumn("login", login()),
+        ["login"],
+        work=lambda own: sessions(_placed_by_scan(own, gap_seconds)),
+        hot_work=lambda own: sessions(_placed_by_slot(own, gap_seconds)),
+    ).withColumnRenamed("login", "username")
+
+
+def _placed_by_scan(scans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each stored scan with the start of its session."""
+    return _with_start(stored_scans(scans, by=["login"]), "moved_at", "moved_at", gap_seconds)
+
+
+def _placed_by_slot(scans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The same without sorting a login's scans in one task.
+
+    No pause that ends a session fits inside a time slot as long as the gap. So the sessions follow
+    from each slot's first and last time alone, and the calendar bounds the number of slots.
+    """
+    slot = time_slot("moved_at", gap_seconds).alias("slot")
+    slots = scans.groupBy("login", slot).agg(
+        F.min("moved_at").alias("first_at"), F.max("moved_at").alias("last_at")
+    )
+    starts = _with_start(slots, "first_at", "last_at", gap_seconds)
+    return stored_scans(scans, by=["login"]).select("*", slot).join(starts, ["login", "slot"])
+
+
+def _with_start(spans: DataFrame, first: str, last: str, gap_seconds: int) -> DataFrame:
+    """Add ``started_at`` to spans of unbroken work from their ``first`` to their ``last`` time."""
+    in_order = Window.partitionBy("login").orderBy(first)
+    pause = micros_between(F.lag(last).over(in_order), first)
+    opens = pause.isNull() | (pause > gap_seconds * MICROS_PER_SECOND)
+    opened = spans.withColumn("started_at", F.when(opens, F.col(first)))
+    return opened.withColumn("started_at", F.max("started_at").over(in_order))
 
 
 def hourly_profile(scans: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -45,7 +45,7 @@ def onboarding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept pending workers and add all their work, earlier days too, to the daily snapshot."""
     inputs = Inputs(spark, data_dir)
     state = _decided(inputs)
-    decided = state.workers.read().dropna(subset="decision_id")
+    decided = state.workers.read().where(F.isnotnull("decision_id"))
     their_scans = narrowed(inputs.scans(), decided, [login()])
     backfill(state, daily_view(inputs, scans=their_scans, workers=decided), datetime.now(UTC))
     decisions = roster.listed(decided, "decision_id").select("username", "decision_id")

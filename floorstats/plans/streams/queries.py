@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorstats.functions.clock import local_today
 from floorstats.functions.days import Days
@@ -31,7 +32,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str, batches: int = BAT
     state, inbox = state_with_history(inputs), filled_inbox(inputs)
     files_per_batch = max(math.ceil(inputs["export_files"].count() / batches), 1)
     ingest.ingest_exports(state, inbox, files_per_batch).catch_up()
-    appended = state.scan_history.read().dropna(subset="line_no")
+    appended = state.scan_history.read().where(F.isnotnull("line_no"))
     scan = ("kind", "lpn", "from_loc", "to_loc", "username", "moved_at")
     return appended.select(*scan, "work_day", "in_shift", "is_valid")
 

@@ -132,7 +132,7 @@ def _located(text: DataFrame) -> DataFrame:
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
-    ).dropna(subset="load_id")
+    ).where(F.isnotnull("load_id"))
 
 
 def _screened(lines: DataFrame, layout: ExportLayout) -> DataFrame:

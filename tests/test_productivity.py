@@ -80,3 +80,4 @@ def test_the_plan_reads_each_table_once_and_only_the_columns_it_needs(example, c
     assert not any(unused in "".join(schemas) for unused in ("product", "loaded_at", "scan_id"))
     assert "GreaterThanOrEqual(moved_at,2024-01-15T00:00)" in plan
     assert "EqualTo(work_day,2024-01-15)" in plan
+    assert not any("upper(" in line for line in plan.splitlines() if "hour(moved_at" in line)

@@ -103,11 +103,12 @@ def evaluations(edits: DataFrame, pool_edits: DataFrame, rules: Rules = RULES) -
 
 
 def lost_evaluations(edits: DataFrame, standing: DataFrame) -> DataFrame:
-    """The distinct evaluation edits that went with their person, summed up per month."""
+    """The evaluation edits that went with their person, each once, summed up per month."""
     deleted = standing.where(F.isnotnull("deleted_at"))
     return (
         look_up(edits, deleted, ["staff_id"], "inner")
         .where(F.col("edited_at") <= F.col("deleted_at"))
+        .dropDuplicates(["edit_id"])
         .groupBy(*EVALUATION_KEY, "deleted_at")
         .agg(
             F.count("*").alias("edits_lost"),

@@ -42,11 +42,9 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every string; each distinct one is hashed once."""
-    encoded = strings.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[encoded.indices.to_numpy()]
+    """A 64-bit hash of every string."""
+    raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

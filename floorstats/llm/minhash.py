@@ -18,7 +18,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     # Zeros behind each text keep its shingles from reaching into the next.
     starts = offsets_of(n_words + width)
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], n_words)] = hash_strings(words)
+    distinct = words.dictionary_encode()
+    padded[ranges(starts[:-1], n_words)] = hash_strings(distinct.dictionary)[distinct.indices]
     hashes = np.zeros(starts[-1], np.uint64)
     for step in range(width):
         hashes = mix(hashes + padded[step : step + len(hashes)])

@@ -3,14 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorstats.llm import bpe, secret_scan
-from floorstats.llm.corpus import read_benchmark, read_documents
+from floorstats.llm import (
+    bpe,
+    language_id,
+    language_model,
+    personal_data,
+    pii_candidates,
+    secret_scan,
+)
+from floorstats.llm.corpus import in_fold, read_benchmark, read_documents, whole_text
 from floorstats.llm.decontamination import flag_contaminated
+from floorstats.llm.licenses import scan_licenses
 from floorstats.llm.near_duplicates import Likeness, near_duplicate_groups
 from floorstats.llm.quality import check_quality
+from floorstats.llm.repeats import remove_repeats
 from floorstats.llm.spans import span_report
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under a model that a seventh of them did not train."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, folds=7)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.shortlist.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, word for word or re-parameterised."""
     return flag_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
@@ -29,6 +53,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document most clearly states, and all that it states."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by a model learnt from the same documents."""
+    docs = read_documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    return span_report(found, pii_candidates.BASE_KINDS)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a network that a quarter of them did not train."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, folds=4)
+    identified = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes with the 200-byte strings that occur twice, and what stays."""
+    n_bytes = F.octet_length(whole_text()).cast("bigint")
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
     encoded = bpe.encode(read_documents(spark, data_dir), bpe.load_vocabulary(), round_trip=True)

@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets collapse into the one with the smallest id.
 2. Sets that agree in a band of minima share a bucket. Each member is compared with its bucket's
    smallest member only, which joins a group of any size with a linear number of pairs.
-3. A bucket whose other members still lie in several components is cut into tiles, in which the
-   members of different components are compared. So no link that could change a group is skipped.
+3. Where a bucket's other members still lie in several components, those of different components
+   are compared, so no link that could change a group is skipped. The members of a crowded bucket
+   are first regrouped by their rarest shingles, an exact filter that parts the mere lookalikes.
 
 A comparison first estimates the similarity from the packed signatures, and then confirms it on the
 full shingle sets. Only the texts of pairs that pass the estimate are shuffled.
@@ -12,22 +13,27 @@ full shingle sets. Only the texts of pairs that pass the estimate are shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorstats.llm.arrays import bytes_of, chunks, lists, text_chunks
-from floorstats.llm.corpus import filter_by_keys, settle, whole_text
+from floorstats.llm.corpus import filter_by_keys, row_key, settle, whole_text
 from floorstats.llm.minhash import MinHash, shingle_sets
 from floorstats.operators.graphs import connected_components
 from floorstats.operators.lookups import look_up
 
-# About the most members of a bucket on either side of one tile.
+# A bucket with more members than this is crowded.
+CROWD = 8
+# One task compares about this many members of a bucket with as many others.
 TILE_SIDE = 256
 
+Size = TypeVar("Size", int, np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -41,9 +47,12 @@ class Likeness:
         least = self.minhash.least_estimate(self.percent / 100)
         return self.minhash.similarity(left, right) >= least
 
+    def is_enough(self, shared: Size, both_sizes: Size) -> Size:
+        return 100 * shared >= self.percent * (both_sizes - shared)
+
     def holds(self, left: np.ndarray, right: np.ndarray) -> bool:
         shared = len(np.intersect1d(left, right, assume_unique=True))
-        return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
+        return shared > 0 and self.is_enough(shared, len(left) + len(right))
 
 
 def sketches(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -69,6 +78,16 @@ def sketches(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     return sketched.select("doc_id", "sketch.*")
 
 
+class _Side(NamedTuple):
+    """The members on one side of a tile, as one array per field."""
+
+    doc_id: np.ndarray
+    component: np.ndarray
+    n_shingles: np.ndarray
+    reach: np.ndarray
+    signature: np.ndarray
+
+
 def _unpacked(signatures: pa.Array) -> np.ndarray:
     return bytes_of(signatures)[0].view(np.uint64).reshape(len(signatures), -1)
 
@@ -96,18 +115,61 @@ def _pivot_pairs(members: DataFrame, signatures: DataFrame, likeness: Likeness)
     return _with_both(pairs, signatures).where(passes).select("high", "low")
 
 
-def _open_tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The buckets that hold several components, as pairs of a ``left`` and a ``right`` list.
-
-    A bucket's first component is the one that most of its members are in. Those members are never
-    paired with each other, so a large group with a few outsiders costs no more than their product.
-    """
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with their ``total`` and the ``largest``."""
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("total")
     )
-    mixed = buckets.where(F.col("total") > F.col("largest.n"))
-    signed = look_up(members, mixed, ["bucket"], "inner").join(signatures, "doc_id")
+    return settle(look_up(members, buckets.where("total > largest.n"), ["bucket"], "inner"))
+
+
+def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """New buckets for some documents, such that any two that are alike share one.
+
+    This is prefix filtering with positions (Xiao et al., 2008). If a shingle is the rarest that two
+    sets share, they share at most its ``reach``: the number of a set's shingles that are no rarer.
+    A set joins a shingle's bucket only if that could be enough with the smallest set there.
+    """
+
+    def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for some in text_chunks(batch):
+                sets = shingle_sets(some, likeness.shingle_words)
+                yield lists(np.concatenate(sets).view(np.int64), np.array(list(map(len, sets))))
+
+    chosen = _texts_of(crowd.select("doc_id"), texts).join(crowd, "doc_id")
+    sets = chosen.withColumn("set", F.arrow_udf(listed, "array<bigint>")("text"))
+    described = (row_key().alias("row"), "component", F.size("set").alias("size"))
+    shingles = settle(sets.select(*described, F.explode("set").alias("bucket")))
+    counted = look_up(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+
+    reach = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "bucket"))
+    ranked = counted.withColumn("reach", reach.cast("bigint"))
+    rarest = settle(ranked.where(likeness.is_enough(F.col("reach"), F.col("size") + F.col("reach"))))
+    smallest = rarest.groupBy("bucket").agg(F.min("size").cast("bigint").alias("smallest"))
+    could_link = likeness.is_enough(F.col("reach"), F.col("size") + F.col("smallest"))
+    members = look_up(rarest, smallest, ["bucket"], "inner").where(could_link)
+    return settle(members.select("bucket", "row.doc_id", "component", "reach"))
+
+
+def _open_members(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that must still be compared with those of other components in their bucket."""
+    mixed = _in_mixed_buckets(members).withColumn("reach", F.lit(None).cast("bigint"))
+    crowd = mixed.where(F.col("total") > CROWD).select("doc_id", "component")
+    if crowd.isEmpty():
+        return mixed
+    regrouped = _in_mixed_buckets(_by_rare_shingles(crowd.distinct(), texts, likeness))
+    return mixed.where(F.col("total") <= CROWD).unionByName(regrouped)
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Mixed buckets as pairs of a ``left`` and a ``right`` list of bounded length.
+
+    The members of a bucket's largest component are never paired with each other.
+    """
+    signed = members.join(sets.select("doc_id", "n_shingles", "signature"), "doc_id")
+    member = F.struct(*_Side._fields).withField("reach", F.coalesce("reach", "n_shingles"))
 
     # The outsiders' lists are numbered first, and each meets itself and all lists behind it.
     outer = F.ceil((F.col("total") - F.col("largest.n")) / TILE_SIDE)
@@ -117,7 +179,7 @@ def _open_tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
     side = F.when(is_outsider, F.pmod(spread, outer)).otherwise(outer + F.pmod(spread, inner))
     sides = signed.groupBy(
         "bucket", side.alias("side"), outer.alias("outer"), (outer + inner).alias("sides")
-    ).agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias("members"))
+    ).agg(F.collect_list(member).alias("members"))
 
     def meeting(first: Column, last: Column) -> Column:
         return F.explode(F.sequence(first, last))
@@ -135,29 +197,34 @@ def _open_tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
 def _tile_pairs(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of different components within a tile that pass the estimate."""
 
-    def columns(side: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, components, signatures = side.flatten().flatten()
-        cuts = np.cumsum(side.value_lengths().to_numpy())[:-1]
-        whole = (ids.to_numpy(), components.to_numpy(), _unpacked(signatures))
-        return zip(*(np.split(column, cuts) for column in whole))
+    def sides(listed: pa.ListArray) -> Iterator[_Side]:
+        *numbers, signatures = listed.flatten().flatten()
+        fields = (*(field.to_numpy() for field in numbers), _unpacked(signatures))
+        cuts = np.cumsum(listed.value_lengths().to_numpy())[:-1]
+        return map(_Side, *(np.split(field, cuts) for field in fields))
 
-    def compare(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
-        (ids, components, signatures), (other_ids, other_components, other_signatures) = left, right
-        apart = components[:, None] != other_components
-        i, j = np.nonzero(apart & likeness.is_plausible(signatures[:, None], other_signatures))
-        return np.sort([ids[i], other_ids[j]], axis=0)
+    def compare(left: _Side, right: _Side) -> np.ndarray:
+        most_shared = np.minimum.outer(left.reach, right.reach)
+        could_link = likeness.is_enough(most_shared, np.add.outer(left.n_shingles, right.n_shingles))
+        i, j = np.nonzero(could_link & np.not_equal.outer(left.component, right.component))
+        passes = likeness.is_plausible(left.signature[i], right.signature[j])
+        return np.sort([left.doc_id[i[passes]], right.doc_id[j[passes]]], axis=0)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             areas = np.prod([side.value_lengths().to_numpy() for side in batch.columns], axis=0)
             for rows in chunks(areas, 1 << 20):
-                found = map(compare, columns(batch["left"][rows]), columns(batch["right"][rows]))
+                found = map(compare, sides(batch["left"][rows]), sides(batch["right"][rows]))
                 low, high = np.concatenate(list(found), axis=1)
                 yield pa.record_batch({"high": high, "low": low})
 
     return tiles.mapInArrow(search, "high bigint, low bigint").distinct()
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    return filter_by_keys(texts, F.col("doc_id"), ids, "semi").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs whose full shingle sets are alike."""
 
@@ -176,7 +243,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     if pairs.isEmpty():
         return pairs
     ends = pairs.select(F.explode(F.array("high", "low"))).distinct()
-    needed = settle(filter_by_keys(texts, F.col("doc_id"), ends, "semi").distinct())
+    needed = settle(_texts_of(ends, texts))
     passes = F.arrow_udf(alike, "boolean")("of_high", "of_low")
     return settle(_with_both(pairs, needed).where(passes).select("high", "low").distinct())
 
@@ -193,7 +260,8 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     components = connected_components(to_pivots)
 
     labelled = settle(_with_component(members.drop("pivot"), "doc_id", components))
-    others = _confirmed(_tile_pairs(_open_tiles(labelled, signatures), likeness), texts, likeness)
+    tiles = _tiles(_open_members(labelled, texts, likeness), sets)
+    others = _confirmed(_tile_pairs(tiles, likeness), texts, likeness)
     if others.isEmpty():
         return components
     return connected_components(components.toDF("high", "low").unionByName(others))
@@ -212,13 +280,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     sketched = settle(sketches(texts, likeness))
     is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     linkable = sketched.where(is_linkable)
-    sets = settle(
-        linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.first("signature").alias("signature"),
-            F.first("buckets").alias("buckets"),
-        )
-    )
+    shared = (F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets"))
+    sets = settle(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared))
     components = _components(sets, texts, likeness)
     by_digest = _with_component(sets.select("digest", "doc_id"), "doc_id", components)
     grouped = look_up(linkable, by_digest.drop("doc_id"), ["digest"])

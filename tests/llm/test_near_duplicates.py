@@ -58,17 +58,36 @@ def test_chains_and_the_threshold_itself(spark):
     assert [rows[i].component_id for i in (19, 21, 22, 24, 26)] == [0, 20, 22, 23, 26]
 
 
-def test_links_that_miss_every_pivot_are_found_in_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [1, near_duplicates.CROWD, 1000])
+def test_links_that_miss_every_pivot_are_found(spark, monkeypatch, crowd):
     # Bands of one row put nearly all of these loosely related texts into the same few buckets.
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 7)
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     variants = [edited(prose(3, 300), 12, seed) for seed in range(30)]
-    crowd = [edited(variants[-1], 1, seed) for seed in range(100, 140)]
-    texts = [*variants, *crowd, *(edited(text, 2, 99) for text in variants[10:])]
+    group = [edited(variants[-1], 1, seed) for seed in range(100, 140)]
+    texts = [*variants, *group, *(edited(text, 2, 99) for text in variants[10:])]
     likeness = Likeness(minhash=MinHash(bands=24, rows=1, bits=8))
     result = near_duplicate_groups(documents(spark, texts), likeness)
     assert in_order(result.collect()) == all_pairs_groups(dict(enumerate(texts)), 5)
 
 
+def test_lookalikes_of_a_large_group_are_not_paired_with_its_members(spark, monkeypatch):
+    base, confirm, pairs_seen = prose(4, 150), near_duplicates._confirmed, []
+
+    def counting(pairs, *others):
+        pairs_seen.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    texts = [base, *(edited(base, 1 + seed % 6, seed) for seed in range(400))]
+    result = near_duplicate_groups(documents(spark, texts))
+    assert in_order(result.collect()) == all_pairs_groups(dict(enumerate(texts)), 5)
+    monkeypatch.setattr(near_duplicates, "CROWD", len(texts))
+    near_duplicate_groups(documents(spark, texts))
+    _, when_regrouped, _, when_not = pairs_seen
+    assert when_regrouped < 5 * len(texts) and when_not > 10 * when_regrouped
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("shared", [0, 500, 800, 1000])
 def test_the_estimate_is_corrected_for_chance_agreement(bits, shared):

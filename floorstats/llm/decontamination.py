@@ -83,14 +83,24 @@ def _with_templates(rows: DataFrame, text: Column, *kept: Column | str) -> DataF
 
 
 def _windows(templates: DataFrame, width: int) -> DataFrame:
-    """One row for each ``start`` of a window, with a hash of its template as ``window``."""
-    starts = templates.select("*", F.explode(window_starts(F.col("template"), width)).alias("start"))
-    parts = (F.col("template")[F.col("start") + step] for step in range(width))
-    return starts.withColumn("window", F.xxhash64(F.lit(width), *parts))
+    """One row per ``start``, with its own tokens and template, and the latter's hash as ``window``.
 
+    Spark buffers all windows of a text at once, so none of them may carry the whole text's arrays.
+    """
+    start = F.col("start")
+    starts = templates.withColumn("start", F.explode(window_starts(F.col("template"), width)))
+    parts = (F.col("template")[start + step] for step in range(width))
+    cut = {name: F.slice(name, start + 1, width) for name in ("tokens", "template")}
+    return starts.withColumns({"window": F.xxhash64(F.lit(width), *parts), **cut})
+
+
+def _lowered_tokens() -> Column:
+    """Without a lambda, which in a join's condition would keep the join from being compiled."""
+    return F.split(F.lower(F.concat_ws(" ", "tokens")), " ")
 
-def _in_window(items: str, width: int) -> Column:
-    return F.slice(items, F.col("start") + 1, width)
+
+def _is_slot(kind: Column) -> Column:
+    return kind.isin(NUMBER, NAME, UNIT)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -98,18 +108,21 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     forms = F.array_distinct(F.array(whole_text(), F.lower(whole_text())))
     items = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
     templates = _with_templates(items, F.col("text"), "item_id", F.xxhash64("text").alias("form"))
+    sized = templates.withColumn("item_tokens", F.size("tokens"))
+    n_slots = F.size(F.filter("template", _is_slot))
 
     def of_width(width: int) -> DataFrame:
-        fitting = templates.where(F.least(F.size("tokens"), F.lit(matching.window)) == width)
+        fitting = sized.where(F.least("item_tokens", F.lit(matching.window)) == width)
         return _windows(fitting, width).select(
             "window",
             "item_id",
             "form",
             F.lit(width).alias("width"),
-            F.size("tokens").alias("item_tokens"),
+            "item_tokens",
             F.col("start").alias("item_start"),
-            _in_window("template", width).alias("item_template"),
-            F.transform(_in_window("tokens", width), lambda t: F.lower(t)).alias("item_values"),
+            F.col("template").alias("kind"),
+            _lowered_tokens().alias("was"),
+            (width - n_slots >= matching.min_fixed).alias("is_telling"),
         )
 
     widths = range(matching.min_fixed, matching.window + 1)
@@ -131,18 +144,17 @@ def _blocks(item_windows: DataFrame, usual_width: int) -> list[tuple[int, DataFr
 def _matching_windows(templates: DataFrame, width: int, block: DataFrame) -> DataFrame:
     """The equal windows of documents and items, with what fills each slot on either side."""
     joined = _windows(templates, width).join(F.broadcast(block), "window")
-    values = F.transform(_in_window("tokens", width), lambda token: F.lower(token))
-    places = F.arrays_zip(
-        F.col("item_template").alias("kind"), F.col("item_values").alias("was"), values.alias("now")
-    )
-    return joined.where(_in_window("template", width) == F.col("item_template")).select(
+    places = F.arrays_zip("kind", "was", _lowered_tokens().alias("now"))
+    verbatim = _lowered_tokens() == F.col("was")
+    return joined.where(F.col("is_telling") | verbatim).select(
         "row",
         "item_id",
         "form",
         "item_tokens",
         (F.col("start") - F.col("item_start")).alias("shift"),
         F.sequence("item_start", F.col("item_start") + width - 1).alias("positions"),
-        F.filter(places, lambda place: place["kind"].isin(NUMBER, NAME, UNIT)).alias("slots"),
+        F.filter(places, lambda place: _is_slot(place["kind"])).alias("slots"),
+        verbatim.alias("is_verbatim"),
     )
 
 
@@ -160,15 +172,13 @@ def _union_of(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _covered_tokens(windows: DataFrame, match: Sequence[str], min_fixed: int) -> DataFrame:
+def _covered_tokens(windows: DataFrame, match: Sequence[str]) -> DataFrame:
     """How many of an item's tokens a document has, in all and word for word."""
-    verbatim = F.forall("slots", lambda slot: slot["was"] == slot["now"])
-    telling = windows.where(verbatim | (F.size("positions") - F.size("slots") >= min_fixed))
     # An alignment holds no more windows than its item has.
-    alignments = telling.groupBy(*match, "form", "shift").agg(
+    alignments = windows.groupBy(*match, "form", "shift").agg(
         _union_of(F.col("slots")).alias("slots"),
         _union_of(F.col("positions")).alias("aligned"),
-        _union_of(F.when(verbatim, F.col("positions"))).alias("verbatim"),
+        _union_of(F.when(F.col("is_verbatim"), F.col("positions"))).alias("verbatim"),
     )
     accepted = F.when(_is_consistent(F.col("slots")), F.col("aligned")).otherwise(F.col("verbatim"))
     tokens = alignments.select(*match, "verbatim", F.explode(accepted).alias("position"))
@@ -184,7 +194,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     templates = _with_templates(docs, whole_text(), row_key().alias("row"))
     blocks = _blocks(_item_windows(benchmark, matching), matching.window)
     windows = reduce(DataFrame.unionByName, (_matching_windows(templates, *b) for b in blocks))
-    covered = _covered_tokens(windows, ["row", "item_id", "item_tokens"], matching.min_fixed)
+    covered = _covered_tokens(windows, ["row", "item_id", "item_tokens"])
     enough = F.least(F.lit(matching.min_tokens), F.col("item_tokens") * matching.min_share)
     return covered.where(F.col("matched_tokens") >= enough)
 

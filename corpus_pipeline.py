@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to the shared checkpoint folder and reread."""
+    """Apply the stages to ``documents``, each written to the checkpoint folder and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))

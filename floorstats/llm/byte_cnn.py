@@ -21,7 +21,7 @@ _LEARNING_RATE = 0.01
 
 
 def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Rows of ``length`` positions and the bytes that a filter sees behind them, padded at ``ends``."""
+    """Rows of ``length`` bytes and those that a filter sees behind them, padded at ``ends``."""
     positions = starts[:, None] + np.arange(length + REACH - 1)
     found = data.take(positions, mode="clip").astype(np.int16)
     return np.where(positions < ends[:, None], found, PAD)

@@ -24,7 +24,7 @@ _FOLD_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``sample_windows`` windows of ``window`` bytes are gathered, for ``steps`` batches."""
+    """The fit takes ``steps`` batches from at most ``sample_windows`` of ``window`` bytes each."""
 
     window: int = 128
     sample_windows: int = 40_000
@@ -99,9 +99,9 @@ def identify(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """Every row with the likeliest language of its text, ``lang_pred``, and its ``score`` up to 1.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    had nothing to learn from. Texts of any length count whole, a tie goes to the language that sorts
-    first, and repeated rows each get their result. Other columns are no input and pass through
-    unless they are named like a result. An empty table gives an empty result.
+    had nothing to learn from. Texts of any length count whole, a tie goes to the language that
+    sorts first, and repeated rows each get their result. Other columns are no input and pass
+    through unless they are named like a result. An empty table gives an empty result.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -115,4 +115,5 @@ def identify(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
                 best = np.where(scores > 0, found.argmax(axis=1), len(model.languages))
                 yield pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
 
-    return with_fields(docs, F.arrow_udf(predict, "lang_pred string, score double")(_telling_bytes()))
+    prediction = F.arrow_udf(predict, "lang_pred string, score double")
+    return with_fields(docs, prediction(_telling_bytes()))

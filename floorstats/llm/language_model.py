@@ -2,7 +2,8 @@
 
 A token's probability is that of its symbol in context (see ``maxent``) times its add-one share of
 that symbol (see ``lexicon``). Training is iterative parameter mixing (McDonald et al., 2010): every
-task takes gradient steps on its own texts from the same weights, and a shuffle averages the changes.
+task takes gradient steps on its own texts from the same weights, and a shuffle averages the
+changes.
 
 The weights and the shortlist of frequent tokens have fixed sizes and are broadcast. The counts of
 all other tokens grow with the corpus, so they stay in a table and are joined, which also leaves no
@@ -10,6 +11,7 @@ frequent key in that join.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +34,7 @@ _BLOCKS = 512
 
 @dataclass(frozen=True)
 class Training:
-    """The model's size, and how often the tasks' weights are mixed in the one pass over the texts."""
+    """The model's size, and how often the tasks' weights are mixed in the one pass."""
 
     width: int = 64
     hash_bits: int = 15
@@ -84,11 +86,12 @@ def _mean_change(texts: DataFrame, model: MaxEnt, frequent: Broadcast, mixing: i
             yield pa.record_batch(columns, ["block", "tokens", "change"])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, seen = {}, {}
+        sums, seen = Counter(), Counter()
         for batch in batches:
             for block, tokens, change in zip(*(column.to_pylist() for column in batch.columns)):
                 weighted = np.frombuffer(change, np.float16).astype(np.float64) * tokens
-                sums[block], seen[block] = sums.get(block, 0) + weighted, seen.get(block, 0) + tokens
+                sums[block] += weighted
+                seen[block] += tokens
         if sums:
             means = [(sums[block] / seen[block]).astype(np.float16).tobytes() for block in sums]
             yield pa.record_batch([list(sums), list(seen.values()), means], batch.schema)
@@ -158,7 +161,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ignored. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    scored = settle(_score_in_tasks(texts, model).withColumn("row", F.monotonically_increasing_id()))
+    numbered = _score_in_tasks(texts, model).withColumn("row", F.monotonically_increasing_id())
+    scored = settle(numbered)
     rare_counts = model.counts.where(F.col("count") < model.shortlist.least_count)
     uses = scored.select("row", F.explode("rare").alias("token"))
     rare = (

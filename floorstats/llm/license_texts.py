@@ -1,4 +1,4 @@
-"""The wording of common public licences and of the notices that refer to them, by SPDX identifier."""
+"""The wording of common public licences and of their notices, by SPDX identifier."""
 
 # The names by which a notice refers to each licence.
 NAMES = {
@@ -14,8 +14,8 @@ NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "CC0-1.0": ("CC0 1.0",),
     **{
-        f"CC-{code}-4.0": (f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
-        for code, terms in {
+        f"CC-{key}-4.0": (f"CC {key} 4.0", f"a Creative Commons {terms} 4.0 International License")
+        for key, terms in {
             "BY": "Attribution",
             "BY-SA": "Attribution-ShareAlike",
             "BY-ND": "Attribution-NoDerivatives",

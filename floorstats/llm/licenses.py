@@ -99,5 +99,6 @@ def scan_licenses(
     return (
         docs.select(row_key().alias("row"))
         .join(per_row, "row", "left")
-        .select("row.doc_id", "license", "dice", F.coalesce("licenses", F.array()).alias("licenses"))
+        .withColumn("licenses", F.coalesce("licenses", F.array()))
+        .select("row.doc_id", "license", "dice", "licenses")
     )

@@ -111,7 +111,9 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     return docs.withColumn("spans", F.arrow_udf(find, SPANS_SCHEMA)("text"))
 
 
-def redact_personal_data(docs: DataFrame, model: PersonalDataModel, mask: str = "[PII]") -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, model: PersonalDataModel, mask: str = "[PII]"
+) -> DataFrame:
     """The same rows and columns, with ``mask`` for all that ``find_personal_data`` finds.
 
     A null text stays null, and ``n_chars`` is recounted if it is there.

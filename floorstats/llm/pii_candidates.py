@@ -52,7 +52,7 @@ def _is_octet(part: str) -> bool:
 
 
 def strict_candidates(text: str) -> Iterator[Span]:
-    """The base patterns' matches; an address or card number that fails its check is not ``base``."""
+    """The base patterns' matches; an IP address or card that fails its check is not ``base``."""
     reached = 0
     for match in _DOMAIN.finditer(text):
         floor = max(reached, text.rfind("@", reached, match.start()))

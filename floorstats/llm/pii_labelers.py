@@ -1,4 +1,4 @@
-"""Fallible rules that vote on whether a candidate is personal data, and its features for a model."""
+"""Fallible rules that vote on whether a candidate is personal data, and its features."""
 
 import re
 import zlib

@@ -4,7 +4,7 @@ Comparing every shard of a corpus with every other would grow with the square of
 shards are formed by content instead:
 
 1. Texts are cut into overlapping pieces, such that equal strings lie in pieces with one anchor (see
-   ``anchors``). A piece whose anchor has no other holds no repeat, and its bytes are never shuffled.
+   ``anchors``). A piece whose anchor has no other holds no repeat, and goes no further.
 2. The other pieces are dealt into small shards by anchor. Each shard builds a suffix array, and its
    common prefixes show the strings that occur twice.
 3. An anchor with too many pieces is split over several shards. These pass their distinct strings on
@@ -70,7 +70,7 @@ class Shard:
         return self._spans(pieces, firsts[runs], (stops - firsts)[runs])
 
     def sorted_runs(self) -> Iterator[tuple[int, bytes, pa.StructArray]]:
-        """The distinct strings of split anchors, by the merge that they go to, with a place each."""
+        """The distinct strings of split anchors, by their merge, with one place each."""
         piece_of_variant = np.unique(self._variants, return_index=True)[1]
         windows = self._windows[run_starts(self._strings)]
         pieces = piece_of_variant[self._variant_at[windows]]
@@ -137,10 +137,11 @@ def _search_shards(
 
     total = candidates.agg(F.sum(F.size("pieces"))).first()[0] or 1
     part = F.pmod(F.xxhash64("row", "start"), F.col("parts"))
+    piece = F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1)
     dealt = (
         texts.join(candidates, "row")
         .select("row", "bytes", F.inline("pieces"))
-        .withColumn("bytes", F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1))
+        .withColumn("bytes", piece)
         .withColumn("shard", F.pmod(F.xxhash64("anchor", part), math.ceil(total / sharding.pieces)))
     )
     return settle(dealt.drop("windows").groupBy("shard").applyInArrow(search, schema))
@@ -175,7 +176,9 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["removed", "kept_bytes"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Every row with the ``removed`` byte ranges of its UTF-8 text, and the ``kept_bytes``.
 
     A byte goes if a string of ``length`` bytes covers it that also starts anywhere else, in the
@@ -188,7 +191,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, sharding: Sharding = Shar
         raise ValueError(f"length must be at least {SHORTEST_WINDOW}")
     raw = whole_text().cast("binary")
     texts = docs.select(row_key().alias("row"), raw.alias("bytes"))
-    searched = _search_shards(texts, _candidates(_pieces(texts, length), sharding), length, sharding)
+    candidates = _candidates(_pieces(texts, length), sharding)
+    searched = _search_shards(texts, candidates, length, sharding)
     within = searched.where("merge IS NULL").select(F.inline("spans"))
     across = _merge_shards(searched.where("merge IS NOT NULL"), length)
 
@@ -197,4 +201,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, sharding: Sharding = Shar
     per_text = within.unionByName(across).groupBy("row").agg(ordered).toDF(key, spans)
     schema = "removed array<struct<start: bigint, end: bigint>>, kept_bytes binary"
     result = F.arrow_udf(_cut_out, schema)(raw, F.coalesce(spans, F.array()))
-    return with_fields(docs.join(per_text, row_key() == F.col(key), "left"), result).drop(key, spans)
+    marked = docs.join(per_text, row_key() == F.col(key), "left")
+    return with_fields(marked, result).drop(key, spans)

@@ -30,7 +30,7 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         unsorted, suffixes = unsorted[tied], suffixes[tied]
         # Suffixes that have ended come first, the shortest in front.
         further = suffixes + depth
-        rest = np.where(further < size, group.take(further, mode="clip") + size, size - 1 - suffixes)
+        rest = size + np.where(further < size, group.take(further, mode="clip"), -1 - suffixes)
         keys, depth = group[suffixes] * (2 * size) + rest, 2 * depth
     return order, group
 

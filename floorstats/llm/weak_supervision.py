@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Before any data, a labeler counts as right in 16 of 20 votes. This also tells EM which side is true.
+# Before any data a labeler counts as right in 16 of 20 votes, which tells EM which side is true.
 _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 _RIDGE = 0.05
 
@@ -51,7 +51,7 @@ def fit_label_model(
 
 
 class Examples(NamedTuple):
-    """One row of ``votes`` per example; each of the ``features`` belongs to its ``owners`` entry."""
+    """One row of ``votes`` per example; ``owners`` gives the example of each feature."""
 
     votes: np.ndarray
     features: np.ndarray

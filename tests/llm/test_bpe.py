@@ -13,7 +13,7 @@ from floorstats.llm import bpe, queries
 from floorstats.llm.merge_tree import GONE, PairRanks, merge_many, merge_one
 from tests.llm.corpora import ODD_ROWS, in_order, prose
 
-TINY = [*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aaa", b"ba", b"abab", b"aab", b"bb"]
+TINY = [*(bytes([byte]) for byte in range(256)), *b"aa ab aaa ba abab aab bb".split()]
 TINY_PAIRS = PairRanks(bpe.Vocabulary.of(TINY).merges)
 
 
@@ -30,8 +30,8 @@ def encoder(vocabulary):
 @pytest.fixture(scope="module")
 def library(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return own.encode_ordinary
+    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("own", **options).encode_ordinary
 
 
 def merged_naively(piece: bytes) -> list[int]:

@@ -52,7 +52,7 @@ def test_size_bounds_lose_no_match(spark, percent):
 
 def test_wrapped_comments_spelling_and_ties(spark):
     comment = "\n".join(f" * {line.strip()}" for line in PARAGRAPHS["MIT"].upper().splitlines())
-    texts = [f"{prose(1)}\n{comment}\n *\n{prose(2)}", f"{prose(3)}. Released under the MIT Licence"]
+    texts = [f"{prose(1)}\n{comment}\n *\n{prose(2)}", "Some words. Released under the MIT Licence"]
     rows = scan_licenses(documents(spark, texts)).collect()
     assert [(row.license, row.dice) for row in rows] == [("MIT", 1.0)] * 2
     twins = [("b", "same old words"), ("a", "Same old words!"), ("c", "word"), ("d", None)]

@@ -97,7 +97,10 @@ def sentences(seed: int, count: int) -> list[tuple[str, str | None, str]]:
         lambda: ("we saw {}", None, "Quince River Park"),
     )
     made = (chooser.choice(forms)() for _ in range(count))
-    return [(f"{prose(k, 3)} {f.format(v)} {prose(-k, 3)}", kind, v) for k, (f, kind, v) in enumerate(made)]
+    return [
+        (f"{prose(seed * at, 3)} {form.format(value)} {prose(at, 3)}", kind, value)
+        for at, (form, kind, value) in enumerate(made)
+    ]
 
 
 def test_the_classifier_finds_held_out_spans_and_spares_lookalikes(spark):

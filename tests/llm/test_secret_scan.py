@@ -20,7 +20,8 @@ from tests.llm.corpora import by_id, documents, in_order
 
 def der(tag: int, *parts: bytes) -> bytes:
     body = b"".join(parts)
-    return bytes([tag, len(body)] if len(body) < 128 else [tag, 0x82, *len(body).to_bytes(2)]) + body
+    size = [len(body)] if len(body) < 128 else [0x82, *len(body).to_bytes(2)]
+    return bytes([tag, *size]) + body
 
 
 def b64(data: bytes) -> str:
@@ -43,7 +44,8 @@ def strings(*parts: bytes) -> bytes:
 NUMBER, ZERO = der(2, b"\x5a" * 64), der(2, b"\0")
 ALGORITHM = der(0x30, der(6, bytes.fromhex("2a864886f70d010101")), der(5))
 RSA = der(0x30, ZERO, NUMBER * 8)
-OPENSSH = b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(b"p", b"q" * 64)
+OPENSSH_HEADER = b"openssh-key-v1\0" + strings(b"none", b"none", b"")
+OPENSSH = OPENSSH_HEADER + b"\0\0\0\1" + strings(b"p", b"q" * 64)
 CONFIRMED = {
     "pkcs1": (armoured("RSA PRIVATE KEY", RSA), "key"),
     "pkcs8": (armoured("PRIVATE KEY", der(0x30, ZERO, ALGORITHM, der(4, RSA))), "key"),
@@ -69,9 +71,10 @@ REFUTED = {
 
 
 def plain_base(text: str) -> list[tuple[str, int, int]]:
-    names = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    value = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = (
-        [m for m in re.finditer(names, text, re.I | re.A) if len(m[2]) >= 8],
+        [m for m in re.finditer(names + value, text, re.I | re.A) if len(m[2]) >= 8],
         [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     )
@@ -79,7 +82,10 @@ def plain_base(text: str) -> list[tuple[str, int, int]]:
     return [(BASE_KINDS[kind], start, end) for start, kind, end in spans]
 
 
-@given(st.lists(st.sampled_from(["Token", "api_key", "= ", ":'", "AKIA", "0a" * 8, "X7", "é", " "])))
+PARTS = ["Token", "api_key", "= ", ":'", "AKIA", "0a" * 8, "X7", "é", " "]
+
+
+@given(st.lists(st.sampled_from(PARTS)))
 def test_base_spans_equal_the_plain_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in secret_spans(text) if span.base] == plain_base(text)
@@ -111,7 +117,8 @@ def test_the_query_equals_the_plain_patterns(spark, corpus_dir, corpus):
 
 
 def test_redaction_masks_overlaps_once_and_recounts(spark):
-    docs = documents(spark, [f'é token = "{"0a" * 20}" and {b64(RSA)}.']).selectExpr("*", "0 n_chars")
+    text = f'é token = "{"0a" * 20}" and {b64(RSA)}.'
+    docs = documents(spark, [text]).selectExpr("*", "0 n_chars")
     assert tuple(redact_secrets(docs).first()) == (0, 'é [SECRET]" and [SECRET].', 25)
 
 
@@ -119,5 +126,6 @@ def test_odd_rows(odd_docs, no_docs):
     assert [row.spans for row in find_secrets(odd_docs).collect()] == [[]] * 13
     redacted = redact_secrets(odd_docs)
     assert redacted.dtypes == odd_docs.dtypes
-    assert in_order(redacted.drop("n_chars").collect()) == in_order(odd_docs.drop("n_chars").collect())
+    after, before = (in_order(rows.drop("n_chars").collect()) for rows in (redacted, odd_docs))
+    assert after == before
     assert find_secrets(no_docs).isEmpty()

@@ -1,22 +1,24 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstats.functions.clock import local_today
-from floorstats.functions.days import Days
-from floorstats.jobs import bonus, forms, refresh, roster, upload
-from floorstats.jobs.initial_load import initial_load
+from floorstats.functions.days import EVERY_DAY, Days
+from floorstats.jobs import bonus, corrections, forms, refresh, roster, serving, upload
+from floorstats.jobs.initial_load import initial_load, store_schedule
 from floorstats.plans.catalog import all_queries
 from floorstats.session import build_session
 from floorstats.sources.inbox import Inbox
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.state import State
-from floorstats.streaming.ingest import ingest_exports
+from floorstats.streaming.ingest import watch_uploads
 
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -33,12 +35,35 @@ _OPTIONS = {
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day"},
     "--end": {"type": date.fromisoformat, "help": "last day; default: today"},
     "--purge-before": {"type": date.fromisoformat, "help": "remove scans older than this day"},
+    "--month": {
+        "type": lambda text: date.fromisoformat(f"{text}-01"),
+        "required": True,
+        "help": "the month in which the bonus period starts, as YYYY-MM",
+    },
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a further argument of the query, such as start=2025-01-01; may be repeated",
+    },
 }
 
+# How --set reads a value, by the type that the query declares for it.
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
+
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    _report(all_queries()[args.name](spark, args.data), args)
+    """Run a ready-made query on a folder of input tables. Its clock is the real one unless set."""
+    query, now = all_queries()[args.name], datetime.now(UTC)
+    _, _, *further = inspect.signature(query).parameters.values()
+    types = {one.name: (get_args(one.annotation) or [one.annotation])[0] for one in further}
+    clock = {"now": now, "today": local_today(now)}
+    values = {name: value for name, value in clock.items() if name in types}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in types:
+            raise SystemExit(f"the query has no {name}; it takes: {', '.join(types) or 'nothing'}")
+        values[name] = _PARSERS[types[name]](text)
+    _report(query(spark, args.data, **values), args)
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,30 +78,42 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append exports as they arrive in the inbox, and refresh the snapshots of their days."""
-    state, inputs = State(spark, args.state), Inputs(spark, args.data)
-
-    def refresh_snapshots(days: Days) -> None:
-        now = datetime.now(UTC)
-        refresh.refresh_days(state, inputs["manual_log"], days.clip(end=local_today(now)), now)
-
-    job = ingest_exports(state, Inbox(spark, args.inbox), after_batch=refresh_snapshots)
+    """Do all that upload does, unattended, as exports arrive in the inbox."""
+    inputs = Inputs(spark, args.data)
+    folders = State(spark, args.state), Inbox(spark, args.inbox)
+    job = watch_uploads(*folders, lambda: inputs["manual_log"], args.today, args.purge_before)
     if args.once:
         job.catch_up()
     else:
-        job.start().awaitTermination()
+        job.keep_up()
 
 
 def _edit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take over new aliases and schedule rows; apply worker edits, decisions and day notes."""
+    """Take over new aliases and schedule rows; apply worker edits, decisions, marks and notes."""
     state, inputs = State(spark, args.state), Inputs(spark, args.data)
-    roster.add_aliases(state, inputs["worker_aliases"])
-    state.schedule.insert_missing(inputs["shift_schedule"])
+    store_schedule(state, inputs)
+    # Aliases come first to protect their workers from a delete, and again for new workers.
+    aliases = inputs["worker_aliases"]
+    roster.add_aliases(state, aliases.join(state.workers.read(), "username", "semi"))
     roster.apply_worker_edits(state, inputs["worker_edits"])
+    roster.add_aliases(state, aliases)
     roster.apply_decisions(state, inputs["worker_edits"])
+    forms.apply_absence_edits(state, inputs["absence_edits"])
     forms.apply_note_edits(state, inputs["note_edits"])
 
 
+def _sync_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over the manual log as it is now, and list the worker days that this restates."""
+    log = Inputs(spark, args.data)["manual_log"]
+    _report(corrections.sync_log(spark, args.state, log, _today(args)), args)
+
+
+def _change_hours(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the schedule edits, and restate a range of the snapshots under the new hours."""
+    state, edits = State(spark, args.state), Inputs(spark, args.data)["schedule_edits"]
+    corrections.change_schedule(state, edits, args.start, args.end, _today(args))
+
+
 def _recalculate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute a range of the snapshots and the detail from the stored history."""
     state, log = State(spark, args.state), Inputs(spark, args.data)["manual_log"]
@@ -99,11 +136,29 @@ def _close_bonus(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(bonus.close_periods(state, state.daily_snapshot.read(), **edits), args)
 
 
+def _close_month(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the bonus forms, and publish the ranking and staff sheet of one month only."""
+    edits = (Inputs(spark, args.data)[form] for form in bonus.FORMS)
+    year, month = args.month.year, args.month.month
+    published = bonus.close_month(spark, args.state, year, month, *edits)
+    _report(published.where(f"bonus_year = {year} AND bonus_month = {month}"), args)
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the daily and weekly trend of a range, from the stored tables."""
+    _report(serving.dashboard(spark, args.state, args.start, args.end or _today(args)), args)
+
+
+def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the best workers of a bonus month, from the stored snapshot."""
+    _report(serving.leaderboard(State(spark, args.state), args.month.year, args.month.month), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the stored tables, and the live view daily_productivity over them, in SQL."""
     state, log = State(spark, args.state), Inputs(spark, args.data)["manual_log"]
     state.register_views()
-    view = refresh.stored_view(state, log, Days.between(date.min, date.max))
+    view = refresh.stored_view(state, log, EVERY_DAY)
     view.createOrReplaceTempView("daily_productivity")
     _report(spark.sql(args.statement), args)
 
@@ -117,14 +172,19 @@ def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
-    "query": (_query, "name --data --output"),
+    "query": (_query, "name --data --set --output"),
     "init": (_init, "--data --state --today"),
     "upload": (_upload, "--inbox --data --state --today --purge-before --output"),
-    "watch": (_watch, "--inbox --data --state --once"),
+    "watch": (_watch, "--inbox --data --state --today --purge-before --once"),
     "edit": (_edit, "--data --state"),
+    "sync-log": (_sync_log, "--data --state --today --output"),
+    "change-hours": (_change_hours, "--data --state --start --end --today"),
     "recalculate": (_recalculate, "--data --state --start --end"),
     "export": (_export, "--state --downloads --worker --day"),
     "close-bonus": (_close_bonus, "--data --state --output"),
+    "close-month": (_close_month, "--data --state --month --output"),
+    "dashboard": (_dashboard, "--state --start --end --today --output"),
+    "leaderboard": (_leaderboard, "--state --month --output"),
     "sql": (_sql, "statement --data --state --output"),
     "tidy": (_tidy, "--state"),
 }

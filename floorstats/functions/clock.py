@@ -28,6 +28,11 @@ def in_utc(now: datetime) -> datetime:
     return now if now.tzinfo is None else now.astimezone(UTC).replace(tzinfo=None)
 
 
+def stamp(now: datetime | None = None) -> Column:
+    """The UTC reading of an instant, by default the present, as audit columns hold it."""
+    return wall_clock(in_utc(now or datetime.now(UTC)))
+
+
 def local_today(now: datetime, rules: Rules = RULES) -> date:
     """The date at the warehouse at that instant."""
     return in_utc(now).replace(tzinfo=UTC).astimezone(ZoneInfo(rules.time_zone)).date()

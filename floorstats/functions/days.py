@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.functions.columns import ColumnOrName, as_column
+from floorstats.rules import RULES, Rules
 
 _EPOCH = date(1970, 1, 1)
+# The days that the Gregorian reform skipped. Spark stores them, but on the way into a Parquet
+# filter they pass through the old calendar and come out as another day.
+_REFORM_GAP = date(1582, 10, 5), date(1582, 10, 14)
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,17 @@ class Days:
     def of(cls, days: Iterable[date]) -> Days:
         return cls._joined((day, day) for day in days)
 
+    @classmethod
+    def of_bonus_month(cls, year: int, month: int, rules: Rules = RULES) -> Days:
+        """The bonus period that starts in a month."""
+        following = date(year + month // 12, month % 12 + 1, rules.period_start_day)
+        return cls.between(date(year, month, rules.period_start_day), following - timedelta(1))
+
+    @classmethod
+    def parse(cls, text: str) -> Days:
+        """The reverse of ``str``."""
+        return cls._joined(tuple(map(date.fromisoformat, span.split("/"))) for span in text.split())
+
     @classmethod
     def found_in(cls, rows: DataFrame, moment: ColumnOrName) -> Days:
         """The dates that occur in a column."""
@@ -49,6 +64,12 @@ class Days:
     def __bool__(self) -> bool:
         return bool(self.spans)
 
+    def __str__(self) -> str:
+        return " ".join(f"{start}/{end}" for start, end in self.spans)
+
+    def __or__(self, other: Days) -> Days:
+        return Days._joined(self.spans + other.spans)
+
     def __contains__(self, day: date) -> bool:
         return any(start <= day <= end for start, end in self.spans)
 
@@ -62,6 +83,9 @@ class Days:
         clipped = ((max(first, low), min(last, high)) for first, last in self.spans)
         return Days(tuple((first, last) for first, last in clipped if first <= last))
 
+    def after(self, day: date) -> Days:
+        return self.clip(start=day + timedelta(1)) if day < date.max else Days()
+
     def extended(self, days: int) -> Days:
         """These days and that many after each."""
         return Days._joined((start, _later(end, days)) for start, end in self.spans)
@@ -76,10 +100,19 @@ class Days:
     def cover(self, column: str) -> Column:
         """True where the named date or timestamp falls on one of these days."""
         day = f"CAST({column} AS DATE)"
-        tests = [f"{day} >= DATE'{start}' AND {day} <= DATE'{end}'" for start, end in self.spans]
+
+        def bound(operator: str, limit: date) -> str:
+            if _REFORM_GAP[0] <= limit <= _REFORM_GAP[1]:
+                return f"unix_date({day}) {operator} {(limit - _EPOCH).days}"
+            return f"{day} {operator} DATE'{limit}'"
+
+        tests = [f"{bound('>=', start)} AND {bound('<=', end)}" for start, end in self.spans]
         return F.expr(" OR ".join(tests) or "false")
 
 
+EVERY_DAY = Days.between(date.min, date.max)
+
+
 def rows_per_day(rows: DataFrame, moment: ColumnOrName) -> dict[date, int]:
     """Count the dated rows by day. Runs a job, whose result the calendar bounds."""
     counts = rows.groupBy(F.unix_date(as_column(moment).cast("date"))).count().dropna()

@@ -15,6 +15,12 @@ def total_moves() -> Column:
     return F.col("box_moves") + F.col("dest_moves") + F.col("pallets_out") + F.col("pallets_in")
 
 
+def whole_moves() -> dict[str, Column]:
+    """The figures that part pallets can make fractional, each rounded on its own."""
+    names = ("pallets_out", "pallets_in", "total_moves")
+    return {name: F.round(name).cast("bigint") for name in names}
+
+
 def effective_hours(shift_hours: ColumnOrName, effectiveness: ColumnOrName) -> Column:
     """The productive part of a shift, to two places: 8.50 at 0.85 is 7.23."""
     return F.round(as_column(shift_hours) * as_column(effectiveness), 2).cast("decimal(5,2)")
@@ -33,5 +39,5 @@ def moves_per_hour(
     The operand types give the quotient 17 decimals, enough to tell a true half from a near miss
     for up to 10^13 hours.
     """
-    quotient = as_column(moves).cast("decimal(19,0)") / as_column(hours).cast("decimal(18,2)")
+    quotient = as_column(moves).cast("decimal(21,2)") / as_column(hours).cast("decimal(18,2)")
     return F.when(as_column(hours) > 0, F.round(quotient, 2)).otherwise(0).cast("decimal(18,2)")

@@ -2,26 +2,36 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorstats.functions.clock import PERIOD
+from floorstats.functions.days import Days
 from floorstats.jobs.forms import rebuild_keys, take_in
 from floorstats.operators import payouts, pools, ranking, staff
+from floorstats.operators.lookups import look_up
 from floorstats.rules import RULES, Rules
 from floorstats.sources.inputs import stack
-from floorstats.sources.state import State
+from floorstats.sources.scratch import materialize
+from floorstats.sources.state import PERIOD_NAME, State
 
 FORMS = ("pool_edits", "staff_edits", "evaluation_edits")
 
 
 def apply_pool_edits(state: State, edits: DataFrame, rules: Rules = RULES) -> None:
-    """Store each month's billed pallets with their rate and pool."""
+    """Store each month's billed pallets with their rate and pool.
+
+    An edit that comes late still reaches the evaluations that were made after it.
+    """
     tables = state.edits("pool_edits")
     fresh = take_in(tables, pools.screen_pool_edits(edits))
+    since = fresh.groupBy(*PERIOD).agg(F.min("edited_at").alias("since"))
+    reached = state.evaluations.read().join(since, list(PERIOD)).where("updated_at >= since")
+    _evaluate_again(state, reached, tables.journal.read().unionByName(fresh), rules)
     rebuild_keys(state.pools, tables.journal, fresh, partial(pools.bonus_pools, rules=rules))
 
 
-def apply_staff_edits(state: State, edits: DataFrame) -> None:
+def apply_staff_edits(state: State, edits: DataFrame, rules: Rules = RULES) -> None:
     """Merge saves and deletes into the staff list; a delete takes the evaluations along.
 
     The journal keeps the id given to each new person, so a rerun does not number them again.
@@ -31,7 +41,9 @@ def apply_staff_edits(state: State, edits: DataFrame) -> None:
     every_edit = stack(tables.journal.read(), tables.quarantine.read(), unnumbered)
     fresh = staff.assign_staff_ids(unnumbered, every_edit)
     rebuild_keys(state.staff, tables.journal, fresh, staff.staff_list)
-    _cascade_deletes(state)
+    evaluated = state.evaluations.read().join(staff_standing(state), "staff_id")
+    pool_edits = state.edits("pool_edits").journal.read()
+    _evaluate_again(state, evaluated.where("created_at <= deleted_at"), pool_edits, rules)
 
 
 def staff_standing(state: State) -> DataFrame:
@@ -44,10 +56,18 @@ def lost_evaluations(state: State) -> DataFrame:
     return staff.lost_evaluations(applied, staff_standing(state))
 
 
-def _cascade_deletes(state: State) -> None:
-    evaluated = state.evaluations.read().join(staff_standing(state), "staff_id")
-    is_lost = ~F.col("is_listed") | (F.col("updated_at") <= F.col("deleted_at"))
-    state.evaluations.delete(evaluated.where(is_lost))
+def _evaluations(state: State, pool_edits: DataFrame, rules: Rules, edits: DataFrame) -> DataFrame:
+    surviving = staff.since_last_delete(edits, staff_standing(state))
+    return staff.evaluations(surviving, pool_edits, rules)
+
+
+def _evaluate_again(state: State, stale: DataFrame, pool_edits: DataFrame, rules: Rules) -> None:
+    """Rebuild stored evaluations from their applied edits. One whose edits are all lost goes."""
+    table = state.evaluations
+    if not table.partitions() or (keys := materialize(stale.select(table.key))).isEmpty():
+        return
+    edits = look_up(state.edits("evaluation_edits").journal.read(), keys, table.key, "left_semi")
+    table.merge(_evaluations(state, pool_edits, rules, edits), keys)
 
 
 def apply_evaluation_edits(
@@ -61,7 +81,7 @@ def apply_evaluation_edits(
     standing = staff_standing(state) if check_staff else None
     fresh = take_in(tables, staff.screen_evaluation_edits(edits, standing))
     pool_edits = state.edits("pool_edits").journal.read()
-    fold = partial(staff.evaluations, pool_edits=pool_edits, rules=rules)
+    fold = partial(_evaluations, state, pool_edits, rules)
     rebuild_keys(state.evaluations, tables.journal, fresh, fold)
 
 
@@ -74,7 +94,7 @@ def apply_bonus_edits(
 ) -> None:
     """Apply all three forms; evaluations come last because they depend on the other two."""
     apply_pool_edits(state, pool_edits, rules)
-    apply_staff_edits(state, staff_edits)
+    apply_staff_edits(state, staff_edits, rules)
     apply_evaluation_edits(state, evaluation_edits, rules=rules)
 
 
@@ -96,3 +116,32 @@ def close_periods(
     state.staff_sheet.replace(staff_sheet(state))
     published = state.ranking.read(), state.staff_sheet.read()
     return payouts.period_summary(state.pools.read(), *published)
+
+
+def close_month(
+    spark: SparkSession,
+    state_folder: str,
+    year: int,
+    month: int,
+    pool_edits: DataFrame,
+    staff_edits: DataFrame,
+    evaluation_edits: DataFrame,
+    run_no: int | None = None,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Apply the forms, and publish one month's ranking and staff sheet from the stored snapshot.
+
+    Only the month's own weeks are read, and other months stay as they were published. The new rows
+    are marked with ``run_no``. Returns the rows of all published months.
+    """
+    state = State(spark, state_folder)
+    apply_bonus_edits(state, pool_edits, staff_edits, evaluation_edits, rules)
+    daily = state.daily_snapshot.read_days(Days.of_bonus_month(year, month, rules))
+    is_month = (F.col("bonus_year") == year) & (F.col("bonus_month") == month)
+    terms = (table.read().where(is_month) for table in (state.evaluations, state.pools))
+    for table, rows in (
+        (state.ranking, ranking.bonus_ranking(ranking.period_totals(daily, rules))),
+        (state.staff_sheet, payouts.staff_sheet(state.staff.read(), *terms)),
+    ):
+        table.replace(rows.withColumn("run_no", F.lit(run_no)), [PERIOD_NAME % (year, month)])
+    return payouts.published_rows(state.ranking.read(), state.staff_sheet.read())

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from floorstats.operators.absences import absence_marks, screen_absence_edits
 from floorstats.operators.edits import accepted, refused
 from floorstats.operators.lookups import look_up
 from floorstats.operators.notes import day_notes, screen_note_edits
@@ -31,6 +32,8 @@ def rebuild_keys(
     fold: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Recompute the rows that ``fresh`` edits touch from all edits of their keys."""
+    if fresh.isEmpty():
+        return
     touched = fresh.select(table.key).distinct()
     earlier = look_up(journal.read(), touched, table.key, "left_semi")
     table.merge(fold(earlier.unionByName(fresh)), touched)
@@ -42,3 +45,10 @@ def apply_note_edits(state: State, edits: DataFrame) -> None:
     tables = state.edits("note_edits")
     fresh = take_in(tables, screen_note_edits(edits))
     rebuild_keys(state.day_notes, tables.journal, fresh, day_notes)
+
+
+def apply_absence_edits(state: State, edits: DataFrame) -> None:
+    """Set and clear the absence marks on workers' bonus months."""
+    tables = state.edits("absence_edits")
+    fresh = take_in(tables, screen_absence_edits(edits, state.workers.read()))
+    rebuild_keys(state.absence_marks, tables.journal, fresh, absence_marks)

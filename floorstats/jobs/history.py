@@ -3,12 +3,15 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from floorstats.functions.clock import wall_clock
 from floorstats.functions.days import Days, rows_per_day
 from floorstats.functions.scans import SCAN_KEY, derived_columns, is_complete
+from floorstats.operators.edits import accepted, refused, screen
 from floorstats.operators.lookups import narrowed
-from floorstats.operators.scans import refused_scans, unseen_scans
+from floorstats.operators.scans import missing_fields, unseen_scans
 from floorstats.rules import RULES, Rules
 from floorstats.sources.state import State
 from floorstats.sources.stored import WeeklyTable
@@ -19,9 +22,18 @@ _log = logging.getLogger(__name__)
 
 
 def load_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:
-    """Quarantine a batch's incomplete rows and append its new scans. Returns the batch's days."""
-    state.refused_scans.insert_missing(refused_scans(scans))
-    return append_scans(state, scans, rules)
+    """Append a batch's new scans, and return the days of all that can be stored.
+
+    The others are quarantined: incomplete rows, and scans for days that have been purged.
+    """
+    screened = screen(scans, missing_fields() | expiry(purged_before(state)))
+    state.refused_scans.insert_missing(refused(screened))
+    return append_scans(state, accepted(screened), rules)
+
+
+def expiry(horizon: date | None) -> dict[str, Column]:
+    """The reason for refusing a scan from before a purge: its day can no longer be recomputed."""
+    return {} if horizon is None else {"expired": F.col("moved_at") < wall_clock(horizon)}
 
 
 def append_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:

@@ -2,27 +2,34 @@
 
 from datetime import UTC, date, datetime
 
+from floorstats.functions.clock import stamp
 from floorstats.functions.days import Days
 from floorstats.jobs.history import load_scans
 from floorstats.jobs.refresh import refresh_days
-from floorstats.jobs.roster import register_pending
-from floorstats.operators.roster import seen_logins
+from floorstats.jobs.roster import track_logins
 from floorstats.rules import RULES, Rules
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.state import State
 
 
-def store_roster(state: State, inputs: Inputs) -> None:
+def store_roster(state: State, inputs: Inputs, now: datetime | None = None) -> None:
     """Copy the workers, their aliases and the schedule into the state, keeping rows it has."""
-    state.workers.insert_missing(inputs["workers"])
-    state.aliases.insert_missing(inputs["worker_aliases"])
-    state.schedule.insert_missing(inputs["shift_schedule"])
+    state.workers.insert_missing(inputs["workers"].withColumn("created_at", stamp(now)))
+    state.aliases.insert_missing(inputs["worker_aliases"].withColumn("created_at", stamp(now)))
+    store_schedule(state, inputs)
+
+
+def store_schedule(state: State, inputs: Inputs) -> None:
+    """Copy the schedule's new rows into the state, but none of a weekday that has been edited."""
+    edited = state.edits("schedule_edits").journal.read()
+    state.schedule.insert_missing(inputs["shift_schedule"].join(edited, "iso_weekday", "left_anti"))
 
 
 def initial_load(state: State, inputs: Inputs, through: date, rules: Rules = RULES) -> None:
-    """Store the roster and both histories, and compute the snapshots up to a day."""
-    store_roster(state, inputs)
+    """Store the roster, the log and both histories, and compute the snapshots up to a day."""
+    now = datetime.now(UTC)
+    store_roster(state, inputs, now)
+    state.manual_log.replace(inputs["manual_log"])
     load_scans(state, inputs.scans(), rules)
-    register_pending(state, seen_logins(state.scan_history.read()))
-    days = Days.between(date.min, through)
-    refresh_days(state, inputs["manual_log"], days, datetime.now(UTC), rules)
+    track_logins(state, state.scan_history.read(), now)
+    refresh_days(state, inputs["manual_log"], Days.between(date.min, through), now, rules)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.functions.clock import clamp_end, local_today
-from floorstats.functions.days import Days
+from floorstats.functions.days import EVERY_DAY, Days
+from floorstats.functions.measures import WORKER_DAY
 from floorstats.jobs.history import purged_before
 from floorstats.operators.credits import pallet_credits, scan_credits
+from floorstats.operators.lookups import narrowed
 from floorstats.operators.productivity import (
     active_workers,
     dated,
@@ -24,6 +26,9 @@ from floorstats.sources.scratch import materialize
 from floorstats.sources.state import State
 from floorstats.sources.stored import WeeklyTable
 
+_DEFERRED_DAYS = "deferred_days"
+_WORKERS_VERSION = "workers_version"
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,8 +40,7 @@ def history_credits(state: State, days: Days) -> DataFrame:
 def stored_view(state: State, log: DataFrame, days: Days, rules: Rules = RULES) -> DataFrame:
     """Daily productivity of these days from the stored tables and the manual log."""
     logged = pallet_credits(log.where(days.cover("work_day")), state.aliases.read(), rules)
-    totals = worker_days(history_credits(state, days), logged)
-    return rate_days(totals, state.workers.read(), state.schedule.read())
+    return _rated(state, history_credits(state, days), logged)
 
 
 def clamped_range(
@@ -94,24 +98,81 @@ def recalculate(
     return count
 
 
+def mirror_view(state: State, view: DataFrame, days: Days, now: datetime) -> None:
+    """Upsert these days, delete what the view lacks on any date, and rebuild all weeks."""
+    table = state.daily_snapshot
+    _commit(table, snapshot_refresh(table.read(), view, days, now))
+    recompute_weeks(state, EVERY_DAY)
+
+
 def refresh_days(
-    state: State, log: DataFrame, days: Days, now: datetime, rules: Rules = RULES
+    state: State,
+    log: DataFrame,
+    days: Days,
+    now: datetime,
+    rules: Rules = RULES,
+    touched: DataFrame | None = None,
 ) -> int:
     """Bring both snapshots in line with the stored history, reading only these days.
 
-    Days whose scans were purged are skipped: their snapshot rows are all that is left of them.
-    Returns the number of daily rows upserted.
+    If the worker days that can have changed are given as ``touched``, and are few, the others are
+    filtered out before any shuffle. Days whose scans were purged are skipped: their snapshot rows
+    are all that is left of them. Returns the number of daily rows upserted.
     """
     days = days.clip(start=purged_before(state))
     if not days:
         return 0
     table = state.daily_snapshot
-    view = stored_view(state, log, days, rules)
-    count = _commit(table, snapshot_refresh(table.read_days(days), view, days, now))
+    logged = pallet_credits(log.where(days.cover("work_day")), state.aliases.read(), rules)
+    parts = table.read_days(days), history_credits(state, days), logged
+    if touched is not None:
+        size = touched.count()
+        parts = (narrowed(part, touched, WORKER_DAY, size) for part in parts)
+    stored, *credits = parts
+    count = _commit(table, snapshot_refresh(stored, _rated(state, *credits), days, now))
     recompute_weeks(state, days)
     return count
 
 
+def refresh_when_due(
+    state: State,
+    log: DataFrame,
+    days: Days,
+    today: date,
+    now: datetime,
+    rules: Rules = RULES,
+    touched: DataFrame | None = None,
+) -> None:
+    """``refresh_days`` through today. Later days are noted until a call finds them due."""
+    table = state.daily_snapshot
+    deferred = Days.parse(table.properties().get(_DEFERRED_DAYS, ""))
+    due = deferred.clip(end=today)
+    refresh_days(state, log, days.clip(end=today) | due, now, rules, None if due else touched)
+    table.set_properties({_DEFERRED_DAYS: str((days | deferred).after(today))})
+
+
+def restate_days(
+    state: State, log: DataFrame, days: Days, now: datetime, rules: Rules = RULES
+) -> None:
+    """Correct both snapshots after a change to the log or the hours, even on purged days.
+
+    The scans of a purged day are taken from the snapshot's own counts.
+    """
+    if not days:
+        return
+    table, retained = state.daily_snapshot, days.clip(start=purged_before(state))
+    stored = table.read_days(days)
+    purged = stored.where(~retained.cover("work_day") & F.expr("box_moves + dest_moves > 0"))
+    view = _rated(
+        state,
+        history_credits(state, retained),
+        purged.select(*WORKER_DAY, "box_moves", "dest_moves"),
+        pallet_credits(log.where(days.cover("work_day")), state.aliases.read(), rules),
+    )
+    _commit(table, snapshot_refresh(stored, view, days, now, skip_equal=True))
+    recompute_weeks(state, days)
+
+
 def refresh_range(
     state: State, log: DataFrame, start: date, end: date | None, now: datetime, rules: Rules = RULES
 ) -> dict[str, int]:
@@ -134,10 +195,17 @@ def backfill(state: State, view: DataFrame, now: datetime) -> None:
 
 
 def drop_inactive_workers(state: State) -> None:
-    """Remove from both snapshots, on all dates, whoever is no longer an active worker."""
+    """Remove from both snapshots, on all dates, whoever is no longer an active worker.
+
+    That reads the snapshots whole, so it is skipped while the master has not changed.
+    """
+    version = str(state.workers.version())
+    if state.weekly_snapshot.properties().get(_WORKERS_VERSION) == version:
+        return
     active = active_workers(state.workers.read())
     for table in (state.daily_snapshot, state.weekly_snapshot):
         table.delete(table.read().join(active, "username", "left_anti"))
+    state.weekly_snapshot.set_properties({_WORKERS_VERSION: version})
 
 
 def export_detail(
@@ -154,6 +222,10 @@ def export_detail(
     return downloads
 
 
+def _rated(state: State, *credits: DataFrame) -> DataFrame:
+    return rate_days(worker_days(*credits), state.workers.read(), state.schedule.read())
+
+
 def _commit(table: WeeklyTable, refresh: Refresh) -> int:
     """Apply a refresh in one step, rewriting only the weeks that it touches."""
     refresh = Refresh(refresh.stored, materialize(refresh.changes))

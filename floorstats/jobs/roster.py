@@ -1,22 +1,38 @@
 """Maintaining the stored worker master and alias table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from floorstats.functions.clock import stamp
 from floorstats.jobs.forms import take_in
 from floorstats.operators import roster
+from floorstats.operators.aliases import alias_outcomes
 from floorstats.operators.edits import refused
-from floorstats.sources.scratch import materialize
+from floorstats.sources.scratch import materialize, spool
 from floorstats.sources.state import State
 
 
-def register_pending(state: State, seen: DataFrame) -> DataFrame:
+def register_pending(state: State, seen: DataFrame, now: datetime | None = None) -> DataFrame:
     """Add the ``seen_logins`` that the master lacks as pending, and return just those."""
     unknown = roster.unknown_logins(seen, state.workers.read())
     registered = materialize(roster.pending_registrations(unknown))
-    state.workers.append(registered)
+    state.workers.append(registered.withColumn("created_at", stamp(now)))
     return registered
 
 
+def track_logins(state: State, scans: DataFrame, now: datetime | None = None) -> None:
+    """Register the unknown logins of some scans, and note when all logins so found are seen.
+
+    Sightings are stored first, since they are how a login stays tracked once it is registered.
+    """
+    known_before = state.workers.read().join(state.sightings.read(), "username", "left_anti")
+    tracked = spool(roster.unknown_logins(roster.seen_logins(scans), known_before))
+    state.sightings.append(tracked)
+    register_pending(state, tracked, now)
+
+
 def apply_decisions(state: State, edits: DataFrame) -> None:
     """Accept and reject pending workers; quarantine the decisions that do neither."""
     screened = roster.screen_decisions(edits).distinct()
@@ -29,14 +45,30 @@ def apply_worker_edits(state: State, edits: DataFrame) -> None:
     """Merge saves and deletes into the master, unless a later edit was applied before."""
     tables = state.edits("worker_edits")
     fresh = take_in(tables, roster.screen_worker_edits(edits, state.aliases.read()))
-    latest = roster.deciding_edits(tables.journal.read().unionByName(fresh))
-    deciding = latest.join(tables.journal.read(), "edit_id", "left_anti")
-    state.workers.replace(roster.apply_deciding_edits(state.workers.read(), deciding))
+    if fresh.isEmpty():
+        return
+    theirs = roster.edits_of_same_logins(tables.journal.read(), fresh).unionByName(fresh)
+    deciding = roster.deciding_edits(theirs).join(fresh, "edit_id", "left_semi")
+    master = roster.apply_deciding_edits(state.workers.read(), deciding)
+    state.workers.replace(roster.with_creation(master, theirs))
     tables.journal.append(fresh)
 
 
-def add_aliases(state: State, proposals: DataFrame) -> DataFrame:
-    """Insert the aliases whose exact name is free, and return them. Existing mappings win."""
-    inserted = materialize(proposals.join(state.aliases.read(), "alias_name", "left_anti"))
-    state.aliases.append(inserted)
-    return inserted
+def submit_aliases(state: State, submissions: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Insert aliases, given with ``edit_id`` and ``edited_at``, and return each one's ``outcome``.
+
+    Existing mappings win. A submission that is incomplete or names no worker is quarantined.
+    """
+    judged = spool(alias_outcomes(submissions, state.aliases.read(), state.workers.read()))
+    faulty = judged.where(F.col("outcome").isin("missing", "unknown_worker"))
+    state.refused_aliases.insert_missing(faulty.withColumnRenamed("outcome", "reject_reason"))
+    state.aliases.append(judged.where("outcome = 'inserted'").withColumn("created_at", stamp(now)))
+    return judged
+
+
+def add_aliases(state: State, proposals: DataFrame, now: datetime | None = None) -> DataFrame:
+    """``submit_aliases`` for a plain alias table. Returns the aliases that were inserted."""
+    pair = ("alias_name", "username")
+    numbered = {"edit_id": F.xxhash64(F.to_json(F.struct(*pair))), "edited_at": stamp(now)}
+    judged = submit_aliases(state, proposals.select(*pair).withColumns(numbered), now)
+    return judged.where("outcome = 'inserted'").select(*pair)

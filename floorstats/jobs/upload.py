@@ -2,25 +2,34 @@
 
 import logging
 import time
+import zlib
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorstats.functions.days import Days
-from floorstats.jobs.history import append_scans, purge_history
-from floorstats.jobs.refresh import drop_inactive_workers, refresh_days
-from floorstats.jobs.roster import register_pending
-from floorstats.operators.audits import load_summary, read_back
-from floorstats.operators.edits import accepted, refused
+from floorstats.functions.days import EVERY_DAY, Days
+from floorstats.jobs import refresh
+from floorstats.jobs.history import append_scans, expiry, purge_history, purged_before
+from floorstats.jobs.roster import track_logins
+from floorstats.operators.audits import added_scans, load_summary, read_back
+from floorstats.operators.edits import accepted, refused, screen
 from floorstats.operators.lookups import look_up
-from floorstats.operators.roster import seen_logins
 from floorstats.rules import RULES, Rules
-from floorstats.sources.inbox import STANDARD_LAYOUT, ExportLayout, Inbox, parse_exports
-from floorstats.sources.scratch import spool
+from floorstats.sources.inbox import (
+    STANDARD_LAYOUT,
+    ExportLayout,
+    Inbox,
+    misnamed_files,
+    parse_exports,
+    parse_receipts,
+)
+from floorstats.sources.scratch import spool, temporary_spools
 from floorstats.sources.state import State
 
+_LAST_RUN = "last_run"
+
 _log = logging.getLogger(__name__)
 
 
@@ -41,57 +50,103 @@ def run_upload(
     log: DataFrame,
     today: date,
     purge_cutoff: date | None = None,
+    spare_purged_days: bool = True,
+    run_id: str | None = None,
     layout: ExportLayout = STANDARD_LAYOUT,
     rules: Rules = RULES,
 ) -> DataFrame:
     """Load the inbox's new uploads, bring everything else up to date, and read the result back.
 
+    By default the snapshot rows of purged days stay, and late lines for those days are quarantined
+    as ``expired``. Without ``spare_purged_days`` they are appended, and the snapshot is made to
+    agree with what is left of the history.
+
     The load log is what marks an upload as done. It is written after the snapshots and before the
-    purge, so a run that starts again neither skips a refresh nor recomputes a purged day.
+    purge, so a run that starts again neither skips a refresh nor recomputes a purged day. A call
+    without new uploads counts as a restart of the last run, unless it has another ``run_id``.
     """
     inbox, state = Inbox(spark, inbox_folder), State(spark, state_folder)
-    intake = append_uploads(state, inbox, layout, rules)
-    if intake is not None:
-        days = intake.days.first_to_last().clip(end=today)
-        refresh_days(state, log, days, datetime.now(UTC), rules)
-        drop_inactive_workers(state)
-        register_pending(state, seen_logins(intake.lines))
-        log_uploads(state, intake)
+    horizon = purged_before(state) if spare_purged_days else None
+    with temporary_spools():
+        intake = append_uploads(state, inbox, horizon, layout, rules)
+        is_another_run = run_id not in (None, state.load_log.properties().get(_LAST_RUN))
+        if is_another_run or not intake.receipts.isEmpty():
+            days, now = intake.days.first_to_last(), datetime.now(UTC)
+            if spare_purged_days:
+                refresh.refresh_when_due(state, log, days, today, now, rules)
+            else:
+                view = refresh.stored_view(state, log, EVERY_DAY, rules)
+                refresh.mirror_view(state, view, days.clip(end=today), now)
+            track_logins(state, accepted(intake.lines), now)
+            refresh.drop_inactive_workers(state)
+            appended = state.scan_history.read_days(intake.days)
+            state.last_additions.replace(added_scans(appended, intake.receipts))
+            log_uploads(state, intake, run_id)
     purge_history(state, purge_cutoff)
-    return read_back(state.daily_snapshot.read(), state.scan_history.read(), inbox.receipts())
+    additions = state.last_additions.read()
+    retained = additions.where(EVERY_DAY.clip(start=purged_before(state)).cover("work_day"))
+    return read_back(state.daily_snapshot.read(), state.scan_history.read(), retained)
 
 
 def quarantine_lines(state: State, lines: DataFrame) -> None:
-    """Keep the refused lines with their file, line number, text and reason."""
+    """Keep the refused lines with their reason, and their text or, if expired, their fields."""
     state.refused_lines.insert_missing(refused(lines))
 
 
-def load_lines(state: State, lines: DataFrame, receipts: DataFrame, rules: Rules = RULES) -> Days:
-    """Quarantine refused lines and append the others in the order they were handed in."""
+def unlogged_receipts(state: State, inbox: Inbox) -> DataFrame:
+    """The receipts of the uploads that the load log does not list yet.
+
+    A file stream remembers which files of receipts have been stored, so each is read only once.
+    """
+
+    def store(lines: DataFrame, _batch_id: int) -> None:
+        receipts = parse_receipts(lines)
+        state.refused_files.insert_missing(refused(receipts).distinct())
+        state.receipts.append(accepted(receipts))
+
+    checkpoint = state.stream_checkpoint(f"receipts-{zlib.crc32(inbox.folder.encode()):08x}")
+    writer = inbox.receipt_stream().writeStream.foreachBatch(store).trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    return spool(state.receipts.read().join(state.load_log.read(), "load_id", "left_anti"))
+
+
+def load_text(
+    state: State,
+    text: DataFrame,
+    receipts: DataFrame,
+    horizon: date | None = None,
+    layout: ExportLayout = STANDARD_LAYOUT,
+    rules: Rules = RULES,
+) -> Intake:
+    """Append an inbox's raw lines in the order they were handed in, or quarantine them.
+
+    That goes for files that name no upload, for refused lines, and for scans before ``horizon``.
+    """
+    started = time.monotonic()
+    state.refused_files.insert_missing(misnamed_files(text))
+    lines = screen(parse_exports(text, layout), expiry(horizon))
     quarantine_lines(state, lines)
     arrivals = receipts.select("load_id", "loaded_at")
     scans = look_up(accepted(lines).drop("file_path", "text"), arrivals, ["load_id"])
-    return append_scans(state, scans, rules)
+    days = append_scans(state, scans, rules)
+    return Intake(receipts, lines, days, int(1000 * (time.monotonic() - started)))
 
 
 def append_uploads(
-    state: State, inbox: Inbox, layout: ExportLayout = STANDARD_LAYOUT, rules: Rules = RULES
-) -> Intake | None:
-    """Append the uploads that the load log does not list yet, if there are any."""
-    started = time.monotonic()
-    receipts = spool(inbox.receipts().join(state.load_log.read(), "load_id", "left_anti"))
-    lowest, highest = receipts.agg(F.min("load_id"), F.max("load_id")).first()
-    if lowest is None:
-        _log.info("%s: no new uploads", inbox.folder)
-        return None
-    _log.info("%s: loading the new uploads among %d to %d", inbox.folder, lowest, highest)
-    recent = inbox.text().where(F.col("load_id").between(lowest, highest))
-    lines = parse_exports(recent, layout).join(receipts, "load_id", "left_semi")
-    days = load_lines(state, lines, receipts, rules)
-    return Intake(receipts, lines, days, int(1000 * (time.monotonic() - started)))
+    state: State,
+    inbox: Inbox,
+    horizon: date | None = None,
+    layout: ExportLayout = STANDARD_LAYOUT,
+    rules: Rules = RULES,
+) -> Intake:
+    """Append the uploads that the load log does not list yet."""
+    receipts = unlogged_receipts(state, inbox)
+    _log.info("%s: loading %d new uploads", inbox.folder, receipts.count())
+    return load_text(state, inbox.text_of(receipts), receipts, horizon, layout, rules)
 
 
-def log_uploads(state: State, intake: Intake) -> None:
+def log_uploads(state: State, intake: Intake, run_id: str | None = None) -> None:
     """Add one audit row per upload. Files that were loaded together share their duration."""
     summary = load_summary(intake.receipts, intake.lines, state.scan_history.read_days(intake.days))
-    state.load_log.insert_missing(summary.withColumn("duration_ms", F.lit(intake.duration_ms)))
+    timed = summary.withColumn("duration_ms", F.lit(intake.duration_ms))
+    state.load_log.append(timed, None if run_id is None else {_LAST_RUN: run_id})

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorstats.functions.columns import or_zero, sums, zero_filled
+from floorstats.functions.columns import first_match, or_zero, sums, zero_filled
 from floorstats.functions.scans import login
 from floorstats.operators.credits import alias_targets, mentions, resolve_names
+from floorstats.operators.edits import EDIT_ORDER
 from floorstats.operators.graphs import follow_links
+from floorstats.operators.lookups import look_up
 from floorstats.operators.spelling import close_pairs
 from floorstats.rules import ACTIVE, RULES, Rules
 from floorstats.sources.scratch import materialize
@@ -19,6 +21,39 @@ def full_name_aliases(workers: DataFrame) -> DataFrame:
     return names.agg(F.min("username").alias("username"))
 
 
+def alias_outcomes(submissions: DataFrame, aliases: DataFrame, workers: DataFrame) -> DataFrame:
+    """What becomes of each distinct submission if they are inserted in the order they were made.
+
+    The ``outcome`` is ``missing``, ``exists``, ``unknown_worker`` or ``inserted``. Names are
+    compared exactly. A free name goes to its first submission for a real worker, which one
+    aggregate finds.
+    """
+    known = workers.select("username", F.lit(True).alias("is_known"))
+    taken = aliases.select("alias_name", F.lit(True).alias("is_taken"))
+    checked = look_up(look_up(submissions.distinct(), known, ["username"]), taken, ["alias_name"])
+    order = F.struct(*EDIT_ORDER)
+    firsts = checked.where("is_known").groupBy("alias_name").agg(F.min(order).alias("first"))
+    outcome = first_match(
+        {
+            "missing": F.isnull("alias_name") | F.isnull("username"),
+            "exists": F.col("is_taken") | (order > F.col("first")),
+            "unknown_worker": F.isnull("is_known"),
+        },
+        otherwise="inserted",
+    )
+    judged = look_up(checked, firsts, ["alias_name"])
+    return judged.select("edit_id", "alias_name", "username", outcome.alias("outcome"))
+
+
+def with_new_credit(outcomes: DataFrame, log: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """``alias_outcomes`` with the log's ``credits`` and ``pallets`` that each new alias carries."""
+    used = mentions(log, rules).groupBy("name")
+    totals = used.agg(F.count("*").alias("credits"), F.sum("credit").alias("pallets"))
+    carries = (F.upper("alias_name") == F.col("name")) & (F.col("outcome") == "inserted")
+    joined = outcomes.join(totals, carries, "left")
+    return joined.select(*outcomes.columns, *zero_filled(["credits", "pallets"]))
+
+
 def uncredited_names(
     log: DataFrame, aliases: DataFrame, workers: DataFrame, rules: Rules = RULES
 ) -> DataFrame:

@@ -146,11 +146,12 @@ def load_summary(receipts: DataFrame, lines: DataFrame, history: DataFrame) -> D
     Insertions are counted in the history itself, so the figures are the same when a run that had
     already appended them starts again.
     """
+    accepted_day = F.when(F.isnull("reject_reason"), move_day())
     read = lines.groupBy("load_id").agg(
         F.count("*").alias("row_count"),
         F.count("reject_reason").alias("refused"),
-        F.min(move_day()).alias("first_day"),
-        F.max(move_day()).alias("last_day"),
+        F.min(accepted_day).alias("first_day"),
+        F.max(accepted_day).alias("last_day"),
     )
     from_uploads = history.where(F.isnotnull("line_no"))
     stored = from_uploads.groupBy("load_id").agg(F.count("*").alias("inserted"))
@@ -168,21 +169,44 @@ def load_summary(receipts: DataFrame, lines: DataFrame, history: DataFrame) -> D
     )
 
 
-def read_back(snapshot: DataFrame, history: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per day: what the snapshot holds, the stored scans, and those that these uploads added."""
-    from_upload = F.when(F.isnotnull("line_no"), F.col("load_id")).alias("load_id")
-    uploads = receipts.select("load_id", F.lit(True).alias("is_added"))
-    scans = (
-        history.groupBy("work_day", from_upload)
-        .agg(F.count("*").alias("stored_scans"))
-        .join(uploads, "load_id", "left")
-        .withColumn("added_scans", F.when(F.col("is_added"), F.col("stored_scans")))
-    )
+def added_scans(history: DataFrame, receipts: DataFrame) -> DataFrame:
+    """How many of the stored scans came with these uploads, by login and day."""
+    from_uploads = history.where(F.isnotnull("line_no")).withColumn("username", login())
+    counts = from_uploads.groupBy("load_id", "username", "work_day").count()
+    theirs = counts.join(receipts, "load_id", "left_semi")
+    return theirs.groupBy("username", "work_day").agg(F.sum("count").alias("added_scans"))
+
+
+def _counted(rows: DataFrame, name: str, moment: str = "work_day") -> DataFrame:
+    return rows.select(F.col(moment).cast("date").alias("work_day"), F.lit(1).alias(name))
+
+
+def read_back(snapshot: DataFrame, history: DataFrame, additions: DataFrame) -> DataFrame:
+    """Per day: what the snapshot holds, the stored scans, and the ``added_scans`` among them."""
+    stored = _counted(history, "stored_scans")
+    days = stack(snapshot.withColumn("workers", F.lit(1)), stored, additions)
     figures = ["workers", "box_moves", "dest_moves", "total_moves", "stored_scans", "added_scans"]
-    days = stack(snapshot.withColumn("workers", F.lit(1)), scans)
     return days.groupBy("work_day").agg(*sums(figures))
 
 
+def service_report(
+    snapshot: DataFrame,
+    history: DataFrame,
+    refused_lines: DataFrame,
+    sightings: DataFrame,
+    load_log: DataFrame,
+) -> DataFrame:
+    """Per day: what is stored, and what the upload service has expired, registered and logged."""
+    counts = (
+        _counted(history, "stored_scans"),
+        _counted(refused_lines.where("reject_reason = 'expired'"), "expired_lines", "moved_at"),
+        _counted(sightings, "new_logins", "first_scan_at"),
+        _counted(load_log, "files_logged", "loaded_at"),
+    )
+    days = stack(snapshot.select("work_day", F.lit(1).alias("workers"), "total_moves"), *counts)
+    return days.groupBy("work_day").agg(*sums(days.columns[1:]))
+
+
 def purge_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare a history before and after a purge, by kind and calendar month."""
     kept = F.col("is_kept")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from floorstats.functions.columns import or_zero, sums
 from floorstats.functions.scans import is_box, is_dest, login, move_day
 from floorstats.rules import RULES, Rules
+from floorstats.sources.inputs import stack
 
 INBOUND = "IN"
 OUTBOUND = "OUT"
@@ -34,6 +35,12 @@ def flow_lines(log: DataFrame) -> DataFrame:
     return log.withColumn("flow", F.upper("flow")).where(F.col("flow").isin(INBOUND, OUTBOUND))
 
 
+def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct lines that two versions of the log do not have equally often."""
+    both = stack(old.withColumn("surplus", F.lit(-1)), new.withColumn("surplus", F.lit(1)))
+    return both.groupBy(old.columns).agg(*sums(["surplus"])).where("surplus <> 0")
+
+
 def logged_pallets() -> list[Column]:
     """Aggregates of ``flow_lines``: the plain pallets in each direction."""
     return [
@@ -54,7 +61,7 @@ def mentions(log: DataFrame, rules: Rules = RULES) -> DataFrame:
     weight = F.when(special, rules.special_client_factor).otherwise(1)
     credited = flow_lines(log).select(
         "*",
-        (or_zero("pallets").cast("bigint") * weight).alias("credit"),
+        (or_zero("pallets") * weight.cast("bigint")).alias("credit"),
         F.explode(earners).alias("credited_as"),
     )
     typed = F.when(F.col("credited_as") == "received_by", F.col("received_by"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.columns import first_match
 from floorstats.operators.keyed import last_per_key
+from floorstats.operators.lookups import look_up
 
 EDIT_ORDER = ("edited_at", "edit_id")
 
@@ -41,6 +42,15 @@ def last_edits(edits: DataFrame, *key: str) -> DataFrame:
     return last_per_key(edits, key, EDIT_ORDER)
 
 
+def surviving_saves(edits: DataFrame, key: str) -> DataFrame:
+    """The saves that no delete of their key follows, and whether one came before: ``is_anew``."""
+    order = F.struct(*EDIT_ORDER)
+    deletes = edits.where(is_kind("delete")).groupBy(key).agg(F.max(order).alias("deleted"))
+    saves = look_up(edits.where(is_kind("save")), deletes, [key])
+    surviving = saves.where(F.isnull("deleted") | (order > F.col("deleted")))
+    return surviving.withColumn("is_anew", F.isnotnull("deleted")).drop("deleted")
+
+
 def bad_period() -> dict[str, Column]:
     """Reasons for refusing an edit that names no real bonus month."""
     month = F.col("bonus_month")

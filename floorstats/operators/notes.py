@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorstats.operators.edits import EDIT_ORDER, is_kind, screen
-from floorstats.operators.lookups import look_up
+from floorstats.operators.edits import EDIT_ORDER, is_kind, screen, surviving_saves
 
 
 def screen_note_edits(edits: DataFrame) -> DataFrame:
@@ -19,10 +18,8 @@ def screen_note_edits(edits: DataFrame) -> DataFrame:
 def day_notes(edits: DataFrame) -> DataFrame:
     """The notes left by sound edits. A note saved after a delete starts anew."""
     order = F.struct(*EDIT_ORDER)
-    deletes = edits.where(is_kind("delete")).groupBy("work_day").agg(F.max(order).alias("deleted"))
-    saves = look_up(edits.where(is_kind("save")), deletes, ["work_day"])
     return (
-        saves.where(F.isnull("deleted") | (order > F.col("deleted")))
+        surviving_saves(edits, "work_day")
         .groupBy("work_day")
         .agg(
             F.max_by("note", order).alias("note"),

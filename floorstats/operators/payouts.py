@@ -15,6 +15,7 @@ from floorstats.operators.order_statistics import with_row_numbers
 from floorstats.operators.ranking import bonus_ranking, period_totals
 from floorstats.operators.staff import EVALUATION_KEY
 from floorstats.rules import RULES, Rules
+from floorstats.sources.inputs import stack
 
 # What the moves of the workers ranked first, second and third are multiplied by.
 PODIUM_WEIGHTS = (Decimal("1.30"), Decimal("1.20"), Decimal("1.10"))
@@ -24,12 +25,12 @@ def staff_sheet(staff: DataFrame, evaluations: DataFrame, pools: DataFrame) -> D
     """The payout of every paid staff member in every month with a pool.
 
     An evaluation brings its own frozen pool; without one, the month's pool is paid at full
-    compliance. Staff meet the pools in an equi-join on the twelve calendar months.
+    compliance. The pools, one per calendar month at most, reach every task as a single array.
     """
-    months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("bonus_month")
+    months = pools.agg(F.collect_list(F.struct(*PERIOD, "pool"))).scalar().alias("months")
     share = or_zero("pool_share").cast("decimal(7,6)").alias("pool_share")
     paid = staff.where("active_flag").select("staff_id", "full_name", "cost_center", share, months)
-    due = paid.join(pools.select(*PERIOD, "pool"), "bonus_month")
+    due = paid.select("*", F.inline("months")).drop("months")
     sheet = due.join(evaluations, list(EVALUATION_KEY), "left").select(
         *EVALUATION_KEY,
         "full_name",
@@ -132,3 +133,12 @@ def period_summary(pools: DataFrame, ranking: DataFrame, sheet: DataFrame) -> Da
             *zero_filled(["staff_paid", "staff_evaluated", "staff_payout"]),
         )
     )
+
+
+def published_rows(ranking: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The workers' ranks and the staff's payouts as two sections of one list."""
+    workers = ranking.withColumns({"section": F.lit("worker"), "person": F.col("username")})
+    staff_id = F.col("staff_id").cast("string")
+    staff = sheet.withColumns({"section": F.lit("staff"), "person": staff_id})
+    figures = ("total_moves", "bonus_rank", "payout", "run_no")
+    return stack(workers, staff).select(*PERIOD, "section", "person", "full_name", *figures)

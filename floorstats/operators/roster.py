@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from floorstats.functions.clock import wall_clock
 from floorstats.functions.columns import sums, zero_filled
 from floorstats.functions.scans import is_box, is_complete, is_dest, login, move_day
-from floorstats.operators.edits import EDIT_ORDER, accepted, is_kind, last_edits, screen
+from floorstats.functions.summaries import all_sightings
+from floorstats.operators.edits import (
+    EDIT_ORDER,
+    accepted,
+    is_kind,
+    last_edits,
+    screen,
+    surviving_saves,
+)
 from floorstats.operators.keyed import first_per_key
 from floorstats.operators.lookups import look_up, narrowed
 from floorstats.operators.scans import stored_scans
@@ -42,17 +50,7 @@ def seen_logins(scans: DataFrame) -> DataFrame:
         F.col("moved_at").alias("first_scan_at"),
         F.col("moved_at").alias("last_scan_at"),
     )
-    return merge_sightings(sightings)
-
-
-def merge_sightings(sightings: DataFrame) -> DataFrame:
-    """Combine any number of ``seen_logins`` rows, repeated ones too, into one per login."""
-    return sightings.groupBy("username").agg(
-        F.bool_or("seen_in_box").alias("seen_in_box"),
-        F.bool_or("seen_in_dest").alias("seen_in_dest"),
-        F.min("first_scan_at").alias("first_scan_at"),
-        F.max("last_scan_at").alias("last_scan_at"),
-    )
+    return sightings.groupBy("username").agg(*all_sightings())
 
 
 def unknown_logins(seen: DataFrame, workers: DataFrame) -> DataFrame:
@@ -167,6 +165,25 @@ def apply_deciding_edits(workers: DataFrame, deciding: DataFrame) -> DataFrame:
     return remaining.withColumns(_overwritten(F.isnotnull("edit"), saved)).drop("login", "edit")
 
 
+def edits_of_same_logins(edits: DataFrame, others: DataFrame) -> DataFrame:
+    logins = _by_login(others).select("login").distinct()
+    return look_up(_by_login(edits), logins, ["login"], "left_semi").drop("login")
+
+
+def with_creation(master: DataFrame, edits: DataFrame) -> DataFrame:
+    """Date each row by the first save that no delete follows, given all edits of its login.
+
+    A row that was loaded or detected keeps its own stamp for as long as it is never deleted.
+    """
+    first = F.min(F.struct(*EDIT_ORDER, "is_anew")).alias("first")
+    saves = surviving_saves(_by_login(edits), "login").groupBy("login").agg(first)
+    is_edited_in = F.isnull("created_at") | F.isnotnull("created_by") | F.col("first.is_anew")
+    origin = {"created_at": F.col("first.edited_at"), "created_by": F.col("first.edit_id")}
+    stamped = _overwritten(F.isnotnull("first") & is_edited_in, origin)
+    paired = _by_login(master).join(saves, "login", "left")
+    return paired.withColumns(stamped).drop("login", "first")
+
+
 def edited_workers(workers: DataFrame, edits: DataFrame, aliases: DataFrame) -> DataFrame:
     """The master after all sound saves and deletes."""
     sound = accepted(screen_worker_edits(edits, aliases))

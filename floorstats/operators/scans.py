@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstats.functions.columns import first_match
 from floorstats.functions.scans import (
     REQUIRED_SCAN_COLUMNS,
     SCAN_KEY,
@@ -26,10 +25,9 @@ from floorstats.sources.inputs import stack
 ROW_IDENTITY = ("scan_id", "load_id", "line_no")
 
 
-def refused_scans(scans: DataFrame) -> DataFrame:
-    """The rows that cannot be stored, with a ``reject_reason``."""
-    reason = first_match({f"missing_{name}": F.isnull(name) for name in REQUIRED_SCAN_COLUMNS})
-    return scans.where(~is_complete()).withColumn("reject_reason", reason)
+def missing_fields() -> dict[str, Column]:
+    """The reasons why a row cannot be stored."""
+    return {f"missing_{name}": F.isnull(name) for name in REQUIRED_SCAN_COLUMNS}
 
 
 def lone_row(identity: Column) -> Column:

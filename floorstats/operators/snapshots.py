@@ -10,14 +10,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstats.functions.clock import in_utc, wall_clock
-from floorstats.functions.columns import first_match
+from floorstats.functions.clock import stamp
+from floorstats.functions.columns import first_match, zero_filled
 from floorstats.functions.days import Days
-from floorstats.functions.measures import MEASURES, WORKER_DAY
+from floorstats.functions.measures import MEASURES, WORKER_DAY, whole_moves
 from floorstats.functions.scans import login
 from floorstats.rules import ACTIVE
 from floorstats.sources.inputs import stack
 
+_FIGURES = (*MEASURES, "effective_hours", "moves_per_hour")
 _KEPT_BY_SNAPSHOT = ("full_name", "job_role", "iso_weekday", "iso_week", "cal_month", "cal_year")
 
 
@@ -43,13 +44,23 @@ class Refresh:
 
 
 def stamped(daily: DataFrame, now: datetime) -> DataFrame:
-    return daily.withColumn("computed_at", wall_clock(in_utc(now)))
+    return daily.withColumn("computed_at", stamp(now))
 
 
-def snapshot_refresh(stored: DataFrame, view: DataFrame, days: Days, now: datetime) -> Refresh:
-    """Delete the ``stored`` rows that the view lacks, on any date, and upsert those of ``days``."""
-    paired = _side(stored, "old").join(_side(stamped(view, now), "new"), list(WORKER_DAY), "full")
-    affected = paired.where(F.isnull("new") | days.cover("work_day"))
+def snapshot_refresh(
+    stored: DataFrame, view: DataFrame, days: Days, now: datetime, skip_equal: bool = False
+) -> Refresh:
+    """Delete the ``stored`` rows that the view lacks, on any date, and upsert those of ``days``.
+
+    The snapshot holds whole moves. With ``skip_equal``, rows whose figures are right stay
+    untouched.
+    """
+    fresh = stamped(view, now).withColumns(whole_moves())
+    paired = _side(stored, "old").join(_side(fresh, "new"), list(WORKER_DAY), "full")
+    is_upserted = days.cover("work_day")
+    if skip_equal:
+        is_upserted &= _differ("old", "new", (*_FIGURES, "total_moves", "factor"))
+    affected = paired.where(F.isnull("new") | is_upserted)
     return Refresh(stored, _changes(affected, stored, _KEPT_BY_SNAPSHOT))
 
 
@@ -111,7 +122,7 @@ def drift(snapshot: DataFrame, detail: DataFrame) -> DataFrame:
         {
             "only_snapshot": F.isnull("detail"),
             "only_detail": F.isnull("snapshot"),
-            "measures": differ(*MEASURES, "effective_hours", "moves_per_hour"),
+            "measures": differ(*_FIGURES),
             "labels": differ("full_name", "job_role"),
         }
     )
@@ -126,6 +137,47 @@ def drift(snapshot: DataFrame, detail: DataFrame) -> DataFrame:
     ).where(F.isnotnull("difference"))
 
 
+def restated_pallets(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The worker days that appeared, vanished or changed in pallets between two snapshots."""
+    action = first_match(
+        {
+            "inserted": F.isnull("old"),
+            "deleted": F.isnull("new"),
+            "changed": _differ("old", "new", ("pallets_out", "pallets_in")),
+        }
+    )
+    paired = _side(before, "old").join(_side(after, "new"), list(WORKER_DAY), "full")
+    return paired.where(action.isNotNull()).select(
+        *WORKER_DAY,
+        action.alias("action"),
+        F.col("old.total_moves").alias("moves_before"),
+        "new.pallets_out",
+        "new.pallets_in",
+        "new.total_moves",
+        "new.moves_per_hour",
+    )
+
+
+def upload_effect(before: DataFrame, after: DataFrame, additions: DataFrame) -> DataFrame:
+    """What an upload did to each row of the snapshot, with the scans it added for that row."""
+    action = first_match(
+        {
+            "inserted": F.isnull("old"),
+            "deleted": F.isnull("new"),
+            "updated": _differ("old", "new", ("computed_at",)),
+        },
+        otherwise="kept",
+    )
+    paired = _side(before, "old").join(_side(after, "new"), list(WORKER_DAY), "full")
+    return paired.join(additions, list(WORKER_DAY), "left").select(
+        *WORKER_DAY,
+        action.alias("action"),
+        F.col("old.total_moves").alias("moves_before"),
+        F.col("new.total_moves").alias("moves_after"),
+        *zero_filled(["added_scans"]),
+    )
+
+
 def _values(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in WORKER_DAY]
 

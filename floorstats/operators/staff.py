@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.clock import PERIOD
 from floorstats.functions.columns import or_zero
-from floorstats.operators.edits import EDIT_ORDER, accepted, bad_period, is_kind, last_edits, screen
+from floorstats.functions.summaries import fields_of
+from floorstats.operators.edits import (
+    EDIT_ORDER,
+    accepted,
+    bad_period,
+    is_kind,
+    screen,
+    surviving_saves,
+)
 from floorstats.operators.lookups import look_up
 from floorstats.operators.order_statistics import with_row_numbers
 from floorstats.operators.pools import pools_as_of
@@ -48,10 +56,14 @@ def assign_staff_ids(edits: DataFrame, every_edit: DataFrame) -> DataFrame:
 
 
 def staff_list(edits: DataFrame) -> DataFrame:
-    """The people whose last numbered edit is a save, as it left them."""
-    last = F.max_by(F.struct("edit_kind", *STAFF_DETAILS), F.struct(*EDIT_ORDER)).alias("last")
-    people = edits.groupBy("staff_id").agg(last, F.bool_or("is_new").alias("is_new"))
-    return people.select("staff_id", "last.*", "is_new").where(is_kind("save")).drop("edit_kind")
+    """The people whose last numbered edit is a save, as it left them, and since when they are."""
+    last = F.max_by(F.struct(*STAFF_DETAILS), F.struct(*EDIT_ORDER)).alias("last")
+    people = (
+        surviving_saves(edits, "staff_id")
+        .groupBy("staff_id")
+        .agg(last, F.bool_or("is_new").alias("is_new"), F.min("edited_at").alias("created_at"))
+    )
+    return people.select("staff_id", "last.*", "is_new", "created_at")
 
 
 def edited_staff(edits: DataFrame) -> DataFrame:
@@ -79,12 +91,21 @@ def screen_evaluation_edits(edits: DataFrame, standing: DataFrame | None = None)
     return screen(look_up(screened, standing, ["staff_id"]), reasons).select(screened.columns)
 
 
+def since_last_delete(edits: DataFrame, standing: DataFrame) -> DataFrame:
+    """The evaluation edits that no delete of their person has taken along."""
+    known = look_up(edits, standing, ["staff_id"])
+    return known.where("deleted_at IS NULL OR edited_at > deleted_at").select(edits.columns)
+
+
 def evaluations(edits: DataFrame, pool_edits: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each person's last evaluation of each month, with the pool frozen as it stood then."""
-    last = last_edits(edits, *EVALUATION_KEY)
+    defaults = schemas.DEFAULTS["evaluation_edits"]
+    last = edits.groupBy(*EVALUATION_KEY).agg(
+        *fields_of(F.max, *EDIT_ORDER, *defaults), F.min("edited_at").alias("created_at")
+    )
     filled = {
         name: F.coalesce(name, F.lit(default).cast(edits.schema[name].dataType))
-        for name, default in schemas.DEFAULTS["evaluation_edits"].items()
+        for name, default in defaults.items()
     }
     pools = pools_as_of(edits, pool_edits, rules)
     return (
@@ -98,6 +119,7 @@ def evaluations(edits: DataFrame, pool_edits: DataFrame, rules: Rules = RULES) -
             F.col("gift").alias("gift_applied"),
             or_zero("pool").cast("decimal(18,2)").alias("pool_applied"),
             F.col("edited_at").alias("updated_at"),
+            "created_at",
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.functions.scans import is_box, is_complete, is_dest, is_valid_move, login, move_day
-from floorstats.operators.keyed import first_per_key
+from floorstats.functions.summaries import earliest_receipt, latest_position
 from floorstats.rules import RULES, Rules
 
 
@@ -16,14 +16,7 @@ def positions(scans: DataFrame) -> DataFrame:
     placed = scans.where(is_complete() & F.isnotnull("to_loc")).withColumns(
         {"loc": F.col("to_loc"), "username": login(), "first_seen_at": F.col("moved_at")}
     )
-    return merge_positions(placed)
-
-
-def merge_positions(rows: DataFrame) -> DataFrame:
-    """Each label's latest position; a destination scan beats a box scan of the same time."""
-    latest = F.max(F.struct("moved_at", "kind", "scan_id", "loc", "username")).alias("latest")
-    labels = rows.groupBy("lpn").agg(latest, F.min("first_seen_at").alias("first_seen_at"))
-    return labels.select("lpn", "latest.*", "first_seen_at")
+    return placed.groupBy("lpn").agg(*latest_position())
 
 
 def receipts(scans: DataFrame) -> DataFrame:
@@ -31,12 +24,7 @@ def receipts(scans: DataFrame) -> DataFrame:
     boxed = scans.where(is_complete() & is_box()).select(
         "lpn", F.col("moved_at").alias("received_at"), "scan_id", login().alias("receiver")
     )
-    return merge_receipts(boxed)
-
-
-def merge_receipts(rows: DataFrame) -> DataFrame:
-    """Each label's earliest receipt."""
-    return first_per_key(rows, ["lpn"], ["received_at", "scan_id"])
+    return boxed.groupBy("lpn").agg(*earliest_receipt())
 
 
 def move_days(scans: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -59,3 +47,11 @@ def unserved(received: DataFrame, moved: DataFrame, allowed_days: int) -> DataFr
     first, last = (F.col(name).between(start, F.col("due_at")) for name in ("first_at", "last_at"))
     in_time = (F.col("lpn") == F.col("moved_lpn")) & (first | last)
     return due.join(moved.withColumnRenamed("lpn", "moved_lpn"), in_time, "left_anti")
+
+
+def changed_alerts(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """The alerts that are new or different, and a row of nulls for each that is no longer due."""
+    alert = F.struct("received_at", "due_at", "receiver")
+    old = stored.where(F.isnotnull("due_at")).select("lpn", alert.alias("old"))
+    paired = old.join(due.select("lpn", alert.alias("new")), "lpn", "full")
+    return paired.where("NOT old <=> new").select("lpn", "new.*")

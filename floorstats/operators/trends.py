@@ -11,6 +11,7 @@ from floorstats.functions.measures import MEASURES_AND_TOTAL, moves_per_hour, su
 from floorstats.operators.credits import flow_lines
 from floorstats.operators.productivity import dated
 from floorstats.rules import RULES, Rules
+from floorstats.sources.inputs import stack
 from floorstats.sources.scratch import materialize
 
 
@@ -27,6 +28,24 @@ def daily_trend(daily: DataFrame, log: DataFrame, notes: DataFrame) -> DataFrame
         .agg(F.count("*").alias("workers"), *sums(["total_moves"]), summed_hours())
         .withColumn("moves_per_hour", moves_per_hour())
     )
+    return _annotated(days, log, notes)
+
+
+def dashboard(daily: DataFrame, weekly: DataFrame, log: DataFrame, notes: DataFrame) -> DataFrame:
+    """Everyone's totals and rate for each ``grain``, day or week; days with log volume and note."""
+
+    def totals(rows: DataFrame, grain: str, start: str) -> DataFrame:
+        figures = (F.count("*").alias("workers"), *sums(MEASURES_AND_TOTAL), summed_hours())
+        summed = rows.groupBy(F.lit(grain).alias("grain"), start).agg(*figures)
+        return summed.withColumn("moves_per_hour", moves_per_hour())
+
+    days = _annotated(totals(daily, "day", "work_day"), log, notes)
+    weeks = totals(weekly, "week", "week_start")
+    renamed = dict.fromkeys(("work_day", "week_start"), "period_start")
+    return stack(days.withColumnsRenamed(renamed), weeks.withColumnsRenamed(renamed))
+
+
+def _annotated(days: DataFrame, log: DataFrame, notes: DataFrame) -> DataFrame:
     return (
         days.join(daily_log_lines(log), "work_day", "left")
         .join(notes, "work_day", "left")

@@ -1,16 +1,6 @@
--- The people whose last sound edit is a save, the unnumbered ones numbered in edit order.
-WITH sound AS (
-    SELECT DISTINCT * FROM staff_edits
-    WHERE edit_kind = 'save' AND full_name IS NOT NULL
-        OR edit_kind = 'delete' AND staff_id IS NOT NULL
-), numbered AS (
-    SELECT *, staff_id IS NULL AS is_new, coalesce(staff_id,
-        (SELECT coalesce(max(staff_id), 0) FROM staff_edits)
-        + row_number() OVER (PARTITION BY staff_id ORDER BY edited_at, edit_id)) AS id
-    FROM sound
-)
+-- The people whose last sound edit is a save.
 SELECT id AS staff_id, national_id, full_name, business_unit, cost_center, job_role, pool_share,
        active_flag, is_new
-FROM numbered
+FROM ${numbered_staff_edits}
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY edited_at DESC, edit_id DESC) = 1
     AND edit_kind = 'save'

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstats.jobs import bonus as jobs
+from floorstats.jobs.forms import apply_absence_edits
 from floorstats.operators import payouts, pools, ranking
 from floorstats.operators.edits import accepted
 from floorstats.operators.productivity import login_activity
 from floorstats.operators.worker_history import moves_by_status
-from floorstats.plans.starting_points import daily_view, productivity_inputs, worker_states
+from floorstats.plans.starting_points import (
+    daily_view,
+    productivity_inputs,
+    state_with_workers,
+    worker_states,
+)
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.state import State
 
@@ -50,6 +56,14 @@ def worker_bonus_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     return payouts.worker_payouts(daily_view(inputs), inputs["shift_schedule"], _pools(inputs))
 
 
+def maintain_absence_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The absence mark on each worker's bonus month after the office has set and cleared them."""
+    inputs = Inputs(spark, data_dir)
+    state = state_with_workers(inputs)
+    apply_absence_edits(state, inputs["absence_edits"])
+    return state.absence_marks.read()
+
+
 def upsert_bonus_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each month's billed pallets with their tier's rate and the resulting pool."""
     state = State.scratch(spark)
@@ -67,12 +81,12 @@ def maintain_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff list after all its edits, with ids given to new people."""
     state = State.scratch(spark)
     jobs.apply_staff_edits(state, Inputs(spark, data_dir)["staff_edits"])
-    return state.staff.read()
+    return state.staff.read().drop("created_at")
 
 
 def upsert_staff_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one evaluation per staff member and month, with its pool and gift frozen."""
-    return _evaluated(Inputs(spark, data_dir)).evaluations.read()
+    return _evaluated(Inputs(spark, data_dir)).evaluations.read().drop("created_at")
 
 
 def cascade_staff_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

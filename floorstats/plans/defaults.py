@@ -13,3 +13,6 @@ PUTAWAY_CHECK = datetime(2025, 4, 16, 0, 0)
 REFRESH_START = date(2025, 3, 1)
 REFRESH_END = date(2025, 12, 31)
 REFRESH_CLOCK = datetime(2025, 4, 11, 2, 30, tzinfo=UTC)
+SECOND_UPLOAD = date(2025, 4, 19)
+SCHEDULE_START = date(2025, 1, 1)
+ROSTER_CLOCK = datetime(2024, 10, 1)

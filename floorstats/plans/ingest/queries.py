@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.clock import wall_clock
 from floorstats.jobs import history, upload
-from floorstats.jobs.initial_load import initial_load
 from floorstats.operators.audits import purge_summary
+from floorstats.operators.snapshots import upload_effect
 from floorstats.plans import defaults
-from floorstats.plans.starting_points import filled_inbox, state_with_history
+from floorstats.plans.starting_points import filled_inbox, loaded_state, state_with_history
 from floorstats.rules import BOX, DEST
-from floorstats.sources.inbox import parse_exports
+from floorstats.sources.inbox import Inbox, parse_exports
 from floorstats.sources.inputs import Inputs
+from floorstats.sources.scratch import scratch_folder
 from floorstats.sources.state import State
 
 
@@ -25,12 +26,33 @@ def run_upload(
     purge_cutoff: date | None = defaults.PURGE_CUTOFF,
 ) -> DataFrame:
     """Run the whole upload on the waiting exports and read each day's result back."""
-    inputs, state = Inputs(spark, data_dir), State.scratch(spark)
-    initial_load(state, inputs, snapshot_through)
+    inputs = Inputs(spark, data_dir)
+    state = loaded_state(inputs, snapshot_through)
     inbox, log = filled_inbox(inputs), inputs["manual_log"]
     return upload.run_upload(spark, inbox.folder, state.folder, log, today, purge_cutoff)
 
 
+def upload_after_purge(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_through: date = defaults.LAST_SCAN_DAY,
+    second_from: date = defaults.SECOND_UPLOAD,
+    today: date = defaults.UPLOAD_DAY,
+    purge_cutoff: date | None = defaults.PURGE_CUTOFF,
+) -> DataFrame:
+    """What a second upload does to each snapshot row if purged days are not spared."""
+    inputs, inbox = Inputs(spark, data_dir), Inbox(spark, scratch_folder(spark, "inbox"))
+    state = loaded_state(inputs, snapshot_through)
+    arguments = (spark, inbox.folder, state.folder, inputs["manual_log"], today, purge_cutoff)
+    is_early = F.col("loaded_at") < wall_clock(second_from)
+    snapshots = []
+    for run_id, is_handed_in in (("first", is_early), ("second", ~is_early)):
+        inbox.hand_in(inputs["export_files"].where(is_handed_in))
+        upload.run_upload(*arguments, spare_purged_days=False, run_id=run_id)
+        snapshots.append(state.daily_snapshot.read())
+    return upload_effect(*snapshots, state.last_additions.read())
+
+
 def read_scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV exports into typed scans, with the reason for every refused line."""
     lines = parse_exports(filled_inbox(Inputs(spark, data_dir)).text())
@@ -42,9 +64,7 @@ def record_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting exports and log who loaded each file and what became of its lines."""
     inputs = Inputs(spark, data_dir)
     state = state_with_history(inputs)
-    intake = upload.append_uploads(state, filled_inbox(inputs))
-    if intake is not None:
-        upload.log_uploads(state, intake)
+    upload.log_uploads(state, upload.append_uploads(state, filled_inbox(inputs)))
     return state.load_log.read()
 
 

@@ -1,22 +1,7 @@
 -- The snapshot and the histories, by day, after the waiting exports were uploaded.
 WITH added AS ${appended_lines},
-span AS (
-    SELECT min(moved_at)::DATE AS first_day, max(moved_at)::DATE AS last_day
-    FROM ${read_scan_exports}
-), recomputed AS (
-    WITH box_moves AS (FROM box_moves UNION ALL BY NAME
-                       SELECT lpn, from_loc, to_loc, username, moved_at FROM added
-                       WHERE kind = 'box'),
-    dest_moves AS (FROM dest_moves UNION ALL BY NAME
-                   SELECT lpn, from_loc, to_loc, username, moved_at FROM added WHERE kind = 'dest')
-    SELECT daily.* FROM ${daily_productivity} AS daily
-    JOIN span ON work_day BETWEEN first_day AND last_day AND work_day <= DATE '2025-04-26'
-), snapshot AS (
-    FROM recomputed
-    UNION ALL
-    FROM ${daily_productivity} ANTI JOIN recomputed USING (username, work_day)
-    WHERE work_day <= DATE '2025-04-15'
-), parts AS (
+snapshot AS ${uploaded_snapshot},
+parts AS (
     SELECT 'snapshot' AS part, work_day, box_moves, dest_moves, total_moves FROM snapshot
     UNION ALL BY NAME
     SELECT 'old' AS part, work_day FROM ${stored_scans} WHERE work_day >= DATE '2024-11-16'

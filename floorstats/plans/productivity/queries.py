@@ -5,12 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstats.functions.days import Days
-from floorstats.jobs import refresh
-from floorstats.operators import credits, productivity, snapshots
+from floorstats.jobs import corrections, refresh
+from floorstats.operators import credits, productivity, schedule, snapshots
 from floorstats.plans import defaults
 from floorstats.plans.starting_points import (
     current_workers,
     daily_view,
+    loaded_state,
     scan_counts,
     view_of_counts,
 )
@@ -57,6 +58,25 @@ def export_daily_detail(
     return refresh.export_detail(daily, scratch_folder(spark, "downloads"), username, day).read()
 
 
+def refresh_after_schedule_change(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = defaults.SCHEDULE_START,
+    today: date = defaults.LAST_SCAN_DAY,
+) -> DataFrame:
+    """Edit the weekday hours, refresh a range, and show which stored rates follow."""
+    inputs = Inputs(spark, data_dir)
+    state = loaded_state(inputs, date.max)
+    corrections.change_schedule(state, inputs["schedule_edits"], start, None, today)
+    return schedule.schedule_effect(
+        state.daily_snapshot.read(),
+        state.weekly_snapshot.read(),
+        inputs["shift_schedule"],
+        state.schedule.read(),
+        Days.between(start, today),
+    )
+
+
 def snapshot_orphans(
     spark: SparkSession,
     data_dir: str,

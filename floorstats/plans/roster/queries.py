@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.measures import MEASURES_AND_TOTAL, WORKER_DAY
 from floorstats.functions.scans import login
+from floorstats.jobs import bonus
 from floorstats.jobs import roster as jobs
+from floorstats.jobs.initial_load import store_roster
 from floorstats.jobs.refresh import backfill
 from floorstats.operators import aliases, crews, roster, worker_history
 from floorstats.operators.lookups import narrowed
 from floorstats.plans import defaults
 from floorstats.plans.starting_points import daily_view, state_with_workers, worker_states
-from floorstats.sources.inputs import Inputs
+from floorstats.sources.inputs import Inputs, stack
 from floorstats.sources.state import State
 
 
@@ -65,6 +67,27 @@ def maintain_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.listed(state.workers.read(), "last_edit_id")
 
 
+def keep_creation_stamps(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = defaults.ROSTER_CLOCK
+) -> DataFrame:
+    """When each stored worker, alias, staff member and evaluation was created, after all edits."""
+    inputs, state = Inputs(spark, data_dir), State.scratch(spark)
+    store_roster(state, inputs, loaded_at)
+    jobs.apply_worker_edits(state, inputs["worker_edits"])
+    bonus.apply_bonus_edits(state, *(inputs[form] for form in bonus.FORMS))
+    keys = {
+        "workers": login(),
+        "aliases": F.col("alias_name"),
+        "staff": F.col("staff_id").cast("string"),
+        "evaluations": F.concat_ws("/", *state.evaluations.key),
+    }
+    keyed = (
+        getattr(state, name).read().withColumns({"table_name": F.lit(name), "row_key": key})
+        for name, key in keys.items()
+    )
+    return stack(*keyed).select("table_name", "row_key", "created_at", "updated_at")
+
+
 def worker_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's versions of status, role, equipment and factor, with validity times."""
     return worker_history.status_history(worker_states(Inputs(spark, data_dir)))
@@ -72,11 +95,13 @@ def worker_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alias table after each active worker's full name was added where it was free."""
-    inputs, state = Inputs(spark, data_dir), State.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    state = state_with_workers(inputs)
     state.aliases.replace(inputs["worker_aliases"])
     added = jobs.add_aliases(state, aliases.full_name_aliases(inputs["workers"]))
     marks = added.select("alias_name", F.lit(True).alias("inserted"))
-    return state.aliases.read().join(marks, "alias_name", "left").fillna({"inserted": False})
+    stored = state.aliases.read().drop("created_at")
+    return stored.join(marks, "alias_name", "left").fillna({"inserted": False})
 
 
 def uncredited_log_names(spark: SparkSession, data_dir: str) -> DataFrame:

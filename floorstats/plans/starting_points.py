@@ -1,10 +1,14 @@
 """Starting points that several queries share."""
 
+import math
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 
 from floorstats.functions.columns import sums
 from floorstats.functions.measures import WORKER_DAY
 from floorstats.jobs.history import append_scans
+from floorstats.jobs.initial_load import initial_load
 from floorstats.operators import worker_history
 from floorstats.operators.credits import pallet_credits, scan_credits
 from floorstats.operators.edits import accepted
@@ -71,6 +75,17 @@ def state_with_workers(inputs: Inputs) -> State:
     return state
 
 
+def loaded_state(inputs: Inputs, through: date) -> State:
+    """A fresh state after the initial load, with snapshots up to a day."""
+    state = State.scratch(inputs.spark)
+    initial_load(state, inputs, through)
+    return state
+
+
+def exports_per_batch(inputs: Inputs, batches: int) -> int:
+    return max(math.ceil(inputs["export_files"].count() / batches), 1)
+
+
 def filled_inbox(inputs: Inputs) -> Inbox:
     """A fresh inbox to which the waiting exports have been handed in as files."""
     inbox = Inbox(inputs.spark, scratch_folder(inputs.spark, "inbox"))

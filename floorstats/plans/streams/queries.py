@@ -1,6 +1,5 @@
 """Each streaming job, fed with the input tables in several batches until it has caught up."""
 
-import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,19 @@ from floorstats.functions.days import Days
 from floorstats.functions.measures import MEASURES_AND_TOTAL, WORKER_DAY
 from floorstats.jobs.initial_load import store_roster
 from floorstats.jobs.refresh import refresh_days
+from floorstats.operators.audits import service_report
 from floorstats.operators.credits import scan_credits
 from floorstats.operators.productivity import worker_days
 from floorstats.operators.roster import listed
 from floorstats.operators.scans import counted_scans
 from floorstats.plans import defaults
-from floorstats.plans.starting_points import filled_inbox, state_with_history, state_with_workers
+from floorstats.plans.starting_points import (
+    exports_per_batch,
+    filled_inbox,
+    loaded_state,
+    state_with_history,
+    state_with_workers,
+)
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.scratch import materialize
 from floorstats.sources.state import State
@@ -26,12 +32,32 @@ from floorstats.streaming.runner import replay, replay_scans
 BATCHES = 3
 
 
+def watch_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = defaults.UPLOAD_DAY,
+    purge_cutoff: date | None = defaults.PURGE_CUTOFF,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Run the unattended upload service, and count per day what it stored, expired and logged."""
+    inputs = Inputs(spark, data_dir)
+    state, inbox = loaded_state(inputs, today), filled_inbox(inputs)
+    read_log, batch_size = state.manual_log.read, exports_per_batch(inputs, batches)
+    ingest.watch_uploads(state, inbox, read_log, today, purge_cutoff, batch_size).catch_up()
+    return service_report(
+        state.daily_snapshot.read(),
+        state.scan_history.read(),
+        state.refused_lines.read(),
+        state.sightings.read(),
+        state.load_log.read(),
+    )
+
+
 def stream_ingest_exports(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Watch an inbox of exports and list the unseen scans that were appended to the histories."""
     inputs = Inputs(spark, data_dir)
     state, inbox = state_with_history(inputs), filled_inbox(inputs)
-    files_per_batch = max(math.ceil(inputs["export_files"].count() / batches), 1)
-    ingest.ingest_exports(state, inbox, files_per_batch).catch_up()
+    ingest.ingest_exports(state, inbox, exports_per_batch(inputs, batches)).catch_up()
     appended = state.scan_history.read().where(F.isnotnull("line_no"))
     scan = ("kind", "lpn", "from_loc", "to_loc", "username", "moved_at")
     return appended.select(*scan, "work_day", "in_shift", "is_valid")

@@ -1,36 +1,56 @@
 """The per-worker daily breakdown as CSV files for download."""
 
+import uuid
 from datetime import date
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from floorstats.functions.measures import WORKER_DAY
+from floorstats.sources.folder import Folder
 from floorstats.sources.state import DETAIL_FIGURES, WORKER_DAY_LABELS
-from floorstats.sources.stored import StoredTable
-
-
-class DetailDownloads(StoredTable):
-    """UTF-8 CSV with headers, one folder per day. A new export takes the last one's place."""
-
-    file_format = "csv"
-    # Quotes are doubled, blanks and line breaks survive, and a null is an empty field.
-    file_options = {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
+
+# Quotes are doubled, blanks and line breaks survive, and a null is an empty field.
+_CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CURRENT = "days"
+
+
+class DetailDownloads:
+    """UTF-8 CSV with headers, where each day is always found at ``days/day=<date>``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{WORKER_DAY_LABELS}, {DETAIL_FIGURES}"
-        super().__init__(spark, path, schema, WORKER_DAY, F.col("work_day"))
+        self.spark = spark
+        self.schema = StructType.fromDDL(f"{WORKER_DAY_LABELS}, {DETAIL_FIGURES}")
+        self._folder = Folder(spark, path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write a whole export aside, then swap it in. The last one moves to ``_superseded``."""
+        export = uuid.uuid4().hex
+        by_day = rows.to(self.schema).selectExpr("*", "work_day AS day").hint("rebalance", "day")
+        writer = by_day.sortWithinPartitions("day", "username").write.partitionBy("day")
+        writer.options(**_CSV_OPTIONS).csv(f"{self._folder.path}/_drafts/{export}")
+        if self._folder.has(_CURRENT):
+            self._folder.make("_superseded")
+            self._folder.rename(_CURRENT, f"_superseded/{export}")
+        self._folder.rename(f"_drafts/{export}", _CURRENT)
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(**_CSV_OPTIONS)
+        return reader.csv(f"{self._folder.path}/{_CURRENT}").select(self.schema.names)
+
+    def folders(self) -> list[str]:
+        return [f"{self._folder.path}/{_CURRENT}/{day}" for day in self._folder.names_in(_CURRENT)]
 
     def folder_of(self, day: date) -> str | None:
         """The folder to download for a day, if the export has that day."""
-        return next(iter(self.folders([day.isoformat()])), None)
+        name = f"{_CURRENT}/day={day}"
+        return f"{self._folder.path}/{name}" if self._folder.has(name) else None

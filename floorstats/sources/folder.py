@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.path).getFileSystem(settings)
@@ -24,11 +25,25 @@ class Folder:
         self._files.mkdirs(self._at(name))
 
     def names_in(self, name: str) -> list[str]:
-        """What a subfolder holds, sorted; nothing if it does not exist."""
+        """What a subfolder holds, sorted and without hidden files; nothing if it does not exist."""
         if not self.has(name):
             return []
-        entries = self._files.listStatus(self._at(name))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # Joined in the JVM, since every call into it takes as long as listing many files.
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
+        listed = as_sequence(to_paths(self._files.listStatus(self._at(name))))
+        paths = listed.mkString("\0").split("\0")
+        names = (path.rpartition("/")[2] for path in paths if path)
+        return sorted(found for found in names if not found.startswith(("_", ".")))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was made by another writer")
+
+    def remove(self, name: str) -> None:
+        """Remove a file or a whole folder. Only for names that the caller has made in this run."""
+        self._files.delete(self._at(name), True)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -39,11 +54,10 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was published by another writer")
+        self.rename(draft, name)

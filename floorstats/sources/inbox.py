@@ -6,6 +6,7 @@ it in and when. Files are read as lines, so that a broken quote spoils one line
 file is split over many tasks.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -33,6 +34,10 @@ _CSV_OPTIONS = {
 }
 # An unknown kind may be any text, so its folder is named by this and its bytes in hexadecimal.
 _HEX = "0x"
+# Spark's CSV parser fails the whole job on a line with over 20,480 fields.
+_SAFE_LENGTH = 20_000
+# One run takes on at most this many uploads, whose numbers become a filter on the listed files.
+MOST_UPLOADS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -76,23 +81,42 @@ class Inbox:
         receipts = uploads.drop("csv_text").write.options(**_RECEIPT_OPTIONS)
         receipts.mode("append").json(self._receipts)
 
-    def receipts(self) -> DataFrame:
-        """One row per upload. Should a receipt come twice, the earlier one stands."""
-        reader = self.spark.read.schema(schemas.RECEIPT).options(**_RECEIPT_OPTIONS)
-        first = F.min(F.struct("loaded_at", "kind", "file_name", "loaded_by")).alias("first")
-        found = reader.json(self._receipts, mode="FAILFAST")
-        return found.groupBy("load_id").agg(first).select("load_id", "first.*")
+    def receipt_stream(self) -> DataFrame:
+        """The lines of receipt files as they arrive."""
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, **file_source(MOST_UPLOADS))
+        return reader.text(self._receipts).select("_metadata.file_path", "value").toDF(*_EVIDENCE)
 
     def text(self) -> DataFrame:
         """The raw lines of all exports; a filter on ``load_id`` skips whole files."""
         return _located(self.spark.read.options(**_TEXT_OPTIONS).text(self._exports))
 
+    def text_of(self, receipts: DataFrame) -> DataFrame:
+        """The raw lines of these uploads and of misnamed files. No other file is opened."""
+        numbers = [str(row.load_id) for row in receipts.select("load_id").take(MOST_UPLOADS + 1)]
+        if len(numbers) > MOST_UPLOADS:
+            raise ValueError(f"over {MOST_UPLOADS} uploads are waiting; load them as a stream")
+        return self.text().where(f"load_id IS NULL OR load_id IN ({', '.join(numbers) or 'NULL'})")
+
     def text_stream(self, files_per_batch: int) -> DataFrame:
         """The raw lines of exports as they arrive."""
         reader = self.spark.readStream.options(**_TEXT_OPTIONS, **file_source(files_per_batch))
         return _located(reader.text(self._exports))
 
 
+def parse_receipts(lines: DataFrame) -> DataFrame:
+    """Typed receipts from their lines; one without a number or a time has a ``reject_reason``."""
+    receipt = F.from_json("text", schemas.RECEIPT, _RECEIPT_OPTIONS).alias("receipt")
+    parsed = lines.where(F.col("text").rlike(r"\S")).select("*", receipt)
+    reason = first_match({"bad_receipt": F.isnull("load_id") | F.isnull("loaded_at")})
+    return parsed.select(*_EVIDENCE, "receipt.*").withColumn("reject_reason", reason)
+
+
+def misnamed_files(text: DataFrame) -> DataFrame:
+    """The files among raw lines whose path names no upload, which ``parse_exports`` passes over."""
+    files = text.where(F.isnull("load_id")).select("file_path").distinct()
+    return files.withColumns({"text": F.lit(""), "reject_reason": F.lit("no_load_id")})
+
+
 def parse_exports(text: DataFrame, layout: ExportLayout = STANDARD_LAYOUT) -> DataFrame:
     """Typed scans from an inbox's raw lines: one row per line but headers and empty lines.
 
@@ -101,7 +125,7 @@ def parse_exports(text: DataFrame, layout: ExportLayout = STANDARD_LAYOUT) -> Da
     however often the result is read.
     """
     place = {"file": F.xxhash64("file_path"), "position": F.monotonically_increasing_id()}
-    lines = spool(_screened(text.withColumns(place), layout))
+    lines = spool(_screened(text.where(F.isnotnull("load_id")).withColumns(place), layout))
 
     # A line's number is its place in its file split plus the lines of the splits before.
     split = ["load_id", "file", "split_start"]
@@ -132,7 +156,7 @@ def _located(text: DataFrame) -> DataFrame:
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
-    ).where(F.isnotnull("load_id"))
+    )
 
 
 def _screened(lines: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -140,7 +164,7 @@ def _screened(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     parsed = _with_fields(lines, layout).withColumn("time", _time(F.col("moved_at"), layout))
     reasons = {
         "kind": ~F.col("kind").isin(*SCAN_KINDS),
-        "field_count": F.isnotnull("misfit"),
+        "field_count": F.isnotnull("misfit") | F.col("too_wide"),
         "missing": ~is_complete(),
         "bad_time": F.isnull("time") | (F.year("time") < 1),
     }
@@ -150,7 +174,7 @@ def _screened(lines: DataFrame, layout: ExportLayout) -> DataFrame:
         parsed.withColumn("reject_reason", first_match(reasons))
         .withColumns({name: F.when(accepted, value) for name, value in values.items()})
         .withColumns({name: F.when(~accepted, F.col(name)) for name in _EVIDENCE})
-        .drop("time", "misfit")
+        .drop("time", "misfit", "too_wide")
     )
 
 
@@ -160,18 +184,29 @@ def _with_fields(lines: DataFrame, layout: ExportLayout) -> DataFrame:
 
     def record(kind: str) -> Column:
         schema = ", ".join(f"`{name}` string" for name in declared[kind])
-        text = F.when(F.col("kind") == kind, F.col("text"))
+        text = F.when((F.col("kind") == kind) & ~F.col("too_wide"), F.col("text"))
         return F.from_csv(text, schema, {**_CSV_OPTIONS, "sep": layout.delimiter})
 
     def value(name: str) -> Column:
         found = (F.col(kind)[name] for kind in SCAN_KINDS if name in declared[kind])
         return F.coalesce(*found, F.lit(None).cast("string"))
 
-    records = lines.withColumns({kind: record(kind) for kind in SCAN_KINDS})
+    measured = lines.withColumn("too_wide", _is_too_wide(F.col("text"), layout))
+    records = measured.withColumns({kind: record(kind) for kind in SCAN_KINDS})
     fields = {name: value(name) for name in (*_FIELDS, "misfit")}
     return records.withColumns(fields).drop(*SCAN_KINDS)
 
 
+def _is_too_wide(line: Column, layout: ExportLayout) -> Column:
+    """Whether a line has very many delimiters that are not within a few properly quoted fields."""
+    delimiter = re.escape(layout.delimiter)
+    one_field = f'(?:"(?:[^"]++|"")*+"|(?!")(?:(?!{delimiter}).)*+)'
+    most = max(map(len, layout.fields.values()))
+    few_fields = rf"(?s)\A{one_field}(?:{delimiter}{one_field}){{0,{most}}}\z"
+    has_many = F.regexp_count(line, F.lit(delimiter)) >= _SAFE_LENGTH
+    return (F.octet_length(line) >= _SAFE_LENGTH) & has_many & ~line.rlike(few_fields)
+
+
 def _time(written: Column, layout: ExportLayout) -> Column:
     """The time if it fits the pattern and the calendar."""
     whole_field = rf"\A(?:{layout.time_pattern})\z"

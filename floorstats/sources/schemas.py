@@ -34,6 +34,9 @@ INPUTS = {
         gift decimal(12,2)""",
     "pool_edits": f"{_EDIT}, bonus_year int, bonus_month int, billed_pallets int",
     "note_edits": f"{_EDIT}, edit_kind string, work_day date, note string, author string",
+    "absence_edits": f"{_EDIT}, username string, bonus_year int, bonus_month int, absent boolean",
+    "schedule_edits": f"""{_EDIT}, edit_kind string, iso_weekday int, shift_hours decimal(4,2),
+        effectiveness decimal(4,2)""",
 }
 FORMS = tuple(table for table in INPUTS if table.endswith("_edits"))
 

@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstats.session import is_local
+from floorstats.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("spools", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only local mode can do without one."""
@@ -40,5 +46,21 @@ def spool(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers skip columns, and Spark knows the true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "spool")
+    if (made := _temporary.get()) is not None:
+        parent, _, name = folder.rpartition("/")
+        made.append((Folder(spark, parent), name))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_spools() -> Iterator[None]:
+    """Remove, at the end of the block, the spools that this thread has made within it."""
+    made = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for parent, name in made:
+            parent.remove(name)

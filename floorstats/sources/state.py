@@ -1,23 +1,29 @@
 """The tables that the jobs keep between runs, all under one state folder."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from floorstats.functions import summaries
 from floorstats.functions.clock import PERIOD
 from floorstats.functions.scans import SCAN_KEY
 from floorstats.sources import schemas
+from floorstats.sources.leftovers import GRACE
 from floorstats.sources.scratch import scratch_folder
-from floorstats.sources.stored import StoredTable, WeeklyTable
+from floorstats.sources.stored import StoredTable, SummaryTable, WeeklyTable
 
 _PERIOD = "bonus_year int, bonus_month int"
 _MEASURES = """box_moves bigint, dest_moves bigint, pallets_out bigint, pallets_in bigint,
     total_moves bigint"""
 _DAILY_RATE = "effective_hours decimal(5,2), moves_per_hour decimal(18,2)"
 _SCAN = f"kind string, {schemas.INPUTS['box_moves']}"
+_CREATED = "created_at timestamp_ntz"
+_LABEL_BUCKETS = 16
 
+PERIOD_NAME = "%d-%02d"
 WORKER_DAY_LABELS = "username string, work_day date, full_name string, job_role string"
 DETAIL_FIGURES = f"""box_moves bigint, dest_moves bigint, pallets_out decimal(18,2),
     pallets_in decimal(18,2), total_moves decimal(18,2), {_DAILY_RATE}"""
@@ -32,26 +38,35 @@ class EditTables:
 
 
 class State:
-    """Names, schemas, keys and partitioning of every stored table."""
+    """Names, schemas, keys and partitioning of every stored table.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Files that this object writes and later replaces are removed once ``grace`` has passed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = GRACE):
         self.spark = spark
         self.folder = str(folder)
+        self._grace = grace
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "State":
         """An empty state in the shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "state"))
 
-    def _table(self, name: str, schema: str, *key: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: str, *key: str, by: Column | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, by, self._grace)
 
     def _by_week(self, name: str, schema: str, *key: str, day: str = "work_day") -> WeeklyTable:
-        return WeeklyTable(self.spark, f"{self.folder}/{name}", schema, key, day)
+        return WeeklyTable(self.spark, f"{self.folder}/{name}", schema, key, day, self._grace)
 
     def _by_period(self, name: str, schema: str, *key: str) -> StoredTable:
-        period = F.format_string("%d-%02d", *PERIOD)
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, (*PERIOD, *key), period)
+        return self._table(name, schema, *PERIOD, *key, by=F.format_string(PERIOD_NAME, *PERIOD))
+
+    def _summary(
+        self, name: str, schema: str, key: str, summary: list[Column], buckets: int = 1
+    ) -> SummaryTable:
+        path = f"{self.folder}/{name}"
+        return SummaryTable(self.spark, path, schema, key, summary, buckets, self._grace)
 
     def tables(self) -> dict[str, StoredTable]:
         """Every table by the name of its folder."""
@@ -94,10 +109,36 @@ class State:
 
     @cached_property
     def refused_lines(self) -> StoredTable:
+        """A malformed line keeps its ``text``, and an expired one its fields."""
         schema = """load_id bigint, line_no bigint, kind string, file_path string, text string,
-            reject_reason string"""
+            reject_reason string, lpn string, product string, product_owner string, to_loc string,
+            from_loc string, moved_at timestamp_ntz, username string, qa_mark string"""
         return self._table("refused_lines", schema, "load_id", "line_no")
 
+    @cached_property
+    def refused_files(self) -> StoredTable:
+        """Exports whose path names no upload, and the ``text`` of receipts that cannot be read."""
+        schema = "file_path string, text string, reject_reason string"
+        return self._table("refused_files", schema, "file_path", "text")
+
+    @cached_property
+    def receipts(self) -> SummaryTable:
+        """One row per upload. Should a receipt come twice, the earlier one stands."""
+        first = summaries.fields_of(F.min, "loaded_at", "kind", "file_name", "loaded_by")
+        return self._summary("receipts", schemas.RECEIPT, "load_id", first)
+
+    @cached_property
+    def last_additions(self) -> StoredTable:
+        """How many scans the latest upload run appended, by login and day."""
+        schema = "username string, work_day date, added_scans bigint"
+        return self._table("last_additions", schema, "username", "work_day")
+
+    @cached_property
+    def manual_log(self) -> WeeklyTable:
+        """The last version taken over. Lines have no key; undated ones lie in the first week."""
+        schema = schemas.INPUTS["manual_log"].replace("pallets int", "pallets decimal(18,2)")
+        return self._by_week("manual_log", schema, day="coalesce(work_day, DATE'0001-01-01')")
+
     @cached_property
     def load_log(self) -> StoredTable:
         schema = f"""{schemas.RECEIPT}, row_count bigint, refused bigint, duplicates bigint,
@@ -106,12 +147,25 @@ class State:
 
     @cached_property
     def workers(self) -> StoredTable:
-        schema = f"{schemas.INPUTS['workers']}, last_edit_id bigint, decision_id bigint"
+        """``created_by`` is the edit that created a row, and null for a loaded or detected one."""
+        schema = f"""{schemas.INPUTS["workers"]}, last_edit_id bigint, decision_id bigint,
+            {_CREATED}, created_by bigint"""
         return self._table("workers", schema, "username")
 
     @cached_property
     def aliases(self) -> StoredTable:
-        return self._table("aliases", schemas.INPUTS["worker_aliases"], "alias_name")
+        schema = f"{schemas.INPUTS['worker_aliases']}, {_CREATED}"
+        return self._table("aliases", schema, "alias_name")
+
+    @cached_property
+    def refused_aliases(self) -> StoredTable:
+        schema = f"edit_id bigint, {schemas.INPUTS['worker_aliases']}, reject_reason string"
+        return self._table("refused_aliases", schema, "edit_id")
+
+    @cached_property
+    def absence_marks(self) -> StoredTable:
+        schema = f"username string, {_PERIOD}, absent boolean, updated_at timestamp_ntz"
+        return self._table("absence_marks", schema, "username", *PERIOD)
 
     @cached_property
     def schedule(self) -> StoredTable:
@@ -143,7 +197,8 @@ class State:
 
     @cached_property
     def staff(self) -> StoredTable:
-        return self._table("staff", f"{schemas.STAFF_MEMBER}, is_new boolean", "staff_id")
+        schema = f"{schemas.STAFF_MEMBER}, is_new boolean, {_CREATED}"
+        return self._table("staff", schema, "staff_id")
 
     @cached_property
     def pools(self) -> StoredTable:
@@ -155,27 +210,27 @@ class State:
     def evaluations(self) -> StoredTable:
         schema = f"""staff_id bigint, {_PERIOD}, compliance decimal(3,2), deduction decimal(12,2),
             gift_eligible boolean, gift_applied decimal(12,2), pool_applied decimal(18,2),
-            updated_at timestamp_ntz"""
+            updated_at timestamp_ntz, {_CREATED}"""
         return self._table("evaluations", schema, "staff_id", *PERIOD)
 
     @cached_property
     def ranking(self) -> StoredTable:
         schema = f"""{_PERIOD}, username string, full_name string, job_role string, days bigint,
-            {_MEASURES}, bonus_rank bigint"""
+            {_MEASURES}, bonus_rank bigint, run_no int"""
         return self._by_period("ranking", schema, "username")
 
     @cached_property
     def staff_sheet(self) -> StoredTable:
         schema = f"""staff_id bigint, {_PERIOD}, full_name string, cost_center string,
             pool_share decimal(7,6), evaluated boolean, pool decimal(18,2), compliance decimal(3,2),
-            deduction decimal(12,2), gift decimal(12,2), payout decimal(18,2)"""
+            deduction decimal(12,2), gift decimal(12,2), payout decimal(18,2), run_no int"""
         return self._by_period("staff_sheet", schema, "staff_id")
 
     @cached_property
-    def sightings(self) -> StoredTable:
+    def sightings(self) -> SummaryTable:
         schema = """username string, seen_in_box boolean, seen_in_dest boolean,
             first_scan_at timestamp_ntz, last_scan_at timestamp_ntz"""
-        return self._table("sightings", schema, "username")
+        return self._summary("sightings", schema, "username", summaries.all_sightings())
 
     @cached_property
     def counted_keys(self) -> WeeklyTable:
@@ -193,7 +248,7 @@ class State:
     def log_mentions(self) -> WeeklyTable:
         """What each micro-batch of the manual log credited to each typed name and day."""
         schema = """work_day date, batch_id bigint, name string, credits bigint,
-            pallets_out bigint, pallets_in bigint"""
+            pallets_out decimal(22,2), pallets_in decimal(22,2)"""
         return self._by_week("log_mentions", schema, "work_day", "batch_id", "name")
 
     @cached_property
@@ -203,16 +258,18 @@ class State:
         return self._by_week("credited_days", schema, "username", "work_day")
 
     @cached_property
-    def label_positions(self) -> WeeklyTable:
+    def label_positions(self) -> SummaryTable:
         schema = """lpn string, loc string, moved_at timestamp_ntz, kind string, username string,
             first_seen_at timestamp_ntz, scan_id bigint"""
-        return self._by_week("label_positions", schema, "lpn", day="moved_at")
+        latest = summaries.latest_position()
+        return self._summary("label_positions", schema, "lpn", latest, _LABEL_BUCKETS)
 
     @cached_property
-    def label_receipts(self) -> StoredTable:
-        """Each label's earliest box scan in each micro-batch."""
+    def label_receipts(self) -> SummaryTable:
+        """Each label's earliest box scan."""
         schema = "lpn string, received_at timestamp_ntz, scan_id bigint, receiver string"
-        return self._table("label_receipts", schema, "lpn")
+        earliest = summaries.earliest_receipt()
+        return self._summary("label_receipts", schema, "lpn", earliest, _LABEL_BUCKETS)
 
     @cached_property
     def label_move_days(self) -> WeeklyTable:
@@ -221,6 +278,9 @@ class State:
         return self._by_week("label_move_days", schema, "work_day", "lpn")
 
     @cached_property
-    def putaway_alerts(self) -> WeeklyTable:
-        schema = "lpn string, received_at timestamp_ntz, due_at timestamp_ntz, receiver string"
-        return self._by_week("putaway_alerts", schema, "lpn", day="received_at")
+    def putaway_alerts(self) -> SummaryTable:
+        """Each label's latest alert. One that was withdrawn has no ``due_at``."""
+        schema = """lpn string, received_at timestamp_ntz, due_at timestamp_ntz, receiver string,
+            revision bigint"""
+        latest = summaries.fields_of(F.max, "revision", "received_at", "due_at", "receiver")
+        return self._summary("putaway_alerts", schema, "lpn", latest, _LABEL_BUCKETS)

@@ -3,15 +3,16 @@
 Spark cannot update Parquet in place, and an overwrite that stops halfway leaves a mix of old and
 new rows. So every change is written to a fresh folder under ``data/``, and then one small file
 under ``versions/`` lists the folders that now make up each partition. Untouched partitions are
-not rewritten, a DataFrame keeps reading the version it started from, and no file is ever deleted.
-Each table takes one writer at a time.
+not rewritten, and a DataFrame keeps reading the version it started from. What a run has written
+and then replaced is removed after a grace period. Each table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,16 @@ from pyspark.sql.types import StructType
 from floorstats.functions.clock import week_start
 from floorstats.functions.days import Days
 from floorstats.sources.folder import Folder
+from floorstats.sources.leftovers import GRACE, Leftovers
 from floorstats.sources.scratch import materialize
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
+_VERSIONS_PER_FOLDER = 250
+
+# When appends have given a partition this many folders of one tier, they become one of the next.
+# A row is thus rewritten, and a partition spread, only with the logarithm of the appends.
+TIER_SIZE = 10
 
 
 @dataclass(frozen=True)
@@ -34,15 +41,30 @@ class _Version:
 
     @property
     def file_name(self) -> str:
-        return f"versions/{self.number:012d}.json"
+        first = self.number - self.number % _VERSIONS_PER_FOLDER
+        return f"versions/from-{first:012d}/{self.number:012d}.json"
+
+    @property
+    def used_names(self) -> set[str]:
+        return {self.file_name}.union(*self.partitions.values())
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            folder
+            for name, folders in sorted(self.partitions.items())
+            if partitions is None or name in partitions
+            for folder in folders
+        ]
+
+
+def _tier(folder: str) -> int:
+    """How often a folder's rows have been compacted; a change is named ``<id>+<tier>``."""
+    return int(folder.split("/")[1].partition("+")[2] or 0)
 
 
 class StoredTable:
     """A table with a declared schema and key, optionally partitioned by an expression."""
 
-    file_format = "parquet"
-    file_options: Mapping[str, str] = {}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -50,14 +72,20 @@ class StoredTable:
         schema: str,
         key: Sequence[str],
         partition: Column | None = None,
+        grace: timedelta = GRACE,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._partition = partition
         self._folder = Folder(spark, path)
+        self._leftovers = Leftovers(self._folder, grace)
         self.path = self._folder.path
 
+    def version(self) -> int:
+        """A number that grows with every change."""
+        return self._current().number
+
     def partitions(self) -> list[str]:
         return sorted(self._current().partitions)
 
@@ -67,34 +95,27 @@ class StoredTable:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """Where the current files of some or all partitions lie."""
-        return [
-            f"{self.path}/{folder}"
-            for name, folders in sorted(self._current().partitions.items())
-            if partitions is None or name in partitions
-            for folder in folders
-        ]
+        return [f"{self.path}/{folder}" for folder in self._current().folders(partitions)]
 
     def superseded_paths(self) -> list[str]:
         """What the current version does not use; safe to clear while no job is running."""
-        written = [
-            f"data/{change}/{name}"
-            for change in self._folder.names_in("data")
-            for name in self._partition_folders(f"data/{change}")
-        ]
-        versions = [f"versions/{name}" for name in self._folder.names_in("versions")]
-        current = self._current()
-        used = {current.file_name}.union(*current.partitions.values())
-        return [f"{self.path}/{name}" for name in written + versions if name not in used]
+        used = self._current().used_names
+        names = (
+            f"{top}/{folder}/{name}"
+            for top in ("data", "versions")
+            for folder in self._folder.names_in(top)
+            for name in self._folder.names_in(f"{top}/{folder}")
+        )
+        return [f"{self.path}/{name}" for name in names if name not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        folders = self.folders(partitions)
-        if not folders:
-            return self._conform(self.spark.range(0).select()).limit(0)
-        reader = self.spark.read.format(self.file_format).options(**self.file_options)
-        return reader.schema(self.schema).load(folders)
+        return self._read(self._current().folders(partitions))
 
-    def append(self, rows: DataFrame) -> None:
-        self.replace(rows, partitions=())
+    def append(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
+        self.replace(rows, (), properties)
+        while tiers := self._full_tiers():
+            tier, folders = min(tiers.items())
+            self._commit(self._current(), self._read(folders), folders, tier=tier + 1)
 
     def replace(
         self,
@@ -104,15 +125,11 @@ class StoredTable:
     ) -> None:
         """In one step, drop the named partitions (by default all) and add the rows."""
         current = self._current()
-        kept = {
-            name: folders
-            for name, folders in current.partitions.items()
-            if partitions is not None and name not in partitions
-        }
-        for name, folder in self._write(rows).items():
-            kept[name] = [*kept.get(name, []), folder]
-        version = _Version(current.number + 1, kept, {**current.properties, **(properties or {})})
-        self._folder.publish_text(version.file_name, json.dumps(asdict(version)))
+        self._commit(current, rows, current.folders(partitions), properties)
+
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        """Publish facts without touching the rows. An empty value withdraws its fact."""
+        self._commit(self._current(), None, (), properties)
 
     def merge(self, rows: DataFrame, touched: DataFrame) -> None:
         """Make ``rows`` the only rows for the keys in ``touched``, which deletes the others.
@@ -132,16 +149,13 @@ class StoredTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
-        # An anti join must shuffle or broadcast its right side, so that is cut down first.
-        held = self.read(self._partitions_holding(rows)).join(rows, self.key, "left_semi")
-        self.append(rows.join(held, self.key, "left_anti"))
+        if partitions := self._partitions_holding(rows):
+            # An anti join must shuffle or broadcast its right side, so that is cut down first.
+            held = self.read(partitions).join(rows, self.key, "left_semi")
+            rows = rows.join(held, self.key, "left_anti")
+        self.append(rows)
 
-    def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold rows, which are read twice, into the table by an aggregate per key."""
-        partitions = self._partitions_holding(rows)
-        self.replace(combine(self.read(partitions).unionByName(rows)), partitions)
-
-    def compact(self, most_folders: int = 20) -> None:
+    def compact(self, most_folders: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more folders than that."""
         partitions = self._current().partitions
         spread = [name for name, folders in partitions.items() if len(folders) > most_folders]
@@ -153,22 +167,59 @@ class StoredTable:
         return self.partitions()
 
     def _current(self) -> _Version:
-        names = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{names[-1]}")))
+        for folder in reversed(self._folder.names_in("versions")):
+            for name in reversed(self._folder.names_in(f"versions/{folder}")):
+                if name.endswith(".json"):
+                    text = self._folder.read_text(f"versions/{folder}/{name}")
+                    return _Version(**json.loads(text))
+        return _Version()
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._conform(self.spark.range(0).select()).limit(0)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _full_tiers(self) -> dict[int, list[str]]:
+        full: dict[int, list[str]] = {}
+        for folders in self._current().partitions.values():
+            sizes = Counter(map(_tier, folders))
+            for folder in folders:
+                if sizes[_tier(folder)] >= TIER_SIZE:
+                    full.setdefault(_tier(folder), []).append(folder)
+        return full
+
+    def _commit(
+        self,
+        current: _Version,
+        rows: DataFrame | None,
+        dropped: Collection[str],
+        properties: Mapping[str, str] | None = None,
+        tier: int = 0,
+    ) -> None:
+        """Publish a version with the rows in place of some folders, unless nothing would change."""
+        written, dropped = {} if rows is None else self._write(rows, tier), set(dropped)
+        partitions: dict[str, list[str]] = {}
+        for name, folders in (*current.partitions.items(), *written.items()):
+            if kept := [folder for folder in folders if folder not in dropped]:
+                partitions.setdefault(name, []).extend(kept)
+        stated = {**current.properties, **(properties or {})}
+        facts = {key: value for key, value in stated.items() if value}
+        if (partitions, facts) == (current.partitions, current.properties):
+            self._leftovers.retire(())
+            return
+        version = _Version(current.number + 1, partitions, facts)
+        self._folder.publish_text(version.file_name, json.dumps(asdict(version)))
+        self._leftovers.made([version.file_name])
+        self._leftovers.retire(current.used_names - version.used_names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns and types, with nulls for a column that the rows lack."""
         return rows.to(self.schema)
 
-    def _partition_folders(self, change: str) -> list[str]:
-        names = self._folder.names_in(change)
-        return [name for name in names if name.startswith(f"{_PARTITION}=")]
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, tier: int) -> dict[str, list[str]]:
         """Write the rows to a fresh folder and return the subfolder of each partition."""
-        change = f"data/{uuid.uuid4().hex}"
+        change = f"data/{uuid.uuid4().hex}+{tier}"
         rows = self._conform(rows)
         if self._partition is None:
             rows = rows.withColumn(_PARTITION, F.lit(_WHOLE_TABLE))
@@ -176,37 +227,92 @@ class StoredTable:
             # Rebalancing merges small partitions and spreads a large one over many tasks.
             rows = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
             rows = rows.sortWithinPartitions(_PARTITION, *self.key)
-        writer = rows.write.format(self.file_format).options(**self.file_options)
-        writer.partitionBy(_PARTITION).save(f"{self.path}/{change}")
-        return {
-            name.removeprefix(f"{_PARTITION}="): f"{change}/{name}"
-            for name in self._partition_folders(change)
-        }
+        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{change}")
+        names = self._folder.names_in(change)
+        if names:
+            self._leftovers.made((f"{change}/{name}" for name in names), parent=change)
+        else:
+            self._folder.remove(change)
+        return {name.removeprefix(f"{_PARTITION}="): [f"{change}/{name}"] for name in names}
 
 
 class WeeklyTable(StoredTable):
-    """A table that grows with time, partitioned by the week of a date or timestamp column."""
+    """A table that grows with time, partitioned by the week of a date or timestamp.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], day: str):
-        super().__init__(spark, path, schema, key, week_start(F.col(day).cast("date")))
+    ``day`` is a column or an SQL expression, and must never be null.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        day: str,
+        grace: timedelta = GRACE,
+    ):
+        super().__init__(spark, path, schema, key, week_start(F.expr(day).cast("date")), grace)
         self.day = day
 
+    def days_in(self, rows: DataFrame) -> Days:
+        return Days.found_in(rows, F.expr(self.day))
+
+    def on(self, days: Days) -> Column:
+        return days.cover(self.day)
+
     def weeks_touching(self, days: Days) -> list[str]:
         weeks = days.whole_weeks()
         return [name for name in self.partitions() if date.fromisoformat(name) in weeks]
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of these days, without opening the files of other weeks."""
-        return self.read(self.weeks_touching(days)).where(days.cover(self.day))
+        return self.read(self.weeks_touching(days)).where(self.on(days))
 
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Days, properties: Mapping[str, str] | None = None
+    ) -> None:
         """Make ``rows`` the only rows of these days."""
         weeks = self.weeks_touching(days)
-        other_days = self.read(weeks).where(~days.cover(self.day))
-        self.replace(other_days.unionByName(self._conform(rows)), weeks)
+        other_days = self.read(weeks).where(~self.on(days))
+        self.replace(other_days.unionByName(self._conform(rows)), weeks, properties)
 
     def _partitions_holding(self, keys: DataFrame) -> list[str]:
         if not self.partitions():
             return []
         dated = keys if self.day in self.key else self.read().join(keys, self.key, "left_semi")
-        return self.weeks_touching(Days.found_in(dated, self.day))
+        return self.weeks_touching(self.days_in(dated))
+
+
+class SummaryTable(StoredTable):
+    """One row per key, kept by appending partial rows that ``summary`` combines on reading.
+
+    A change thus costs as much as its own rows. Keys are dealt into buckets by a hash, each of
+    which is compacted on its own, and a lookup opens only the buckets of its keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        summary: Sequence[Column],
+        buckets: int,
+        grace: timedelta = GRACE,
+    ):
+        super().__init__(spark, path, schema, [key], F.pmod(F.xxhash64(key), buckets), grace)
+        self._summary = summary
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of these keys, which are read twice."""
+        partial = super()._read(self._current().folders(self._partitions_holding(keys)))
+        return self._combined(partial.join(keys, self.key, "left_semi"))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self._combined(super()._read(folders))
+
+    def _combined(self, partial: DataFrame) -> DataFrame:
+        return partial.groupBy(self.key).agg(*self._summary).select(self.schema.names)
+
+    def _partitions_holding(self, keys: DataFrame) -> list[str]:
+        return [str(bucket) for (bucket,) in keys.select(self._partition).distinct().collect()]

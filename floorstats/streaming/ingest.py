@@ -1,13 +1,19 @@
-"""Appending scanner exports to the histories as they arrive."""
+"""Loading scanner exports as they arrive."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from floorstats.functions.clock import local_today
 from floorstats.functions.days import Days
-from floorstats.jobs.upload import load_lines
+from floorstats.jobs import refresh, upload
+from floorstats.jobs.history import purge_history, purged_before
+from floorstats.jobs.roster import track_logins
+from floorstats.operators.edits import accepted
 from floorstats.rules import RULES, Rules
-from floorstats.sources.inbox import STANDARD_LAYOUT, ExportLayout, Inbox, parse_exports
+from floorstats.sources.inbox import STANDARD_LAYOUT, ExportLayout, Inbox
 from floorstats.sources.state import State
 from floorstats.streaming.runner import StreamJob
 
@@ -16,19 +22,60 @@ def ingest_exports(
     state: State,
     inbox: Inbox,
     files_per_batch: int = 1_000,
-    after_batch: Callable[[Days], object] | None = None,
     layout: ExportLayout = STANDARD_LAYOUT,
     rules: Rules = RULES,
 ) -> StreamJob:
-    """Watch an inbox, quarantine refused lines, and append every scan not stored yet.
+    """Watch an inbox, quarantine what cannot be stored, and append every scan not stored yet."""
 
-    ``after_batch`` is given each batch's days, to refresh them, and again if the batch is replayed.
+    def apply_batch(text: DataFrame, _batch_id: int) -> None:
+        receipts = upload.unlogged_receipts(state, inbox)
+        upload.load_text(state, text, receipts, purged_before(state), layout, rules)
+
+    source = inbox.text_stream(files_per_batch)
+    return StreamJob(source, apply_batch, state.stream_checkpoint("ingest_exports"))
+
+
+def watch_uploads(
+    state: State,
+    inbox: Inbox,
+    read_log: Callable[[], DataFrame],
+    today: date | None = None,
+    purge_cutoff: date | None = None,
+    files_per_batch: int = 1_000,
+    layout: ExportLayout = STANDARD_LAYOUT,
+    rules: Rules = RULES,
+) -> StreamJob:
+    """All that an upload does, unattended: append, refresh, register new logins, log and purge.
+
+    Lines before ``purge_cutoff`` are quarantined as ``expired``. Without a fixed ``today`` the
+    warehouse clock decides. An upload is logged with its batch; one whose file has no line, or
+    whose receipt comes later, is logged once the stream has caught up.
     """
 
+    def load(text: DataFrame, receipts: DataFrame) -> upload.Intake:
+        horizon = max(filter(None, (purge_cutoff, purged_before(state))), default=None)
+        intake = upload.load_text(state, text, receipts, horizon, layout, rules)
+        refresh_snapshots(intake.days)
+        track_logins(state, accepted(intake.lines))
+        return intake
+
+    def refresh_snapshots(days: Days) -> None:
+        now = datetime.now(UTC)
+        last_day = today or local_today(now, rules)
+        refresh.refresh_when_due(state, read_log(), days, last_day, now, rules)
+
     def apply_batch(text: DataFrame, _batch_id: int) -> None:
-        days = load_lines(state, parse_exports(text, layout), inbox.receipts(), rules)
-        if after_batch is not None:
-            after_batch(days)
+        intake = load(text, upload.unlogged_receipts(state, inbox))
+        in_batch = intake.receipts.join(text.select("load_id").distinct(), "load_id")
+        upload.log_uploads(state, replace(intake, receipts=in_batch))
+
+    def upkeep() -> None:
+        receipts = upload.unlogged_receipts(state, inbox)
+        if not receipts.isEmpty():
+            upload.log_uploads(state, load(inbox.text_of(receipts), receipts))
+        refresh_snapshots(Days())
+        refresh.drop_inactive_workers(state)
+        purge_history(state, purge_cutoff)
 
     source = inbox.text_stream(files_per_batch)
-    return StreamJob(source, apply_batch, state.stream_checkpoint("ingest_exports"))
+    return StreamJob(source, apply_batch, state.stream_checkpoint("watch_uploads"), upkeep)

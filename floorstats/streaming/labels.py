@@ -10,7 +10,7 @@ from floorstats.functions.days import Days, rows_per_day
 from floorstats.operators import tracking
 from floorstats.operators.lookups import narrowed
 from floorstats.rules import RULES, Rules
-from floorstats.sources.scratch import materialize
+from floorstats.sources.scratch import spool
 from floorstats.sources.state import State
 from floorstats.streaming.runner import StreamJob
 
@@ -19,8 +19,7 @@ def track_positions(state: State, scans: DataFrame) -> StreamJob:
     """Keep one row per label with its latest location."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        latest = materialize(tracking.positions(batch))
-        state.label_positions.accumulate(latest, tracking.merge_positions)
+        state.label_positions.append(tracking.positions(batch))
 
     return StreamJob(scans, apply_batch, state.stream_checkpoint("label_positions"))
 
@@ -39,17 +38,17 @@ def watch_putaways(
         state.label_receipts.append(tracking.receipts(batch))
         state.label_move_days.append(tracking.move_days(batch, rules))
 
-        mentioned = batch.select("lpn").distinct()
-        theirs = state.label_receipts.read().join(mentioned, "lpn", "left_semi")
-        received = materialize(tracking.merge_receipts(theirs))
+        received = spool(state.label_receipts.read_keys(batch.select("lpn").distinct()))
         per_day = rows_per_day(received, "received_at")
         nearby = state.label_move_days.read_days(Days.of(per_day).extended(allowed_days))
         moved = narrowed(nearby, received, ["lpn"], size=sum(per_day.values()))
-        state.putaway_alerts.merge(tracking.unserved(received, moved, allowed_days), received)
+        alerts, due = state.putaway_alerts, tracking.unserved(received, moved, allowed_days)
+        changed = tracking.changed_alerts(alerts.read_keys(received), due)
+        alerts.append(changed.withColumn("revision", F.lit(alerts.version())))
 
     return StreamJob(scans, apply_batch, state.stream_checkpoint("putaway_alerts"))
 
 
 def overdue_putaways(state: State, now: datetime) -> DataFrame:
     """The alerts that are due by the warehouse clock. Time alone makes one due, not a new scan."""
-    return state.putaway_alerts.read().where(F.col("due_at") < wall_clock(now))
+    return state.putaway_alerts.read().where(F.col("due_at") < wall_clock(now)).drop("revision")

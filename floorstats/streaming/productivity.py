@@ -1,7 +1,7 @@
 """Keeping productivity figures current as scans and log lines arrive.
 
-A batch only says which days are stale. Those are then recomputed from the stored rows, never
-incremented, so a repeated scan or a replayed batch cannot be counted twice.
+A batch only says which worker days or hours are stale. Those are then recomputed from the stored
+rows, never incremented, so a repeated scan or a replayed batch cannot be counted twice.
 """
 
 from collections.abc import Callable
@@ -10,17 +10,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorstats.functions.clock import local_today
+from floorstats.functions.clock import hour_start, local_today
 from floorstats.functions.days import Days
+from floorstats.functions.measures import WORKER_DAY, whole_moves
 from floorstats.functions.scans import SCAN_KEY, is_complete, is_valid_move, move_day
 from floorstats.jobs.history import load_scans, possible_copies
-from floorstats.jobs.refresh import history_credits, refresh_days
-from floorstats.operators.credits import PALLET_TOTALS, mention_totals, resolve_names
+from floorstats.jobs.refresh import history_credits, refresh_when_due
+from floorstats.operators.credits import PALLET_TOTALS, mention_totals, resolve_names, scan_credits
+from floorstats.operators.lookups import narrowed
 from floorstats.operators.productivity import dated, rate_days, worker_days
 from floorstats.operators.scans import valid_scans
 from floorstats.operators.workload import hourly_throughput
 from floorstats.rules import RULES, Rules
-from floorstats.sources.scratch import materialize
+from floorstats.sources.scratch import spool
 from floorstats.sources.state import State
 from floorstats.streaming.runner import StreamJob
 
@@ -32,25 +34,38 @@ def refresh_productivity(
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     rules: Rules = RULES,
 ) -> StreamJob:
-    """Store new scans, and refresh their days and weeks in the snapshots, up to today."""
+    """Store new scans, and refresh their worker days and weeks in the snapshots.
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    A day after today is refreshed when it has come.
+    """
+
+    def refresh(days: Days, touched: DataFrame | None = None) -> None:
         now = clock()
-        days = load_scans(state, batch, rules).clip(end=local_today(now, rules))
-        refresh_days(state, log, days, now, rules)
+        refresh_when_due(state, log, days, local_today(now, rules), now, rules, touched)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        # The rows that the history took from this batch, be it now or before a stop.
+        stored = state.scan_history.read_days(load_scans(state, batch, rules))
+        appended = narrowed(stored.where("in_shift AND is_valid"), batch, ["kind", "scan_id"])
+        touched = spool(scan_credits(appended).select(*WORKER_DAY).distinct())
+        refresh(Days.found_in(touched, "work_day"), touched)
 
-    return StreamJob(scans, apply_batch, state.stream_checkpoint("refresh_productivity"))
+    checkpoint = state.stream_checkpoint("refresh_productivity")
+    return StreamJob(scans, apply_batch, checkpoint, upkeep=lambda: refresh(Days()))
 
 
 def count_hourly_throughput(state: State, scans: DataFrame, rules: Rules = RULES) -> StreamJob:
-    """Remember new valid scans, and recount the moves and logins of their days' clock hours."""
+    """Remember new valid scans, and recount the moves and logins of their clock hours."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        seen = state.counted_keys
-        days, copies = possible_copies(seen, batch.where(is_complete() & is_valid_move(rules)))
+        seen, valid = state.counted_keys, batch.where(is_complete() & is_valid_move(rules))
+        days, copies = possible_copies(seen, valid)
         unseen = valid_scans(batch, rules).join(copies, list(SCAN_KEY), "left_anti")
         seen.append(unseen.withColumn("work_day", move_day()))
-        state.hourly_throughput.replace_days(hourly_throughput(seen.read_days(days)), days)
+        hours = spool(valid.select(hour_start("moved_at").alias("moved_at")).distinct())
+        counted = hourly_throughput(narrowed(seen.read_days(days), hours, [hour_start("moved_at")]))
+        touched = hours.toDF("hour_start")
+        state.hourly_throughput.merge(counted.join(touched, "hour_start", "left_semi"), touched)
 
     return StreamJob(scans, apply_batch, state.stream_checkpoint("hourly_throughput"))
 
@@ -65,14 +80,16 @@ def recalculate_logged_days(
     """
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        totals = materialize(mention_totals(dated(lines), rules))
-        days = Days.found_in(totals, "work_day")
+        totals, aliases = spool(mention_totals(dated(lines), rules)), state.aliases.read()
+        touched = spool(resolve_names(totals, aliases, ()).select(*WORKER_DAY).distinct())
+        days, size = Days.found_in(touched, "work_day"), touched.count()
         state.log_mentions.insert_missing(totals.withColumn("batch_id", F.lit(batch_id)))
         so_far = state.log_mentions.read_days(days).drop("batch_id")
-        logged = resolve_names(so_far, state.aliases.read(), PALLET_TOTALS)
         moves = history_credits(state, days) if scanned is None else scanned
-        credited = worker_days(moves.where(days.cover("work_day")), logged).where("credits > 0")
+        credits = moves.where(days.cover("work_day")), resolve_names(so_far, aliases, PALLET_TOTALS)
+        summed = worker_days(*(narrowed(part, touched, WORKER_DAY, size) for part in credits))
+        credited = summed.join(touched, list(WORKER_DAY), "left_semi")
         rated = rate_days(credited, state.workers.read(), state.schedule.read(), keep=["credits"])
-        state.credited_days.replace_days(rated, days)
+        state.credited_days.merge(rated.withColumns(whole_moves()), touched)
 
     return StreamJob(log, apply_batch, state.stream_checkpoint("logged_days"))

@@ -2,24 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from floorstats.jobs.roster import apply_worker_edits, register_pending
-from floorstats.operators.roster import merge_sightings, seen_logins, unknown_logins
-from floorstats.sources.scratch import materialize
+from floorstats.jobs.roster import apply_worker_edits, track_logins
 from floorstats.sources.state import State
 from floorstats.streaming.runner import StreamJob
 
 
 def detect_pending(state: State, scans: DataFrame) -> StreamJob:
-    """Register each unknown login at its first scan, and keep track of when it is seen.
-
-    Sightings are stored first, since they are how a login stays tracked once it is registered.
-    """
+    """Register each unknown login at its first scan, and keep track of when it is seen."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        known_before = state.workers.read().join(state.sightings.read(), "username", "left_anti")
-        tracked = materialize(unknown_logins(seen_logins(batch), known_before))
-        state.sightings.accumulate(tracked, merge_sightings)
-        register_pending(state, tracked)
+        track_logins(state, batch)
 
     return StreamJob(scans, apply_batch, state.stream_checkpoint("detect_pending"))
 

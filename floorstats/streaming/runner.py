@@ -1,6 +1,7 @@
 """Starting streaming jobs, and replaying stored rows as a stream."""
 
 import math
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -10,28 +11,45 @@ from pyspark.sql.streaming import StreamingQuery
 from floorstats.rules import SCAN_KINDS
 from floorstats.sources import schemas
 from floorstats.sources.inputs import Inputs, combine_scans, file_source
-from floorstats.sources.scratch import scratch_folder
+from floorstats.sources.scratch import scratch_folder, temporary_spools
 
 _FILES_PER_REPLAYED_BATCH = 4
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its micro-batches, and where to record progress."""
+    """A stream, what to do with each of its micro-batches, and where to record progress.
+
+    ``upkeep`` is the work that falls due without any new input, such as a day's arrival.
+    """
 
     source: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     checkpoint: str
+    upkeep: Callable[[], None] = lambda: None
 
     def start(self, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
-        """Start or resume in the background, by default looking for new input every minute."""
-        writer = self.source.writeStream.foreachBatch(self.apply_batch)
+        """Start or resume the stream alone in the background, by default polling every minute."""
+
+        def apply_and_clear(batch: DataFrame, batch_id: int) -> None:
+            with temporary_spools():
+                self.apply_batch(batch, batch_id)
+
+        writer = self.source.writeStream.foreachBatch(apply_and_clear)
         writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> None:
-        """Work through all input that has arrived since the last run, then stop."""
+        """Work through all input that has arrived since the last run, do the upkeep, and stop."""
         self.start({"availableNow": True}).awaitTermination()
+        with temporary_spools():
+            self.upkeep()
+
+    def keep_up(self, pause_seconds: float = 60) -> None:
+        """Catch up again and again, until the process is stopped."""
+        while True:
+            self.catch_up()
+            time.sleep(pause_seconds)
 
 
 def table_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:

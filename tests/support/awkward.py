@@ -100,6 +100,8 @@ class _Generator:
             "evaluation_edits": self.edits(250, self.evaluation_edit),
             "pool_edits": self.edits(30, self.pool_edit),
             "note_edits": self.edits(150, self.note_edit),
+            "absence_edits": self.edits(120, self.absence_edit),
+            "schedule_edits": self.edits(25, self.schedule_edit),
         }
 
     def repeated(self, rows: list[dict]) -> list[dict]:
@@ -256,3 +258,15 @@ class _Generator:
             "note": self.pick(*FULL_NAMES),
             "author": self.pick("lead", None),
         }
+
+    def absence_edit(self) -> dict:
+        marks = {"username": self.pick(*LOGINS), "absent": self.pick(True, False, None)}
+        return self.period() | marks
+
+    def schedule_edit(self) -> dict:
+        return {
+            "edit_kind": self.edit_kind(),
+            "iso_weekday": self.pick(*range(9), None),
+            "shift_hours": self.pick("8.50", "7.00", "99.99", "0.00", "-1.00", None),
+            "effectiveness": self.pick("0.40", "1.00", "10.01", None),
+        }

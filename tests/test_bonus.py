@@ -4,11 +4,13 @@ import math
 from collections import defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
+from functools import partial
 
 from floorstats.jobs import bonus
 from floorstats.plans.bonus.queries import worker_bonus_payout
 from floorstats.plans.starting_points import daily_view
-from tests.support.duck import STATEMENTS, connection
+from floorstats.sources.inputs import Inputs
+from tests.support.duck import STATEMENTS, assert_same, connection
 from tests.support.stops import run_with_stops
 from tests.support.tables import frame, rows_of
 
@@ -62,6 +64,49 @@ def test_a_delete_takes_earlier_evaluations_along_for_good(spark, state):
     assert refused == [(4, "staff_deleted_since"), (5, "unknown_staff"), (6, "bad_month")]
 
 
+def test_a_delete_removes_exactly_the_evaluations_that_it_lists(spark, state):
+    edits = frame(spark, "evaluation_edits", [evaluation(1, 2, 1), evaluation(2, 9, 1, month=2)])
+    bonus.apply_evaluation_edits(state, edits, check_staff=False)
+    bonus.apply_staff_edits(state, frame(spark, "staff_edits", [staff_edit(1, 3, "delete", 1)]))
+    assert rows_of(bonus.lost_evaluations(state), "bonus_month") == [(1,)]
+    assert rows_of(state.evaluations.read(), "bonus_month") == [(2,)]
+
+
+def test_pool_edits_that_come_late_give_the_same_sheet(spark, state, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    bonus.apply_staff_edits(state, inputs["staff_edits"])
+    for half in ("edit_id % 2 = 0", "edit_id % 2 <> 0"):
+        bonus.apply_evaluation_edits(state, inputs["evaluation_edits"].where(half))
+        late = partial(bonus.apply_pool_edits, state, inputs["pool_edits"].where(half))
+        run_with_stops(late, "evaluations", "applied_pool_edits")
+    sheet = bonus.staff_sheet(state)
+    assert_same(sheet.dtypes, sheet.collect(), awkward_dir, STATEMENTS["staff_bonus_sheet"])
+
+
+def test_closing_a_month_leaves_the_others_and_never_shuffles_by_month(
+    spark, state, example, settings, capsys
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    state.daily_snapshot.replace(daily_view(example))
+    forms = (
+        frame(spark, "pool_edits", [(1, "2024-02-01", 2024, 1, 9), (2, "2024-02-01", 2023, 12, 9)]),
+        frame(spark, "staff_edits", [staff_edit(1, 1, "save", 1, "Lead")]),
+        frame(spark, "evaluation_edits", [evaluation(1, 2, 1)]),
+    )
+    bonus.close_month(spark, state.folder, 2023, 12, *forms, run_no=1)
+    december = state.ranking.folders() + state.staff_sheet.folders()
+    close_january = partial(bonus.close_month, spark, state.folder, 2024, 1, *forms, run_no=2)
+    published = run_with_stops(close_january, "staff_sheet")
+
+    assert rows_of(published, "run_no", "person", "total_moves") == [
+        *((1, "1", None), (1, "ANA", 24), (1, "BETO", 18)),
+        *((2, "1", None), (2, "ANA", 14), (2, "BETO", 5)),
+    ]
+    assert state.ranking.folders(["2023-12"]) + state.staff_sheet.folders(["2023-12"]) == december
+    bonus.staff_sheet(state).explain()
+    assert "hashpartitioning(bonus_month" not in capsys.readouterr().out
+
+
 def test_a_stopped_bonus_run_is_finished_and_pays_from_the_frozen_pool(spark, state, example):
     pools = [(1, "2024-02-01", 2024, 1, 15_001), (2, "2024-02-09", 2024, 1, 40_000)]
     forms = (

@@ -45,6 +45,15 @@ def test_from_the_first_load_to_the_bonus(spark, tmp_path, inbox, capsys):
     summary = spark.read.parquet(str(tmp_path / "summary"))
     assert rows_of(summary, "bonus_month", "workers", "total_moves") == [(1, 3, 20), (12, 2, 42)]
 
+    main(["sync-log", *data, *state])
+    main(["change-hours", *data, *state, "--start", "2024-01-01"])
+    main(["close-month", *data, *state, "--month", "2024-01"])
+    assert "| worker|  FLOR|" in capsys.readouterr().out
+    main(["leaderboard", *state, "--month", "2024-01"])
+    assert "FLOR" in capsys.readouterr().out
+    main(["dashboard", *state, "--start", "2024-01-22"])
+    assert "| week|  2024-01-22|" in capsys.readouterr().out
+
     main(["tidy", *state])
     unused = set(capsys.readouterr().out.splitlines())
     tables = State(spark, state[1]).tables().values()
@@ -63,3 +72,11 @@ def test_a_watched_export_reaches_the_snapshot_and_the_view(spark, state, exampl
 def test_a_query_is_previewed_by_name(spark, example, capsys):
     main(["query", "daily_log_lines", "--data", example.folder])
     assert "|2024-01-15|        4|" in capsys.readouterr().out
+
+
+def test_a_query_takes_its_dates_from_the_command_line(spark, example, capsys):
+    query = ["query", "review_pending_workers", "--data", example.folder]
+    main([*query, "--set", "today=2024-01-20"])
+    assert "2024-01-15 09:00:00" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="it takes: today"):
+        main([*query, "--set", "start=2024-01-20"])

@@ -1,13 +1,16 @@
 """Appending to the scan histories and purging them."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from floorstats.jobs import history
 from floorstats.operators import lookups
 from floorstats.sources.inputs import Inputs
+from floorstats.sources.state import State
 from tests.support.duck import stated
 from tests.support.stops import run_with_stops
 from tests.support.tables import rows_of
@@ -45,3 +48,14 @@ def test_a_purge_rewrites_only_the_cutoffs_week_and_can_be_repeated(state, examp
     for cutoff in (date(2024, 1, 20), date(2024, 1, 1)):
         history.purge_history(state, cutoff)
     assert table.folders() == after and history.purged_before(state) == date(2024, 1, 20)
+
+
+def test_purged_scans_leave_the_disk_and_cannot_come_back(spark, tmp_path, example):
+    state = State(spark, tmp_path, grace=timedelta(0))
+    history.load_scans(state, example.scans())
+    history.purge_history(state, date(2024, 1, 20))
+    history.load_scans(state, example.scans())
+
+    files = Path(state.scan_history.path).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 3
+    assert rows_of(state.refused_scans.read().groupBy("reject_reason").count()) == [("expired", 19)]

@@ -44,6 +44,14 @@ def test_a_broken_line_does_not_affect_its_neighbours(spark, tmp_path):
     assert rows_of(accepted, "line_no", "product") == [(3, "p"), (5, "p")]
 
 
+def test_a_line_of_any_width_is_refused_unless_its_commas_are_quoted(spark, tmp_path):
+    commas = "," * 25_000
+    wide = commas, f'"a,"b{commas}z"', GOOD.replace(",p,", f',"{commas}",')
+    lines = parsed(spark, tmp_path, export_row(1, "dest", GOOD, *wide, GOOD))
+    reasons = [reason for _, reason in rows_of(lines, "line_no", "reject_reason")]
+    assert reasons == [None, "field_count", "field_count", None, None]
+
+
 def test_any_properly_quoted_field_comes_back_unchanged(spark, tmp_path):
     rng = random.Random(5)
 
@@ -90,6 +98,7 @@ def test_the_files_of_other_uploads_are_not_opened(spark, tmp_path):
     inbox.hand_in(frame(spark, "export_files", [export_row(n, "dest", GOOD) for n in (1, 2)]))
     (tmp_path / "exports/kind=dest/load_id=1/unreadable.gz").write_text("not gzip")
     assert len(inbox.text().where("load_id BETWEEN 2 AND 9").collect()) == 2
+    assert len(inbox.text_of(frame(spark, "load_id bigint", [(0,), (2,)])).collect()) == 2
 
 
 def test_an_empty_inbox_has_no_lines(spark, tmp_path):

@@ -114,6 +114,7 @@ def test_a_new_export_takes_the_place_of_the_last(view, tmp_path):
     one_day = refresh.export_detail(view, str(tmp_path), username="beto", day=START)
     assert rows_of(everything.read(), *SHOWN) == [("BETO", "2024-01-15", "Beto", "18.00")]
     assert one_day.folder_of(END) is None
+    assert list((tmp_path / "days").glob("day=*")) == [tmp_path / "days/day=2024-01-15"]
     (file,) = Path(one_day.folder_of(START)).glob("*.csv")
     assert file.read_text().splitlines() == [
         ",".join(one_day.schema.names),

@@ -84,11 +84,22 @@ def test_a_late_older_edit_neither_overwrites_nor_revives(spark, state, example)
 
 
 def test_an_existing_alias_wins_and_seeding_again_adds_nothing(spark, state, example):
+    state.workers.replace(example["workers"])
     state.aliases.replace(frame(spark, "worker_aliases", [("ANA", "DINO"), ("beto", "DINO")]))
     proposals = full_name_aliases(example["workers"])
     assert rows_of(roster.add_aliases(state, proposals)) == [("BETO", "Beto")]
     assert roster.add_aliases(state, proposals).isEmpty()
-    assert rows_of(state.aliases.read()) == [("ANA", "DINO"), ("BETO", "Beto"), ("beto", "DINO")]
+    stored = rows_of(state.aliases.read(), "alias_name", "username")
+    assert stored == [("ANA", "DINO"), ("BETO", "Beto"), ("beto", "DINO")]
+
+
+def test_an_alias_for_nobody_is_quarantined_once(spark, state, example):
+    store_roster(state, example)
+    proposals = frame(spark, "worker_aliases", [("Bet", "BETO"), ("Bet", "BETO"), (None, "ANA")])
+    for _ in range(2):
+        assert roster.add_aliases(state, proposals).isEmpty()
+    refused = rows_of(state.refused_aliases.read(), "alias_name", "reject_reason")
+    assert refused == [(None, "missing"), ("Bet", "unknown_worker")]
 
 
 def test_a_late_delete_changes_when_a_note_counts_as_created(spark, state):

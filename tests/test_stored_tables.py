@@ -1,17 +1,19 @@
 """Stored tables, scratch space and extracts."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock, call
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from floorstats.functions.days import Days
+from floorstats.sources import stored
 from floorstats.sources.extracts import read_extracts
 from floorstats.sources.folder import Folder
-from floorstats.sources.scratch import checkpoint_folder
-from floorstats.sources.stored import WeeklyTable
+from floorstats.sources.scratch import checkpoint_folder, spool, temporary_spools
+from floorstats.sources.stored import StoredTable, SummaryTable, WeeklyTable
 from tests.support.stops import stopping_before
 from tests.support.tables import frame, rows_of
 
@@ -21,10 +23,10 @@ ROWS = [(1, "2025-01-06", 10), (2, "2025-01-07", 20), (3, "2025-01-14", 30), (4,
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = WeeklyTable(spark, str(tmp_path / "amounts"), SCHEMA, ["id"], "day")
-    assert rows_of(stored.read()) == []
-    stored.append(frame(spark, SCHEMA, ROWS))
-    return stored
+    amounts = WeeklyTable(spark, str(tmp_path / "amounts"), SCHEMA, ["id"], "day")
+    assert rows_of(amounts.read()) == []
+    amounts.append(frame(spark, SCHEMA, ROWS))
+    return amounts
 
 
 def test_a_merge_moves_a_row_between_weeks_and_rewrites_no_other_week(spark, table):
@@ -80,6 +82,62 @@ def test_compacting_keeps_the_rows_and_lists_what_is_no_longer_used(spark, table
     ]
 
 
+def test_an_empty_change_publishes_and_leaves_nothing(spark, table):
+    before = sorted(Path(table.path).rglob("*"))
+    table.append(frame(spark, SCHEMA))
+    table.insert_missing(frame(spark, SCHEMA, ROWS))
+    table.set_properties({"unset": ""})
+    assert sorted(Path(table.path).rglob("*")) == before
+
+
+def test_hundreds_of_commits_leave_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "TIER_SIZE", 3)
+    numbers = StoredTable(spark, str(tmp_path), "id bigint", ["id"], grace=timedelta(0))
+    for commit in range(600):
+        numbers.set_properties({"commit": str(commit)})
+        if commit % 20 == 0:
+            numbers.append(spark.range(commit, commit + 1, numPartitions=1))
+
+    assert rows_of(numbers.read()) == list(zip(range(0, 600, 20)))
+    assert numbers.properties() == {"commit": "599"} and numbers.superseded_paths() == []
+    assert len(list(tmp_path.glob("data/*"))) == len(numbers.folders()) == 2
+
+
+def test_only_what_the_same_run_wrote_is_ever_removed(spark, table):
+    foreign = Path(table.path, "data", "notes", "mine.txt")
+    foreign.parent.mkdir()
+    foreign.write_text("not the library's")
+    earlier_run = table.folders()
+    later_run = WeeklyTable(spark, table.path, SCHEMA, ["id"], "day", grace=timedelta(0))
+    later_run.replace(frame(spark, SCHEMA, ROWS[:1]))
+    (own,) = later_run.folders()
+    later_run.replace(frame(spark, SCHEMA, ROWS[1:2]))
+
+    assert not Path(own).exists()
+    assert all(Path(path).exists() for path in (foreign, *earlier_run))
+    assert set(earlier_run) <= set(later_run.superseded_paths())
+
+
+def test_a_summary_combines_its_rows_when_read_and_when_compacted(spark, tmp_path):
+    most = [F.max("amount").alias("amount")]
+    peaks = SummaryTable(spark, str(tmp_path), "id bigint, amount bigint", "id", most, buckets=4)
+    for factor in (1, 3, 2):
+        peaks.append(spark.range(40).withColumn("amount", F.col("id") * factor))
+    one = peaks.read_keys(spark.range(7, 8))
+    assert rows_of(one) == [(7, 21)] and len(one.inputFiles()) == 3
+    peaks.compact()
+    on_disk = spark.read.parquet(*peaks.folders())
+    assert rows_of(peaks.read()) == rows_of(on_disk) == [(n, 3 * n) for n in range(40)]
+
+
+def test_temporary_spools_go_and_others_stay(spark):
+    lasting = spool(spark.range(1)).inputFiles()
+    with temporary_spools():
+        temporary = spool(spark.range(1)).inputFiles()
+    assert Path(urlparse(lasting[0]).path).exists()
+    assert not Path(urlparse(temporary[0]).path).exists()
+
+
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("versions/1.json", "first")

@@ -1,17 +1,20 @@
 """The streaming jobs with late rows, repeated rows, and a batch that is cut off and replayed."""
 
+from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from floorstats.jobs.initial_load import store_roster
+from floorstats.jobs.initial_load import initial_load, store_roster
 from floorstats.operators.credits import scan_credits
 from floorstats.operators.scans import counted_scans
 from floorstats.sources.inbox import Inbox
 from floorstats.sources.inputs import combine_scans
+from floorstats.sources.scratch import checkpoint_folder
 from floorstats.streaming import ingest, labels, productivity, roster
 from floorstats.streaming.runner import replay_scans, table_stream
 from tests.support.example import export_row, scan_rows
@@ -45,6 +48,16 @@ def deliveries(spark, tmp_path):
     return Deliveries(spark, tmp_path)
 
 
+def rows_written(state, job) -> dict[str, int]:
+    """Let a job catch up, and count the rows that it writes to each table."""
+    before = set(Path(state.folder).rglob("*.parquet"))
+    job.catch_up()
+    written = Counter()
+    for file in set(Path(state.folder).rglob("*.parquet")) - before:
+        written[file.relative_to(state.folder).parts[0]] += pq.read_metadata(file).num_rows
+    return written
+
+
 def test_a_replay_really_comes_in_several_batches(example, tmp_path):
     sizes = []
     stream = replay_scans(example, 3)
@@ -66,10 +79,39 @@ def test_exports_are_appended_once_even_if_the_checkpoint_is_lost(spark, state,
     assert rows_of(state.refused_lines.read(), "load_id", "line_no") == [(1, 4), (2, 4)]
 
 
-def test_a_late_scan_corrects_its_day_and_week(state, example, deliveries):
+def test_the_service_does_all_that_an_upload_does_through_any_stop(spark, state, example, tmp_path):
+    today, cutoff = date(2024, 1, 25), date(2024, 1, 17)
+    initial_load(state, example, today)
+    inbox = Inbox(spark, str(tmp_path / "inbox"))
+    lines = "N30,,,B,A,2024-01-15 10:00:00,BETO", "N31,,,B,A,2024-01-22 10:00:00,BETO"
+    uploads = export_row(1, "dest", *lines), export_row(2, "dest", lines[1].replace("BETO", "flor"))
+    inbox.hand_in(frame(spark, "export_files", uploads))
+    (tmp_path / "inbox/exports/kind=dest/load_id=3.csv").touch()
+    (tmp_path / "inbox/exports/kind=dest/load_id=4.csv").write_text(f"header\nX{lines[1]}")
+    receipt = '{"load_id": %d, "kind": "dest", "loaded_at": "2024-01-23T08:00:00"}'
+    (tmp_path / "inbox/receipts/3.json").write_text(receipt % 3)
+    scratch = Path(urlparse(checkpoint_folder(spark)).path)
+    spools = set(scratch.glob("spool-*"))
+
+    job = ingest.watch_uploads(state, inbox, state.manual_log.read, today, cutoff)
+    run_with_stops(job.catch_up, "daily_snapshot", "workers", "load_log", "scan_history")
+    (tmp_path / "inbox/receipts/4.json").write_text(receipt % 4)
+    job.catch_up()
+
+    logged = rows_of(state.load_log.read(), "load_id", "refused", "inserted")
+    assert logged == [(1, 1, 1), (2, 0, 1), (3, 0, 0), (4, 0, 1)]
+    assert rows_of(state.refused_lines.read(), "lpn", "reject_reason") == [("N30", "expired")]
+    assert ("FLOR", "pending") in rows_of(state.workers.read(), "username", "status")
+    weeks = state.weekly_snapshot.read().where("username = 'BETO'")
+    assert rows_of(weeks, "week_start", "dest_moves") == [("2024-01-15", 2), ("2024-01-22", 2)]
+    assert state.scan_history.read().where(f"work_day < '{cutoff}'").isEmpty()
+    assert set(scratch.glob("spool-*")) == spools
+
+
+def test_a_late_scan_corrects_its_own_worker_day_and_an_early_one_waits(state, example, deliveries):
     store_roster(state, example)
-    scans, log = deliveries.scan_stream(), example["manual_log"]
-    job = productivity.refresh_productivity(state, scans, log, lambda: datetime(2024, 6, 4, 12))
+    scans, log, clock = deliveries.scan_stream(), example["manual_log"], [datetime(2024, 6, 4, 12)]
+    job = productivity.refresh_productivity(state, scans, log, lambda: clock[-1])
     recent = ("L1", "A", "B", "ANA", "2024-06-03 08:00")
     deliveries.add_scans("box", recent, ("L2", "A", "B", "ANA", "2024-06-05 08:00"))
     job.catch_up()
@@ -79,9 +121,62 @@ def test_a_late_scan_corrects_its_day_and_week(state, example, deliveries):
     assert rows_of(state.daily_snapshot.read(), "username", "work_day", "total_moves") == [
         ("ANA", "2024-01-16", 13),
         ("ANA", "2024-06-03", 1),
-        ("BETO", "2024-01-16", 4),
     ]
-    assert rows_of(state.weekly_snapshot.read(), "total_moves") == [(1,), (4,), (13,)]
+    assert rows_of(state.weekly_snapshot.read(), "total_moves") == [(1,), (13,)]
+
+    deliveries.add_scans("box", recent)
+    assert rows_written(state, job) == {}
+    clock.append(datetime(2024, 6, 5, 12))
+    job.catch_up()
+    assert rows_of(state.weekly_snapshot.read(), "total_moves") == [(2,), (13,)]
+
+
+def test_the_days_that_the_calendar_reform_skipped_count_too(state, example, deliveries):
+    store_roster(state, example)
+    scans = deliveries.scan_stream()
+    deliveries.add_scans("box", *(("L1", "A", "B", "ANA", f"1582-10-{day}") for day in (10, 12)))
+    productivity.refresh_productivity(state, scans, example["manual_log"]).catch_up()
+    productivity.count_hourly_throughput(state, scans).catch_up()
+    for table in (state.daily_snapshot, state.weekly_snapshot, state.hourly_throughput):
+        assert rows_of(table.read(), "box_moves") == [(1,), (1,)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "expected"),
+    [
+        (labels.track_positions, {"label_positions": 1}),
+        (labels.watch_putaways, {"label_receipts": 1, "putaway_alerts": 1}),
+        (roster.detect_pending, {"sightings": 1}),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_rows(state, deliveries, make_job, expected):
+    job = make_job(state, deliveries.scan_stream())
+    deliveries.add_scans("box", *((f"L{n}", "A", "B", f"U{n}", "2024-06-04") for n in range(5000)))
+    job.catch_up()
+    deliveries.add_scans("box", ("L7", "A", "C", "U7", "2024-06-03"))
+    assert rows_written(state, job) == expected
+
+
+def test_the_worker_master_resumes_after_a_stop_at_either_write(state, example, deliveries):
+    def edit(edit_id: int, day: int, kind: str, username: str) -> dict:
+        when = {"edit_id": edit_id, "edited_at": f"2024-02-0{day}"}
+        return when | {"edit_kind": kind, "username": username, "status": "active"}
+
+    store_roster(state, example, datetime(2024, 3, 1))
+    job = roster.follow_worker_edits(state, deliveries.stream("worker_edits"))
+    first = [edit(1, 5, "save", "eva"), edit(2, 5, "delete", "DINO"), edit(3, 5, "save", "CARO")]
+    deliveries.add("worker_edits", [*first, edit(4, 5, "save", "ANA")])
+    run_with_stops(job.catch_up, "workers", "applied_worker_edits")
+    late = [edit(5, 1, "save", "EVA"), edit(6, 1, "save", "DINO"), edit(7, 1, "delete", "CARO")]
+    deliveries.add("worker_edits", first + late)
+    run_with_stops(job.catch_up, "applied_worker_edits")
+
+    assert rows_of(state.workers.read(), "username", "last_edit_id", "created_at") == [
+        ("ANA", 4, "2024-03-01 00:00:00"),
+        ("Beto", None, "2024-03-01 00:00:00"),
+        ("CARO", 3, "2024-02-05 00:00:00"),
+        ("EVA", 1, "2024-02-01 00:00:00"),
+    ]
 
 
 def test_a_repeated_scan_counts_once_in_its_hour(state, deliveries):

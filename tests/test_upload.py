@@ -88,8 +88,15 @@ def test_a_later_upload_spares_purged_days_but_drops_a_retired_worker(state, upl
     retired = F.when(F.col("username") == "ANA", "inactive").otherwise(F.col("status"))
     state.workers.replace(state.workers.read().withColumn("status", retired))
     lines = "N40,,,B,A,2024-01-15 11:00:00,BETO", "N41,,,B,A,2024-01-19 11:00:00,BETO"
-    upload(export_row(4, "dest", *lines))
+    read_back = upload(export_row(4, "dest", *lines))
 
+    assert rows_of(read_back.where("added_scans > 0"), "work_day", "added_scans") == [
+        ("2024-01-19", 1)
+    ]
+    late = state.refused_lines.read().where("load_id = 4")
+    assert rows_of(late, "line_no", "lpn", "reject_reason") == [(2, "N40", "expired")]
+    logged = state.load_log.read().where("load_id = 4")
+    assert rows_of(logged, "refused", "inserted", "first_day") == [(1, 1, "2024-01-19")]
     assert rows_of(state.daily_snapshot.read(), "username", "work_day", "dest_moves") == [
         ("BETO", "2024-01-15", 2),
         ("BETO", "2024-01-16", 0),
@@ -101,6 +108,22 @@ def test_a_later_upload_spares_purged_days_but_drops_a_retired_worker(state, upl
     assert state.scan_history.read().where(F.col("work_day") < CUTOFF).isEmpty()
 
 
+def test_a_misnamed_file_and_a_broken_receipt_block_nothing(state, upload, tmp_path):
+    # Made up for the test: a sound export under a name without a number, and spoilt receipts.
+    (tmp_path / "inbox/exports/kind=dest/week3.csv").write_text(UPLOADS[1]["csv_text"])
+    (tmp_path / "inbox/receipts/bad.json").write_text('{"load_id": 9, "ki\n\n{"load_id": "x"}')
+    upload()
+    upload()
+
+    refused = state.refused_files.read().withColumn("name", F.substring_index("file_path", "/", -1))
+    assert rows_of(refused, "name", "reject_reason") == [
+        ("bad.json", "bad_receipt"),
+        ("bad.json", "bad_receipt"),
+        ("week3.csv", "no_load_id"),
+    ]
+    assert rows_of(state.load_log.read(), "load_id") == [(1,), (2,), (3,)]
+
+
 def test_the_load_log_accounts_for_every_line(spark, data_dir):
     logged = record_load_log(spark, data_dir).collect()
     expected = connection(data_dir).sql(STATEMENTS["load_outcomes"]).fetchall()

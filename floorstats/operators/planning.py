@@ -1,7 +1,11 @@
 """Models for planning staff: how much work will come, and how long a move takes."""
 
+import json
+from collections import Counter
+from collections.abc import Mapping
 from datetime import date, timedelta
 from itertools import combinations_with_replacement
+from statistics import median_high
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +18,10 @@ from floorstats.rules import RULES, Rules
 from floorstats.sources.scratch import materialize
 
 _BASELINE_DAYS = 28
+# A week with less than this share of the usual scans of the latest weeks was not a working week.
+_WORKING_SHARE = 0.1
+_LATEST_WEEKS = 8
+_EXPOSURES_TYPE = "map<string, array<double>>"
 _SLOT_MINUTES = 5
 # Two counts whose squared correlation is this close to 1 cannot be told apart in doubles.
 _COLLINEAR = 1e-14
@@ -30,7 +38,9 @@ def forecast_scans(
 
     The forecast is the client's weekly volume, with older weeks fading out, spread over the week
     by its weekday pattern. A small client's pattern is mostly noise, so ``prior_scans`` of the
-    whole warehouse's pattern are mixed in. ``actual`` and a flat ``baseline`` are for comparison.
+    whole warehouse's pattern are mixed in. Only the weeks in which the warehouse really worked
+    count, from the client's own first scan in them on, so neither a stray old scan nor a late start
+    thins the volume out. ``actual`` and a flat ``baseline`` are for comparison.
     """
     volumes = materialize(
         stored_scans(scans, "product_owner")
@@ -40,28 +50,62 @@ def forecast_scans(
     )
     fade = 0.5 ** (1 / half_life_weeks)
     age = F.datediff(F.lit(start), "work_day")
-    past = volumes.where(age > 0).withColumn("weeks_ago", F.floor((age - 1) / 7))
-    faded = F.col("actual") * F.pow(F.lit(fade), "weeks_ago")
+    past = volumes.where(age > 0)
+    worked = _working_days(dict(past.groupBy(age).agg(F.sum("actual")).collect()))
+    counts = F.array_contains(F.from_json(F.lit(json.dumps(worked)), "array<int>"), age)
+    faded = F.when(counts, F.col("actual") * F.pow(F.lit(fade), F.floor((age - 1) / 7)))
     by_weekday = F.array(
         *(or_zero(F.sum(F.when(F.weekday("work_day") == weekday, faded))) for weekday in range(7))
     )
-    pattern = [by_weekday.alias("by_weekday"), F.sum(faded).alias("volume")]
-    faded_weeks = (1 - F.pow(F.lit(fade), F.max("weeks_ago") + 1)) / (1 - fade)
-    warehouse = past.agg(F.struct(*pattern, faded_weeks.alias("weeks"))).scalar()
+    exposures = F.from_json(F.lit(json.dumps(_exposures(worked, start, fade))), _EXPOSURES_TYPE)
+    since_first = exposures[F.max(F.when(counts, age)).cast("string")]
+    pattern = [by_weekday.alias("scans"), since_first.alias("days")]
+    daily_means = F.zip_with("scans", "days", lambda n, d: or_zero(F.try_divide(n, d)))
+    warehouse = past.agg(*pattern).select(daily_means).scalar()
     recent = or_zero(F.sum(F.when(age <= _BASELINE_DAYS, F.col("actual"))))
     clients = past.groupBy("client").agg(*pattern, (recent / _BASELINE_DAYS).alias("baseline"))
 
+    def total(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    shares = F.transform("usual", lambda mean: F.try_divide(mean, total("usual")))
+    weeks_seen = total(F.zip_with("shares", "days", lambda share, seen: share * seen))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
-    grid = clients.withColumn("all", warehouse).withColumn("work_day", F.explode(horizon))
-    weekday = F.weekday("work_day")
-    usual_share = or_zero(F.try_divide(F.col("all.by_weekday")[weekday], "all.volume"))
-    mixed = F.col("by_weekday")[weekday] + prior_scans * usual_share
-    forecast = F.col("volume") / F.col("all.weeks") * mixed / (F.col("volume") + prior_scans)
+    grid = (
+        clients.withColumn("usual", warehouse)
+        .withColumn("shares", shares)
+        .withColumn("weekly", total("scans") / F.greatest(weeks_seen, F.lit(1 / 7)))
+        .withColumn("work_day", F.explode(horizon))
+    )
+    weekday, weekly = F.weekday("work_day"), F.col("weekly")
+    mixed = F.col("scans")[weekday] + prior_scans * F.col("shares")[weekday]
+    forecast = or_zero(F.try_divide(weekly * mixed, weekly * F.col("days")[weekday] + prior_scans))
     return grid.join(volumes, ["client", "work_day"], "left").select(
         "client", "work_day", *zero_filled(["actual"]), "baseline", forecast.alias("forecast")
     )
 
 
+def _working_days(scans_by_age: Mapping[int, int]) -> list[int]:
+    """The ages of all days in working weeks, back to the first scan in those weeks."""
+    weeks = Counter()
+    for age, scans in scans_by_age.items():
+        weeks[(age - 1) // 7] += scans
+    usual = median_high([weeks[week] for week in sorted(weeks)[:_LATEST_WEEKS]] or [0])
+    working = (week for week in sorted(weeks) if weeks[week] >= _WORKING_SHARE * usual)
+    ages = [7 * week + day for week in working for day in range(1, 8)]
+    oldest = max((age for age in ages if age in scans_by_age), default=0)
+    return [age for age in ages if age <= oldest]
+
+
+def _exposures(ages: list[int], start: date, fade: float) -> dict[int, list[float]]:
+    """For each working day, the faded number of working days of each weekday from then on."""
+    since, so_far = {}, [0.0] * 7
+    for age in ages:
+        so_far[(start.weekday() - age) % 7] += fade ** ((age - 1) // 7)
+        since[age] = list(so_far)
+    return since
+
+
 def move_time_weights(scans: DataFrame, max_scans: int = 500, rules: Rules = RULES) -> DataFrame:
     """Least-squares minutes per box scan and per destination scan, over logins' days.
 

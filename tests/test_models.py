@@ -1,6 +1,7 @@
 """The small models: held-out accuracy, independence from what they predict, and exact fits."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -82,8 +83,11 @@ def test_fewer_patterns_than_clusters_share_one(spark, logins):
     assert rows_of(work_patterns(scans_of(spark, box, [])), "cluster_id") == [(0,)] * len(logins)
 
 
-def test_the_forecast_beats_a_flat_mean_on_the_held_out_weeks(spark, sample_dir):
-    found = as_pandas(queries.forecast_client_moves(spark, sample_dir))
+@pytest.mark.parametrize(("scale", "weeks"), [("sf0.01", 1000), ("sf0.1", 6)])
+def test_the_forecast_beats_a_flat_mean_on_the_held_out_weeks(spark, sample_dir, scale, weeks):
+    inputs = Inputs(spark, str(Path(sample_dir).with_name(scale)))
+    scans = inputs.scans().where(F.col("moved_at") >= str(FORECAST_START - timedelta(weeks=weeks)))
+    found = as_pandas(forecast_scans(scans, FORECAST_START))
     errors = found[["forecast", "baseline"]].sub(found["actual"], axis=0).abs().mean()
     assert errors["forecast"] <= 0.9 * errors["baseline"]
 
@@ -119,6 +123,20 @@ def test_a_steady_week_is_forecast_as_it_is(spark):
     assert [forecast for _, forecast in found] == pytest.approx(range(7))
 
 
+def test_neither_a_stray_old_scan_nor_a_late_start_lowers_a_forecast(spark):
+    start = date(2025, 3, 3)
+
+    def client(name: str, ages: list[int], per_day: int):
+        days = (start - timedelta(age) for age in ages)
+        box = [(f"{name}{n}", "A", "B", "ANA", str(day)) for day in days for n in range(per_day)]
+        return scans_of(spark, box, []).withColumn("product_owner", F.lit(name))
+
+    scans = client("OLD", range(1, 60), 20).union(client("OLD", [3650], 1))
+    found = forecast_scans(scans.union(client("NEW", range(1, 4), 2)), start, days=7)
+    totals = dict(rows_of(found.groupBy("client").sum("forecast")))
+    assert totals == {"OLD": pytest.approx(140, rel=0.01), "NEW": pytest.approx(14, rel=0.05)}
+
+
 def test_move_times_equal_ordinary_least_squares(spark, data_dir):
     valid = stated(data_dir, "stored_scans").query("is_valid")
     days = (

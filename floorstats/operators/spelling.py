@@ -4,6 +4,9 @@ A name is cut into a fixed number of blocks. Two edits change at most two blocks
 around those two appears unchanged in the other name, shifted by at most two characters. Joining
 on a hash of that text misses no pair, whatever the names' length, and since it covers most of a
 name, few pairs that are further apart ever meet.
+
+Names that share most of their text, such as numbered logins, crowd one such hash. They meet instead
+on what is left of them after any two deletions, which only names a few edits apart have in common.
 """
 
 from itertools import combinations
@@ -11,9 +14,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstats.operators.lookups import look_up
+from floorstats.sources.inputs import stack
+from floorstats.sources.scratch import spool
+
 MAX_EDITS = 2
 
 _BLOCKS = 8
+_FEW_PAIRS = 1_000
 _BLOCK_PAIRS = list(combinations(range(_BLOCKS), 2))
 _CHANGES = range(-MAX_EDITS, MAX_EDITS + 1)
 # How many characters each of the two edited blocks may have gained.
@@ -26,9 +34,48 @@ def close_pairs(names: DataFrame, others: DataFrame) -> DataFrame:
     ``others`` is expanded more than ``names``, so it should be the smaller table.
     """
     (name,), (other,) = names.columns, others.columns
-    met = _signatures(names, [(0, 0)]).join(_signatures(others, _GROWTHS), "signature")
-    pairs = met.select(name, other, F.levenshtein(name, other).alias("distance"))
-    return pairs.where(F.col("distance") <= MAX_EDITS).distinct()
+    sides = _signatures(names, [(0, 0)]), _signatures(others, _GROWTHS)
+    crowded = _crowded_signatures(*sides)
+    if not crowded.isEmpty():
+        sides = tuple(_signed_again(side, crowded) for side in sides)
+    # Spark's size estimate does not see the expansion, so it must not choose to broadcast a side.
+    met = sides[0].join(sides[1].hint("merge"), "signature")
+    return _within_reach(met.select(name, other))
+
+
+def _within_reach(pairs: DataFrame) -> DataFrame:
+    measured = pairs.withColumn("distance", F.levenshtein(*pairs.columns, threshold=MAX_EDITS))
+    return measured.where(F.col("distance") >= 0).distinct()
+
+
+def _crowded_signatures(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The signatures whose pairs would cost more than the deletion variants of their names."""
+    name, other = left.columns[0], right.columns[0]
+    variants = F.sum(F.pow(F.length(F.coalesce(name, other)) + 1, 2) / 2)
+    excess = F.count(name) * F.count(other) - variants / _BLOCKS
+    counted = stack(left, right).groupBy("signature").agg(excess.alias("excess"))
+    return spool(counted.where(F.col("excess") > _FEW_PAIRS).select("signature"))
+
+
+def _signed_again(signed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Replace the crowded signatures of a name by hashes of it without up to two characters."""
+    name = signed.columns[0]
+    end = F.length(name) + 2
+    first, second = F.col("first"), F.col("second")
+    rest = F.concat(
+        F.substring(name, F.lit(1), first - 1),
+        F.substring(name, first + 1, second - first - 1),
+        F.substring(name, second + 1, end),
+    )
+    variants = (
+        look_up(signed, crowded, ["signature"], "left_semi")
+        .select(name)
+        .distinct()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), end - 1)))
+        .withColumn("second", F.explode(F.sequence(first + 1, end)))
+        .select(name, F.xxhash64(rest).alias("signature"))
+    )
+    return stack(variants.distinct(), look_up(signed, crowded, ["signature"], "left_anti"))
 
 
 def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
@@ -55,5 +102,4 @@ def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         blocks(first + 1, second, first_gain),
         blocks(second + 1, F.lit(_BLOCKS), gain),
     )
-    # Spark's size estimate does not see the expansion, so it must not choose to broadcast this.
-    return expanded.select(name, signature.alias("signature")).hint("merge")
+    return expanded.select(name, signature.alias("signature"))

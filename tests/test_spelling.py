@@ -2,8 +2,11 @@
 
 import random
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorstats.operators import spelling
 from floorstats.operators.spelling import close_pairs
 from tests.support.tables import frame, rows_of
 
@@ -26,7 +29,9 @@ def mistyped(rng: random.Random, name: str) -> str:
     return name
 
 
-def test_no_close_pair_is_missed_at_any_length(spark):
+@pytest.mark.parametrize("few_pairs", [spelling._FEW_PAIRS, -1e9])
+def test_no_close_pair_is_missed_at_any_length(spark, monkeypatch, few_pairs):
+    monkeypatch.setattr(spelling, "_FEW_PAIRS", few_pairs)
     rng = random.Random(6)
     lengths = [*range(13)] * 6 + [15, 16, 17, 31, 70]
     logins = {"".join(rng.choices(ALPHABET, k=length)) for length in lengths}
@@ -47,3 +52,20 @@ def test_edits_at_both_ends_of_a_very_long_name_are_found(spark):
     names = frame(spark, "name string", [(f"x{middle}",), (f"xx{middle}x",)])
     found = close_pairs(names, frame(spark, "login string", [(f"{middle}y",)]))
     assert rows_of(found.select(F.length("name"), "distance")) == [(2_001, 2)]
+
+
+def test_names_with_a_long_common_start_do_not_all_meet(spark, monkeypatch):
+    def numbered(column: str) -> DataFrame:
+        rng = random.Random(column)
+        codes = {"".join(rng.choices("0123456789ABCDEF", k=6)) for _ in range(1_000)}
+        return frame(spark, f"{column} string", [(f"WAREHOUSE-OPERATOR-{code}",) for code in codes])
+
+    def counting(pairs: DataFrame) -> DataFrame:
+        met.append(pairs.count())
+        return within_reach(pairs)
+
+    names, logins = numbered("name"), numbered("login")
+    within_reach, met = spelling._within_reach, []
+    monkeypatch.setattr(spelling, "_within_reach", counting)
+    assert rows_of(close_pairs(names, logins)) == rows_of(within_reach(names.join(logins)))
+    assert met[0] < 100_000

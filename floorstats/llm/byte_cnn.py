@@ -80,9 +80,8 @@ class ByteCnn:
         """The embedded patches and the filters' responses, by position and then by window."""
         embedded = self.embedding.take(windows, axis=0).reshape(len(windows), -1)
         patches = sliding_window_view(embedded, REACH * EMBEDDING, axis=1)[:, ::EMBEDDING]
-        patches = np.ascontiguousarray(patches.transpose(1, 0, 2))
-        responses = patches.reshape(-1, REACH * EMBEDDING) @ self.filters
-        return patches, responses.reshape(*patches.shape[:2], -1)
+        by_position = patches.transpose(1, 0, 2)
+        return by_position, by_position @ self.filters
 
     def _classify(self, largest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(largest + self.filter_bias, 0)

@@ -1,9 +1,9 @@
 """The inbox of scanner CSV exports.
 
 An upload is one file, ``exports/kind=<box|dest>/load_id=<number>.csv`` or of any name in a folder
-``load_id=<number>``, followed by one JSON line in any file under ``receipts/`` that says who handed
-it in and when. Files are read as lines, so that a broken quote spoils one line only and a large
-file is split over many tasks.
+``load_id=<number>``, followed by one JSON line in any new file under ``receipts/`` that says who
+handed it in and when. Files are read as lines, so that a broken quote spoils one line only and a
+large file is split over many tasks.
 """
 
 import re

@@ -148,14 +148,23 @@ def _search_shards(
 
 
 def _merge_shards(runs: DataFrame, length: int) -> DataFrame:
-    """The spans of the strings that are in the runs of more than one shard."""
+    """The spans of the strings that are in the runs of more than one shard.
+
+    Equal runs are merged once, so a string that all shards have does not gather in one task.
+    """
 
     def merge(group: pa.Table) -> pa.Table:
         unpacked = (zstandard.decompress(packed) for packed in group["strings"].to_pylist())
-        found = in_several_runs([np.frombuffer(strings, f"S{length}") for strings in unpacked])
-        return pa.Table.from_struct_array(group["spans"].combine_chunks().flatten().filter(found))
+        keys = [np.frombuffer(strings, f"S{length}") for strings in unpacked]
+        sizes = np.array([len(run) for run in keys])
+        found = in_several_runs(keys) | np.repeat(group["count"].to_numpy() > 1, sizes)
+        return group.drop_columns("count").append_column("found", lists(found, sizes))
 
-    return runs.groupBy("merge").applyInArrow(merge, runs.schema["spans"].dataType.elementType)
+    distinct = runs.groupBy("merge", "strings").count()
+    schema = "merge bigint, strings binary, found array<boolean>"
+    merged = distinct.groupBy("merge").applyInArrow(merge, schema)
+    judged = look_up(runs, merged, ["merge", "strings"], "inner")
+    return judged.select(F.inline(F.arrays_zip("spans", "found"))).where("found").select("spans.*")
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -201,5 +210,5 @@ def remove_repeats(
     per_text = within.unionByName(across).groupBy("row").agg(ordered).toDF(key, spans)
     schema = "removed array<struct<start: bigint, end: bigint>>, kept_bytes binary"
     result = F.arrow_udf(_cut_out, schema)(raw, F.coalesce(spans, F.array()))
-    marked = docs.join(per_text, row_key() == F.col(key), "left")
+    marked = docs.join(per_text.hint("rebalance"), row_key() == F.col(key), "left")
     return with_fields(marked, result).drop(key, spans)

@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstats.functions.columns import zero_filled
 from floorstats.llm.corpus import filter_by_keys, row_key, settle, whole_text, window_starts
+from floorstats.operators.lookups import look_up
 
 # A word, a number with its separators, or a sign that stands for a unit. The rest is ignored.
 TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9.,]*[0-9])?|[%°$€£¥]"
@@ -226,14 +228,10 @@ def flag_contaminated(
     }
     leaks = _leaks(docs, benchmark, matching)
     per_row = leaks.groupBy("row").agg(*(total.alias(name) for name, total in totals.items()))
-    return (
-        docs.select(row_key().alias("row"))
-        .join(per_row, "row", "left")
-        .select(
-            "row.doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            *(F.coalesce(name, F.lit(0)).alias(name) for name in totals),
-        )
+    return look_up(docs.select(row_key().alias("row")), per_row, ["row"]).select(
+        "row.doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        *zero_filled(totals),
     )
 
 

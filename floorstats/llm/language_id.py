@@ -79,7 +79,7 @@ def _sample_windows(docs: DataFrame, training: Training) -> pa.Table:
         .where(F.col("lot") * n_languages < training.sample_windows)
     )
     piece = F.substring("bytes", F.col("start") + 1, training.window + byte_cnn.REACH - 1)
-    chosen = windows.select("lot", "lang", piece.alias("bytes"))
+    chosen = windows.select("lot", "lang", piece.alias("bytes")).distinct()
     return chosen.orderBy(*chosen.columns).limit(training.sample_windows).toArrow()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from floorstats.llm.corpus import let, row_key, whole_text, window_starts
 from floorstats.llm.license_texts import TEMPLATES
+from floorstats.operators.lookups import look_up
 
 # What separates sentences, lines and paragraphs. A comment's empty line ends a paragraph too.
 PASSAGE_BREAKS = (r"[.!?]\s", r"\n", r"\n[\x20\t\r#*/;-]*\n")
@@ -97,8 +98,7 @@ def scan_licenses(
         )
     )
     return (
-        docs.select(row_key().alias("row"))
-        .join(per_row, "row", "left")
+        look_up(docs.select(row_key().alias("row")), per_row, ["row"])
         .withColumn("licenses", F.coalesce("licenses", F.array()))
         .select("row.doc_id", "license", "dice", "licenses")
     )

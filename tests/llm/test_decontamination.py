@@ -21,11 +21,11 @@ ITEMS = [
     (None, prose(11)),
 ]
 CASES = {
-    "copied": (ITEM, (1, 19, 19)),
-    "other slots": (QUESTION.format(a="Eve", b="Max", x="ten", y="1,200", u="km"), (1, 19, 0)),
-    "lower case": (ITEM.lower(), (1, 19, 19)),
-    "upper case and spacing": (ITEM.upper().replace(" ", " |\n"), (1, 19, 19)),
-    "a word put in": (ITEM.replace("then Ann", "then slowly Ann"), (1, 19, 19)),
+    "copied": (ITEM, (1, 20, 20)),
+    "other slots": (QUESTION.format(a="Eve", b="Max", x="ten", y="1,200", u="km"), (1, 20, 0)),
+    "lower case": (ITEM.lower(), (1, 20, 20)),
+    "upper case and spacing": (ITEM.upper().replace(" ", " |\n"), (1, 20, 20)),
+    "a word put in": (ITEM.replace("then Ann", "then slowly Ann"), (1, 20, 20)),
     "short item": ("Now name the largest purple planet.", (2, 5, 5)),
     "figures copied": ("1 2 3 4 5 6 7 8 9 10 11 12", (3, 12, 12)),
     "one name for two": (QUESTION.format(a="Eve", b="Eve", x=1, y=2, u="km"), None),
@@ -37,7 +37,8 @@ CASES = {
         QUESTION.format(a="Eve", b="Max", x=1, y=2, u="km").replace("km", "days", 1),
         None,
     ),
-    "other wording": (ITEM.replace("walks", "swims"), None),
+    "two words changed": (ITEM.replace("walks", "swims"), (1, 17, 17)),
+    "other wording": ("Ann swims 3 miles from old Bob, but now Ann rows 4.5 miles to Bob.", None),
     "a fragment": (" ".join(ITEM.split()[:9]), None),
     "other figures": ("21 22 23 24 25 26 27 28 29 30 31 32", None),
     "a tiny item": ("yes", None),

@@ -10,7 +10,6 @@ offset between a document and an item form an alignment, whose slots must be fil
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from floorstats.functions.columns import zero_filled
 from floorstats.llm.corpus import filter_by_keys, row_key, settle, whole_text, window_starts
 from floorstats.operators.lookups import look_up
+from floorstats.sources.inputs import stack
 
 # A word, a number with its separators, or a sign that stands for a unit. The rest is ignored.
 TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9.,]*[0-9])?|[%°$€£¥]"
@@ -84,25 +84,28 @@ def _with_templates(rows: DataFrame, text: Column, *kept: Column | str) -> DataF
     )
 
 
-def _windows(templates: DataFrame, width: int) -> DataFrame:
-    """One row per ``start``, with its own tokens and template, and the latter's hash as ``window``.
+def _is_slot(kind: Column) -> Column:
+    return kind.startswith("<")
+
 
-    Spark buffers all windows of a text at once, so none of them may carry the whole text's arrays.
+def _windows(templates: DataFrame, width: int, min_fixed: int) -> DataFrame:
+    """One row per ``start``, with its own tokens and template, and its hash as ``window``.
+
+    A window of too few fixed words is hashed by its tokens, and any other by its template. Spark
+    may buffer all windows of a text at once, so none of them carries the whole text's arrays.
     """
     start = F.col("start")
     starts = templates.withColumn("start", F.explode(window_starts(F.col("template"), width)))
-    parts = (F.col("template")[start + step] for step in range(width))
+    kinds = [F.col("template")[start + step] for step in range(width)]
     cut = {name: F.slice(name, start + 1, width) for name in ("tokens", "template")}
-    return starts.withColumns({"window": F.xxhash64(F.lit(width), *parts), **cut})
+    is_telling = sum((~_is_slot(kind)).cast("int") for kind in kinds) >= min_fixed
+    by_tokens = F.xxhash64(F.lower(F.concat_ws(" ", cut["tokens"])))
+    window = F.when(is_telling, F.xxhash64(*kinds)).otherwise(by_tokens)
+    return starts.withColumns({"window": window, **cut})
 
 
 def _lowered_tokens() -> Column:
-    """Without a lambda, which in a join's condition would keep the join from being compiled."""
-    return F.split(F.lower(F.concat_ws(" ", "tokens")), " ")
-
-
-def _is_slot(kind: Column) -> Column:
-    return kind.isin(NUMBER, NAME, UNIT)
+    return F.transform("tokens", lambda token: F.lower(token))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -111,11 +114,10 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
     templates = _with_templates(items, F.col("text"), "item_id", F.xxhash64("text").alias("form"))
     sized = templates.withColumn("item_tokens", F.size("tokens"))
-    n_slots = F.size(F.filter("template", _is_slot))
 
     def of_width(width: int) -> DataFrame:
         fitting = sized.where(F.least("item_tokens", F.lit(matching.window)) == width)
-        return _windows(fitting, width).select(
+        return _windows(fitting, width, matching.min_fixed).select(
             "window",
             "item_id",
             "form",
@@ -124,11 +126,10 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             F.col("start").alias("item_start"),
             F.col("template").alias("kind"),
             _lowered_tokens().alias("was"),
-            (width - n_slots >= matching.min_fixed).alias("is_telling"),
         )
 
     widths = range(matching.min_fixed, matching.window + 1)
-    return settle(reduce(DataFrame.unionByName, map(of_width, widths)))
+    return settle(stack(*map(of_width, widths)))
 
 
 def _blocks(item_windows: DataFrame, usual_width: int) -> list[tuple[int, DataFrame]]:
@@ -143,20 +144,18 @@ def _blocks(item_windows: DataFrame, usual_width: int) -> list[tuple[int, DataFr
     ]
 
 
-def _matching_windows(templates: DataFrame, width: int, block: DataFrame) -> DataFrame:
+def _matching_windows(windows: DataFrame, block: DataFrame) -> DataFrame:
     """The equal windows of documents and items, with what fills each slot on either side."""
-    joined = _windows(templates, width).join(F.broadcast(block), "window")
     places = F.arrays_zip("kind", "was", _lowered_tokens().alias("now"))
-    verbatim = _lowered_tokens() == F.col("was")
-    return joined.where(F.col("is_telling") | verbatim).select(
+    return windows.join(F.broadcast(block), "window").select(
         "row",
         "item_id",
         "form",
         "item_tokens",
         (F.col("start") - F.col("item_start")).alias("shift"),
-        F.sequence("item_start", F.col("item_start") + width - 1).alias("positions"),
+        F.sequence("item_start", F.col("item_start") + F.col("width") - 1).alias("positions"),
         F.filter(places, lambda place: _is_slot(place["kind"])).alias("slots"),
-        verbatim.alias("is_verbatim"),
+        (_lowered_tokens() == F.col("was")).alias("is_verbatim"),
     )
 
 
@@ -194,8 +193,11 @@ def _covered_tokens(windows: DataFrame, match: Sequence[str]) -> DataFrame:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     templates = _with_templates(docs, whole_text(), row_key().alias("row"))
-    blocks = _blocks(_item_windows(benchmark, matching), matching.window)
-    windows = reduce(DataFrame.unionByName, (_matching_windows(templates, *b) for b in blocks))
+    per_block = (
+        _matching_windows(_windows(templates, width, matching.min_fixed), block)
+        for width, block in _blocks(_item_windows(benchmark, matching), matching.window)
+    )
+    windows = stack(*per_block)
     covered = _covered_tokens(windows, ["row", "item_id", "item_tokens"])
     enough = F.least(F.lit(matching.min_tokens), F.col("item_tokens") * matching.min_share)
     return covered.where(F.col("matched_tokens") >= enough)

@@ -73,7 +73,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the inbox's new exports and refresh what depends on them."""
-    log, today = Inputs(spark, args.data)["manual_log"], _today(args)
+    log, today = Inputs(spark, args.data).exact_log(), _today(args)
     _report(upload.run_upload(spark, args.inbox, args.state, log, today, args.purge_before), args)
 
 
@@ -81,7 +81,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do all that upload does, unattended, as exports arrive in the inbox."""
     inputs = Inputs(spark, args.data)
     folders = State(spark, args.state), Inbox(spark, args.inbox)
-    job = watch_uploads(*folders, lambda: inputs["manual_log"], args.today, args.purge_before)
+    job = watch_uploads(*folders, inputs.exact_log, args.today, args.purge_before)
     if args.once:
         job.catch_up()
     else:
@@ -104,7 +104,7 @@ def _edit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take over the manual log as it is now, and list the worker days that this restates."""
-    log = Inputs(spark, args.data)["manual_log"]
+    log = Inputs(spark, args.data).exact_log()
     _report(corrections.sync_log(spark, args.state, log, _today(args)), args)
 
 
@@ -116,7 +116,7 @@ def _change_hours(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _recalculate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute a range of the snapshots and the detail from the stored history."""
-    state, log = State(spark, args.state), Inputs(spark, args.data)["manual_log"]
+    state, log = State(spark, args.state), Inputs(spark, args.data).exact_log()
     counts = refresh.refresh_range(state, log, args.start, args.end, datetime.now(UTC))
     for table, count in counts.items():
         print(f"{table}: {count} rows upserted")
@@ -156,7 +156,7 @@ def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the stored tables, and the live view daily_productivity over them, in SQL."""
-    state, log = State(spark, args.state), Inputs(spark, args.data)["manual_log"]
+    state, log = State(spark, args.state), Inputs(spark, args.data).exact_log()
     state.register_views()
     view = refresh.stored_view(state, log, EVERY_DAY)
     view.createOrReplaceTempView("daily_productivity")

@@ -2,20 +2,21 @@
 
 from datetime import UTC, date, datetime
 
-from floorstats.functions.clock import stamp
 from floorstats.functions.days import Days
 from floorstats.jobs.history import load_scans
 from floorstats.jobs.refresh import refresh_days
 from floorstats.jobs.roster import track_logins
 from floorstats.rules import RULES, Rules
+from floorstats.sources.extracts import apply_defaults
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.state import State
 
 
 def store_roster(state: State, inputs: Inputs, now: datetime | None = None) -> None:
     """Copy the workers, their aliases and the schedule into the state, keeping rows it has."""
-    state.workers.insert_missing(inputs["workers"].withColumn("created_at", stamp(now)))
-    state.aliases.insert_missing(inputs["worker_aliases"].withColumn("created_at", stamp(now)))
+    now = now or datetime.now(UTC)
+    state.workers.insert_missing(apply_defaults(inputs["workers"], "workers", now))
+    state.aliases.insert_missing(apply_defaults(inputs["worker_aliases"], "worker_aliases", now))
     store_schedule(state, inputs)
 
 
@@ -29,7 +30,7 @@ def initial_load(state: State, inputs: Inputs, through: date, rules: Rules = RUL
     """Store the roster, the log and both histories, and compute the snapshots up to a day."""
     now = datetime.now(UTC)
     store_roster(state, inputs, now)
-    state.manual_log.replace(inputs["manual_log"])
+    state.manual_log.replace(inputs.exact_log())
     load_scans(state, inputs.scans(), rules)
     track_logins(state, state.scan_history.read(), now)
-    refresh_days(state, inputs["manual_log"], Days.between(date.min, through), now, rules)
+    refresh_days(state, inputs.exact_log(), Days.between(date.min, through), now, rules)

@@ -70,11 +70,11 @@ def run_upload(
     with temporary_spools():
         intake = append_uploads(state, inbox, horizon, layout, rules)
         is_another_run = run_id not in (None, state.load_log.properties().get(_LAST_RUN))
+        days, now = intake.days.first_to_last(), datetime.now(UTC)
+        if spare_purged_days:
+            refresh.refresh_when_due(state, log, days, today, now, rules)
         if is_another_run or not intake.receipts.isEmpty():
-            days, now = intake.days.first_to_last(), datetime.now(UTC)
-            if spare_purged_days:
-                refresh.refresh_when_due(state, log, days, today, now, rules)
-            else:
+            if not spare_purged_days:
                 view = refresh.stored_view(state, log, EVERY_DAY, rules)
                 refresh.mirror_view(state, view, days.clip(end=today), now)
             track_logins(state, accepted(intake.lines), now)

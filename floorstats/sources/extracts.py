@@ -1,19 +1,22 @@
 """Loading extracts that were written when a table had fewer columns."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from floorstats.functions.clock import stamp
 from floorstats.sources import schemas
 from floorstats.sources.inputs import stack
 
 
-def apply_defaults(extract: DataFrame, table: str) -> DataFrame:
+def apply_defaults(extract: DataFrame, table: str, now: datetime | None = None) -> DataFrame:
     """Bring an extract into a table's schema by column name.
 
-    A column that the extract lacks takes its default. One that it has keeps its nulls.
+    A column that the extract lacks takes its default. One that it has keeps its nulls. Given
+    ``now``, the result also has ``created_at``, with that as its default.
     """
     defaults = schemas.DEFAULTS.get(table, {})
     present = {name.lower() for name in extract.columns}
@@ -21,6 +24,8 @@ def apply_defaults(extract: DataFrame, table: str) -> DataFrame:
     for field in StructType.fromDDL(schemas.INPUTS[table]):
         value = F.col(field.name) if field.name in present else F.lit(defaults.get(field.name))
         columns.append(value.cast(field.dataType).alias(field.name))
+    if now is not None:
+        columns.append("created_at" if "created_at" in present else stamp(now).alias("created_at"))
     return extract.select(columns)
 
 

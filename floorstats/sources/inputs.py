@@ -23,6 +23,10 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.INPUTS[table]).parquet(self.path(table))
 
+    def exact_log(self) -> DataFrame:
+        """The manual log with pallets to two places, whether its files hold whole ones or parts."""
+        return self.spark.read.schema(schemas.EXACT_LOG).parquet(self.path("manual_log"))
+
     def scans(self, kinds: tuple[str, ...] = SCAN_KINDS) -> DataFrame:
         """The scan tables as one DataFrame with a ``kind`` column."""
         return combine_scans({kind: self[f"{kind}_moves"] for kind in kinds})

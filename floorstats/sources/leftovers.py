@@ -14,8 +14,8 @@ GRACE = timedelta(hours=1)
 class Leftovers:
     """Removes what this very object was told it made, once that is retired and the grace is over.
 
-    Names are never taken from a listing, so neither a caller's files nor those of an earlier run
-    can be lost.
+    It remembers nothing beyond its own life, so neither a caller's files nor those of an earlier
+    run can be lost.
     """
 
     def __init__(self, folder: Folder, grace: timedelta):

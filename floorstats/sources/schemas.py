@@ -38,6 +38,7 @@ INPUTS = {
     "schedule_edits": f"""{_EDIT}, edit_kind string, iso_weekday int, shift_hours decimal(4,2),
         effectiveness decimal(4,2)""",
 }
+EXACT_LOG = INPUTS["manual_log"].replace("pallets int", "pallets decimal(18,2)")
 FORMS = tuple(table for table in INPUTS if table.endswith("_edits"))
 
 # What a column holds when an extract leaves it out altogether. Any other column is then null.

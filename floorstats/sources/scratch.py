@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     elif current is None:
         if not is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="floorstats-"))
+        own = tempfile.TemporaryDirectory(prefix="floorstats-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -136,8 +136,8 @@ class State:
     @cached_property
     def manual_log(self) -> WeeklyTable:
         """The last version taken over. Lines have no key; undated ones lie in the first week."""
-        schema = schemas.INPUTS["manual_log"].replace("pallets int", "pallets decimal(18,2)")
-        return self._by_week("manual_log", schema, day="coalesce(work_day, DATE'0001-01-01')")
+        day = "coalesce(work_day, DATE'0001-01-01')"
+        return self._by_week("manual_log", schemas.EXACT_LOG, day=day)
 
     @cached_property
     def load_log(self) -> StoredTable:

@@ -10,7 +10,7 @@ from floorstats.jobs import corrections, serving
 from floorstats.jobs.history import purge_history
 from floorstats.jobs.initial_load import initial_load, store_schedule
 from floorstats.jobs.refresh import refresh_days, refresh_range
-from floorstats.sources.schemas import INPUTS
+from floorstats.sources.schemas import EXACT_LOG
 from tests.support.example import LOG_LINES
 from tests.support.stops import run_with_stops
 from tests.support.tables import frame, rows_of
@@ -63,10 +63,9 @@ def test_new_hours_reach_only_the_range_and_a_rerun_changes_nothing(spark, loade
 
 
 def test_part_pallets_stay_in_the_detail_and_are_rounded_in_the_snapshot(spark, loaded):
-    schema = INPUTS["manual_log"].replace("pallets int", "pallets decimal(10,2)")
     day = date(2024, 1, 23)
     lines = [(day, "OUT", "EASY", "1.25", "ANA", None), (day, "IN", None, "-0.50", None, "ANA")]
-    refresh_range(loaded, frame(spark, schema, lines), day, day, datetime(2024, 2, 1))
+    refresh_range(loaded, frame(spark, EXACT_LOG, lines), day, day, datetime(2024, 2, 1))
     figures = ("pallets_out", "pallets_in", "total_moves", "moves_per_hour")
     assert rows_of(loaded.daily_detail.read(), *figures) == [("2.50", "-0.50", "2.00", "0.26")]
     assert (3, -1, 2, "0.26") in rows_of(loaded.daily_snapshot.read(), *figures)

@@ -1,6 +1,6 @@
 """Stored tables, scratch space and extracts."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock, call
 from urllib.parse import urlparse
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.days import Days
 from floorstats.sources import stored
-from floorstats.sources.extracts import read_extracts
+from floorstats.sources.extracts import apply_defaults, read_extracts
 from floorstats.sources.folder import Folder
 from floorstats.sources.scratch import checkpoint_folder, spool, temporary_spools
 from floorstats.sources.stored import StoredTable, SummaryTable, WeeklyTable
@@ -185,3 +185,10 @@ def test_an_omitted_column_takes_its_default_and_a_null_stays_null(spark, tmp_pa
         ("ANA", None, None, None, None, "1.00", True, "active", "old"),
         ("BETO", None, None, None, None, None, None, "pending", "new"),
     ]
+
+
+def test_an_extract_without_a_creation_stamp_takes_the_clock(spark):
+    stamped = frame(spark, "username string, created_at timestamp_ntz", [("ANA", None)])
+    for extract, expected in ((stamped, None), (stamped.drop("created_at"), "2025-01-06 00:00:00")):
+        loaded = apply_defaults(extract, "workers", datetime(2025, 1, 6))
+        assert rows_of(loaded, "created_at") == [(expected,)]

@@ -117,18 +117,20 @@ def load_text(
     horizon: date | None = None,
     layout: ExportLayout = STANDARD_LAYOUT,
     rules: Rules = RULES,
+    needs_receipt: bool = False,
 ) -> Intake:
-    """Append an inbox's raw lines in the order they were handed in, or quarantine them.
+    """Append an inbox's raw lines in the order they were handed in.
 
-    That goes for files that name no upload, for refused lines, and for scans before ``horizon``.
+    Files that name no upload, malformed lines and scans before ``horizon`` are quarantined. With
+    ``needs_receipt``, the lines of uploads other than those of ``receipts`` are left for their run.
     """
     started = time.monotonic()
     state.refused_files.insert_missing(misnamed_files(text))
-    lines = screen(parse_exports(text, layout), expiry(horizon))
-    quarantine_lines(state, lines)
+    parsed = screen(parse_exports(text, layout), expiry(horizon))
     arrivals = receipts.select("load_id", "loaded_at")
-    scans = look_up(accepted(lines).drop("file_path", "text"), arrivals, ["load_id"])
-    days = append_scans(state, scans, rules)
+    lines = spool(look_up(parsed, arrivals, ["load_id"], "inner" if needs_receipt else "left"))
+    quarantine_lines(state, lines)
+    days = append_scans(state, accepted(lines).drop("file_path", "text"), rules)
     return Intake(receipts, lines, days, int(1000 * (time.monotonic() - started)))
 
 
@@ -142,7 +144,8 @@ def append_uploads(
     """Append the uploads that the load log does not list yet."""
     receipts = unlogged_receipts(state, inbox)
     _log.info("%s: loading %d new uploads", inbox.folder, receipts.count())
-    return load_text(state, inbox.text_of(receipts), receipts, horizon, layout, rules)
+    text = inbox.text_of(receipts)
+    return load_text(state, text, receipts, horizon, layout, rules, needs_receipt=True)
 
 
 def log_uploads(state: State, intake: Intake, run_id: str | None = None) -> None:

@@ -36,8 +36,8 @@ _CSV_OPTIONS = {
 _HEX = "0x"
 # Spark's CSV parser fails the whole job on a line with over 20,480 fields.
 _SAFE_LENGTH = 20_000
-# One run takes on at most this many uploads, whose numbers become a filter on the listed files.
-MOST_UPLOADS = 1_000_000
+# Up to this many uploads are picked out by their numbers, and more by the range of those.
+LISTED_UPLOADS = 10_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class Inbox:
 
     def receipt_stream(self) -> DataFrame:
         """The lines of receipt files as they arrive."""
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS, **file_source(MOST_UPLOADS))
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, **file_source(LISTED_UPLOADS))
         return reader.text(self._receipts).select("_metadata.file_path", "value").toDF(*_EVIDENCE)
 
     def text(self) -> DataFrame:
@@ -91,11 +91,13 @@ class Inbox:
         return _located(self.spark.read.options(**_TEXT_OPTIONS).text(self._exports))
 
     def text_of(self, receipts: DataFrame) -> DataFrame:
-        """The raw lines of these uploads and of misnamed files. No other file is opened."""
-        numbers = [str(row.load_id) for row in receipts.select("load_id").take(MOST_UPLOADS + 1)]
-        if len(numbers) > MOST_UPLOADS:
-            raise ValueError(f"over {MOST_UPLOADS} uploads are waiting; load them as a stream")
-        return self.text().where(f"load_id IS NULL OR load_id IN ({', '.join(numbers) or 'NULL'})")
+        """The raw lines of these uploads and of misnamed files, and of few others if any."""
+        numbers = [str(number) for (number,) in receipts.select("load_id").take(LISTED_UPLOADS + 1)]
+        wanted = F.expr(f"load_id IN ({', '.join(numbers) or 'NULL'})")
+        if len(numbers) > LISTED_UPLOADS:
+            lowest, highest = receipts.agg(F.min("load_id"), F.max("load_id")).first()
+            wanted = F.col("load_id").between(lowest, highest)
+        return self.text().where(F.isnull("load_id") | wanted)
 
     def text_stream(self, files_per_batch: int) -> DataFrame:
         """The raw lines of exports as they arrive."""

@@ -52,27 +52,28 @@ def watch_uploads(
     whose receipt comes later, is logged once the stream has caught up.
     """
 
-    def load(text: DataFrame, receipts: DataFrame) -> upload.Intake:
-        horizon = max(filter(None, (purge_cutoff, purged_before(state))), default=None)
-        intake = upload.load_text(state, text, receipts, horizon, layout, rules)
-        refresh_snapshots(intake.days)
-        track_logins(state, accepted(intake.lines))
-        return intake
+    def horizon() -> date | None:
+        return max(filter(None, (purge_cutoff, purged_before(state))), default=None)
 
     def refresh_snapshots(days: Days) -> None:
         now = datetime.now(UTC)
         last_day = today or local_today(now, rules)
         refresh.refresh_when_due(state, read_log(), days, last_day, now, rules)
 
+    def finish(intake: upload.Intake) -> None:
+        refresh_snapshots(intake.days)
+        track_logins(state, accepted(intake.lines))
+        upload.log_uploads(state, intake)
+
     def apply_batch(text: DataFrame, _batch_id: int) -> None:
-        intake = load(text, upload.unlogged_receipts(state, inbox))
-        in_batch = intake.receipts.join(text.select("load_id").distinct(), "load_id")
-        upload.log_uploads(state, replace(intake, receipts=in_batch))
+        receipts = upload.unlogged_receipts(state, inbox)
+        intake = upload.load_text(state, text, receipts, horizon(), layout, rules)
+        in_batch = receipts.join(text.select("load_id").distinct(), "load_id")
+        finish(replace(intake, receipts=in_batch))
 
     def upkeep() -> None:
-        receipts = upload.unlogged_receipts(state, inbox)
-        if not receipts.isEmpty():
-            upload.log_uploads(state, load(inbox.text_of(receipts), receipts))
+        if not upload.unlogged_receipts(state, inbox).isEmpty():
+            finish(upload.append_uploads(state, inbox, horizon(), layout, rules))
         refresh_snapshots(Days())
         refresh.drop_inactive_workers(state)
         purge_history(state, purge_cutoff)

@@ -93,12 +93,14 @@ def test_scanners_may_write_another_layout(spark, tmp_path):
     ]
 
 
-def test_the_files_of_other_uploads_are_not_opened(spark, tmp_path):
+def test_the_files_of_other_uploads_are_not_opened(spark, tmp_path, monkeypatch):
     inbox = Inbox(spark, str(tmp_path))
     inbox.hand_in(frame(spark, "export_files", [export_row(n, "dest", GOOD) for n in (1, 2)]))
     (tmp_path / "exports/kind=dest/load_id=1/unreadable.gz").write_text("not gzip")
     assert len(inbox.text().where("load_id BETWEEN 2 AND 9").collect()) == 2
     assert len(inbox.text_of(frame(spark, "load_id bigint", [(0,), (2,)])).collect()) == 2
+    monkeypatch.setattr("floorstats.sources.inbox.LISTED_UPLOADS", 1)
+    assert len(inbox.text_of(frame(spark, "load_id bigint", [(2,), (9,)])).collect()) == 2
 
 
 def test_an_empty_inbox_has_no_lines(spark, tmp_path):

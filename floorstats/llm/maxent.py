@@ -25,7 +25,7 @@ _LARGEST_LOGIT = 60.0
 
 @dataclass
 class MaxEnt:
-    """``weights`` and their rows' ``visits``; ``unigram`` has a row per class and one for classes."""
+    """``unigram`` has a row per class and one of the classes; ``visits`` counts by weight row."""
 
     unigram: np.ndarray
     weights: np.ndarray
@@ -36,7 +36,8 @@ class MaxEnt:
         """The unigram model of positive counts, given as one row per class."""
         table = np.vstack([counts, counts.sum(axis=1)])
         unigram = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-        return MaxEnt(unigram, np.zeros((rows, len(counts)), np.float32), np.zeros(rows, np.float32))
+        weights = np.zeros((rows, len(counts)), np.float32)
+        return MaxEnt(unigram, weights, np.zeros(rows, np.float32))
 
     @property
     def width(self) -> int:
@@ -58,13 +59,14 @@ class MaxEnt:
         from the model is an unbiased stand-in for the latter, and touches only two weights a row.
         """
         running_sums = np.triu(np.ones((self.width, self.width), np.float32))
-        cells = self.weights.ravel()
+        # An unpickled array has its own dtype object, with which add.at takes a far slower path.
+        cells, visits = self.weights.view(np.float32).ravel(), self.visits.view(np.float32)
         for _, rows, base, targets in self._factors(symbols, lengths):
             cumulative = self._odds(rows, base) @ running_sums
             thresholds = cumulative[:, -1:] * random.random((len(targets), 1), np.float32)
             drawn = (cumulative >= thresholds).argmax(axis=1)
-            np.add.at(self.visits, rows.ravel(), np.float32(1))
-            steps = (_LEARNING_RATE / np.sqrt(self.visits[rows] + _PRIOR_VISITS)).ravel()
+            np.add.at(visits, rows.ravel(), np.float32(1))
+            steps = _LEARNING_RATE / np.sqrt(visits.take(rows.ravel()) + _PRIOR_VISITS)
             np.add.at(cells, (rows * self.width + targets).ravel(), steps)
             np.add.at(cells, (rows * self.width + drawn).ravel(), -steps)
 
@@ -92,7 +94,7 @@ class MaxEnt:
 
 
 def _contexts(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For every position, a hash of each feature. What lies before a sequence is one more symbol."""
+    """For every position, a hash of each feature. A sequence's start is one more symbol."""
     depth = ranges(np.zeros_like(lengths), lengths)
     contexts = np.empty((len(symbols), len(FEATURES)), np.uint64)
     for number, distances in enumerate(FEATURES):

@@ -37,7 +37,7 @@ Size = TypeVar("Size", int, np.ndarray, Column)
 
 @dataclass(frozen=True)
 class Likeness:
-    """Texts are linked if their sets of ``shingle_words`` words share ``percent`` of their union."""
+    """Texts are linked if their sets of shingles share ``percent`` of their union."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -141,12 +141,15 @@ def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, likeness: Likeness) ->
     chosen = _texts_of(crowd.select("doc_id"), texts).join(crowd, "doc_id")
     sets = chosen.withColumn("set", F.arrow_udf(listed, "array<bigint>")("text"))
     described = (row_key().alias("row"), "component", F.size("set").alias("size"))
-    shingles = settle(sets.select(*described, F.explode("set").alias("bucket")))
-    counted = look_up(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+    # From a plain explode Spark would infer a filter on the set, and push it down to all texts.
+    shingles = settle(sets.select(*described, F.explode_outer("set").alias("bucket")))
+    common = shingles.groupBy("bucket").count().where("count > 1")
+    counted = look_up(shingles, common, ["bucket"], "inner")
 
     reach = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "bucket"))
     ranked = counted.withColumn("reach", reach.cast("bigint"))
-    rarest = settle(ranked.where(likeness.is_enough(F.col("reach"), F.col("size") + F.col("reach"))))
+    with_subset = likeness.is_enough(F.col("reach"), F.col("size") + F.col("reach"))
+    rarest = settle(ranked.where(with_subset))
     smallest = rarest.groupBy("bucket").agg(F.min("size").cast("bigint").alias("smallest"))
     could_link = likeness.is_enough(F.col("reach"), F.col("size") + F.col("smallest"))
     members = look_up(rarest, smallest, ["bucket"], "inner").where(could_link)
@@ -205,7 +208,7 @@ def _tile_pairs(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 
     def compare(left: _Side, right: _Side) -> np.ndarray:
         most_shared = np.minimum.outer(left.reach, right.reach)
-        could_link = likeness.is_enough(most_shared, np.add.outer(left.n_shingles, right.n_shingles))
+        could_link = likeness.is_enough(most_shared, left.n_shingles[:, None] + right.n_shingles)
         i, j = np.nonzero(could_link & np.not_equal.outer(left.component, right.component))
         passes = likeness.is_plausible(left.signature[i], right.signature[j])
         return np.sort([left.doc_id[i[passes]], right.doc_id[j[passes]]], axis=0)

@@ -11,7 +11,7 @@ further columns are carried along, and an empty table gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstats.llm import bpe
-from floorstats.llm.corpus import read_benchmark, read_documents, settle
+from floorstats.llm.corpus import read_benchmark, read_documents, settle, use_small_batches
 from floorstats.llm.decontamination import drop_contaminated
 from floorstats.llm.near_duplicates import drop_near_duplicates
 from floorstats.llm.quality import drop_low_quality
@@ -25,6 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,11 +36,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and keep its document."""
+    use_small_batches(spark)
     return redact_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, from which ``bpe.decode`` restores it."""
+    use_small_batches(spark)
     return bpe.encode(docs, bpe.load_vocabulary()).drop("text")
 
 

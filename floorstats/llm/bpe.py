@@ -9,7 +9,6 @@ import base64
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -74,17 +73,20 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokens = vocabulary.tokens
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._pairs = PairRanks(vocabulary.merges)
         self._byte_ids = self._whole_ids(pa.array([bytes([byte]) for byte in range(256)]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._split(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+        split = [self._pieces_of(text.as_py()) for text in texts]
+        pieces = pa.concat_arrays([self._pieces_of(""), *split]).dictionary_encode()
         per_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of(np.array([len(found) for found in split]))
         return pa.ListArray.from_arrays(per_piece.offsets.take(first_pieces), per_piece.values)
 
+    def _pieces_of(self, text: str) -> pa.Array:
+        return pa.array(self._pattern.findall(text, concurrent=False), pa.binary())
+
     def _whole_ids(self, pieces: pa.Array) -> np.ndarray:
         return pc.index_in(pieces, self._tokens).fill_null(GONE).to_numpy()
 

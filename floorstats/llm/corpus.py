@@ -13,10 +13,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_KEYS = 1_000_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand tasks 4 MB of text at a time instead of 64, unless the session has its own setting.
+
+    The operators work on no more at once, and a batch is held several times on its way to Python.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, dealt over all cores even if it is stored in few files."""
+    use_small_batches(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     cores = spark.sparkContext.defaultParallelism
     return docs.repartition(cores, "doc_id") if len(docs.inputFiles()) < cores else docs

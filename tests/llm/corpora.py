@@ -5,6 +5,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.support.tables import frame
+
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu".split()
 
 # Names that the operators use for their results or within their plans.
@@ -45,7 +47,7 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows) -> DataFrame:
     """A table of (doc_id, text) pairs, or of texts that are numbered from 0."""
     pairs = [row if isinstance(row, tuple) else (index, row) for index, row in enumerate(rows)]
-    return spark.createDataFrame(pairs, "doc_id bigint, text string").coalesce(2)
+    return frame(spark, "doc_id bigint, text string", pairs).coalesce(2)
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    return spark.createDataFrame(ITEMS, "item_id bigint, text string").coalesce(1)
+    return documents(spark, ITEMS).toDF("item_id", "text")
 
 
 @pytest.mark.parametrize("block_size", [decontamination.BROADCAST_WINDOWS, 60])

@@ -56,13 +56,13 @@ class Shard:
         is_window = order + length <= self._offsets[1:][self._variant_at[order]]
         # The windows in sorted order, and a number for each that only equal ones share.
         self._windows, self._strings = order[is_window], strings[is_window]
+        copies = np.bincount(self._variants)[self._variant_at[self._windows]]
+        self._is_repeated = np.zeros(len(self._data), bool)
+        self._is_repeated[self._windows] = np.bincount(self._strings, copies)[self._strings] > 1
 
     def repeated_spans(self) -> pa.StructArray:
         """The stretches of each piece that are covered by strings which occur twice here."""
-        copies = np.bincount(self._variants)[self._variant_at[self._windows]]
-        repeated = np.zeros(len(self._data), np.int8)
-        repeated[self._windows] = np.bincount(self._strings, copies)[self._strings] > 1
-        firsts, stops = np.flatnonzero(np.diff(repeated, prepend=0)).reshape(-1, 2).T
+        firsts, stops = np.flatnonzero(np.diff(self._is_repeated, prepend=False)).reshape(-1, 2).T
         first_run = np.searchsorted(firsts, self._offsets)
         n_runs = np.diff(first_run)[self._variants]
         runs = ranges(first_run[self._variants], n_runs)
@@ -70,7 +70,10 @@ class Shard:
         return self._spans(pieces, firsts[runs], (stops - firsts)[runs])
 
     def sorted_runs(self) -> Iterator[tuple[int, bytes, pa.StructArray]]:
-        """The distinct strings of split anchors, by their merge, with one place each."""
+        """The distinct strings of split anchors, by their merge.
+
+        Each comes with its span, which is null if this shard has found it repeated already.
+        """
         piece_of_variant = np.unique(self._variants, return_index=True)[1]
         windows = self._windows[run_starts(self._strings)]
         pieces = piece_of_variant[self._variant_at[windows]]
@@ -88,7 +91,9 @@ class Shard:
         strings = sliding_window_view(self._data, self._length)
         for run in np.split(by_merge, np.flatnonzero(run_starts(merges[by_merge]))[1:]):
             packed = zstandard.compress(strings[windows[run]].tobytes())
-            yield int(merges[run[0]]), packed, self._spans(pieces[run], windows[run], 1)
+            unsettled = pa.array(np.arange(len(run)), mask=self._is_repeated[windows[run]])
+            spans = self._spans(pieces[run], windows[run], 1).take(unsettled)
+            yield int(merges[run[0]]), packed, spans
 
     def _spans(self, pieces: np.ndarray, at: np.ndarray, windows: np.ndarray) -> pa.StructArray:
         """Runs of windows at positions of the shard, as spans of those pieces' documents."""
@@ -163,8 +168,8 @@ def _merge_shards(runs: DataFrame, length: int) -> DataFrame:
     distinct = runs.groupBy("merge", "strings").count()
     schema = "merge bigint, strings binary, found array<boolean>"
     merged = distinct.groupBy("merge").applyInArrow(merge, schema)
-    judged = look_up(runs, merged, ["merge", "strings"], "inner")
-    return judged.select(F.inline(F.arrays_zip("spans", "found"))).where("found").select("spans.*")
+    found = F.filter("spans", lambda span, at: span.isNotNull() & F.col("found")[at])
+    return look_up(runs, merged, ["merge", "strings"], "inner").select(F.inline(found))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

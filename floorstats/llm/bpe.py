@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces up to these lengths are merged in step with others, about this many bytes at a time.
 _TREE_SIZES = (4, 8, 16, 32, 64)
 _STEP_BYTES = 1 << 15
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1_500_000
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a given table of ranks.
 
 Texts are split by a pattern and each piece is merged on its own in a segment tree (see
-``merge_tree``). A task merges each distinct piece of a few megabytes of text once. There is no
+``merge_tree``). A task merges each distinct piece of a megabyte or so of text once. There is no
 shuffle, and the only thing sent to the executors is the vocabulary, whose size is fixed.
 """
 

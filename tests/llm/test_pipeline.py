@@ -9,6 +9,7 @@ from floorstats.llm.licenses import scan_licenses
 from floorstats.llm.quality import RULES, apply_cascade
 from tests.llm.corpora import by_id, documents, prose
 
+STAGES = dict(corpus_pipeline.STAGES)
 ITEM = prose(100, 25)
 # Made up for the test; this is no real credential.
 PASSWORD = "password: hunter2hunter2"
@@ -42,9 +43,9 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(row.n_chars == len(texts[doc_id]) for doc_id, row in by_id(rows).items())
 
 
-@pytest.mark.parametrize("stage, n_rows", zip(dict(corpus_pipeline.STAGES), [6, 11, 13, 13, 13]))
+@pytest.mark.parametrize("stage, n_rows", list(zip(STAGES, [6, 11, 13, 13, 13])))
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, odd_docs, no_docs, stage, n_rows):
-    apply = dict(corpus_pipeline.STAGES)[stage]
+    apply = STAGES[stage]
     result = apply(spark, odd_docs, folder)
     assert len(result.collect()) == n_rows
     assert result.dtypes == odd_docs.dtypes or stage == "bpe_encoding"

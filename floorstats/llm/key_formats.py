@@ -9,8 +9,26 @@ INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # The object identifiers under which PKCS #5 and PKCS #12 list their password-based ciphers.
 PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
+# Those of a PKCS #12 bundle's content, and of its plain and encrypted key bags (RFC 7292).
+BUNDLE_CONTENT = bytes.fromhex("2a864886f70d010701")
+KEY_BAGS = (bytes.fromhex("2a864886f70d010c0a0101"), bytes.fromhex("2a864886f70d010c0a0102"))
+
+# Bytes of a block, by the cipher that an armoured key's DEK-Info header names (RFC 1421).
+BLOCK_SIZES = {
+    "DES-CBC": 8,
+    "DES-EDE3-CBC": 8,
+    "AES-128-CBC": 16,
+    "AES-192-CBC": 16,
+    "AES-256-CBC": 16,
+}
+
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The tag of a secret key's packet, its versions and the public-key algorithms (RFC 9580).
+OPENPGP_SECRET_KEY = 5
+OPENPGP_VERSIONS = (4, 5, 6)
+OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
 # Bytes of a signature by algorithm (RFC 7518 and RFC 8037); those of RSA follow the key's size.
 RSA_SIZES = range(128, 2049)
 SIGNATURE_SIZES = {
@@ -74,6 +92,21 @@ def is_der_private_key(data: bytes) -> bool:
     return tags[:9] == [INTEGER] * 9 or tags == [INTEGER] * 6
 
 
+def is_key_bundle(data: bytes) -> bool:
+    """Whether the bytes are a PKCS #12 bundle with a key. One of certificates alone is not."""
+    fields = _sequence_fields(data)
+    if len(fields) not in (2, 3) or fields[0] != (INTEGER, b"\3"):
+        return False
+    _, content = fields[1]
+    return _algorithm(content) == BUNDLE_CONTENT and any(bag in content for bag in KEY_BAGS)
+
+
+def is_encrypted_with(data: bytes, cipher: str, hex_vector: str) -> bool:
+    """Whether the initialisation vector is one block of a known cipher, and the data whole ones."""
+    block = BLOCK_SIZES.get(cipher)
+    return bool(block and data) and len(hex_vector) == 2 * block and len(data) % block == 0
+
+
 def is_openssh_private_key(data: bytes) -> bool:
     """Whether cipher, key derivation, options, one public and one private part fill the bytes."""
 
@@ -88,6 +121,44 @@ def is_openssh_private_key(data: bytes) -> bool:
     return int.from_bytes(data[at : at + 4]) == 1 and after_strings(at + 4, 2) == len(data)
 
 
+def openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and bodies, in old or new framing, that fill ``data`` exactly; otherwise none."""
+    packets, at = [], 0
+    while at + 2 <= len(data) and data[at] & 0x80:
+        header, first, at = data[at], data[at + 1], at + 1
+        is_new = header & 0x40
+        if not is_new:
+            digits, bias = 1 << (header & 3), 0
+        elif first < 192:
+            digits, bias = 1, 0
+        elif first < 224:
+            digits, bias = 2, (192 << 8) - 192
+        elif first == 255:
+            digits, bias = 5, 255 << 32
+        else:
+            return []
+        if at + digits > len(data):
+            return []
+        size, at = int.from_bytes(data[at : at + digits]) - bias, at + digits
+        packets.append((header & 0x3F if is_new else header >> 2 & 0x0F, data[at : at + size]))
+        at += size
+    return packets if at == len(data) else []
+
+
+def is_openpgp_secret_key(data: bytes) -> bool:
+    """Whether whole packets start with a secret key of a known version and algorithm."""
+    tag, body = next(iter(openpgp_packets(data)), (None, b""))
+    if tag != OPENPGP_SECRET_KEY or len(body) <= 6:
+        return False
+    return body[0] in OPENPGP_VERSIONS and body[5] in OPENPGP_ALGORITHMS
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether the bytes are a private key in any of the encodings above."""
+    parsers = (is_der_private_key, is_key_bundle, is_openssh_private_key, is_openpgp_secret_key)
+    return any(parses(data) for parses in parsers)
+
+
 def is_signed_token(token: str) -> bool:
     """Whether ``header.payload.signature`` names an algorithm that fits its signature's length."""
     header, payload, signature = map(decode_base64, token.split("."))

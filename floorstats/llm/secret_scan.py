@@ -26,8 +26,22 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SHORTEST_ASSIGNED = 8
 
 # An armoured block may have real line breaks or, inside a string literal, escaped ones.
-ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s\\]++)-----END [A-Z0-9 ]+-----")
+_GAP = r"(?:\s|\\[rn])*+"
+_HEADER = rf"[A-Za-z][A-Za-z-]{{0,40}}+: [^\r\n\\]{{0,200}}+{_GAP}"
+ARMOURED = re.compile(
+    rf"-----BEGIN [A-Z0-9 ]+-----{_GAP}(?P<headers>(?:{_HEADER}){{0,8}}+)"
+    r"(?P<body>[A-Za-z0-9+/=\s\\]++)-----END [A-Z0-9 ]+-----"
+)
+CIPHER_HEADER = re.compile(r"DEK-Info: ([A-Z0-9-]+),([0-9A-Fa-f]+)")
+CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}$")
 LINE_BREAK = re.compile(r"\\[rn]|[\\\s]")
+
+# Base64 in full lines and a last short one, indented or not, but without armour.
+_LINE, _NEXT_LINE = r"[A-Za-z0-9+/]{48,}+", r"(?:\r?\n|\\n)[\x20\t]*+"
+WRAPPED = re.compile(
+    rf"(?P<full>{_LINE}(?:{_NEXT_LINE}{_LINE})*+)(?:{_NEXT_LINE}[A-Za-z0-9+/]++)?={{0,2}}"
+)
+
 TOKEN = re.compile(r"e(?<![\w-]e)[wy][\w-]++\.[\w-]++\.[\w-]++", re.ASCII)
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{48,}={0,2}")
 HEX_RUN = re.compile(r"[0-9A-Fa-f]{72,}")
@@ -56,22 +70,35 @@ def _confirmed(text: str, layers: int) -> Iterator[Span]:
     for match in TOKEN.finditer(text):
         if key_formats.is_signed_token(match[0]):
             yield Span("jwt", *match.span())
-    for match, data in _decoded_candidates(text):
-        if key_formats.is_der_private_key(data) or key_formats.is_openssh_private_key(data):
+    for match in ARMOURED.finditer(text):
+        cipher = CIPHER_HEADER.search(match["headers"])
+        if cipher and key_formats.is_encrypted_with(_unwrapped(match["body"]), *cipher.groups()):
             yield Span("key", *match.span())
+    for place, data in _decoded_candidates(text):
+        if key_formats.is_private_key(data):
+            yield Span("key", *place)
         elif layers > 1 and data.isascii():
             if inner := next(_confirmed(data.decode(), layers - 1), None):
-                yield Span(inner.kind, *match.span())
+                yield Span(inner.kind, *place)
+
+
+def _unwrapped(lines: str) -> bytes:
+    return key_formats.decode_base64(CHECKSUM.sub("", LINE_BREAK.sub("", lines)))
 
 
-def _decoded_candidates(text: str) -> Iterator[tuple[re.Match, bytes]]:
+def _decoded_candidates(text: str) -> Iterator[tuple[tuple[int, int], bytes]]:
     for match in ARMOURED.finditer(text):
-        yield match, key_formats.decode_base64(LINE_BREAK.sub("", match[1]))
+        yield match.span(), _unwrapped(match["body"])
+    for match in WRAPPED.finditer(text):
+        # What looks like a short last line may be the next line's first word, so try both readings.
+        for start, end in {match.span(), match.span("full")}:
+            if LINE_BREAK.search(text, start, end):
+                yield (start, end), _unwrapped(text[start:end])
     for match in BASE64_RUN.finditer(text):
-        yield match, key_formats.decode_base64(match[0])
+        yield match.span(), key_formats.decode_base64(match[0])
     for match in HEX_RUN.finditer(text):
         if len(match[0]) % 2 == 0:
-            yield match, bytes.fromhex(match[0])
+            yield match.span(), bytes.fromhex(match[0])
 
 
 def _scan(texts: pa.Array) -> list[list[Span]]:

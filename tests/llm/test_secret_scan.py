@@ -14,6 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from floorstats.llm import queries
+from floorstats.llm.key_formats import is_private_key
 from floorstats.llm.secret_scan import BASE_KINDS, find_secrets, redact_secrets, secret_spans
 from tests.llm.corpora import by_id, documents, in_order
 
@@ -28,8 +29,24 @@ def b64(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
 
-def armoured(label: str, data: bytes) -> str:
-    return f"-----BEGIN {label}-----\n{textwrap.fill(b64(data), 64)}\n-----END {label}-----"
+def armoured(label: str, data: bytes, headers: str = "", checksum: str = "") -> str:
+    body = textwrap.fill(b64(data), 64)
+    return f"-----BEGIN {label}-----\n{headers}{body}\n{checksum}-----END {label}-----"
+
+
+def encrypted(cipher: str, vector_bytes: int, data_bytes: int) -> str:
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{'5A' * vector_bytes}\n\n"
+    return armoured("RSA PRIVATE KEY", b"\xfb" * data_bytes, headers)
+
+
+def openpgp(*packets: bytes) -> str:
+    return armoured("PGP PRIVATE KEY BLOCK", b"".join(packets), "Comment: made up\n\n", "=AbCd\n")
+
+
+def bundle(bag: str) -> bytes:
+    bags = der(4, der(0x30, der(6, bytes.fromhex(f"2a864886f70d010c0a01{bag}")), NUMBER))
+    content = der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, bags))
+    return der(0x30, der(2, b"\3"), content)
 
 
 def token(header: dict, signature_bytes: int) -> str:
@@ -46,11 +63,19 @@ ALGORITHM = der(0x30, der(6, bytes.fromhex("2a864886f70d010101")), der(5))
 RSA = der(0x30, ZERO, NUMBER * 8)
 OPENSSH_HEADER = b"openssh-key-v1\0" + strings(b"none", b"none", b"")
 OPENSSH = OPENSSH_HEADER + b"\0\0\0\1" + strings(b"p", b"q" * 64)
+PGP_KEY, PGP_USER = b"\4\0\0\0\0\1" + b"\x5a" * 294, b"\xcd\6nobody"
 CONFIRMED = {
     "pkcs1": (armoured("RSA PRIVATE KEY", RSA), "key"),
     "pkcs8": (armoured("PRIVATE KEY", der(0x30, ZERO, ALGORITHM, der(4, RSA))), "key"),
     "sec1": (b64(der(0x30, der(2, b"\1"), der(4, b"\x5a" * 32))), "key"),
     "openssh": (armoured("OPENSSH PRIVATE KEY", OPENSSH), "key"),
+    "pkcs12": (b64(bundle("02")), "key"),
+    "encrypted pkcs1": (encrypted("AES-256-CBC", 16, 608), "key"),
+    "openpgp in old framing": (openpgp(b"\x95\x01\x2c", PGP_KEY, PGP_USER), "key"),
+    "openpgp in new framing": (openpgp(b"\xc5\xc0\x6c", PGP_KEY, PGP_USER), "key"),
+    "openpgp with a long length": (b64(b"\xc5\xff\0\0\x01\x2c" + PGP_KEY), "key"),
+    "indented lines": ("\n    ".join(textwrap.wrap(b64(RSA), 76)), "key"),
+    "escaped headers": (encrypted("DES-EDE3-CBC", 8, 600).replace("\n", "\\n"), "key"),
     "escaped line breaks": (armoured("PRIVATE KEY", RSA).replace("\n", "\\n"), "key"),
     "hex": (RSA.hex().upper(), "key"),
     "encoded twice": (b64(armoured("PRIVATE KEY", RSA).encode()), "key"),
@@ -62,6 +87,11 @@ REFUTED = {
     "inner length too long": b64(der(0x30, ZERO, NUMBER * 7, b"\2\x41" + b"\x5a" * 64)),
     "public key": armoured("PUBLIC KEY", der(0x30, ALGORITHM, der(3, b"\0" + NUMBER))),
     "openssh cut short": b64(OPENSSH[:-1]),
+    "bundle of certificates": b64(bundle("03")),
+    "broken cipher block": encrypted("AES-256-CBC", 16, 600),
+    "vector of another cipher": encrypted("AES-256-CBC", 8, 608),
+    "openpgp public key": openpgp(b"\x99\x01\x2c", PGP_KEY, PGP_USER),
+    "openpgp cut short": openpgp(b"\x95\x01\x2c", PGP_KEY, PGP_USER[:-1]),
     "noise": b64(hashlib.sha512(b"noise").digest() * 3),
     "plain words": b64(b"nothing but an ordinary sentence, encoded for transport"),
     "unsigned token": token({"alg": "none"}, 32),
@@ -100,7 +130,19 @@ def test_only_whole_structures_are_reported(spark):
     }
 
 
-@pytest.mark.parametrize("unit", ["e", "ey", "0", "-----BEGIN A-----", "token ", "ey.e"])
+def test_the_word_behind_a_full_last_line_is_no_part_of_the_key():
+    key = textwrap.fill(b64(der(0x30, der(2, b"\1"), der(4, b"\x5a" * 65))), 48)
+    assert secret_spans(f"{key}\nnext line") == [("key", 0, len(key), False)]
+
+
+@given(st.sampled_from([b"\x30", b"\x95", b"\xc5", OPENSSH_HEADER]), st.binary(max_size=6))
+def test_no_fragment_is_a_key_or_an_error(start, rest):
+    assert not is_private_key(start + rest)
+
+
+@pytest.mark.parametrize(
+    "unit", ["e", "ey", "0", "-----BEGIN A-----", "-----BEGIN A-----a: ", "token ", "ey.e"]
+)
 def test_hostile_texts_take_linear_time(unit):
     assert all(span.base for span in secret_spans(unit * 200_000))
 

@@ -4,7 +4,10 @@ Both sides become templates, in which each number, name and unit is a placeholde
 Windows of the documents' templates are hash-joined with those of the items. The windows at one
 offset between a document and an item form an alignment, whose slots must be filled consistently:
 "Ann gives Bob 3 pears, and Ann ..." may become "Eve gives Max 7 pears, and Eve ...", but not
-"... and Max ...". Only matching windows are shuffled, never the corpus.
+"... and Max ...".
+
+Only the hashes of the items' windows are broadcast, and only the windows with such a hash go on to
+the join, so the corpus is never shuffled. One pass over it serves items of all lengths.
 """
 
 import math
@@ -45,8 +48,8 @@ SENTENCE_OPENERS = """
     which while who why with you
 """.split()
 
-# The most benchmark windows that are broadcast at once; more are joined in several blocks.
-BROADCAST_WINDOWS = 500_000
+# About so many 8-byte hashes of windows are broadcast at once; more take several blocks.
+BROADCAST_WINDOWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -88,19 +91,19 @@ def _is_slot(kind: Column) -> Column:
     return kind.startswith("<")
 
 
-def _windows(templates: DataFrame, width: int, min_fixed: int) -> DataFrame:
-    """One row per ``start``, with its own tokens and template, and its hash as ``window``.
+def _windows(templates: DataFrame, matching: Matching) -> DataFrame:
+    """One row per ``start`` of ``width`` tokens, with those, their template and a hash, ``window``.
 
     A window of too few fixed words is hashed by its tokens, and any other by its template. Spark
     may buffer all windows of a text at once, so none of them carries the whole text's arrays.
     """
-    start = F.col("start")
-    starts = templates.withColumn("start", F.explode(window_starts(F.col("template"), width)))
-    kinds = [F.col("template")[start + step] for step in range(width)]
+    start, width, template = F.col("start"), F.col("width"), F.col("template")
+    starts = templates.withColumn("start", F.explode(window_starts(template, width)))
+    kinds = [F.when(width > step, template[start + step]) for step in range(matching.window)]
     cut = {name: F.slice(name, start + 1, width) for name in ("tokens", "template")}
-    is_telling = sum((~_is_slot(kind)).cast("int") for kind in kinds) >= min_fixed
+    n_fixed = sum(F.when(~_is_slot(kind), 1).otherwise(0) for kind in kinds)
     by_tokens = F.xxhash64(F.lower(F.concat_ws(" ", cut["tokens"])))
-    window = F.when(is_telling, F.xxhash64(*kinds)).otherwise(by_tokens)
+    window = F.when(n_fixed >= matching.min_fixed, F.xxhash64(*kinds)).otherwise(by_tokens)
     return starts.withColumns({"window": window, **cut})
 
 
@@ -113,41 +116,49 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     forms = F.array_distinct(F.array(whole_text(), F.lower(whole_text())))
     items = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
     templates = _with_templates(items, F.col("text"), "item_id", F.xxhash64("text").alias("form"))
-    sized = templates.withColumn("item_tokens", F.size("tokens"))
-
-    def of_width(width: int) -> DataFrame:
-        fitting = sized.where(F.least("item_tokens", F.lit(matching.window)) == width)
-        return _windows(fitting, width, matching.min_fixed).select(
-            "window",
-            "item_id",
-            "form",
-            F.lit(width).alias("width"),
-            "item_tokens",
-            F.col("start").alias("item_start"),
-            F.col("template").alias("kind"),
-            _lowered_tokens().alias("was"),
-        )
-
-    widths = range(matching.min_fixed, matching.window + 1)
-    return settle(stack(*map(of_width, widths)))
-
-
-def _blocks(item_windows: DataFrame, usual_width: int) -> list[tuple[int, DataFrame]]:
-    """The item windows by width, in parts of about ``BROADCAST_WINDOWS`` rows at most."""
-    counts = dict(item_windows.groupBy("width").count().collect()) or {usual_width: 1}
-    spread = F.xxhash64("item_id", "form", "item_start")
-    return [
-        (width, item_windows.where((F.col("width") == width) & (F.pmod(spread, parts) == part)))
-        for width, count in sorted(counts.items())
-        for parts in [math.ceil(count / BROADCAST_WINDOWS)]
-        for part in range(parts)
-    ]
-
-
-def _matching_windows(windows: DataFrame, block: DataFrame) -> DataFrame:
-    """The equal windows of documents and items, with what fills each slot on either side."""
+    size = F.size("tokens")
+    sized = templates.where(size >= matching.min_fixed).withColumns(
+        {"item_tokens": size, "width": F.least(size, F.lit(matching.window))}
+    )
+    windows = _windows(sized, matching).select(
+        "window",
+        "item_id",
+        "form",
+        "width",
+        "item_tokens",
+        F.col("start").alias("item_start"),
+        F.col("template").alias("kind"),
+        _lowered_tokens().alias("was"),
+    )
+    return settle(windows)
+
+
+def _hash_blocks(item_windows: DataFrame) -> list[DataFrame]:
+    """The distinct hashes of the item windows, in parts of about ``BROADCAST_WINDOWS`` at most."""
+    hashes = item_windows.select("window").distinct()
+    parts = math.ceil(hashes.count() / BROADCAST_WINDOWS) or 1
+    # Written out, or Spark would copy a block's filter to the documents and hash each window twice.
+    return [settle(hashes.where(F.pmod("window", F.lit(parts)) == part)) for part in range(parts)]
+
+
+def _wanted_windows(docs: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """The documents' windows, of every width that an item has, whose hash an item has too."""
+    widths = sorted(row.width for row in item_windows.select("width").distinct().collect())
+    templates = _with_templates(docs, whole_text(), row_key().alias("row"))
+    sized = templates.withColumn("width", F.explode(F.lit(widths or [matching.window])))
+    windows = _windows(sized, matching).select("window", "row", "start", "tokens")
+    blocks = map(F.broadcast, _hash_blocks(item_windows))
+    return settle(stack(*(windows.join(block, "window", "semi") for block in blocks)))
+
+
+def _matching_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The equal windows of documents and items, with what fills each slot on either side.
+
+    Copies of one passage compress too well for a file's size to bound a broadcast, so both sides
+    are shuffled, and adaptive execution splits the windows that many documents have.
+    """
     places = F.arrays_zip("kind", "was", _lowered_tokens().alias("now"))
-    return windows.join(F.broadcast(block), "window").select(
+    return windows.join(item_windows.hint("merge"), "window").select(
         "row",
         "item_id",
         "form",
@@ -192,12 +203,8 @@ def _covered_tokens(windows: DataFrame, match: Sequence[str]) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    templates = _with_templates(docs, whole_text(), row_key().alias("row"))
-    per_block = (
-        _matching_windows(_windows(templates, width, matching.min_fixed), block)
-        for width, block in _blocks(_item_windows(benchmark, matching), matching.window)
-    )
-    windows = stack(*per_block)
+    item_windows = _item_windows(benchmark, matching)
+    windows = _matching_windows(_wanted_windows(docs, item_windows, matching), item_windows)
     covered = _covered_tokens(windows, ["row", "item_id", "item_tokens"])
     enough = F.least(F.lit(matching.min_tokens), F.col("item_tokens") * matching.min_share)
     return covered.where(F.col("matched_tokens") >= enough)

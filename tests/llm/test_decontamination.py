@@ -60,6 +60,21 @@ def test_copies_are_found_and_lookalikes_are_not(spark, benchmark, monkeypatch,
     assert found == {name: expected for name, (_, expected) in CASES.items()}
 
 
+def test_items_of_all_lengths_are_found_in_one_pass(spark):
+    items = documents(spark, [(length, prose(length, length)) for length in range(3, 12)])
+    texts = documents(spark, [(row.doc_id, f"{prose(1)} {row.text}") for row in items.collect()])
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    leaks = find_leaks(texts.mapInArrow(counted, texts.schema), items.toDF("item_id", "text"))
+    assert sorted(map(tuple, leaks.collect())) == [(length,) * 5 for length in range(3, 12)]
+    assert reads.value == 9
+
+
 def test_the_query_flags_every_copy_and_nothing_unrelated(spark, corpus_dir, corpus):
     def phrases(text: str) -> set[tuple]:
         words = [word.strip(".,") for word in words_of(text.lower())]

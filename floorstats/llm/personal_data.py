@@ -116,11 +116,10 @@ def redact_personal_data(
 ) -> DataFrame:
     """The same rows and columns, with ``mask`` for all that ``find_personal_data`` finds.
 
-    A null text stays null, and ``n_chars`` is recounted if it is there.
+    Rows without a finding stay as they are. In the others ``n_chars`` is recounted, if it is there.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        scanned = zip(texts.to_pylist(), model.spans(texts))
-        return pa.array([masked(text, spans, mask) for text, spans in scanned], pa.string())
+        return masked(texts, model.spans(texts), mask)
 
     return with_text(docs, F.arrow_udf(redact, "string")("text"))

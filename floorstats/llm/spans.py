@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstats.llm.corpus import unused_name
+
 SPANS_SCHEMA = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 SPANS_TYPE = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()})
@@ -48,21 +50,26 @@ def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     )
 
 
-def masked(text: str | None, spans: Sequence[Span], mask: str) -> str | None:
-    """The text with ``mask`` in place of each stretch of overlapping spans."""
-    if not spans:
-        return text
-    parts, reached = [], 0
-    for span in spans:
-        if span.start >= reached:
-            parts += [text[reached : span.start], mask]
-        reached = max(reached, span.end)
-    return "".join(parts) + text[reached:]
-
-
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace ``text``, and recount ``n_chars`` if the table has that column."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def masked(texts: pa.Array, spans: Iterable[Sequence[Span]], mask: str) -> pa.Array:
+    """Each text with ``mask`` for each stretch of overlapping spans, or null if it has none."""
+
+    def one(text: str, found: Sequence[Span]) -> str:
+        parts, reached = [], 0
+        for span in found:
+            if span.start >= reached:
+                parts += [text[reached : span.start], mask]
+            reached = max(reached, span.end)
+        return "".join(parts) + text[reached:]
+
+    changed = [one(text.as_py(), found) if found else None for text, found in zip(texts, spans)]
+    return pa.array(changed, pa.string())
+
+
+def with_text(docs: DataFrame, changed: Column) -> DataFrame:
+    """Where ``changed`` is not null, make it the ``text`` and recount any ``n_chars``."""
+    name = unused_name(docs, "changed")
+    columns = {"text": F.coalesce(name, "text")}
+    if "n_chars" in docs.columns:
+        recounted = F.length(name).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.coalesce(recounted, "n_chars")
+    return docs.withColumn(name, changed).withColumns(columns).drop(name)

@@ -168,6 +168,5 @@ def test_odd_rows(odd_docs, no_docs):
     assert [row.spans for row in find_secrets(odd_docs).collect()] == [[]] * 13
     redacted = redact_secrets(odd_docs)
     assert redacted.dtypes == odd_docs.dtypes
-    after, before = (in_order(rows.drop("n_chars").collect()) for rows in (redacted, odd_docs))
-    assert after == before
+    assert in_order(redacted.collect()) == in_order(odd_docs.collect())
     assert find_secrets(no_docs).isEmpty()

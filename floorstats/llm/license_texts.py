@@ -74,6 +74,7 @@ PARAGRAPHS = {
 
 TEMPLATES = (
     *PARAGRAPHS.items(),
+    *((name, f"SPDX-License-Identifier: {name}") for name in (*NAMES, "Unlicense", "Zlib")),
     *(
         (identifier, notice.format(name))
         for identifier, names in NAMES.items()

@@ -78,3 +78,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert [tuple(row[1:]) for row in scan_licenses(odd_docs).collect()] == [(None, None, [])] * 13
     assert scan_licenses(odd_docs, templates=[]).count() == 13
     assert scan_licenses(no_docs).isEmpty()
+
+
+def test_identifier_tags_name_their_own_licence_and_no_similar_one(spark):
+    tags = {
+        "MIT": "MIT",
+        "Apache-2.0": "Apache-2.0",
+        "GPL-2.0-only": "GPL-2.0",
+        "LGPL-3.0-or-later": "LGPL-3.0",
+        "CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+        "BSD-4-Clause": None,
+        "CC-BY-3.0": None,
+        "EPL-2.0": None,
+    }
+    texts = [f"// SPDX-License-Identifier: {tag}\nint main(void) {{ return 0; }}" for tag in tags]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.license for row in rows] == list(tags.values())

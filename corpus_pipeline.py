@@ -6,16 +6,23 @@ Each stage takes the rows that the one before it kept. All but the last return t
 Null and empty texts go in the first stage, and repeated rows in the second. Given to a later stage
 directly, they pass through. Texts of any length are handled whole, nulls in other columns and
 further columns are carried along, and an empty table gives an empty result.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. The same command resumes it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstats.llm import bpe
-from floorstats.llm.corpus import read_benchmark, read_documents, settle, use_small_batches
+from floorstats.llm.corpus import read_benchmark, use_small_batches
 from floorstats.llm.decontamination import drop_contaminated
 from floorstats.llm.near_duplicates import drop_near_duplicates
 from floorstats.llm.quality import drop_low_quality
 from floorstats.llm.secret_scan import redact_secrets
+from floorstats.llm.staging import run_stages
+from floorstats.session import build_session
+from floorstats.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +64,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written to the checkpoint folder and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    receipts = run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "pipeline"))
+    return spark.read.parquet(receipts[-1].path)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the stages, and print each one's rows and the folder that holds them."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into clean token ids.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="shared folder for the stages' outputs and receipts")
+    options = parser.parse_args(arguments)
+    for receipt in run_stages(build_session(), STAGES, options.data_dir, options.output_dir):
+        print(receipt.stage, receipt.rows, receipt.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

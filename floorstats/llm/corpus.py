@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +69,24 @@ def window_starts(items: Column, width: int | Column) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each query's shuffle files as soon as the query has ended."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder, and free the shuffle files that made them.
 
     A lost executor then costs no earlier step, and a job needs disk for its largest step only.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return spool(rows)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 def filter_by_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:

@@ -43,6 +43,12 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(row.n_chars == len(texts[doc_id]) for doc_id, row in by_id(rows).items())
 
 
+def test_the_command_reports_what_each_stage_kept(spark, folder, tmp_path, capsys):
+    corpus_pipeline.main([folder, str(tmp_path)])
+    lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [(stage, int(rows)) for stage, rows, _ in lines] == list(zip(STAGES, [7, 4, 3, 3, 3]))
+
+
 @pytest.mark.parametrize("stage, n_rows", list(zip(STAGES, [6, 11, 13, 13, 13])))
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, odd_docs, no_docs, stage, n_rows):
     apply = STAGES[stage]

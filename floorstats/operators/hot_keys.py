@@ -5,9 +5,10 @@ shuffle if the rows are partitioned by that key first. That is safe for all but
 a cheap count finds beforehand. Both plans give the same result, and every row takes one of them.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Keys are counted in 2^12 buckets by hash, so that each task hands in only that many numbers.
@@ -15,6 +16,9 @@ _BUCKET_BITS = 12
 # A bucket is hot if it exceeds the mean by this share of a shuffle partition and by this many rows.
 _PARTITION_SHARE = 0.5
 _LEAST_EXCESS = 10_000
+# A task sorts or groups this many rows in a few hundred megabytes.
+ROWS_PER_TASK = 400_000
+_LEAST_ROWS_PER_TASK = 10_000
 
 Work = Callable[[DataFrame], DataFrame]
 
@@ -27,13 +31,29 @@ def per_key(
     The rows of hot keys are not gathered but go through ``hot_work``, by default the same steps,
     each of which then shuffles by its own, finer keys.
     """
-    is_hot = hot_keys(rows, key)
+    is_hot, size = hot_keys(rows, key), rows.count()
+
+    def gathered(some: DataFrame) -> DataFrame:
+        if size <= ROWS_PER_TASK:
+            return some.repartition(*key)
+        return some.repartition(tasks_for(rows.sparkSession, size), *key)
+
     if is_hot is None:
-        return work(rows.repartition(*key))
-    ordinary = work(rows.where(~is_hot).repartition(*key))
+        return work(gathered(rows))
+    ordinary = work(gathered(rows.where(~is_hot)))
     return ordinary.unionByName((hot_work or work)(rows.where(is_hot)))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Enough partitions for ``size`` rows to use the cores, and for each to fit in memory.
+
+    Left to itself, Spark makes at most a fixed number and judges them by their compressed bytes,
+    so that a task's rows grow with the table.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, size // _LEAST_ROWS_PER_TASK)
+    return max(math.ceil(size / ROWS_PER_TASK), busy, 1)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys and their buckets, or None if there are none."""
     bucket = f"shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _BUCKET_BITS})"

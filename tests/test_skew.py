@@ -108,3 +108,11 @@ def test_a_large_week_is_written_by_several_tasks(spark, as_if_large, tmp_path):
     table = WeeklyTable(spark, str(tmp_path), "id bigint, day date", ["id"], "day")
     table.append(numbers(spark).withColumn("day", F.expr("date_add('2025-01-06', int(id % 7))")))
     assert len(table.read().inputFiles()) > 4 and table.read().count() == ROWS
+
+
+def test_ordinary_keys_get_more_tasks_as_their_rows_grow(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    rows = spark.range(4_000_000).withColumn("key", F.col("id") % 50_000)
+    placed = hot_keys.per_key(rows, ["key"], lambda own: own)
+    sizes = [row["count"] for row in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 500_000

@@ -41,7 +41,8 @@ def append_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:
     batch = scans.where(is_complete())
     days, copies = possible_copies(state.scan_history, batch)
     if days:
-        state.scan_history.append(unseen_scans(batch, copies).withColumns(derived_columns(rules)))
+        unseen = unseen_scans(batch, copies).withColumns(derived_columns(rules))
+        state.scan_history.append(unseen, rebalance=False)
     return days
 
 

@@ -56,10 +56,15 @@ def tasks_for(spark: SparkSession, size: int) -> int:
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys and their buckets, or None if there are none."""
+    return size_and_hot_keys(rows, key)[1]
+
+
+def size_and_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, Column | None]:
+    """The number of rows and their ``hot_keys``, from one pass."""
     bucket = f"shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _BUCKET_BITS})"
     counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
     total = sum(counts.values())
     partition = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = total / 2**_BUCKET_BITS + max(_PARTITION_SHARE * partition, _LEAST_EXCESS)
     hot = sorted(number for number, count in counts.items() if count > limit)
-    return F.expr(f"{bucket} IN ({', '.join(map(str, hot))})") if hot else None
+    return total, F.expr(f"{bucket} IN ({', '.join(map(str, hot))})") if hot else None

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstats.operators.hot_keys import size_and_hot_keys, tasks_for
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``order``. Null is a key like any other."""
@@ -20,6 +22,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, F.max)
 
 
+def first_per_key_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` for keys that seldom repeat, with one range of keys in each partition.
+
+    Reducing such rows before the shuffle would sort whole input splits and save little, so only
+    hot keys are. The rows are read several times: to count them, to find the ranges, to move them.
+    """
+    size, is_hot = size_and_hot_keys(rows, key)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(first_per_key(rows.where(is_hot), key, order))
+    ranges = rows.repartitionByRange(tasks_for(rows.sparkSession, size), *key)
+    return first_per_key(ranges, key, order)
+
+
 def _pick(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:

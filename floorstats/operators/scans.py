@@ -1,7 +1,7 @@
 """From uploaded scan rows to the scans that count.
 
 Uploads overlap, so one scan may arrive many times. Every function here takes both kinds at once,
-told apart by ``kind``, and removes copies with an aggregate that starts before the shuffle.
+told apart by ``kind``, and reduces a scan with very many copies before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from floorstats.functions.scans import (
     is_complete,
     is_valid_move,
 )
-from floorstats.operators.keyed import first_per_key
+from floorstats.operators.keyed import first_per_key, first_per_key_in_ranges
 from floorstats.rules import RULES, Rules
 from floorstats.sources.inputs import stack
 
@@ -53,11 +53,12 @@ def unseen_scans(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The first copy of each of a batch's complete scans that ``stored`` does not hold.
 
     A row without both locations is held only if that very row was stored, so a replayed batch
-    adds nothing while the same line in another upload does.
+    adds nothing while the same line in another upload does. Each partition of the result holds
+    one stretch of time.
     """
     held = stored.select(*SCAN_KEY, *ROW_IDENTITY, F.lit(False).alias("is_new"))
     both = stack(batch.withColumn("is_new", F.lit(True)), held)
-    firsts = first_per_key(
+    firsts = first_per_key_in_ranges(
         both.select("*", lone_row(F.array(*ROW_IDENTITY))),
         key=(*SCAN_KEY, "lone_row"),
         order=("is_new", "loaded_at", *ROW_IDENTITY),

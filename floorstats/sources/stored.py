@@ -111,8 +111,11 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self._read(self._current().folders(partitions))
 
-    def append(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        self.replace(rows, (), properties)
+    def append(
+        self, rows: DataFrame, properties: Mapping[str, str] | None = None, rebalance: bool = True
+    ) -> None:
+        """Add the rows. If each task holds those of few partitions, they need no ``rebalance``."""
+        self._commit(self._current(), rows, (), properties, rebalance=rebalance)
         while tiers := self._full_tiers():
             tier, folders = min(tiers.items())
             self._commit(self._current(), self._read(folders), folders, tier=tier + 1)
@@ -196,9 +199,10 @@ class StoredTable:
         dropped: Collection[str],
         properties: Mapping[str, str] | None = None,
         tier: int = 0,
+        rebalance: bool = True,
     ) -> None:
         """Publish a version with the rows in place of some folders, unless nothing would change."""
-        written, dropped = {} if rows is None else self._write(rows, tier), set(dropped)
+        written, dropped = {} if rows is None else self._write(rows, tier, rebalance), set(dropped)
         partitions: dict[str, list[str]] = {}
         for name, folders in (*current.partitions.items(), *written.items()):
             if kept := [folder for folder in folders if folder not in dropped]:
@@ -217,15 +221,17 @@ class StoredTable:
         """The declared columns and types, with nulls for a column that the rows lack."""
         return rows.to(self.schema)
 
-    def _write(self, rows: DataFrame, tier: int) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, tier: int, rebalance: bool) -> dict[str, list[str]]:
         """Write the rows to a fresh folder and return the subfolder of each partition."""
         change = f"data/{uuid.uuid4().hex}+{tier}"
         rows = self._conform(rows)
         if self._partition is None:
             rows = rows.withColumn(_PARTITION, F.lit(_WHOLE_TABLE))
         else:
-            # Rebalancing merges small partitions and spreads a large one over many tasks.
-            rows = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_PARTITION, self._partition)
+            if rebalance:
+                # Rebalancing merges small partitions and spreads a large one over many tasks.
+                rows = rows.hint("rebalance", _PARTITION)
             rows = rows.sortWithinPartitions(_PARTITION, *self.key)
         rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{change}")
         names = self._folder.names_in(change)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from floorstats.jobs import history
@@ -59,3 +60,40 @@ def test_purged_scans_leave_the_disk_and_cannot_come_back(spark, tmp_path, examp
     files = Path(state.scan_history.path).rglob("*.parquet")
     assert sum(pq.read_metadata(file).num_rows for file in files) == 3
     assert rows_of(state.refused_scans.read().groupBy("reject_reason").count()) == [("expired", 19)]
+
+
+def numbered_scans(spark, size: int, move: str = "id"):
+    """Made-up scans a minute apart; those with the same ``move`` are copies."""
+    return spark.range(size).selectExpr(
+        "id AS scan_id",
+        f"string({move}) AS lpn",
+        "'box' AS kind",
+        "'A' AS from_loc",
+        "'B' AS to_loc",
+        "'ANA' AS username",
+        f"timestamp_ntz'2025-01-06' + make_dt_interval(0, 0, int({move})) AS moved_at",
+        "1L AS load_id",
+        "timestamp_ntz'2025-04-01' AS loaded_at",
+    )
+
+
+def test_scans_are_shuffled_once_on_their_way_into_few_files(spark, state, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    history.append_scans(state, numbered_scans(spark, 40_000))
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    stored, weeks = state.scan_history.read(), state.scan_history.partitions()
+    assert stored.count() == 40_000 and len(weeks) == 4 and len(stored.inputFiles()) < 8
+
+
+def test_of_a_scan_sent_very_often_the_first_copy_is_stored(spark, state):
+    scans = numbered_scans(spark, 30_000, move="least(id, 100)")
+    for _ in range(2):
+        history.append_scans(state, scans)
+        assert rows_of(state.scan_history.read(), "scan_id") == list(zip(range(101)))

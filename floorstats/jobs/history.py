@@ -10,7 +10,7 @@ from floorstats.functions.clock import wall_clock
 from floorstats.functions.days import Days, rows_per_day
 from floorstats.functions.scans import SCAN_KEY, derived_columns, is_complete
 from floorstats.operators.edits import accepted, refused, screen
-from floorstats.operators.lookups import narrowed
+from floorstats.operators.lookups import sifted
 from floorstats.operators.scans import missing_fields, unseen_scans
 from floorstats.rules import RULES, Rules
 from floorstats.sources.state import State
@@ -49,12 +49,14 @@ def append_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:
 def possible_copies(table: WeeklyTable, batch: DataFrame) -> tuple[Days, DataFrame]:
     """The days of a batch of complete scans, and the stored scans that it might repeat.
 
-    Only those days are read. If the batch is small, they are also filtered by its key hashes, so
-    that one late scan does not send a whole stored day through a shuffle.
+    Only those days are read. Unless the batch is huge, they are also filtered by its key hashes,
+    so that one late scan does not send a whole stored day through a shuffle.
     """
     per_day = rows_per_day(batch, "moved_at")
     days = Days.of(per_day)
-    return days, narrowed(table.read_days(days), batch, SCAN_KEY, size=sum(per_day.values()))
+    if not table.weeks_touching(days):
+        return days, table.read(partitions=())
+    return days, sifted(table.read_days(days), batch, SCAN_KEY, size=sum(per_day.values()))
 
 
 def purge_history(state: State, cutoff: date | None) -> None:

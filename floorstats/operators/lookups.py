@@ -1,14 +1,20 @@
 """Joins of a large table with a smaller one that stay safe when the smaller one grows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.functions.columns import ColumnOrName
+from floorstats.sources.scratch import materialize
 
 # Up to this many rows, the 8-byte hashes of their keys are sent to every executor.
 BROADCAST_HASHES = 2_000_000
+# With these many keys in each 64-bit word, a Bloom filter passes about 1% and 50% of other keys.
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+_LEAST_WORDS = 1_024
 
 
 def look_up(
@@ -35,3 +41,21 @@ def narrowed(
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size: int) -> DataFrame:
+    """``narrowed`` for ``rows`` that outnumber the ``size`` wanted ones, even if those are many.
+
+    The hashes are folded into a Bloom filter, in which each sets three bits of one word. The result
+    is all ``rows`` only if the largest filter that may be broadcast would be too full.
+    """
+    if size >= _MOST_KEYS_PER_WORD * BROADCAST_HASHES:
+        return rows
+    hashed = F.xxhash64(*key)
+    word = F.pmod(hashed, min(size // _KEYS_PER_WORD + _LEAST_WORDS, BROADCAST_HASHES))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    one = F.lit(1).cast("bigint")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    words = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits")))
+    may_be_wanted = (word == F.col("word")) & (F.col("set_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")

@@ -97,3 +97,15 @@ def test_of_a_scan_sent_very_often_the_first_copy_is_stored(spark, state):
     for _ in range(2):
         history.append_scans(state, scans)
         assert rows_of(state.scan_history.read(), "scan_id") == list(zip(range(101)))
+
+
+def test_a_batch_too_large_to_broadcast_still_leaves_most_stored_scans_alone(
+    spark, state, monkeypatch
+):
+    monkeypatch.setattr(lookups, "BROADCAST_HASHES", 250)
+    scans = numbered_scans(spark, 20_000)
+    history.append_scans(state, scans)
+    _, copies = history.possible_copies(state.scan_history, scans.where("scan_id % 20 = 0"))
+
+    found = {number for (number,) in rows_of(copies, "scan_id")}
+    assert found >= set(range(0, 20_000, 20)) and len(found) < 1_500

@@ -233,7 +233,7 @@ class StoredTable:
                 # Rebalancing merges small partitions and spreads a large one over many tasks.
                 rows = rows.hint("rebalance", _PARTITION)
             rows = rows.sortWithinPartitions(_PARTITION, *self.key)
-        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{change}")
+        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{change}", compression="zstd")
         names = self._folder.names_in(change)
         if names:
             self._leftovers.made((f"{change}/{name}" for name in names), parent=change)

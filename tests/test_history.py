@@ -109,3 +109,9 @@ def test_a_batch_too_large_to_broadcast_still_leaves_most_stored_scans_alone(
 
     found = {number for (number,) in rows_of(copies, "scan_id")}
     assert found >= set(range(0, 20_000, 20)) and len(found) < 1_500
+
+
+def test_the_history_is_compressed_with_zstandard(spark, state):
+    history.append_scans(state, numbered_scans(spark, 100))
+    files = Path(state.scan_history.path).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}

@@ -5,14 +5,19 @@ one step. No step gathers a node's neighbours in one place: they are aggregated
 adaptive execution splits a hub's edges over many tasks.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.functions.columns import or_zero
+from floorstats.operators.hot_keys import tasks_for
 from floorstats.operators.lookups import look_up
 from floorstats.sources.scratch import materialize, spool
 
-# Up to this many nodes, PageRank sends their scores to every executor and never moves the edges.
+# PageRank broadcasts at most this many nodes' scores in all its iterations together, since every
+# broadcast is first collected in one process. Larger graphs join their scores by a shuffle.
 BROADCAST_NODES = 1_000_000
 
 
@@ -106,22 +111,39 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
     numbered = edges.join(sources, "source").join(targets, "target")
-    # Files that each hold all edges into their nodes let every iteration sum before its shuffle.
-    shares = spool(numbered.select("id", "target_id", share).hint("rebalance", "target_id"))
+    is_small = size * iterations <= BROADCAST_NODES
 
     received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
     even_share = 1 / size
-    for _ in range(iterations):
-        # With the changing number outside the sums, the pass over the edges is compiled only once.
-        handed = F.sum(F.col("share") * or_zero("received")) + even_share * F.sum("share")
-        known = F.broadcast(received) if size <= BROADCAST_NODES else received
-        arrivals = shares.join(known, "id", "left").groupBy(F.col("target_id").alias("id"))
-        received = materialize(arrivals.agg(handed.alias("received")))
-        even_share = (1 - received.agg(F.sum("received")).first()[0]) / size
+    with _laid_out(numbered.select("id", "target_id", share), is_small) as shares:
+        for _ in range(iterations):
+            # With the changing number outside the sums, the pass over the edges is compiled once.
+            handed = F.sum(F.col("share") * or_zero("received")) + even_share * F.sum("share")
+            known = received.hint("broadcast" if is_small else "shuffle_hash")
+            arrivals = shares.join(known, "id", "left").groupBy(F.col("target_id").alias("id"))
+            received = materialize(arrivals.agg(handed.alias("received")))
+            even_share = (1 - received.agg(F.sum("received")).first()[0]) / size
     score = (or_zero("received") + even_share).alias("score")
     return nodes.join(received, "id", "left").select("node", "weight_in", "weight_out", score)
 
 
+@contextmanager
+def _laid_out(shares: DataFrame, for_broadcast: bool) -> Iterator[DataFrame]:
+    """The edges, placed so that no iteration within the block has to move them."""
+    if for_broadcast:
+        # Files that each hold all edges into their nodes let an iteration sum before its shuffle.
+        yield spool(shares.hint("rebalance", "target_id"))
+        return
+    # A cache remembers its partitioning, so only the scores are shuffled for the join.
+    stored = spool(shares)
+    by_source = stored.repartition(tasks_for(stored.sparkSession, stored.count()), "id").persist()
+    try:
+        by_source.count()
+        yield by_source
+    finally:
+        by_source.unpersist()
+
+
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
     """Each node's weights and an integer ``id``, which is cheaper to join on than its name."""
     ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("inward", "node"))

@@ -74,5 +74,23 @@ def test_page_rank_beyond_the_broadcast_limit_with_sources_and_dead_ends(spark,
     assert dict(rows_of(ranked, "node", "score")) == pytest.approx(plain_page_rank(weights, 3))
 
 
+def test_page_rank_counts_all_iterations_against_the_broadcast_limit(spark, monkeypatch):
+    plans, materialize = [], graphs.materialize
+
+    def note_and_materialize(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", note_and_materialize)
+    monkeypatch.setattr(graphs, "BROADCAST_NODES", 5)
+    weights = Counter({("a", "b"): 1, ("b", "c"): 5, ("b", "a"): 2})
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, "source string, target string, weight int", rows)
+    ranked = graphs.page_rank(edges, iterations=3, damping=0.85)
+
+    assert not any("Broadcast" in plan for plan in plans[-3:])
+    assert dict(rows_of(ranked, "node", "score")) == pytest.approx(plain_page_rank(weights, 3))
+
+
 def test_no_moves_rank_no_locations(spark, empty_dir):
     assert location_traffic_rank(spark, empty_dir).isEmpty()

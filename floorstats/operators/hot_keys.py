@@ -64,7 +64,8 @@ def size_and_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, Column
     bucket = f"shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _BUCKET_BITS})"
     counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
     total = sum(counts.values())
-    partition = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = min(total / partitions, ROWS_PER_TASK)
     limit = total / 2**_BUCKET_BITS + max(_PARTITION_SHARE * partition, _LEAST_EXCESS)
     hot = sorted(number for number, count in counts.items() if count > limit)
     return total, F.expr(f"{bucket} IN ({', '.join(map(str, hot))})") if hot else None

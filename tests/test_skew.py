@@ -116,3 +116,10 @@ def test_ordinary_keys_get_more_tasks_as_their_rows_grow(spark, settings):
     placed = hot_keys.per_key(rows, ["key"], lambda own: own)
     sizes = [row["count"] for row in placed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4_000_000 and max(sizes) < 500_000
+
+
+def test_a_key_too_large_for_a_task_is_hot_however_few_the_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    rows = spark.range(4_000_000).withColumn("key", F.expr("if(id % 8 = 0, 0, id)"))
+    is_hot = hot_keys.hot_keys(rows, ["key"])
+    assert is_hot is not None and 500_000 <= rows.where(is_hot).count() < 510_000

@@ -1,6 +1,7 @@
 """Appending to the stored scan histories and purging them."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +9,19 @@ from pyspark.sql import functions as F
 
 from floorstats.functions.clock import wall_clock
 from floorstats.functions.days import Days, rows_per_day
-from floorstats.functions.scans import SCAN_KEY, derived_columns, is_complete
+from floorstats.functions.scans import SCAN_KEY, derived_columns, is_complete, move_day
 from floorstats.operators.edits import accepted, refused, screen
+from floorstats.operators.hot_keys import ROWS_PER_TASK
 from floorstats.operators.lookups import sifted
 from floorstats.operators.scans import missing_fields, unseen_scans
 from floorstats.rules import RULES, Rules
+from floorstats.sources.scratch import temporary_spools
 from floorstats.sources.state import State
 from floorstats.sources.stored import WeeklyTable
 
 _PURGED_BEFORE = "purged_before"
+# A batch that would leave smaller files than this, on average, is first gathered by time.
+_LEAST_ROWS_PER_FILE = 5_000
 
 _log = logging.getLogger(__name__)
 
@@ -37,22 +42,33 @@ def expiry(horizon: date | None) -> dict[str, Column]:
 
 
 def append_scans(state: State, scans: DataFrame, rules: Rules = RULES) -> Days:
-    """Append the complete scans that the history lacks. Returns the days of all complete scans."""
-    batch = scans.where(is_complete())
-    days, copies = possible_copies(state.scan_history, batch)
-    if days:
-        unseen = unseen_scans(batch, copies).withColumns(derived_columns(rules))
-        state.scan_history.append(unseen, rebalance=False)
+    """Append the complete scans that the history lacks. Returns the days of all complete scans.
+
+    Of a large batch, the scans without copies are written by the tasks that read them.
+    """
+    table, batch = state.scan_history, scans.where(is_complete())
+    per_day = rows_per_day(batch, "moved_at")
+    days, copies = possible_copies(table, batch, per_day)
+    if size := sum(per_day.values()):
+        dated = batch.withColumn("work_day", move_day())
+        in_place = size > ROWS_PER_TASK and size >= _LEAST_ROWS_PER_FILE * table.files_for(dated)
+        with temporary_spools():
+            unseen = unseen_scans(batch, copies, in_place).withColumns(derived_columns(rules))
+            table.append(unseen, rebalance=False)
     return days
 
 
-def possible_copies(table: WeeklyTable, batch: DataFrame) -> tuple[Days, DataFrame]:
+def possible_copies(
+    table: WeeklyTable, batch: DataFrame, per_day: Mapping[date, int] | None = None
+) -> tuple[Days, DataFrame]:
     """The days of a batch of complete scans, and the stored scans that it might repeat.
 
     Only those days are read. Unless the batch is huge, they are also filtered by its key hashes,
-    so that one late scan does not send a whole stored day through a shuffle.
+    so that one late scan does not send a whole stored day through a shuffle. The batch is counted
+    unless its rows ``per_day`` are given.
     """
-    per_day = rows_per_day(batch, "moved_at")
+    if per_day is None:
+        per_day = rows_per_day(batch, "moved_at")
     days = Days.of(per_day)
     if not table.weeks_touching(days):
         return days, table.read(partitions=())

@@ -129,7 +129,8 @@ def refresh_days(
         size = touched.count()
         parts = (narrowed(part, touched, WORKER_DAY, size) for part in parts)
     stored, *credits = parts
-    count = _commit(table, snapshot_refresh(stored, _rated(state, *credits), days, now))
+    refresh = snapshot_refresh(stored, _rated(state, *credits), days, now)
+    count = _commit(table, refresh, whole_days=touched is None)
     recompute_weeks(state, days)
     return count
 
@@ -226,10 +227,16 @@ def _rated(state: State, *credits: DataFrame) -> DataFrame:
     return rate_days(worker_days(*credits), state.workers.read(), state.schedule.read())
 
 
-def _commit(table: WeeklyTable, refresh: Refresh) -> int:
-    """Apply a refresh in one step, rewriting only the weeks that it touches."""
+def _commit(table: WeeklyTable, refresh: Refresh, whole_days: bool = False) -> int:
+    """Apply a refresh in one step, rewriting only the weeks that it touches.
+
+    If its changes cover ``whole_days``, no stored row of those days has to be matched with them.
+    """
     refresh = Refresh(refresh.stored, materialize(refresh.changes))
-    table.merge(refresh.upserted(), refresh.changes)
+    if whole_days:
+        table.replace_days(refresh.upserted(), table.days_in(refresh.changes))
+    else:
+        table.merge(refresh.upserted(), refresh.changes)
     upserted = refresh.upserted().count()
     _log.info("%s: %d rows upserted", table.path, upserted)
     return upserted

@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstats.operators.hot_keys import size_and_hot_keys, tasks_for
+from floorstats.operators.lookups import sifted_apart
+from floorstats.sources.scratch import spool
+
+# Among ten billion keys, one in a hundred shares a hash of this length with another.
+_HASH_BITS = 40
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,6 +40,30 @@ def first_per_key_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence
     return first_per_key(ranges, key, order)
 
 
+def first_per_key_in_place(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` for wide rows whose keys seldom repeat. Most never leave their task.
+
+    Only a short hash of each key is shuffled. A row whose hash comes once is alone with its key.
+    The others are spooled and compared by the keys themselves, so a collision loses nothing.
+    """
+    hashed = rows.withColumn("key_hash", F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS))
+    repeated = spool(_repeated(hashed.select("key_hash")))
+    doubtful, alone = sifted_apart(hashed, repeated, ["key_hash"], repeated.count())
+    firsts = first_per_key_in_ranges(spool(doubtful.drop("key_hash")), key, order)
+    return alone.drop("key_hash").unionByName(firsts)
+
+
+def _repeated(keys: DataFrame) -> DataFrame:
+    """The keys that come more than once. Only hot ones are counted before the shuffle."""
+    size, is_hot = size_and_hot_keys(keys, keys.columns)
+    ordinary = keys if is_hot is None else keys.where(~is_hot)
+    gathered = ordinary.repartition(tasks_for(keys.sparkSession, size), *keys.columns)
+    counts = gathered.groupBy(keys.columns).count()
+    if is_hot is not None:
+        counts = counts.unionByName(keys.where(is_hot).groupBy(keys.columns).count())
+    return counts.where("count > 1").drop("count")
+
+
 def _pick(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:

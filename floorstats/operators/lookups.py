@@ -49,8 +49,15 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size
     The hashes are folded into a Bloom filter, in which each sets three bits of one word. The result
     is all ``rows`` only if the largest filter that may be broadcast would be too full.
     """
+    return sifted_apart(rows, wanted, key, size)[0]
+
+
+def sifted_apart(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``sifted`` rows and all the others. Rows with equal keys fall on the same side."""
     if size >= _MOST_KEYS_PER_WORD * BROADCAST_HASHES:
-        return rows
+        return rows, rows.limit(0)
     hashed = F.xxhash64(*key)
     word = F.pmod(hashed, min(size // _KEYS_PER_WORD + _LEAST_WORDS, BROADCAST_HASHES))
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
@@ -58,4 +65,5 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
     words = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits")))
     may_be_wanted = (word == F.col("word")) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+    passed = rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+    return passed, rows.join(F.broadcast(words), may_be_wanted, "left_anti")

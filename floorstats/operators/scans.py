@@ -17,7 +17,11 @@ from floorstats.functions.scans import (
     is_complete,
     is_valid_move,
 )
-from floorstats.operators.keyed import first_per_key, first_per_key_in_ranges
+from floorstats.operators.keyed import (
+    first_per_key,
+    first_per_key_in_place,
+    first_per_key_in_ranges,
+)
 from floorstats.rules import RULES, Rules
 from floorstats.sources.inputs import stack
 
@@ -49,16 +53,17 @@ def stored_scans(scans: DataFrame, *columns: str, by: Sequence[str] = ()) -> Dat
     return first_per_key(copies, (*key, "lone_row"), arrival).select(*key, *columns)
 
 
-def unseen_scans(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_scans(batch: DataFrame, stored: DataFrame, in_place: bool = False) -> DataFrame:
     """The first copy of each of a batch's complete scans that ``stored`` does not hold.
 
     A row without both locations is held only if that very row was stored, so a replayed batch
     adds nothing while the same line in another upload does. Each partition of the result holds
-    one stretch of time.
+    one stretch of time, unless the scans without copies are left ``in_place``.
     """
     held = stored.select(*SCAN_KEY, *ROW_IDENTITY, F.lit(False).alias("is_new"))
     both = stack(batch.withColumn("is_new", F.lit(True)), held)
-    firsts = first_per_key_in_ranges(
+    pick = first_per_key_in_place if in_place else first_per_key_in_ranges
+    firsts = pick(
         both.select("*", lone_row(F.array(*ROW_IDENTITY))),
         key=(*SCAN_KEY, "lone_row"),
         order=("is_new", "loaded_at", *ROW_IDENTITY),

@@ -27,6 +27,7 @@ from floorstats.sources.scratch import materialize
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 _VERSIONS_PER_FOLDER = 250
+_OPEN_FILES = 64
 
 # When appends have given a partition this many folders of one tier, they become one of the next.
 # A row is thus rewritten, and a partition spread, only with the logarithm of the appends.
@@ -62,6 +63,21 @@ def _tier(folder: str) -> int:
     return int(folder.split("/")[1].partition("+")[2] or 0)
 
 
+def _for_unsorted_write(rows: DataFrame) -> DataFrame:
+    """Let a task keep a file open per partition. Only if it meets too many does it sort its rows.
+
+    That is a setting of the session, so the rows move to a copy which no other writer shares.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        own.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+        return own.table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 class StoredTable:
     """A table with a declared schema and key, optionally partitioned by an expression."""
 
@@ -111,10 +127,18 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self._read(self._current().folders(partitions))
 
+    def files_for(self, rows: DataFrame) -> int:
+        """How many files these rows would make if they were written without a ``rebalance``."""
+        partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
+        return rows.select(F.spark_partition_id(), partition).distinct().count()
+
     def append(
         self, rows: DataFrame, properties: Mapping[str, str] | None = None, rebalance: bool = True
     ) -> None:
-        """Add the rows. If each task holds those of few partitions, they need no ``rebalance``."""
+        """Add the rows. If each task holds those of few partitions, they need no ``rebalance``.
+
+        Without one they are neither shuffled nor sorted, but stored in the order they come in.
+        """
         self._commit(self._current(), rows, (), properties, rebalance=rebalance)
         while tiers := self._full_tiers():
             tier, folders = min(tiers.items())
@@ -232,7 +256,9 @@ class StoredTable:
             if rebalance:
                 # Rebalancing merges small partitions and spreads a large one over many tasks.
                 rows = rows.hint("rebalance", _PARTITION)
-            rows = rows.sortWithinPartitions(_PARTITION, *self.key)
+                rows = rows.sortWithinPartitions(_PARTITION, *self.key)
+            else:
+                rows = _for_unsorted_write(rows)
         rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{change}", compression="zstd")
         names = self._folder.names_in(change)
         if names:

@@ -15,6 +15,7 @@ from floorstats.sources.state import State
 from tests.support.duck import stated
 from tests.support.stops import run_with_stops
 from tests.support.tables import rows_of
+from tests.support.traffic import shuffled_by
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, lookups.BROADCAST_HASHES])
@@ -115,3 +116,15 @@ def test_the_history_is_compressed_with_zstandard(spark, state):
     history.append_scans(state, numbered_scans(spark, 100))
     files = Path(state.scan_history.path).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_large_batch_shuffles_little_more_than_its_hashes(spark, state):
+    scans = numbered_scans(spark, 420_000, move="id % 410000").withColumn("product", F.sha1("lpn"))
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    shuffled = shuffled_by(spark, lambda: history.append_scans(state, scans.coalesce(4)))
+
+    assert rows_of(state.scan_history.read().agg(F.count("*"), F.max("scan_id"))) == [
+        (410_000, 409_999)
+    ]
+    assert 0 < shuffled.size < 15 * 420_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting

@@ -192,3 +192,12 @@ def test_an_extract_without_a_creation_stamp_takes_the_clock(spark):
     for extract, expected in ((stamped, None), (stamped.drop("created_at"), "2025-01-06 00:00:00")):
         loaded = apply_defaults(extract, "workers", datetime(2025, 1, 6))
         assert rows_of(loaded, "created_at") == [(expected,)]
+
+
+def test_one_task_can_append_to_more_weeks_than_it_keeps_files_open(spark, tmp_path):
+    amounts = WeeklyTable(spark, str(tmp_path), SCHEMA, ["id"], "day")
+    day = "date_add(DATE'2025-01-06', int(id % 70 * 7)) AS day"
+    rows = spark.range(210, numPartitions=1).selectExpr("int(id) AS id", day, "1 AS amount")
+    amounts.append(rows, rebalance=False)
+    assert rows_of(amounts.read()) == rows_of(rows)
+    assert len(amounts.partitions()) == amounts.files_for(rows) == 70

@@ -11,7 +11,7 @@ from floorstats.functions.days import EVERY_DAY, Days
 from floorstats.functions.measures import WORKER_DAY
 from floorstats.jobs.history import purged_before
 from floorstats.operators.credits import pallet_credits, scan_credits
-from floorstats.operators.lookups import narrowed
+from floorstats.operators.lookups import can_narrow, narrowed
 from floorstats.operators.productivity import (
     active_workers,
     dated,
@@ -125,12 +125,12 @@ def refresh_days(
     table = state.daily_snapshot
     logged = pallet_credits(log.where(days.cover("work_day")), state.aliases.read(), rules)
     parts = table.read_days(days), history_credits(state, days), logged
-    if touched is not None:
-        size = touched.count()
+    whole_days = touched is None or not can_narrow(size := touched.count())
+    if not whole_days:
         parts = (narrowed(part, touched, WORKER_DAY, size) for part in parts)
     stored, *credits = parts
     refresh = snapshot_refresh(stored, _rated(state, *credits), days, now)
-    count = _commit(table, refresh, whole_days=touched is None)
+    count = _commit(table, refresh, whole_days)
     recompute_weeks(state, days)
     return count
 

@@ -29,6 +29,11 @@ def look_up(
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
+def can_narrow(size: int) -> bool:
+    """Whether so many wanted rows are few enough for ``narrowed`` to filter anything."""
+    return size <= BROADCAST_HASHES
+
+
 def narrowed(
     rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size: int | None = None
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def narrowed(
     A few wanted rows filter the others before any shuffle; too many filter nothing. They are
     counted unless their number is given as ``size``.
     """
-    if (wanted.count() if size is None else size) > BROADCAST_HASHES:
+    if not can_narrow(wanted.count() if size is None else size):
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")

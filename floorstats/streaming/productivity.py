@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from floorstats.functions.clock import hour_start, local_today
 from floorstats.functions.days import Days
 from floorstats.functions.measures import WORKER_DAY, whole_moves
-from floorstats.functions.scans import SCAN_KEY, is_complete, is_valid_move, move_day
+from floorstats.functions.scans import (
+    SCAN_KEY,
+    derived_columns,
+    is_complete,
+    is_valid_move,
+    move_day,
+)
 from floorstats.jobs.history import load_scans, possible_copies
 from floorstats.jobs.refresh import history_credits, refresh_when_due
 from floorstats.operators.credits import PALLET_TOTALS, mention_totals, resolve_names, scan_credits
-from floorstats.operators.lookups import narrowed
+from floorstats.operators.lookups import can_narrow, narrowed
 from floorstats.operators.productivity import dated, rate_days, worker_days
 from floorstats.operators.scans import valid_scans
 from floorstats.operators.workload import hourly_throughput
@@ -44,10 +50,15 @@ def refresh_productivity(
         refresh_when_due(state, log, days, local_today(now, rules), now, rules, touched)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        # The rows that the history took from this batch, be it now or before a stop.
-        stored = state.scan_history.read_days(load_scans(state, batch, rules))
-        appended = narrowed(stored.where("in_shift AND is_valid"), batch, ["kind", "scan_id"])
-        touched = spool(scan_credits(appended).select(*WORKER_DAY).distinct())
+        days, size = load_scans(state, batch, rules), batch.count()
+        if can_narrow(size):
+            # The rows that the history took from this batch, be it now or before a stop.
+            arrived = narrowed(state.scan_history.read_days(days), batch, ["kind", "scan_id"], size)
+        else:
+            storable = batch.where(is_complete() & days.cover("moved_at"))
+            arrived = storable.withColumns(derived_columns(rules))
+        credits = scan_credits(arrived.where("in_shift AND is_valid"))
+        touched = spool(credits.select(*WORKER_DAY).distinct())
         refresh(Days.found_in(touched, "work_day"), touched)
 
     checkpoint = state.stream_checkpoint("refresh_productivity")

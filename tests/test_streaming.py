@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from floorstats.jobs.initial_load import initial_load, store_roster
+from floorstats.operators import lookups
 from floorstats.operators.credits import scan_credits
 from floorstats.operators.scans import counted_scans
 from floorstats.sources.inbox import Inbox
@@ -131,6 +132,25 @@ def test_a_late_scan_corrects_its_own_worker_day_and_an_early_one_waits(state, e
     assert rows_of(state.weekly_snapshot.read(), "total_moves") == [(2,), (13,)]
 
 
+def test_a_batch_too_large_to_broadcast_refreshes_only_its_own_workers(
+    state, example, deliveries, monkeypatch
+):
+    monkeypatch.setattr(lookups, "BROADCAST_HASHES", 2)
+    store_roster(state, example)
+    scans, log, clock = deliveries.scan_stream(), example["manual_log"], [datetime(2024, 6, 4, 12)]
+    job = productivity.refresh_productivity(state, scans, log, lambda: clock[-1])
+    deliveries.add_scans("box", ("L0", "A", "B", "BETO", "2024-06-03 08:00"))
+    job.catch_up()
+    earlier = rows_of(state.daily_snapshot.read())
+    clock.append(datetime(2024, 6, 5, 12))
+    deliveries.add_scans("box", *((lpn, "A", "B", "ANA", "2024-06-03 08:00") for lpn in "1223"))
+    run_with_stops(job.catch_up, "daily_snapshot")
+
+    snapshot = state.daily_snapshot.read()
+    assert rows_of(snapshot, "username", "total_moves") == [("ANA", 3), ("BETO", 1)]
+    assert rows_of(snapshot.where("username = 'BETO'")) == earlier
+
+
 def test_the_days_that_the_calendar_reform_skipped_count_too(state, example, deliveries):
     store_roster(state, example)
     scans = deliveries.scan_stream()

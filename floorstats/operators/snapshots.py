@@ -146,7 +146,10 @@ def restated_pallets(before: DataFrame, after: DataFrame) -> DataFrame:
             "changed": _differ("old", "new", ("pallets_out", "pallets_in")),
         }
     )
-    paired = _side(before, "old").join(_side(after, "new"), list(WORKER_DAY), "full")
+    # Spark cannot prune the fields of a struct that is tested for null.
+    shown = (*WORKER_DAY, "pallets_out", "pallets_in", "total_moves")
+    old, new = before.select(*shown), after.select(*shown, "moves_per_hour")
+    paired = _side(old, "old").join(_side(new, "new"), list(WORKER_DAY), "full")
     return paired.where(action.isNotNull()).select(
         *WORKER_DAY,
         action.alias("action"),

@@ -10,10 +10,12 @@ from floorstats.jobs import corrections, serving
 from floorstats.jobs.history import purge_history
 from floorstats.jobs.initial_load import initial_load, store_schedule
 from floorstats.jobs.refresh import refresh_days, refresh_range
+from floorstats.operators.snapshots import restated_pallets
 from floorstats.sources.schemas import EXACT_LOG
 from tests.support.example import LOG_LINES
 from tests.support.stops import run_with_stops
 from tests.support.tables import frame, rows_of
+from tests.support.traffic import shuffled_by
 
 TODAY = date(2024, 1, 25)
 
@@ -41,6 +43,21 @@ def test_a_new_log_withdraws_credit_on_purged_days_too_and_waits_for_future_ones
     assert rows_of(loaded.weekly_snapshot.read(), "total_moves") == [(6,), (27,), (28,)]
 
 
+def test_listing_restated_days_shuffles_only_the_figures_that_it_shows(spark):
+    def snapshot(pallets: str):
+        return spark.range(5_000).selectExpr(
+            "string(id) AS username",
+            "DATE'2024-01-15' AS work_day",
+            "sha2(string(id), 512) AS full_name",
+            *(f"{pallets} AS {name}" for name in ("pallets_out", "total_moves", "moves_per_hour")),
+            "0 AS pallets_in",
+        )
+
+    restated = restated_pallets(snapshot("1"), snapshot("if(id = 7, 2, 1)"))
+    assert 0 < shuffled_by(spark, restated.collect).size < 50 * 10_000
+    assert rows_of(restated) == [("7", "2024-01-15", "changed", 1, 2, 0, 2, 2)]
+
+
 def test_new_hours_reach_only_the_range_and_a_rerun_changes_nothing(spark, loaded, example):
     edits = [
         (1, "2024-02-01", "save", 2, "5.00", None),

@@ -128,7 +128,8 @@ def load_text(
     state.refused_files.insert_missing(misnamed_files(text))
     parsed = screen(parse_exports(text, layout), expiry(horizon))
     arrivals = receipts.select("load_id", "loaded_at")
-    lines = spool(look_up(parsed, arrivals, ["load_id"], "inner" if needs_receipt else "left"))
+    arrived = look_up(parsed, arrivals, ["load_id"], "inner" if needs_receipt else "left")
+    lines = spool(arrived, "zstd")
     quarantine_lines(state, lines)
     days = append_scans(state, accepted(lines).drop("file_path", "text"), rules)
     return Intake(receipts, lines, days, int(1000 * (time.monotonic() - started)))

@@ -47,9 +47,9 @@ def first_per_key_in_place(rows: DataFrame, key: Sequence[str], order: Sequence[
     The others are spooled and compared by the keys themselves, so a collision loses nothing.
     """
     hashed = rows.withColumn("key_hash", F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS))
-    repeated = spool(_repeated(hashed.select("key_hash")))
+    repeated = spool(_repeated(hashed.select("key_hash")), "zstd")
     doubtful, alone = sifted_apart(hashed, repeated, ["key_hash"], repeated.count())
-    firsts = first_per_key_in_ranges(spool(doubtful.drop("key_hash")), key, order)
+    firsts = first_per_key_in_ranges(spool(doubtful.drop("key_hash"), "zstd"), key, order)
     return alone.drop("key_hash").unionByName(firsts)
 
 

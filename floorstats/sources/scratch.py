@@ -45,14 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers skip columns, and Spark knows the true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "spool")
     if (made := _temporary.get()) is not None:
         parent, _, name = folder.rpartition("/")
         made.append((Folder(spark, parent), name))
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

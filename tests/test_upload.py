@@ -1,12 +1,14 @@
 """The whole upload run."""
 
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from floorstats.jobs.initial_load import initial_load
-from floorstats.jobs.upload import run_upload
+from floorstats.jobs.upload import append_uploads, run_upload
 from floorstats.plans.ingest.queries import record_load_log
 from floorstats.sources.inbox import Inbox
 from tests.support.duck import STATEMENTS, connection
@@ -129,3 +131,12 @@ def test_the_load_log_accounts_for_every_line(spark, data_dir):
     expected = connection(data_dir).sql(STATEMENTS["load_outcomes"]).fetchall()
     assert sorted(row[:-1] for row in logged) == sorted(expected)
     assert all(row.duration_ms >= 0 for row in logged)
+
+
+def test_parsed_lines_are_spooled_with_zstandard(spark, state, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"))
+    inbox.hand_in(frame(spark, "export_files", UPLOADS))
+    lines = append_uploads(state, inbox).lines
+    files = [pq.read_metadata(urlparse(file).path) for file in lines.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert lines.count() == 8

@@ -308,6 +308,16 @@ class WeeklyTable(StoredTable):
         other_days = self.read(weeks).where(~self.on(days))
         self.replace(other_days.unionByName(self._conform(rows)), weeks, properties)
 
+    def merge(self, rows: DataFrame, touched: DataFrame) -> None:
+        """Where the day is part of the key, only the touched days' rows are matched with keys."""
+        if self.day not in self.key or not self.partitions():
+            super().merge(rows, touched)
+            return
+        keys = touched.select(self.key)
+        days = self.days_in(keys)
+        others = self.read_days(days).join(keys, self.key, "left_anti")
+        self.replace_days(others.unionByName(self._conform(rows)), days)
+
     def _partitions_holding(self, keys: DataFrame) -> list[str]:
         if not self.partitions():
             return []

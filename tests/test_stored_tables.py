@@ -16,6 +16,7 @@ from floorstats.sources.scratch import checkpoint_folder, spool, temporary_spool
 from floorstats.sources.stored import StoredTable, SummaryTable, WeeklyTable
 from tests.support.stops import stopping_before
 from tests.support.tables import frame, rows_of
+from tests.support.traffic import shuffled_by
 
 SCHEMA = "id int, day date, amount int"
 ROWS = [(1, "2025-01-06", 10), (2, "2025-01-07", 20), (3, "2025-01-14", 30), (4, "2025-01-21", 40)]
@@ -40,6 +41,19 @@ def test_a_merge_moves_a_row_between_weeks_and_rewrites_no_other_week(spark, tab
     assert rows_of(before) == ROWS
 
 
+def test_a_merge_does_not_join_the_other_days_of_its_weeks(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    amounts = WeeklyTable(spark, str(tmp_path), SCHEMA, ["id", "day"], "day")
+    day = "date_add(DATE'2025-01-06', int(id % 7)) AS day"
+    rows = spark.range(700).selectExpr("int(id) AS id", day, "1 AS amount")
+    amounts.append(rows)
+    doubled = rows.where("id = 7").withColumn("amount", F.lit(2))
+    shuffled = shuffled_by(spark, lambda: amounts.merge(doubled, rows.where("id IN (0, 7)")))
+
+    assert rows_of(amounts.read()) == rows_of(rows.where("id NOT IN (0, 7)").union(doubled))
+    assert 0 < shuffled.rows < 900
+
+
 def test_reading_days_opens_only_their_weeks(table):
     rows = table.read_days(Days.between(date(2025, 1, 7), date(2025, 1, 12)))
     assert rows_of(rows) == [ROWS[1]]

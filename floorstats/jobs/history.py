@@ -89,7 +89,8 @@ def purge_history(state: State, cutoff: date | None) -> None:
     if horizon == purged_before(state) and history.read(expired).where(~is_kept).isEmpty():
         return
     split = [week for week in history.weeks_touching(Days.of([cutoff])) if week in expired]
-    history.replace(history.read(split).where(is_kept), expired, {_PURGED_BEFORE: str(horizon)})
+    kept = history.read(split).where(is_kept)
+    history.replace(kept, expired, {_PURGED_BEFORE: str(horizon)}, rebalance=False)
     _log.info("%s: purged the scans before %s from %d weeks", history.path, cutoff, len(expired))
 
 

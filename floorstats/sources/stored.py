@@ -149,10 +149,11 @@ class StoredTable:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         properties: Mapping[str, str] | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """In one step, drop the named partitions (by default all) and add the rows."""
+        """In one step, drop the named partitions (by default all) and ``append`` the rows."""
         current = self._current()
-        self._commit(current, rows, current.folders(partitions), properties)
+        self._commit(current, rows, current.folders(partitions), properties, rebalance=rebalance)
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Publish facts without touching the rows. An empty value withdraws its fact."""

@@ -128,3 +128,9 @@ def test_a_large_batch_shuffles_little_more_than_its_hashes(spark, state):
     ]
     assert 0 < shuffled.size < 15 * 420_000
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
+def test_a_purge_does_not_shuffle_the_scans_that_stay(spark, state):
+    history.append_scans(state, numbered_scans(spark, 3_000))
+    assert shuffled_by(spark, lambda: history.purge_history(state, date(2025, 1, 7))).rows == 0
+    assert rows_of(state.scan_history.read(), "scan_id") == list(zip(range(24 * 60, 3_000)))

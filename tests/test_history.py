@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from floorstats.jobs import history
-from floorstats.operators import lookups
+from floorstats.operators import keyed, lookups
 from floorstats.sources.inputs import Inputs
 from floorstats.sources.state import State
 from tests.support.duck import stated
@@ -134,3 +134,31 @@ def test_a_purge_does_not_shuffle_the_scans_that_stay(spark, state):
     history.append_scans(state, numbered_scans(spark, 3_000))
     assert shuffled_by(spark, lambda: history.purge_history(state, date(2025, 1, 7))).rows == 0
     assert rows_of(state.scan_history.read(), "scan_id") == list(zip(range(24 * 60, 3_000)))
+
+
+def test_a_large_later_batch_skips_held_scans_without_shuffling_the_new_ones(spark, state):
+    scans = numbered_scans(spark, 440_000, move="least(id, 420000)").coalesce(4)
+    scans = scans.withColumn("product", F.sha1("lpn"))
+    history.load_scans(state, scans.where("scan_id < 10000"))
+    shuffled = shuffled_by(spark, lambda: history.load_scans(state, scans.where("scan_id > 5000")))
+
+    stored = state.scan_history.read().agg(F.count("*"), F.countDistinct("lpn"), F.max("scan_id"))
+    assert rows_of(stored) == [(420_001, 420_001, 420_000)]
+    assert 0 < shuffled.size < 25 * 435_000
+
+
+@pytest.mark.parametrize(("hash_bits", "broadcast_limit"), [(40, 2_000), (8, 2_000), (40, 0)])
+def test_scans_left_in_place_give_the_same_history_even_if_hashes_collide(
+    spark, state, awkward_dir, monkeypatch, hash_bits, broadcast_limit
+):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 0)
+    monkeypatch.setattr(history, "_LEAST_ROWS_PER_FILE", 0)
+    monkeypatch.setattr(keyed, "_HASH_BITS", hash_bits)
+    monkeypatch.setattr(lookups, "BROADCAST_HASHES", broadcast_limit)
+    scans = Inputs(spark, awkward_dir).scans()
+    for batch in (scans.where("loaded_at < '2025-03-05'"), scans):
+        history.append_scans(state, batch)
+
+    expected = stated(awkward_dir, "stored_scans")
+    stored = rows_of(state.scan_history.read(), "kind", "scan_id")
+    assert stored == sorted(zip(expected["kind"], expected["scan_id"]))

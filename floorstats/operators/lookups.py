@@ -1,5 +1,6 @@
 """Joins of a large table with a smaller one that stay safe when the smaller one grows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,6 +16,9 @@ BROADCAST_HASHES = 2_000_000
 _KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 32
 _LEAST_WORDS = 1_024
+# A broadcast row of one word is mostly overhead. In blocks, four times as many take the same room.
+_WORDS_PER_BLOCK = 16
+_BLOCK_GAIN = 4
 
 
 def look_up(
@@ -54,21 +58,35 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size
     The hashes are folded into a Bloom filter, in which each sets three bits of one word. The result
     is all ``rows`` only if the largest filter that may be broadcast would be too full.
     """
-    return sifted_apart(rows, wanted, key, size)[0]
+    return _sift(rows, wanted, key, size, BROADCAST_HASHES)[0]
 
 
 def sifted_apart(
     rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``sifted`` rows and all the others. Rows with equal keys fall on the same side."""
-    if size >= _MOST_KEYS_PER_WORD * BROADCAST_HASHES:
+    """The ``sifted`` rows and all the others. Rows with equal keys fall on the same side.
+
+    This is for rows that are costly to pass by mistake, so the filter may grow further.
+    """
+    return _sift(rows, wanted, key, size, _BLOCK_GAIN * BROADCAST_HASHES)
+
+
+def _sift(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], size: int, most_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split the rows by a Bloom filter, whose words come in blocks if they are too many."""
+    if size >= _MOST_KEYS_PER_WORD * most_words:
         return rows, rows.limit(0)
+    length = min(size // _KEYS_PER_WORD + _LEAST_WORDS, most_words)
+    width = 1 if length <= BROADCAST_HASHES else _WORDS_PER_BLOCK
     hashed = F.xxhash64(*key)
-    word = F.pmod(hashed, min(size // _KEYS_PER_WORD + _LEAST_WORDS, BROADCAST_HASHES))
+    block, slot = F.pmod(hashed, math.ceil(length / width)), F.pmod(F.shiftright(hashed, 40), width)
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
     one = F.lit(1).cast("bigint")
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
-    words = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits")))
-    may_be_wanted = (word == F.col("word")) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    passed = rows.join(F.broadcast(words), may_be_wanted, "left_semi")
-    return passed, rows.join(F.broadcast(words), may_be_wanted, "left_anti")
+    words = (F.bit_or(F.when(slot == n, bits)).alias(f"word_{n}") for n in range(width))
+    blocks = materialize(wanted.groupBy(block.alias("block")).agg(*words))
+    word = F.coalesce(*(F.when(slot == n, F.col(f"word_{n}")) for n in range(width)), F.lit(0))
+    may_be_wanted = (block == F.col("block")) & (word.bitwiseAND(bits) == bits)
+    passed = rows.join(F.broadcast(blocks), may_be_wanted, "left_semi")
+    return passed, rows.join(F.broadcast(blocks), may_be_wanted, "left_anti")

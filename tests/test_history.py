@@ -162,3 +162,20 @@ def test_scans_left_in_place_give_the_same_history_even_if_hashes_collide(
     expected = stated(awkward_dir, "stored_scans")
     stored = rows_of(state.scan_history.read(), "kind", "scan_id")
     assert stored == sorted(zip(expected["kind"], expected["scan_id"]))
+
+
+def test_many_repeated_scans_do_not_draw_the_others_into_the_shuffle(spark, state, monkeypatch):
+    compared, compare = [], keyed.first_per_key_in_ranges
+
+    def count_and_compare(rows, key, order):
+        compared.append(rows.count())
+        return compare(rows, key, order)
+
+    monkeypatch.setattr(keyed, "first_per_key_in_ranges", count_and_compare)
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 0)
+    monkeypatch.setattr(lookups, "BROADCAST_HASHES", 500)
+    history.load_scans(state, numbered_scans(spark, 58_000, move="id % 50000").coalesce(1))
+
+    assert rows_of(state.scan_history.read(), "scan_id") == list(zip(range(50_000)))
+    with_copies, alone = 2 * 8_000, 42_000
+    assert with_copies <= sum(compared) < with_copies + 0.015 * alone
